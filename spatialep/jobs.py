@@ -158,3 +158,45 @@ def distance_distribution_summary(spark: SparkSession, data_dir: str) -> DataFra
 def gene_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
     summary = _summary(spark, data_dir)
     return link_plans.gene_contrast(summary, link_plans.distance_class(summary))
+
+
+# --- calculation ---------------------------------------------------------------
+
+def _calc_inputs(spark, data_dir):
+    names = ["project_requests", "ensemble_heads", "ensemble_beads", "enhancer_atlas", "gene_annotation",
+             "gtf_lines"]
+    return [read_table(spark, data_dir, n) for n in names]
+
+
+def calculate_project_distances(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                                run_ts=None) -> DataFrame:
+    """Distance facts of every current request, upserted into a store snapshot.
+
+    Side outputs under ``out_dir``: the project registry (table and JSON), the
+    rejected datasets, the excluded genes and the upserted store.
+    """
+    from spatialep.plans import calculation
+    from spatialep.sinks import store as store_sink
+    from spatialep.sources.requests import project_registry
+
+    requests, heads, beads, atlas, annotation, gtf = _calc_inputs(spark, data_dir)
+    root = out_dir or run_folder(spark, "calculate_project_distances")
+    out = calculation.calculate_distances(requests, heads, beads, atlas, annotation, gtf, run_ts)
+    facts = freeze(out["facts"])
+    write_parquet(out["rejected_datasets"], f"{root}/rejected_datasets")
+    write_parquet(out["excluded_genes"], f"{root}/excluded_genes")
+    store_sink.register_projects(project_registry(requests), f"{root}/registry")
+    store_sink.upsert_snapshot(f"{root}/store", facts, seed=_facts(spark, data_dir))
+    return facts
+
+
+def refresh_distance_store(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                           run_ts=None) -> DataFrame:
+    """The store after upserting freshly calculated facts, read from its new snapshot."""
+    from spatialep.plans import calculation
+    from spatialep.sinks import store as store_sink
+
+    requests, heads, beads, atlas, annotation, gtf = _calc_inputs(spark, data_dir)
+    root = out_dir or run_folder(spark, "refresh_distance_store")
+    facts = calculation.calculate_distances(requests, heads, beads, atlas, annotation, gtf, run_ts)["facts"]
+    return store_sink.upsert_snapshot(f"{root}/store", facts, seed=_facts(spark, data_dir))
