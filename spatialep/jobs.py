@@ -200,3 +200,177 @@ def refresh_distance_store(spark: SparkSession, data_dir: str, out_dir: str | No
     root = out_dir or run_folder(spark, "refresh_distance_store")
     facts = calculation.calculate_distances(requests, heads, beads, atlas, annotation, gtf, run_ts)["facts"]
     return store_sink.upsert_snapshot(f"{root}/store", facts, seed=_facts(spark, data_dir))
+
+
+def stage_pair_chunks(spark: SparkSession, data_dir: str, out_dir: str | None = None, run_ts=None) -> DataFrame:
+    """Candidate pairs written per project and ensemble in files of at most the project's chunk size."""
+    from pyspark.sql import functions as F
+
+    from spatialep.plans import calculation
+    from spatialep.sinks.chunks import write_chunks
+
+    requests, heads, beads, atlas, annotation, gtf = _calc_inputs(spark, data_dir)
+    datasets, _ = calculation.requested_datasets(requests, heads)
+    enh_req = datasets.select(F.col("enhancer_dataset").alias("dataset"),
+                              F.col("enhancer_type").alias("dataset_type")).distinct()
+    gene_req = datasets.select(F.col("gene_dataset").alias("dataset"),
+                               F.col("gene_type").alias("dataset_type")).distinct()
+    from spatialep.sources.annotations import load_enhancer_sets, load_gene_sets
+    g, _ = calculation.genes_in_ensembles(datasets, load_gene_sets(annotation, gtf, gene_req))
+    e = calculation.enhancers_in_ensembles(datasets, load_enhancer_sets(atlas, enh_req))
+    stamp = run_ts if run_ts is not None else calculation.default_run_ts(requests)
+    pairs = calculation.candidate_pairs(datasets, g, e).withColumn(
+        "project_executed_at", F.lit(stamp).cast("timestamp_ntz"))
+    chunk = datasets.select("project_id", "chunk_size").distinct()
+    root = out_dir or run_folder(spark, "stage_pair_chunks")
+    write_chunks(pairs.join(chunk, "project_id").select(*calculation.PAIR_COLUMNS, "chunk_size"), root)
+    return spark.read.parquet(root).select(*calculation.PAIR_COLUMNS)
+
+
+def audit_stored_distances(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stored facts re-measured from packed beads; per-ensemble disagreement counts written aside."""
+    from spatialep.plans import audit
+
+    result = freeze(audit.audit_stored_distances(_facts(spark, data_dir),
+                                                 read_table(spark, data_dir, "ensemble_beads")))
+    write_parquet(audit.disagreement_counts(result), out_dir or run_folder(spark, "audit_disagreements"))
+    return result
+
+
+def dual_genome_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ref against mod distance distributions of unaffected pairs; exported as TSV."""
+    from spatialep.plans import dual_genome
+
+    result = freeze(dual_genome.dual_genome_pairs(
+        read_table(spark, data_dir, "project_requests"), read_table(spark, data_dir, "ensemble_heads"),
+        read_table(spark, data_dir, "ensemble_beads"), read_table(spark, data_dir, "enhancer_atlas"),
+        read_table(spark, data_dir, "gene_annotation")))
+    export_report(result, out_dir or run_folder(spark, "dual_genome_pairs"))
+    return result
+
+
+# --- requests ------------------------------------------------------------------
+
+def register_projects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Current request per project, upserted into a registry with JSON documents per project."""
+    from spatialep.sinks import store as store_sink
+    from spatialep.sources.requests import project_registry
+
+    registry = freeze(project_registry(read_table(spark, data_dir, "project_requests")))
+    store_sink.register_projects(registry, out_dir or run_folder(spark, "registry"))
+    return registry.drop("datasets")
+
+
+def flatten_project_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    from spatialep.sources.requests import flatten_datasets
+
+    return flatten_datasets(read_table(spark, data_dir, "project_requests")).select(
+        "request_id", "pos", "project_id", "ensemble_id", "chromosome", "start", "end", "enhancer_dataset",
+        "enhancer_type", "gene_dataset", "gene_type", "threshold", "chunk_size", "is_current")
+
+
+def validate_request_regions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Reject reasons per requested dataset; rejected ones are quarantined to Parquet."""
+    from pyspark.sql import functions as F
+
+    from spatialep.plans import requests as req_plans
+
+    result = freeze(req_plans.validate_request_regions(read_table(spark, data_dir, "project_requests"),
+                                                       read_table(spark, data_dir, "ensemble_heads")))
+    write_parquet(result.filter(F.col("reason").isNotNull()), out_dir or run_folder(spark, "quarantine"))
+    return result
+
+
+def region_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    from spatialep.plans import requests as req_plans
+
+    return req_plans.region_measures(read_table(spark, data_dir, "project_requests"),
+                                     read_table(spark, data_dir, "ensemble_heads"))
+
+
+def region_algebra(spark: SparkSession, data_dir: str) -> DataFrame:
+    from spatialep.plans import requests as req_plans
+
+    return req_plans.region_algebra(read_table(spark, data_dir, "project_requests"),
+                                    read_table(spark, data_dir, "ensemble_heads"))
+
+
+def parse_ensemble_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    from spatialep.plans import requests as req_plans
+
+    return req_plans.parse_ensemble_names(read_table(spark, data_dir, "ensemble_heads"))
+
+
+# --- annotations -----------------------------------------------------------------
+
+def read_gtf_genes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Gene records of the raw GTF text; malformed-line counts per dataset are written aside."""
+    from spatialep.sources import annotations
+
+    lines = read_table(spark, data_dir, "gtf_lines")
+    write_parquet(annotations.gtf_malformed_counts(lines), out_dir or run_folder(spark, "gtf_malformed"))
+    return annotations.read_gtf_genes(lines)
+
+
+def _requested(spark, data_dir):
+    from spatialep.sources.requests import requested_annotation_sets
+
+    return requested_annotation_sets(read_table(spark, data_dir, "project_requests"))
+
+
+def load_enhancer_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    from spatialep.sources import annotations
+
+    enh_req, _ = _requested(spark, data_dir)
+    return annotations.load_enhancer_sets(read_table(spark, data_dir, "enhancer_atlas"), enh_req)
+
+
+def load_gene_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    from spatialep.sources import annotations
+
+    _, gene_req = _requested(spark, data_dir)
+    return annotations.load_gene_sets(read_table(spark, data_dir, "gene_annotation"),
+                                      read_table(spark, data_dir, "gtf_lines"), gene_req)
+
+
+def _symbols(spark, data_dir):
+    from spatialep.sources import annotations
+
+    return annotations.map_gene_symbols(read_table(spark, data_dir, "gene_annotation"),
+                                        read_table(spark, data_dir, "gtf_lines"))
+
+
+def map_gene_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _symbols(spark, data_dir)
+
+
+def gene_bead_annotation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fact_plans.gene_bead_annotation(_facts(spark, data_dir), _symbols(spark, data_dir))
+
+
+def read_sv_affected_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    from spatialep.sources import annotations
+
+    return annotations.read_sv_affected_features(read_table(spark, data_dir, "gene_annotation"),
+                                                 read_table(spark, data_dir, "enhancer_atlas"))
+
+
+# --- packed ensembles --------------------------------------------------------------
+
+def assemble_ensemble_tracks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bead tracks of valid ensembles; ensembles left out are reported to Parquet."""
+    from spatialep.sources import packed
+
+    tracks, bad = packed.assemble_ensemble_tracks(read_table(spark, data_dir, "ensemble_beads"),
+                                                  read_table(spark, data_dir, "ensemble_heads"))
+    write_parquet(bad, out_dir or run_folder(spark, "invalid_ensembles"))
+    return tracks
+
+
+def select_model(spark: SparkSession, data_dir: str, i: int = 2, out_dir: str | None = None) -> DataFrame:
+    """Beads of the i-th model (0-based, numeric order) per ensemble; bounds failures reported."""
+    from spatialep.sources import packed
+
+    rows, failed = packed.select_model(read_table(spark, data_dir, "ensemble_beads"), i)
+    write_parquet(failed, out_dir or run_folder(spark, "select_model_out_of_bounds"))
+    return rows
