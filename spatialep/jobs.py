@@ -408,3 +408,139 @@ def repack_model_archive(spark: SparkSession, data_dir: str, out_dir: str | None
     schema = "model_id int, bead_idx int, x float, y float, z float, ensemble_id string"
     return spark.read.schema(schema).parquet(paths["beads"]).select(
         "ensemble_id", "model_id", "bead_idx", "x", "y", "z")
+
+
+# --- chromatin ------------------------------------------------------------------
+
+def _gtf_genes(spark, data_dir):
+    from spatialep.sources.annotations import read_gtf_genes as parse_gtf
+
+    return parse_gtf(read_table(spark, data_dir, "gtf_lines"))
+
+
+def _active_segments(spark, data_dir):
+    from spatialep.sources.chromatin import read_active_segments as active
+
+    return active(read_table(spark, data_dir, "chromatin_segments"))
+
+
+def read_active_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _active_segments(spark, data_dir)
+
+
+def attach_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    from spatialep.plans import chromatin
+
+    return chromatin.attach_coordinates(_prepared(spark, data_dir), _gtf_genes(spark, data_dir))
+
+
+def active_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    from spatialep.plans import chromatin
+
+    coords = chromatin.attach_coordinates(_prepared(spark, data_dir), _gtf_genes(spark, data_dir))
+    return chromatin.active_pairs(coords, _active_segments(spark, data_dir))
+
+
+def active_genes(spark: SparkSession, data_dir: str) -> DataFrame:
+    from spatialep.plans import chromatin
+
+    return chromatin.active_genes(_gtf_genes(spark, data_dir), _active_segments(spark, data_dir))
+
+
+def active_in_both(spark: SparkSession, data_dir: str) -> DataFrame:
+    from spatialep.plans import chromatin
+
+    return chromatin.active_in_both(chromatin.active_genes(_gtf_genes(spark, data_dir),
+                                                           _active_segments(spark, data_dir)))
+
+
+# --- expression -------------------------------------------------------------------
+
+def read_count_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Validated counts; dropped genes and their reasons are written aside."""
+    from spatialep.sources.counts import read_count_matrix as validated
+
+    kept, dropped = validated(read_table(spark, data_dir, "rna_counts"))
+    write_parquet(dropped, out_dir or run_folder(spark, "dropped_genes"))
+    return kept
+
+
+def _counts(spark, data_dir):
+    from spatialep.sources.counts import read_count_matrix as validated
+
+    return validated(read_table(spark, data_dir, "rna_counts"))[0]
+
+
+def size_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    from spatialep.plans import expression
+
+    return expression.size_factors(_counts(spark, data_dir))
+
+
+def _de(spark, data_dir):
+    from spatialep.plans import expression
+
+    return freeze(expression.differential_expression(_counts(spark, data_dir)))
+
+
+def differential_expression(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _de(spark, data_dir)
+
+
+def significant_genes(spark: SparkSession, data_dir: str) -> DataFrame:
+    from spatialep.plans import expression
+
+    return expression.significant_genes(_de(spark, data_dir))
+
+
+def volcano_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from spatialep.plans import expression
+
+    return expression.volcano_table(_de(spark, data_dir))
+
+
+def expression_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from spatialep.plans import expression
+
+    return expression.expression_counts(_de(spark, data_dir))
+
+
+def _contrast(spark, data_dir):
+    summary = _summary(spark, data_dir)
+    return link_plans.gene_contrast(summary, link_plans.distance_class(summary))
+
+
+def jumper_genes(spark: SparkSession, data_dir: str) -> DataFrame:
+    from spatialep.plans import expression
+
+    return expression.jumper_genes(_contrast(spark, data_dir), _de(spark, data_dir))
+
+
+def distance_expression_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    from spatialep.plans import expression
+
+    return expression.distance_expression_correlation(_contrast(spark, data_dir), _de(spark, data_dir))
+
+
+# --- gene sets ----------------------------------------------------------------------
+
+def _enrichment(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from spatialep.plans import enrichment
+
+    summary = _summary(spark, data_dir)
+    specific = link_plans.cell_specific_genes(link_plans.distance_class(summary), summary)
+    symbols = _symbols(spark, data_dir).join(specific.select(F.col("gene_id").alias("gene_base")), "gene_base")
+    return enrichment.gene_set_enrichment(symbols, read_table(spark, data_dir, "term_members"))
+
+
+def gene_set_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _enrichment(spark, data_dir)[0]
+
+
+def top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    from spatialep.plans import enrichment
+
+    enriched, n = _enrichment(spark, data_dir)
+    return enrichment.top_terms(enriched, n)
