@@ -337,7 +337,7 @@ def _symbols(spark, data_dir):
     from spatialep.sources import annotations
 
     return annotations.map_gene_symbols(read_table(spark, data_dir, "gene_annotation"),
-                                        read_table(spark, data_dir, "gtf_lines"))
+                                        read_table(spark, data_dir, "gtf_lines"), file_glob=glob)
 
 
 def map_gene_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -544,3 +544,21 @@ def top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
     enriched, n = _enrichment(spark, data_dir)
     return enrichment.top_terms(enriched, n)
+
+
+# --- streaming --------------------------------------------------------------------
+
+def stream_project_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                            source: str | None = None) -> DataFrame:
+    """Consume the request table (or the request files in folder ``source``) as a stream; final facts."""
+    from spatialep.streaming.requests import run_request_stream
+
+    glob = None if source else "project_requests.parquet"
+    src = source or data_dir
+    schema = read_table(spark, data_dir, "project_requests").schema
+    root = out_dir or run_folder(spark, "request_stream")
+    return run_request_stream(spark, src, schema, root, read_table(spark, data_dir, "ensemble_heads"),
+                              read_table(spark, data_dir, "ensemble_beads"),
+                              read_table(spark, data_dir, "enhancer_atlas"),
+                              read_table(spark, data_dir, "gene_annotation"),
+                              read_table(spark, data_dir, "gtf_lines"), file_glob=glob)

@@ -8,6 +8,7 @@ regions produce far more pairs than others), and where lineage is cut.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,14 +41,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs write their durable side outputs (exports, staged chunks, snapshots)
-    under this folder so every executor sees them. It must be set by the
-    cluster or, in tests, by the caller.
+    under this folder so every executor sees them. On a cluster it must be
+    set. Only with a ``local`` master, where every executor runs on this
+    machine, is a fresh private folder taken when it is unset.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder")
+        root = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="spatialep-"))
     return root.rstrip("/")
 
 
