@@ -68,7 +68,8 @@ def facts_for_link_keys(facts: DataFrame, links: DataFrame) -> DataFrame:
     keys = parse_link_calls(links).select("gene_base", "enh_id").distinct()
     f = facts.select("project_id", "ensemble_id", "region_id", "gene_id", "enh_id", "avg_dist").withColumn(
         "gene_base", gene_base("gene_id"))
-    return f.join(keys, ["gene_base", "enh_id"], "left_semi").drop("gene_base")
+    return f.join(keys, ["gene_base", "enh_id"], "left_semi").select(
+        "project_id", "ensemble_id", "region_id", "gene_id", "enh_id", "avg_dist")
 
 
 _PAIR = ["project_id", "cell_line", "species", "region_id", "gene_id", "enh_id"]
