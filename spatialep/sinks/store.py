@@ -59,6 +59,8 @@ def upsert_snapshot(root: str, new: DataFrame, seed: DataFrame | None = None,
     old = read_store(spark, root)
     if old is None:
         old = seed
+    if old is not None and set(old.columns) == set(new.columns):
+        old = old.select(*new.columns)  # partitioned snapshots list the partition column last
     merged = new if old is None else merge_facts(old, new, key)
     version = int(dt.datetime.now(dt.timezone.utc).timestamp() * 1000)
     path = f"{root}/snapshot-{version}-{uuid.uuid4().hex[:8]}"
