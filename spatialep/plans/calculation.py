@@ -27,6 +27,7 @@ from spatialep.functions.ids import interval_id
 from spatialep.operators.intervals import contained_in
 from spatialep.operators.pairing import salted_pairs
 from spatialep.sources.annotations import load_enhancer_sets, load_gene_sets
+from spatialep.session import freeze
 from spatialep.sources.packed import bead_tracks, model_lists
 from spatialep.sources.requests import current_requests, flatten_datasets
 
@@ -167,8 +168,14 @@ def candidate_pairs(datasets: DataFrame, genes: DataFrame, enhancers: DataFrame,
 def calculate_distances(requests: DataFrame, heads: DataFrame, beads: DataFrame, atlas: DataFrame,
                         annotation: DataFrame, gtf_lines: DataFrame,
                         run_ts: dt.datetime | None = None) -> dict[str, DataFrame]:
-    """Facts for every current request, plus the rejected datasets and excluded genes."""
+    """Facts for every current request, plus the rejected datasets and excluded genes.
+
+    The requested datasets (one row per project and ensemble) feed five
+    branches of the plan, so they are checkpointed once instead of being
+    re-derived from the nested requests in each branch.
+    """
     datasets, rejected = requested_datasets(requests, heads)
+    datasets = freeze(datasets)
     enh_req = datasets.select(F.col("enhancer_dataset").alias("dataset"),
                               F.col("enhancer_type").alias("dataset_type")).distinct()
     gene_req = datasets.select(F.col("gene_dataset").alias("dataset"),
