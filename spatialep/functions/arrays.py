@@ -11,19 +11,36 @@ def array_abs_diff(a: Column, b: Column) -> Column:
     return F.zip_with(a, b, lambda x, y: F.abs(x - y))
 
 
+def welford(a: Column) -> Column:
+    """One pass over the non-null elements: struct(n, mean, m2) by Welford's update."""
+    zero = F.struct(F.lit(0.0).alias("n"), F.lit(0.0).alias("mean"), F.lit(0.0).alias("m2"))
+
+    def step(acc, x):
+        n = acc["n"] + 1
+        delta = x - acc["mean"]
+        mean = acc["mean"] + delta / n
+        return F.when(x.isNull(), acc).otherwise(
+            F.struct(n.alias("n"), mean.alias("mean"), (acc["m2"] + delta * (x - mean)).alias("m2")))
+
+    return F.aggregate(a, zero, step)
+
+
 def array_mean(a: Column) -> Column:
     """Mean of the non-null elements; null for an empty array."""
-    vals = F.filter(a, lambda x: x.isNotNull())
-    total = F.aggregate(vals, F.lit(0.0).cast("double"), lambda acc, x: acc + x)
-    return F.try_divide(total, F.size(vals).cast("double"))
+    w = welford(a)
+    return F.when(w["n"] > 0, w["mean"])
 
 
 def array_var_pop(a: Column) -> Column:
-    """Population variance of the non-null elements (two passes for stability)."""
-    vals = F.filter(a, lambda x: x.isNotNull())
-    mean = array_mean(vals)
-    ss = F.aggregate(vals, F.lit(0.0).cast("double"), lambda acc, x: acc + (x - mean) * (x - mean))
-    return F.try_divide(ss, F.size(vals).cast("double"))
+    """Population variance of the non-null elements (numerically stable single pass)."""
+    w = welford(a)
+    return F.when(w["n"] > 0, w["m2"] / w["n"])
+
+
+def array_moments(a: Column) -> tuple[Column, Column]:
+    """(mean, population variance) from one shared pass."""
+    w = welford(a)
+    return F.when(w["n"] > 0, w["mean"]), F.when(w["n"] > 0, w["m2"] / w["n"])
 
 
 def euclidean(p: Column, q: Column) -> Column:

@@ -64,23 +64,46 @@ def erfc(x: Column) -> Column:
 
 
 def mann_whitney_arrays(x: Column, y: Column) -> dict[str, Column]:
-    """Per-row Mann-Whitney test between two arrays (null elements ignored).
+    """Per-row Mann-Whitney statistics between two arrays (null elements ignored).
 
-    ``u`` counts pairs with x > y plus half the ties, which equals
-    R_x - n1(n1+1)/2 with mid-ranks. The tie term sums t^3 - t over groups of
-    equal pooled values.
+    The pooled values are sorted once, tagged by sample; one pass over the
+    sorted array closes each run of equal values, adding the run's mid-rank
+    for every x member to R_x and t^3 - t to the tie term. ``u`` is
+    R_x - n1(n1+1)/2.
     """
     xs = F.filter(x, lambda v: v.isNotNull())
     ys = F.filter(y, lambda v: v.isNotNull())
-    u = F.aggregate(xs, F.lit(0.0), lambda acc, xi: acc
-                    + F.size(F.filter(ys, lambda yj: yj < xi))
-                    + F.lit(0.5) * F.size(F.filter(ys, lambda yj: yj == xi)))
-    pooled = F.concat(xs, ys)
-    ties = F.aggregate(F.array_distinct(pooled), F.lit(0.0), lambda acc, v: acc + (
-        F.pow(F.size(F.filter(pooled, lambda w: w == v)).cast("double"), 3)
-        - F.size(F.filter(pooled, lambda w: w == v))))
+    tagged = F.array_sort(F.concat(
+        F.transform(xs, lambda v: F.struct(v.cast("double").alias("v"), F.lit(1).alias("is_x"))),
+        F.transform(ys, lambda v: F.struct(v.cast("double").alias("v"), F.lit(0).alias("is_x")))))
+    zero = F.struct(F.lit(0).alias("i"), F.lit(None).cast("double").alias("prev"), F.lit(0).alias("run"),
+                    F.lit(0).alias("run_x"), F.lit(0.0).alias("rx"), F.lit(0.0).alias("ties"))
+
+    def close(acc):
+        """R_x and tie-term contributions of the run ending at position acc.i."""
+        first = acc["i"] - acc["run"] + 1
+        mid = (first + acc["i"]) / F.lit(2.0)
+        run = acc["run"].cast("double")
+        return acc["rx"] + acc["run_x"] * mid, acc["ties"] + run * run * run - run
+
+    def step(acc, e):
+        same = acc["prev"].isNotNull() & (e["v"] == acc["prev"])
+        rx_closed, ties_closed = close(acc)
+        return F.struct(
+            (acc["i"] + 1).alias("i"), e["v"].alias("prev"),
+            F.when(same, acc["run"] + 1).otherwise(F.lit(1)).alias("run"),
+            F.when(same, acc["run_x"] + e["is_x"]).otherwise(e["is_x"]).alias("run_x"),
+            F.when(same, acc["rx"]).otherwise(rx_closed).alias("rx"),
+            F.when(same, acc["ties"]).otherwise(ties_closed).alias("ties"))
+
+    def finish(acc):
+        rx, ties = close(acc)
+        return F.struct(rx.alias("rx"), ties.alias("ties"))
+
+    done = F.aggregate(tagged, zero, step, finish)
     n1, n2 = F.size(xs), F.size(ys)
-    return {"n1": n1, "n2": n2, "u": u, "tie_term": ties}
+    u = done["rx"] - n1 * (n1 + 1) / F.lit(2.0)
+    return {"n1": n1, "n2": n2, "u": u, "tie_term": done["ties"]}
 
 
 def mann_whitney_groups(df: DataFrame, keys: list[str], flag: str, value: str) -> DataFrame:

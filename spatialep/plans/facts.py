@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spatialep.functions.arrays import array_abs_diff, array_mean, array_var_pop
+from spatialep.functions.arrays import welford, array_abs_diff
 from spatialep.functions.cohort import with_cohort
 from spatialep.functions.ids import gene_base
 from spatialep.operators.ranking import top_k
@@ -90,11 +90,16 @@ def compare_ref_mod(facts: DataFrame) -> tuple[DataFrame, DataFrame]:
     rejected = joined.filter(~same).select(*_PAIR, F.size("dist_ref").alias("n_ref"),
                                            F.size("dist_mod").alias("n_mod"))
     d = array_abs_diff(F.col("dist_ref"), F.col("dist_mod"))
-    result = joined.filter(same).select(
-        *_PAIR,
-        array_mean(F.col("dist_ref")).alias("avg_ref"), array_var_pop(F.col("dist_ref")).alias("var_ref"),
-        array_mean(F.col("dist_mod")).alias("avg_mod"), array_var_pop(F.col("dist_mod")).alias("var_mod"),
-        array_mean(d).alias("avg_diff"), array_var_pop(d).alias("var_diff"))
+    moments = joined.filter(same).select(
+        *_PAIR, welford(F.col("dist_ref")).alias("_r"), welford(F.col("dist_mod")).alias("_m"),
+        welford(d).alias("_d"))
+
+    def mean_var(w: str, name: str):
+        ok = F.col(f"{w}.n") > 0
+        return [F.when(ok, F.col(f"{w}.mean")).alias(f"avg_{name}"),
+                F.when(ok, F.col(f"{w}.m2") / F.col(f"{w}.n")).alias(f"var_{name}")]
+
+    result = moments.select(*_PAIR, *mean_var("_r", "ref"), *mean_var("_m", "mod"), *mean_var("_d", "diff"))
     return result, rejected
 
 
