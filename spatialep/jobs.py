@@ -562,3 +562,14 @@ def stream_project_requests(spark: SparkSession, data_dir: str, out_dir: str | N
                               read_table(spark, data_dir, "enhancer_atlas"),
                               read_table(spark, data_dir, "gene_annotation"),
                               read_table(spark, data_dir, "gtf_lines"), file_glob=glob)
+
+
+def build_project_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One request per cell line over all packed ensembles; each written as a JSON document."""
+    from spatialep.plans import requests as req_plans
+
+    built = freeze(req_plans.build_project_requests(read_table(spark, data_dir, "ensemble_heads"),
+                                                    read_table(spark, data_dir, "enhancer_atlas"),
+                                                    read_table(spark, data_dir, "gene_annotation")))
+    built.write.mode("errorifexists").json(out_dir or run_folder(spark, "built_requests"))
+    return built

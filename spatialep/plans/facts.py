@@ -63,13 +63,35 @@ def filter_cohort(facts: DataFrame, rules: list[tuple[str | None, str]]) -> Data
                                      "avg_dist")
 
 
+def lookup_by_keys(facts: DataFrame, keys: DataFrame, columns: list[str] | None = None,
+                   mode: str = "or") -> DataFrame:
+    """Facts selected by a key table whose rows are each an AND of equalities on their columns.
+
+    ``or`` keeps facts matching some key row (a semi-join), ``nor`` facts
+    matching none (an anti-join), ``and`` facts matching every key row, which
+    is possible only when the key table has a single distinct row.
+    ``columns`` projects the result.
+    """
+    on = keys.columns
+    distinct = keys.distinct()
+    if mode == "or":
+        out = facts.join(distinct, on, "left_semi")
+    elif mode == "nor":
+        out = facts.join(distinct, on, "left_anti")
+    elif mode == "and":
+        single = distinct.count() == 1
+        out = facts.join(distinct, on, "left_semi") if single else facts.limit(0)
+    else:
+        raise ValueError(f"unknown lookup mode {mode!r}")
+    return out.select(*columns) if columns else out
+
+
 def facts_for_link_keys(facts: DataFrame, links: DataFrame) -> DataFrame:
-    """Facts whose (unversioned gene, enhancer) is a link of any cell line (semi-join)."""
-    keys = parse_link_calls(links).select("gene_base", "enh_id").distinct()
+    """Facts whose (unversioned gene, enhancer) is a link of any cell line."""
+    keys = parse_link_calls(links).select("gene_base", "enh_id")
     f = facts.select("project_id", "ensemble_id", "region_id", "gene_id", "enh_id", "avg_dist").withColumn(
         "gene_base", gene_base("gene_id"))
-    return f.join(keys, ["gene_base", "enh_id"], "left_semi").select(
-        "project_id", "ensemble_id", "region_id", "gene_id", "enh_id", "avg_dist")
+    return lookup_by_keys(f, keys, ["project_id", "ensemble_id", "region_id", "gene_id", "enh_id", "avg_dist"])
 
 
 _PAIR = ["project_id", "cell_line", "species", "region_id", "gene_id", "enh_id"]

@@ -68,3 +68,50 @@ def parse_ensemble_names(heads: DataFrame) -> DataFrame:
         F.when(valid, F.get(t, 1)).alias("cell_line"), F.when(valid, F.get(t, 2)).alias("species"),
         F.when(valid, variant).alias("variant"), F.when(valid, F.get(t, n - 3)).alias("chromosome"),
         F.when(valid, start).alias("start"), F.when(valid, end).alias("end"), valid.alias("valid"))
+
+
+def _newest(datasets: DataFrame, key_tokens: dict[str, int]) -> DataFrame:
+    """Newest release (last ``_`` token, string order) of each dataset family."""
+    t = F.split(F.col("dataset"), "_")
+    fam = datasets.select("dataset", *[F.get(t, i).alias(k) for k, i in key_tokens.items()],
+                          F.element_at(t, -1).alias("release"))
+    best = fam.groupBy(*key_tokens).agg(F.max(F.struct("release", "dataset")).alias("_b"))
+    return best.select(*key_tokens, F.col("_b.dataset").alias("dataset"))
+
+
+def build_project_requests(heads: DataFrame, atlas: DataFrame, annotation: DataFrame,
+                           project_prefix: str = "packed_models_project") -> DataFrame:
+    """One calculation request per cell line covering every validly named packed ensemble.
+
+    Each ensemble is paired with the newest lift-over enhancer set of its cell
+    line and species (``enh_<cell>_<species>_<release>``) and the newest gene
+    set of its species (``genes_<species>_<release>``); the dataset types
+    follow the ensemble's genome variant. Ensembles without both sets are left
+    out. Requests have the schema of ``project_requests``.
+    """
+    names = parse_ensemble_names(heads).filter(F.col("valid")).join(
+        heads.select("ensemble_id", "packed_at"), "ensemble_id")
+    enh = _newest(atlas.select("dataset").distinct().filter(F.col("dataset").startswith("enh_")),
+                  {"cell_line": 1, "species": 2})
+    genes = _newest(annotation.select("dataset").distinct().filter(F.col("dataset").startswith("genes_")),
+                    {"species": 1})
+    kind = F.when(F.col("variant") == "mod", F.lit("tsv_liftovered_mod")).otherwise(F.lit("tsv_liftovered_ref"))
+    rows = (names.join(enh.withColumnRenamed("dataset", "enh_set"), ["cell_line", "species"])
+            .join(genes.withColumnRenamed("dataset", "gene_set"), "species"))
+    ds = F.struct(
+        F.col("ensemble_id"),
+        F.struct(F.col("chromosome"), F.col("start"), F.col("end")).alias("ensemble_region"),
+        F.col("enh_set").alias("enhancer_atlas_dataset_name"), kind.alias("enhancer_atlas_dataset_type"),
+        F.col("gene_set").alias("gencode_annotation_dataset_name"), kind.alias("gencode_annotation_dataset_type"))
+    per_line = rows.groupBy("cell_line").agg(
+        F.array_sort(F.collect_list(ds)).alias("datasets"),
+        F.array_sort(F.collect_set("species")).alias("species"),
+        F.max("packed_at").alias("submitted_at"))
+    project_id = F.concat(F.lit(project_prefix + "_"), F.col("cell_line"))
+    return per_line.select(
+        F.abs(F.xxhash64(project_id)).alias("request_id"), "submitted_at",
+        F.struct(project_id.alias("id"), F.array().cast("array<string>").alias("authors"),
+                 F.col("species"), F.array("cell_line").alias("cell_lines")).alias("project"),
+        "datasets",
+        F.struct(F.lit(None).cast("bigint").alias("base_pair_linear_distance_threshold"),
+                 F.lit(10000).alias("enhancer_promoter_pairs_chunk_size")).alias("configuration"))

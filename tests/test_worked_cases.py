@@ -140,3 +140,35 @@ def test_active_genes_use_gene_ends_only(spark):
     seg = spark.createDataFrame([("c", "chr1", 400, 500, "TssA")],
                                 "cell_line string, chrom string, start long, end long, name string")
     assert [r["gene_id"] for r in chromatin.active_genes(gtf, seg).collect()] == ["g2"]
+
+
+def test_built_requests_feed_the_calculation(spark, sf001):
+    from spatialep import jobs
+    from spatialep.tables import read_table
+
+    built = jobs.build_project_requests(spark, sf001)
+    heads = read_table(spark, sf001, "ensemble_heads")
+    names = {r.ensemble_id for r in heads.collect()}
+    got = {d.ensemble_id for r in built.collect() for d in r.datasets}
+    assert got == names
+    for r in built.collect():
+        for d in r.datasets:
+            assert d.enhancer_atlas_dataset_type == (
+                "tsv_liftovered_mod" if "_mod_" in d.ensemble_id else "tsv_liftovered_ref")
+    inputs = [read_table(spark, sf001, n) for n in
+              ("ensemble_heads", "ensemble_beads", "enhancer_atlas", "gene_annotation", "gtf_lines")]
+    facts = calculation.calculate_distances(built, *inputs, run_ts=RUN)["facts"]
+    assert facts.count() > 0
+
+
+def test_lookup_modes(spark):
+    from spatialep.plans.facts import lookup_by_keys
+
+    facts = spark.createDataFrame([("g1", "e1", 1.0), ("g2", "e2", 2.0), ("g1", "e2", 3.0)],
+                                  "gene_id string, enh_id string, avg_dist double")
+    keys = spark.createDataFrame([("g1", "e1"), ("g2", "e2"), ("g2", "e2")], "gene_id string, enh_id string")
+    assert sorted(r.avg_dist for r in lookup_by_keys(facts, keys).collect()) == [1.0, 2.0]
+    assert [r.avg_dist for r in lookup_by_keys(facts, keys, mode="nor").collect()] == [3.0]
+    assert lookup_by_keys(facts, keys, mode="and").count() == 0
+    one = keys.limit(1)
+    assert [r.avg_dist for r in lookup_by_keys(facts, one.select("gene_id"), ["avg_dist"], "and").collect()] == [1.0, 3.0]
