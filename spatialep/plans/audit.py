@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spatialep.functions.arrays import array_mean, euclidean
+from spatialep.plans.calculation import with_track
 from spatialep.sources.packed import bead_tracks, models_per_ensemble
 
 
@@ -15,9 +16,7 @@ def audit_stored_distances(facts: DataFrame, beads: DataFrame, tolerance: float
     tracks = bead_tracks(beads)
     f = facts.select("project_id", "ensemble_id", "region_id", "gene_id", "enh_id", "avg_dist", "dist",
                      "number_bins", "gene_model_position", "enh_model_position").join(packed, "ensemble_id")
-    g = tracks.select("ensemble_id", F.col("bead_idx").alias("gene_model_position"), F.col("track").alias("_g"))
-    e = tracks.select("ensemble_id", F.col("bead_idx").alias("enh_model_position"), F.col("track").alias("_e"))
-    j = f.join(g, ["ensemble_id", "gene_model_position"], "left").join(e, ["ensemble_id", "enh_model_position"], "left")
+    j = with_track(with_track(f, tracks, "gene_model_position", "_g"), tracks, "enh_model_position", "_e")
     rec = F.when(F.col("_g").isNotNull() & F.col("_e").isNotNull(), F.zip_with("_g", "_e", euclidean))
     j = j.withColumn("_rec", rec)
     complete = F.col("_rec").isNotNull() & ~F.exists("_rec", lambda v: v.isNull())

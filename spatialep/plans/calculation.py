@@ -132,11 +132,16 @@ def enhancers_in_ensembles(datasets: DataFrame, enhancers: DataFrame) -> DataFra
         _grid_bin(F.col("enh_end")).alias("enh_model_coloring_end"))
 
 
-def _with_track(features: DataFrame, tracks: DataFrame, position: str, name: str,
-                bead_offset: int = 0) -> DataFrame:
-    t = tracks.select("ensemble_id", F.col("bead_idx").alias("_bead"), F.col("track").alias(name))
-    f = features.withColumn("_bead", (F.col(position) + F.lit(bead_offset)).cast("int"))
-    return f.join(t, ["ensemble_id", "_bead"], "left").drop("_bead")
+def with_track(features: DataFrame, tracks: DataFrame, position: str, name: str,
+               bead_offset: int = 0) -> DataFrame:
+    """Attach the bead track at ``position + bead_offset`` as column ``name`` (null if absent).
+
+    The tracks side is joined unrenamed, so several lookups into the same
+    tracks share one shuffle of the track table (exchange reuse).
+    """
+    f = features.withColumn("bead_idx", (F.col(position) + F.lit(bead_offset)).cast("int"))
+    joined = f.join(tracks.select("ensemble_id", "bead_idx", "track"), ["ensemble_id", "bead_idx"], "left")
+    return joined.drop("bead_idx").withColumnRenamed("track", name)
 
 
 def per_model_distances(a: Column, b: Column, n_models: Column) -> Column:
@@ -155,8 +160,8 @@ def candidate_pairs(datasets: DataFrame, genes: DataFrame, enhancers: DataFrame,
                            "project_cell_lines", "region_id", "region_chr", "region_start", "region_end",
                            "threshold")
     if tracks is not None:
-        genes = _with_track(genes, tracks, "gene_model_position", "g_track")
-        enhancers = _with_track(enhancers, tracks, "enh_model_position", "e_track")
+        genes = with_track(genes, tracks, "gene_model_position", "g_track")
+        enhancers = with_track(enhancers, tracks, "enh_model_position", "e_track")
     keys = ["project_id", "ensemble_id"]
     pairs = salted_pairs(genes, enhancers, keys, "gene_id").join(meta, keys)
     linear = F.abs(F.col("gene_TSS_pos") - F.col("enh_center_position"))

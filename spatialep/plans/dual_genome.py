@@ -20,6 +20,7 @@ from spatialep.functions.attributes import attribute
 from spatialep.operators.intervals import contained_in
 from spatialep.operators.pairing import salted_pairs
 from spatialep.operators.stats import mann_whitney_arrays, mann_whitney_p
+from spatialep.plans.calculation import with_track
 from spatialep.sources.packed import bead_tracks
 from spatialep.sources.requests import current_requests, flatten_datasets
 
@@ -85,8 +86,8 @@ def dual_genome_pairs(requests: DataFrame, heads: DataFrame, beads: DataFrame, a
     tracks = bead_tracks(beads)
 
     def attach(df, ens, pos, name):
-        t = tracks.select(F.col("ensemble_id").alias(ens), F.col("bead_idx").alias("_b"), F.col("track").alias(name))
-        return df.withColumn("_b", F.col(pos) - 1).join(t, [ens, "_b"], "left").drop("_b")
+        keyed = df.withColumn("ensemble_id", F.col(ens))
+        return with_track(keyed, tracks, pos, name, bead_offset=-1).drop("ensemble_id")
 
     g = attach(attach(g, "ref_id", "g_bin_ref", "g_ref"), "mod_id", "g_bin_mod", "g_mod")
     e = attach(attach(e, "ref_id", "e_bin_ref", "e_ref"), "mod_id", "e_bin_mod", "e_mod")

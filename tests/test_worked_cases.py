@@ -172,3 +172,15 @@ def test_lookup_modes(spark):
     assert lookup_by_keys(facts, keys, mode="and").count() == 0
     one = keys.limit(1)
     assert [r.avg_dist for r in lookup_by_keys(facts, one.select("gene_id"), ["avg_dist"], "and").collect()] == [1.0, 3.0]
+
+
+def test_audit_accepts_recomputed_facts_and_flags_altered_ones(spark):
+    from spatialep.plans.audit import audit_stored_distances
+
+    inputs = tiny_inputs(spark, [("G1", "+", 1200, 1800), ("G7", "+", 1100, 1300)], [(3100, 3301, 1.0)])
+    facts = calculation.calculate_distances(*inputs, run_ts=RUN)["facts"]
+    beads = inputs[2]
+    ok = {r["gene_id"]: r for r in audit_stored_distances(facts, beads).collect()}
+    assert all(r["matches"] for r in ok.values()) and ok["G1"]["recomputed_avg"] == pytest.approx(9.0)
+    altered = facts.withColumn("dist", F.transform("dist", lambda v: v + 0.01))
+    assert not any(r["matches"] for r in audit_stored_distances(altered, beads).collect())
