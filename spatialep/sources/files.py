@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spatialep.operators.ranking import ranked_rows
+
 BED4_SCHEMA = "chr string, start long, end long, score double"
 LIFTOVER_ENHANCER_COLUMNS = ("chr", "start", "end", "score", "chr_mod", "start_mod", "end_mod", "affected_by")
 LIFTOVER_GENE_COLUMNS = ("gene_info", "gene_strand", "gene_chr_ref", "gene_start_ref", "gene_end_ref",
@@ -67,17 +69,20 @@ def read_gene_liftover(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_gtf_text(spark: SparkSession, path: str) -> DataFrame:
-    """GTF files as ``gtf_lines`` rows: one row per line with its 1-based line number in the file.
+    """GTF files as ``gtf_lines`` rows: one row per non-empty line with its 1-based line number.
 
-    Each file is read whole by one task (GTF files are per-release annotation
-    files of bounded size) so line numbers follow file order.
+    Files are read line by line in parallel splits. A line's position is its
+    split's byte offset and its order inside the split; a distributed row
+    number over that position per file gives the line number, so no task
+    holds a whole annotation file.
     """
-    text = spark.read.text(path, wholetext=True).select(
-        _dataset_name().alias("dataset"), F.col("value"))
-    lines = text.select("dataset", F.posexplode(F.split(F.regexp_replace("value", "\r\n", "\n"), "\n")).alias(
-        "i", "line"))
-    return lines.filter(F.col("line") != "").select(
-        "dataset", (F.col("i") + 1).cast("bigint").alias("line_no"), "line")
+    lines = spark.read.text(path).select(
+        _dataset_name().alias("dataset"), F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_seq"),
+        F.col("value").alias("line"))
+    numbered = ranked_rows(lines, ["_file"], [F.col("_block").asc(), F.col("_seq").asc()], "line_no")
+    return numbered.filter(F.col("line") != "").select(
+        "dataset", F.col("line_no").cast("bigint").alias("line_no"), "line")
 
 
 def read_link_bed(spark: SparkSession, path: str) -> DataFrame:

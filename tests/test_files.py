@@ -53,3 +53,17 @@ def test_link_bed_and_counts(spark, sf001, scratch):
         fh.write("# banner\ngene\tA_rep1\tA_rep2\nG1.1\t5\t0\nG2.1\t7\t12.0\n")
     counts = {(r.gene_id, r.sample): r.n_reads for r in files.read_count_table(spark, f"{scratch}/counts.tsv").collect()}
     assert counts == {("G1.1", "A_rep1"): 5, ("G1.1", "A_rep2"): 0, ("G2.1", "A_rep1"): 7, ("G2.1", "A_rep2"): 12}
+
+
+def test_gtf_line_numbers_survive_many_splits(spark, scratch):
+    # a made-up annotation file read in small splits
+    path = f"{scratch}/big_b001.gtf"
+    with open(path, "w") as fh:
+        for i in range(1, 3001):
+            fh.write(f'chr1\tsrc\tgene\t{i}\t{i + 10}\t.\t+\t.\tgene_id "G{i}.1";\n')
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        rows = files.read_gtf_text(spark, path).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted((r.line_no, r.line.split("\t")[3]) for r in rows) == [(i, str(i)) for i in range(1, 3001)]
