@@ -41,3 +41,24 @@ def difference(a_start: Column, a_end: Column, b_start: Column, b_end: Column) -
     end = (F.when(covered, F.lit(None)).when(disjoint | inside, a_end)
            .when(left_cut, a_end).otherwise(b_start))
     return start.cast("bigint"), end.cast("bigint")
+
+
+def parse_region(text: Column) -> dict[str, Column]:
+    """Parse ``chr:start-end`` text: chromosome (``chr`` added when missing), start, end, reject reason.
+
+    The reason is null for a valid region, else ``malformed``, ``not_integer``,
+    ``negative`` or ``start_not_before_end``.
+    """
+    m = F.regexp_extract(text, r"^([^:]+):([^-]+)-(.+)$", 0) != ""
+    chrom = F.regexp_extract(text, r"^([^:]+):", 1)
+    raw_start = F.regexp_extract(text, r"^[^:]+:([^-]+)-", 1)
+    raw_end = F.regexp_extract(text, r"^[^:]+:[^-]+-(.+)$", 1)
+    start = raw_start.try_cast("bigint")
+    end = raw_end.try_cast("bigint")
+    reason = (F.when(text.isNull() | ~m, F.lit("malformed"))
+              .when(start.isNull() | end.isNull(), F.lit("not_integer"))
+              .when((start < 0) | (end < 0), F.lit("negative"))
+              .when(start >= end, F.lit("start_not_before_end")))
+    ok = reason.isNull()
+    return {"chromosome": F.when(ok, with_chr_prefix(chrom)), "start": F.when(ok, start),
+            "end": F.when(ok, end), "reason": reason}

@@ -59,6 +59,12 @@ def _place(features: DataFrame, couples: DataFrame, dataset_col: str, chr_ref: s
                          & (F.col(e_mod) <= F.col("mod_last")))
 
 
+def _first_per(df: DataFrame, key: list[str]) -> DataFrame:
+    """One row per key: the smallest by the remaining columns (deterministic de-duplication)."""
+    rest = [c for c in df.columns if c not in key]
+    return df.groupBy(*key).agg(F.min(F.struct(*rest)).alias("_r")).select(*key, "_r.*")
+
+
 def dual_genome_pairs(requests: DataFrame, heads: DataFrame, beads: DataFrame, atlas: DataFrame,
                       annotation: DataFrame) -> DataFrame:
     couples = ensemble_couples(requests, heads)
@@ -66,13 +72,15 @@ def dual_genome_pairs(requests: DataFrame, heads: DataFrame, beads: DataFrame, a
         "dataset", attribute("gene_info", "gene_id").alias("gene_id"), "gene_strand",
         F.col("gene_chr_ref").alias("g_chr"), F.col("gene_start_ref").alias("g_s"), F.col("gene_end_ref").alias("g_e"),
         F.col("gene_chr_mod").alias("g_chr_m"), F.col("gene_start_mod").alias("g_s_m"),
-        F.col("gene_end_mod").alias("g_e_m")).dropna().dropDuplicates(["dataset", "gene_id"])
+        F.col("gene_end_mod").alias("g_e_m")).dropna()
+    genes = _first_per(genes, ["dataset", "gene_id"])
     enh = atlas.filter(F.col("affected_by").isNull()).select(
         "dataset", interval_id("chr", "start", "end").alias("enh_id"),
         F.concat_ws("_", "chr", F.col("start").cast("string"), F.col("end").cast("string")).alias("enh_loci"),
         F.col("chr").alias("e_chr"), F.col("start").alias("e_s"), F.col("end").alias("e_e"),
         F.col("chr_mod").alias("e_chr_m"), F.col("start_mod").alias("e_s_m"),
-        F.col("end_mod").alias("e_e_m")).dropna().dropDuplicates(["dataset", "enh_id"])
+        F.col("end_mod").alias("e_e_m")).dropna()
+    enh = _first_per(enh, ["dataset", "enh_id"])
     g = _place(genes, couples, "gene_dataset", "g_chr", "g_s", "g_e", "g_chr_m", "g_s_m", "g_e_m")
     e = _place(enh, couples, "enhancer_dataset", "e_chr", "e_s", "e_e", "e_chr_m", "e_s_m", "e_e_m")
     g = g.select("project_id", "ref_id", "mod_id", "gene_id",

@@ -30,3 +30,16 @@ def scan_results(spark: SparkSession, path: str, fmt: str = "parquet",
     if "_id" in df.columns and dict(df.dtypes)["_id"].startswith("struct"):
         df = df.select("_id.*", *[c for c in df.columns if c != "_id"])
     return df
+
+
+def conform_documents(docs: DataFrame, column: str, schema) -> DataFrame:
+    """Cast JSON documents (one per row in ``column``) to a nested schema.
+
+    Structs, arrays and primitive fields are converted by name; a missing or
+    null field becomes null instead of failing the row, and unparsable
+    documents give an all-null struct. The result has the schema's columns.
+    """
+    from pyspark.sql import functions as F
+
+    parsed = docs.select(F.from_json(F.col(column), schema, {"mode": "PERMISSIVE"}).alias("_doc"))
+    return parsed.select("_doc.*")

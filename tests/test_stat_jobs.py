@@ -96,3 +96,38 @@ def test_enhancer_score_correlation_matches_numpy(spark, sf001):
         assert r["r_avg"] == pytest.approx(np.corrcoef(xs, ys)[0, 1], rel=1e-9)
         slope, intercept = np.polyfit(xs, ys, 1)
         assert r["slope"] == pytest.approx(slope, rel=1e-6) and r["intercept"] == pytest.approx(intercept, rel=1e-6)
+
+
+def test_gene_set_enrichment_matches_direct_computation(spark, sf001):
+    specific = {r.gene_id for r in jobs.cell_specific_genes(spark, sf001).collect()}
+    symbols = {r.symbol for r in jobs.map_gene_symbols(spark, sf001).collect() if r.gene_base in specific}
+    n, big_n = len(symbols), 20000
+    members = {}
+    for r in read_table(spark, sf001, "term_members").collect():
+        members.setdefault((r.library, r.term), set()).add(r.symbol)
+    expected = {}
+    for key, syms in members.items():
+        k = len(syms & symbols)
+        if k == 0:
+            continue
+        big_k = len(syms)
+        p = sum(math.comb(big_k, i) * math.comb(big_n - big_k, n - i) for i in range(k, min(big_k, n) + 1))
+        p /= math.comb(big_n, n)
+        den = (big_k - k) * (n - k)
+        odds = (k * (big_n - big_k - n + k)) / den if den else None
+        expected[key] = (k, big_k, p, odds, sorted(syms & symbols))
+    got = {(r.library, r.term): r for r in jobs.gene_set_enrichment(spark, sf001).collect()}
+    assert set(got) == set(expected)
+    for key, (k, big_k, p, odds, hits) in expected.items():
+        r = got[key]
+        assert (r.k, r.term_size, r.hits) == (k, big_k, hits)
+        assert r.p == pytest.approx(p, rel=1e-9)
+        assert (r.odds is None and odds is None) or r.odds == pytest.approx(odds)
+    for lib in {k[0] for k in expected}:
+        ps = sorted((got[k].p, k) for k in expected if k[0] == lib)
+        m = len(ps)
+        running = 1.0
+        for rank in range(m, 0, -1):
+            p, key = ps[rank - 1]
+            running = min(running, p * m / rank)
+            assert got[key].padj == pytest.approx(min(1.0, running), rel=1e-9)
