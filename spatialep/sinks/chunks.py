@@ -5,15 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spatialep.session import freeze
+
 
 def write_chunks(pairs: DataFrame, root: str, size_col: str = "chunk_size",
                  partition_by: tuple[str, ...] = ("project_id", "ensemble_id")) -> str:
     """Write rows under ``partition_by`` folders, no file holding more than its row's chunk size.
 
-    Projects may ask for different chunk sizes; rows are written in one pass
-    per distinct size (a handful of configuration values), each with its own
-    ``maxRecordsPerFile``, into the same partitioned folder.
+    Projects may ask for different chunk sizes; the rows are checkpointed once,
+    then written in one pass per distinct size (a handful of configuration
+    values), each with its own ``maxRecordsPerFile``, into the same
+    partitioned folder.
     """
+    pairs = freeze(pairs)
     sizes = [r[0] for r in pairs.select(size_col).distinct().collect()]
     for size in sorted(sizes):
         part = pairs.filter(F.col(size_col) == size).drop(size_col)

@@ -184,3 +184,23 @@ def test_audit_accepts_recomputed_facts_and_flags_altered_ones(spark):
     assert all(r["matches"] for r in ok.values()) and ok["G1"]["recomputed_avg"] == pytest.approx(9.0)
     altered = facts.withColumn("dist", F.transform("dist", lambda v: v + 0.01))
     assert not any(r["matches"] for r in audit_stored_distances(altered, beads).collect())
+
+
+def test_staged_chunks_respect_each_projects_size(spark, scratch):
+    import glob
+
+    from spatialep.sinks.chunks import write_chunks
+
+    rows = [("p1", "e1", i, 3) for i in range(10)] + [("p2", "e1", i, 4) for i in range(9)]
+    df = spark.createDataFrame(rows, "project_id string, ensemble_id string, v int, chunk_size int")
+    write_chunks(df, f"{scratch}/chunks")
+    limits = {"p1": 3, "p2": 4}
+    total = 0
+    for path in glob.glob(f"{scratch}/chunks/project_id=*/ensemble_id=*/*.parquet"):
+        project = path.split("project_id=")[1].split("/")[0]
+        n = spark.read.parquet(path).count()
+        assert n <= limits[project]
+        total += n
+    assert total == 19
+    back = spark.read.parquet(f"{scratch}/chunks")
+    assert sorted((r.project_id, r.v) for r in back.collect()) == sorted((p, v) for p, _, v, _ in rows)
