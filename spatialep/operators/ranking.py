@@ -47,3 +47,12 @@ def ranked_rows(df: DataFrame, group: list[str], order: list[Column], rank_col:
                           [*group, "_part"])
     rank = (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("int")
     return joined.withColumn(rank_col, rank).drop("_mid", "_part", "_pos", "_offset", "_first")
+
+
+def union_cohorts(frames: dict[str, DataFrame], label: str = "cohort") -> DataFrame:
+    """Bag union of same-shaped frames, each tagged with its label."""
+    tagged = [df.withColumn(label, F.lit(name)) for name, df in frames.items()]
+    out = tagged[0]
+    for df in tagged[1:]:
+        out = out.unionByName(df)
+    return out

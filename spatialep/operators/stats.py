@@ -179,3 +179,9 @@ def benjamini_hochberg(df: DataFrame, keys: list[str], p: str, out: str = "padj"
     adjusted = scaled.withColumn(out, F.least(F.lit(1.0), F.min("_v").over(down))).drop(
         "_rank", "_m", "_v")
     return adjusted.unionByName(no_p)
+
+
+def linear_fit(df: DataFrame, keys: list[str], x: str, y: str, fitted: str = "fitted") -> DataFrame:
+    """Least-squares line ``y = intercept + slope * x`` per group, with each row's fitted value."""
+    coef = df.groupBy(*keys).agg(F.regr_slope(y, x).alias("slope"), F.regr_intercept(y, x).alias("intercept"))
+    return df.join(coef, keys).withColumn(fitted, F.col("intercept") + F.col("slope") * F.col(x))

@@ -111,3 +111,24 @@ def read_count_table(spark: SparkSession, path: str, samples: list[str] | None =
     long = wide.unpivot([gene_col], keep, "sample", "n_reads")
     return long.select(F.col(gene_col).alias("gene_id"), "sample",
                        F.col("n_reads").try_cast("double").cast("bigint").alias("n_reads"))
+
+
+REQUEST_SCHEMA = (
+    "project struct<id:string,authors:array<string>,species:array<string>,cell_lines:array<string>>, "
+    "datasets array<struct<ensemble_id:string,ensemble_region:struct<chromosome:string,start:long,end:long>,"
+    "enhancer_atlas_dataset_name:string,enhancer_atlas_dataset_type:string,"
+    "gencode_annotation_dataset_name:string,gencode_annotation_dataset_type:string>>, "
+    "configuration struct<base_pair_linear_distance_threshold:long,enhancer_promoter_pairs_chunk_size:int>")
+
+
+def read_request_files(spark: SparkSession, path: str, submitted_at=None) -> DataFrame:
+    """Request JSON documents (one per file) as ``project_requests`` rows.
+
+    ``request_id`` is a stable hash of the file path; ``submitted_at`` is the
+    file's modification time unless given.
+    """
+    docs = spark.read.schema(REQUEST_SCHEMA).option("multiLine", "true").json(path)
+    stamp = (F.lit(submitted_at).cast("timestamp_ntz") if submitted_at is not None
+             else F.col("_metadata.file_modification_time").cast("timestamp_ntz"))
+    return docs.select(F.abs(F.xxhash64(F.col("_metadata.file_path"))).alias("request_id"),
+                       stamp.alias("submitted_at"), "project", "datasets", "configuration")

@@ -67,3 +67,17 @@ def test_gtf_line_numbers_survive_many_splits(spark, scratch):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert sorted((r.line_no, r.line.split("\t")[3]) for r in rows) == [(i, str(i)) for i in range(1, 3001)]
+
+
+def test_request_files_read_like_the_table(spark, sf001, scratch):
+    import json
+
+    reqs = read_table(spark, sf001, "project_requests").orderBy("request_id").collect()
+    for r in reqs:
+        doc = {"project": r.project.asDict(recursive=True), "datasets": [d.asDict(recursive=True) for d in r.datasets],
+               "configuration": r.configuration.asDict()}
+        with open(f"{scratch}/req_{r.request_id}.json", "w") as fh:
+            json.dump(doc, fh, indent=2)
+    back = files.read_request_files(spark, scratch).collect()
+    assert sorted((b.project.id, len(b.datasets)) for b in back) == sorted((r.project.id, len(r.datasets)) for r in reqs)
+    assert all(b.submitted_at is not None and b.request_id >= 0 for b in back)

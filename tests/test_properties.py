@@ -90,3 +90,15 @@ def test_benjamini_hochberg_worked_case(spark):
     got = {r["i"]: r["padj"] for r in benjamini_hochberg(df, ["k"], "p").collect()}
     assert got[1] == pytest.approx(0.03) and got[2] == pytest.approx(0.04) and got[3] == pytest.approx(0.04)
     assert got[4] is None
+
+
+def test_linear_fit_and_union(spark):
+    from spatialep.operators.ranking import union_cohorts
+    from spatialep.operators.stats import linear_fit
+
+    a = spark.createDataFrame([(1.0, 3.0), (2.0, 5.0), (3.0, 7.0)], "x double, y double")
+    b = spark.createDataFrame([(0.0, 1.0), (1.0, 1.0)], "x double, y double")
+    both = union_cohorts({"a": a, "b": b})
+    fit = {(r.cohort, r.x): r for r in linear_fit(both, ["cohort"], "x", "y").collect()}
+    assert fit[("a", 2.0)].slope == pytest.approx(2.0) and fit[("a", 2.0)].fitted == pytest.approx(5.0)
+    assert fit[("b", 0.0)].slope == pytest.approx(0.0) and fit[("b", 1.0)].intercept == pytest.approx(1.0)
