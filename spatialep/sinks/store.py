@@ -1,10 +1,14 @@
-"""The distance store as a sequence of Parquet snapshots.
-
-Plain Parquet has no transactions, so an upsert writes a complete new
-snapshot (old facts whose key is not recomputed, plus the new facts) and
-only then appends its path to the store's manifest. Readers take the newest
-snapshot listed in the manifest, so a failed or interrupted run leaves the
-previous snapshot current. One writer at a time is assumed.
+"""The distance store as versioned Parquet partitions, one partition per project.
+
+Plain Parquet has no transactions, so an upsert never edits files in place.
+It rewrites only the projects that receive new facts: for each such project
+the old facts whose key is not recomputed are merged with the new facts and
+written as a new version of that project's partition (``v=<version>/
+project_id=<id>``). Only after every file is written does one manifest file
+commit the new versions; readers take, per project, the newest committed
+version. A failed or interrupted run therefore leaves the previous state
+readable, untouched projects are never rewritten, and rerunning an upsert
+adds no duplicate keys. One writer at a time is assumed.
 """
 
 from __future__ import annotations
@@ -16,27 +20,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FACT_KEY = ["project_id", "ensemble_id", "region_id", "gene_id", "enh_id"]
+_MANIFEST_SCHEMA = "version long, part string, path string, committed_at timestamp"
 
 
 def _manifest(root: str) -> str:
     return f"{root}/_manifest"
 
 
-def current_snapshot(spark: SparkSession, root: str) -> str | None:
-    """Path of the newest committed snapshot, or None for an empty store."""
+def _read_manifest(spark: SparkSession, root: str) -> DataFrame | None:
     try:
-        manifest = spark.read.schema("version long, path string, committed_at timestamp").json(_manifest(root))
-        latest = manifest.agg(F.max(F.struct("version", "path")).alias("v")).first()["v"]
-    except Exception as exc:  # the manifest folder does not exist yet
+        manifest = spark.read.schema(_MANIFEST_SCHEMA).json(_manifest(root))
+        manifest.limit(1).collect()
+        return manifest
+    except Exception as exc:  # no commit yet: the manifest folder does not exist
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return None
         raise
-    return latest["path"] if latest else None
 
 
-def read_store(spark: SparkSession, root: str) -> DataFrame | None:
-    path = current_snapshot(spark, root)
-    return spark.read.parquet(path) if path else None
+def current_partitions(spark: SparkSession, root: str) -> dict[str, str]:
+    """Partition value to its newest committed path (one entry per project: a small map)."""
+    manifest = _read_manifest(spark, root)
+    if manifest is None:
+        return {}
+    latest = manifest.groupBy("part").agg(F.max(F.struct("version", "path")).alias("v"))
+    return {r["part"]: r["v"]["path"] for r in latest.collect()}
+
+
+def current_snapshot(spark: SparkSession, root: str) -> int | None:
+    """Version of the newest commit, or None for an empty store."""
+    manifest = _read_manifest(spark, root)
+    return None if manifest is None else manifest.agg(F.max("version")).first()[0]
+
+
+def read_store(spark: SparkSession, root: str, partition_col: str = "project_id") -> DataFrame | None:
+    """The store's current rows, or None when nothing has been committed."""
+    paths = sorted(current_partitions(spark, root).values())
+    if not paths:
+        return None
+    # Partition values are read as strings (no type inference: "007" stays "007").
+    data_schema = spark.read.parquet(paths[0]).schema
+    schema = data_schema.add("v", "string").add(partition_col, "string")
+    return spark.read.schema(schema).option("basePath", root).parquet(*paths).drop("v")
 
 
 def merge_facts(old: DataFrame, new: DataFrame, key: list[str] = FACT_KEY) -> DataFrame:
@@ -46,39 +71,52 @@ def merge_facts(old: DataFrame, new: DataFrame, key: list[str] = FACT_KEY) -> Da
 
 
 def upsert_snapshot(root: str, new: DataFrame, seed: DataFrame | None = None,
-                    key: list[str] = FACT_KEY, partition_by: list[str] | None = None,
+                    key: list[str] = FACT_KEY, partition_col: str = "project_id",
                     sort_by: list[str] | None = None) -> DataFrame:
-    """Merge ``new`` into the store at ``root`` and commit a new snapshot.
+    """Merge ``new`` into the store at ``root`` and commit new versions of the touched partitions.
 
-    An empty store starts from ``seed`` (for example an existing fact table).
-    Fact snapshots are partitioned by project and sorted by ensemble so later
-    reads prune by project and skip row groups by ensemble.
-    Returns the committed snapshot as read back from storage.
+    An empty store is first filled from ``seed`` (for example an existing fact
+    table), all of whose partitions are written once. Returns the store's
+    current rows as read back from storage.
     """
     spark = new.sparkSession
-    old = read_store(spark, root)
+    cols = new.columns
+    current = current_partitions(spark, root)
+    if current:
+        old = read_store(spark, root, partition_col).select(*cols)
+    else:
+        old = seed.select(*cols) if seed is not None else None
+    # The partition values touched by this upsert: a handful of project ids.
+    touched = [r[0] for r in new.select(partition_col).distinct().collect()]
     if old is None:
-        old = seed
-    if old is not None and set(old.columns) == set(new.columns):
-        old = old.select(*new.columns)  # partitioned snapshots list the partition column last
-    merged = new if old is None else merge_facts(old, new, key)
+        merged = new
+        rewrite = touched
+    else:
+        in_touched = F.col(partition_col).isin(touched)
+        affected = merge_facts(old.filter(in_touched), new, key)
+        if current:
+            merged, rewrite = affected, touched
+        else:
+            # first commit: carry the seed's untouched partitions over once
+            merged = affected.unionByName(old.filter(~in_touched))
+            rewrite = [r[0] for r in merged.select(partition_col).distinct().collect()]
     version = int(dt.datetime.now(dt.timezone.utc).timestamp() * 1000)
-    path = f"{root}/snapshot-{version}-{uuid.uuid4().hex[:8]}"
-    if partition_by is None and key == FACT_KEY:
-        partition_by, sort_by = ["project_id"], ["ensemble_id"]
-    out = merged
-    if partition_by:
-        out = out.repartition(*partition_by)
-    if sort_by:
-        out = out.sortWithinPartitions(*sort_by)
-    writer = out.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    spark.createDataFrame([(version, path, dt.datetime.now())],
-                          "version long, path string, committed_at timestamp").coalesce(1).write.mode(
-        "append").json(_manifest(root))
-    return spark.read.parquet(path).select(*merged.columns)
+    base = f"{root}/v={version}-{uuid.uuid4().hex[:8]}"
+    order = sort_by if sort_by is not None else (["ensemble_id"] if "ensemble_id" in cols else [])
+    out = merged.repartition(partition_col)
+    if order:
+        out = out.sortWithinPartitions(*order)
+    out.write.mode("errorifexists").partitionBy(partition_col).parquet(base)
+    # Folder of each written partition as the writer named it (values may be escaped).
+    schema = merged.drop(partition_col).schema.add(partition_col, "string")
+    folders = (spark.read.schema(schema).parquet(base)
+               .select(partition_col,
+                       F.url_decode(F.regexp_extract("_metadata.file_path", r"^(.*)/[^/]*$", 1)).alias("dir"))
+               .distinct().collect())
+    written = {r[partition_col]: r["dir"] for r in folders}
+    entries = [(version, str(p), written[p], dt.datetime.now()) for p in rewrite if p in written]
+    spark.createDataFrame(entries, _MANIFEST_SCHEMA).coalesce(1).write.mode("append").json(_manifest(root))
+    return read_store(spark, root, partition_col).select(*cols)
 
 
 def register_projects(registry: DataFrame, root: str) -> DataFrame:
@@ -89,10 +127,10 @@ def register_projects(registry: DataFrame, root: str) -> DataFrame:
     spark = registry.sparkSession
     old = read_store(spark, f"{root}/table")
     if old is not None:
-        both = old.unionByName(registry.select(*old.columns))
+        both = old.select(*registry.columns).unionByName(registry)
         best = both.groupBy("project_id").agg(F.max(F.struct("submitted_at", "request_id")).alias("_w"))
         registry = both.join(best.select("project_id", F.col("_w.request_id").alias("request_id")),
-                             ["project_id", "request_id"]).dropDuplicates(["project_id"])
-    upsert_snapshot(f"{root}/table", registry, key=["project_id"])
+                             ["project_id", "request_id"]).dropDuplicates(["project_id", "request_id"])
+    upsert_snapshot(f"{root}/table", registry, key=["project_id"], sort_by=[])
     registry.write.mode("overwrite").partitionBy("project_id").json(f"{root}/json")
     return registry

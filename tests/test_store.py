@@ -42,3 +42,26 @@ def test_merge_keeps_stale_rows(spark):
     old = frame(spark, [("p", "e", "r", "gone", "x", 1.0)])
     new = frame(spark, [("p", "e", "r", "g", "x", 2.0)])
     assert merge_facts(old, new).count() == 2
+
+
+def test_only_touched_projects_are_rewritten(spark, scratch):
+    from spatialep.sinks.store import current_partitions
+
+    root = f"{scratch}/store"
+    seed = frame(spark, [("p1", "e", "r", "g1", "x", 1.0), ("p2", "e", "r", "g1", "x", 2.0)])
+    upsert_snapshot(root, frame(spark, [("p1", "e", "r", "g2", "x", 3.0)]), seed=seed)
+    first = current_partitions(spark, root)
+    upsert_snapshot(root, frame(spark, [("p1", "e", "r", "g1", "x", 9.0)]))
+    second = current_partitions(spark, root)
+    assert second["p2"] == first["p2"] and second["p1"] != first["p1"]
+    rows = {(r.project_id, r.gene_id): r.avg_dist for r in read_store(spark, root).collect()}
+    assert rows == {("p1", "g1"): 9.0, ("p1", "g2"): 3.0, ("p2", "g1"): 2.0}
+
+
+def test_awkward_project_ids_survive(spark, scratch):
+    root = f"{scratch}/store"
+    ids = ["prj a", "prj/b", "007", "x=y"]
+    upsert_snapshot(root, frame(spark, [(p, "e", "r", "g", "x", float(i)) for i, p in enumerate(ids)]))
+    upsert_snapshot(root, frame(spark, [("007", "e", "r", "g2", "x", 9.0)]))
+    rows = {(r.project_id, r.gene_id) for r in read_store(spark, root).collect()}
+    assert rows == {(p, "g") for p in ids} | {("007", "g2")}
