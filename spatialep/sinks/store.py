@@ -44,7 +44,8 @@ def current_partitions(spark: SparkSession, root: str) -> dict[str, str]:
     if manifest is None:
         return {}
     latest = manifest.groupBy("part").agg(F.max(F.struct("version", "path")).alias("v"))
-    return {r["part"]: r["v"]["path"] for r in latest.collect()}
+    # an empty path records a partition emptied by its latest commit
+    return {r["part"]: r["v"]["path"] for r in latest.collect() if r["v"]["path"]}
 
 
 def current_snapshot(spark: SparkSession, root: str) -> int | None:
@@ -72,29 +73,36 @@ def merge_facts(old: DataFrame, new: DataFrame, key: list[str] = FACT_KEY) -> Da
 
 def upsert_snapshot(root: str, new: DataFrame, seed: DataFrame | None = None,
                     key: list[str] = FACT_KEY, partition_col: str = "project_id",
-                    sort_by: list[str] | None = None) -> DataFrame:
+                    sort_by: list[str] | None = None, replace: list | None = None) -> DataFrame:
     """Merge ``new`` into the store at ``root`` and commit new versions of the touched partitions.
 
     An empty store is first filled from ``seed`` (for example an existing fact
-    table), all of whose partitions are written once. Returns the store's
+    table), all of whose partitions are written once. ``replace`` lists
+    partitions whose old rows are dropped rather than merged (their content
+    becomes exactly their rows in ``new``, possibly none). Returns the store's
     current rows as read back from storage.
     """
     spark = new.sparkSession
     cols = new.columns
-    current = current_partitions(spark, root)
-    if current:
-        old = read_store(spark, root, partition_col).select(*cols)
+    committed = _read_manifest(spark, root) is not None
+    if committed:
+        old = read_store(spark, root, partition_col)
+        old = old.select(*cols) if old is not None else None
     else:
         old = seed.select(*cols) if seed is not None else None
     # The partition values touched by this upsert: a handful of project ids.
     touched = [r[0] for r in new.select(partition_col).distinct().collect()]
+    if replace:
+        touched = sorted(set(touched) | set(replace))
+        if old is not None:
+            old = old.filter(~F.col(partition_col).isin(list(replace)))
     if old is None:
         merged = new
         rewrite = touched
     else:
         in_touched = F.col(partition_col).isin(touched)
         affected = merge_facts(old.filter(in_touched), new, key)
-        if current:
+        if committed:
             merged, rewrite = affected, touched
         else:
             # first commit: carry the seed's untouched partitions over once
@@ -114,9 +122,10 @@ def upsert_snapshot(root: str, new: DataFrame, seed: DataFrame | None = None,
                        F.url_decode(F.regexp_extract("_metadata.file_path", r"^(.*)/[^/]*$", 1)).alias("dir"))
                .distinct().collect())
     written = {r[partition_col]: r["dir"] for r in folders}
-    entries = [(version, str(p), written[p], dt.datetime.now()) for p in rewrite if p in written]
+    entries = [(version, str(p), written.get(p, ""), dt.datetime.now()) for p in rewrite]
     spark.createDataFrame(entries, _MANIFEST_SCHEMA).coalesce(1).write.mode("append").json(_manifest(root))
-    return read_store(spark, root, partition_col).select(*cols)
+    current = read_store(spark, root, partition_col)
+    return current.select(*cols) if current is not None else spark.createDataFrame([], new.schema)
 
 
 def register_projects(registry: DataFrame, root: str) -> DataFrame:

@@ -6,11 +6,12 @@ The sink is idempotent and restart-safe:
   ``submitted_at`` (ties to the larger request id), so an older submission
   arriving late never displaces a newer one;
 * each micro-batch computes facts only for projects whose current request
-  changed, replaces those projects' facts in a new store snapshot and
-  commits snapshot and registry together in one manifest row tagged with the
-  batch id;
-* a replayed batch id that is already committed is skipped, so a restart
-  from the streaming checkpoint adds no duplicate keys.
+  changed and replaces exactly those projects' partitions in the
+  project-partitioned fact store (other projects are not rewritten);
+* the batch commits last, by one manifest row naming its registry; a
+  replayed batch id that is already committed is skipped, and a batch
+  interrupted after its facts were stored recomputes the same projects, so
+  a restart from the streaming checkpoint adds no duplicate keys.
 """
 
 from __future__ import annotations
@@ -22,14 +23,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spatialep.plans import calculation
+from spatialep.session import freeze
+from spatialep.sinks.store import read_store, upsert_snapshot
 
-_MANIFEST_SCHEMA = "batch_id long, facts string, registry string, committed_at timestamp"
+_MANIFEST_SCHEMA = "batch_id long, registry string, committed_at timestamp"
 
 
 def _latest_commit(spark: SparkSession, root: str):
     try:
-        m = spark.read.schema(_MANIFEST_SCHEMA).json(f"{root}/_manifest")
-        return m.agg(F.max(F.struct("batch_id", "facts", "registry")).alias("c")).first()["c"]
+        m = spark.read.schema(_MANIFEST_SCHEMA).json(f"{root}/_batches")
+        return m.agg(F.max(F.struct("batch_id", "registry")).alias("c")).first()["c"]
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return None
@@ -37,11 +40,11 @@ def _latest_commit(spark: SparkSession, root: str):
 
 
 def read_stream_state(spark: SparkSession, root: str) -> tuple[DataFrame | None, DataFrame | None]:
-    """Facts and registry of the newest committed batch."""
+    """Facts and registry after the newest committed batch."""
     c = _latest_commit(spark, root)
     if c is None:
         return None, None
-    return spark.read.parquet(c["facts"]), spark.read.parquet(c["registry"])
+    return read_store(spark, f"{root}/facts"), spark.read.parquet(c["registry"])
 
 
 class RequestBatchSink:
@@ -57,34 +60,29 @@ class RequestBatchSink:
         last = _latest_commit(spark, self.root)
         if last is not None and last["batch_id"] >= batch_id:
             return  # already committed before a restart
-        old_facts, old_reg = read_stream_state(spark, self.root)
+        old_reg = spark.read.parquet(last["registry"]) if last is not None else None
         reqs = batch.select("request_id", "submitted_at", "project", "datasets", "configuration")
         if old_reg is not None:
             reqs = old_reg.unionByName(reqs)
         best = reqs.groupBy(F.col("project.id").alias("_pid")).agg(
             F.max(F.struct("submitted_at", "request_id")).alias("_w"))
-        registry = reqs.join(best.select(F.col("_w.request_id").alias("request_id")), "request_id",
-                             "left_semi").dropDuplicates(["request_id"])
-        if old_reg is not None:
-            changed = registry.join(old_reg.select("request_id"), "request_id", "left_anti")
-        else:
-            changed = registry
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        heads, beads, atlas, annotation, gtf = self.inputs
-        new = calculation.calculate_distances(changed, heads, beads, atlas, annotation, gtf, run_ts=now)["facts"]
-        if old_facts is not None:
-            projects = changed.select(F.col("project.id").alias("project_id"))
-            kept = old_facts.join(projects, "project_id", "left_anti").select(*old_facts.columns)
-            facts = kept.unionByName(new.select(*old_facts.columns))
-        else:
-            facts = new
-        tag = f"{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        facts_path = f"{self.root}/facts/{tag}"
-        reg_path = f"{self.root}/registry/{tag}"
-        facts.repartition("project_id").write.mode("errorifexists").parquet(facts_path)
+        registry = freeze(reqs.join(best.select(F.col("_w.request_id").alias("request_id")), "request_id",
+                                    "left_semi").dropDuplicates(["request_id"]))
+        changed = registry if old_reg is None else registry.join(old_reg.select("request_id"), "request_id",
+                                                                 "left_anti")
+        # project ids whose current request changed in this batch (a handful)
+        projects = [r[0] for r in changed.select("project.id").collect()]
+        if projects:
+            now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+            heads, beads, atlas, annotation, gtf = self.inputs
+            new = calculation.calculate_distances(changed, heads, beads, atlas, annotation, gtf,
+                                                  run_ts=now)["facts"]
+            # a project's facts become exactly those of its newest request
+            upsert_snapshot(f"{self.root}/facts", new, replace=projects)
+        reg_path = f"{self.root}/registry/{batch_id:012d}-{uuid.uuid4().hex[:8]}"
         registry.coalesce(1).write.mode("errorifexists").parquet(reg_path)
-        spark.createDataFrame([(batch_id, facts_path, reg_path, dt.datetime.now())], _MANIFEST_SCHEMA) \
-            .coalesce(1).write.mode("append").json(f"{self.root}/_manifest")
+        spark.createDataFrame([(batch_id, reg_path, dt.datetime.now())], _MANIFEST_SCHEMA) \
+            .coalesce(1).write.mode("append").json(f"{self.root}/_batches")
 
 
 def run_request_stream(spark: SparkSession, source: str, schema, root: str, heads: DataFrame, beads: DataFrame,
@@ -104,5 +102,5 @@ def run_request_stream(spark: SparkSession, source: str, schema, root: str, head
     query.awaitTermination()
     facts, _ = read_stream_state(spark, root)
     if facts is None:
-        raise RuntimeError(f"the request stream at {source} committed no batch")
+        raise RuntimeError(f"the request stream at {source} produced no facts")
     return facts.select(*calculation.PAIR_COLUMNS, *calculation.DISTANCE_COLUMNS)
