@@ -35,7 +35,8 @@ def test_job_matches_reference_sql(spark, sf001, duck_sf001, name):
 
 @pytest.mark.parametrize("name", ["prepared_link_pairs", "load_gene_sets", "load_enhancer_sets", "read_gtf_genes",
                                   "parse_link_calls", "validate_request_regions", "read_count_matrix",
-                                  "discover_ensembles", "read_bin_grids", "compare_ref_mod"])
+                                  "discover_ensembles", "read_bin_grids", "compare_ref_mod",
+                                  "calculate_project_distances"])
 def test_dirty_tables_match_reference_sql(spark, name):
     folder = f"{data_root()}/odd"
     con = _duck(folder)
