@@ -15,7 +15,7 @@ from spatialep.plans import links as link_plans
 from spatialep.session import freeze, run_folder
 from spatialep.sinks.exports import export_report, write_parquet
 from spatialep.sources import links as link_sources
-from spatialep.tables import read_table
+from spatialep.tables import read_table, table_path
 
 
 def _facts(spark, data_dir):
@@ -186,7 +186,7 @@ def calculate_project_distances(spark: SparkSession, data_dir: str, out_dir: str
     write_parquet(out["rejected_datasets"], f"{root}/rejected_datasets")
     write_parquet(out["excluded_genes"], f"{root}/excluded_genes")
     store_sink.register_projects(project_registry(requests), f"{root}/registry")
-    store_sink.upsert_snapshot(f"{root}/store", facts, seed=_facts(spark, data_dir))
+    store_sink.upsert_snapshot(f"{root}/store", facts, base=table_path(data_dir, "distance_store"))
     return facts
 
 
@@ -199,7 +199,7 @@ def refresh_distance_store(spark: SparkSession, data_dir: str, out_dir: str | No
     requests, heads, beads, atlas, annotation, gtf = _calc_inputs(spark, data_dir)
     root = out_dir or run_folder(spark, "refresh_distance_store")
     facts = calculation.calculate_distances(requests, heads, beads, atlas, annotation, gtf, run_ts)["facts"]
-    return store_sink.upsert_snapshot(f"{root}/store", facts, seed=_facts(spark, data_dir))
+    return store_sink.upsert_snapshot(f"{root}/store", facts, base=table_path(data_dir, "distance_store"))
 
 
 def stage_pair_chunks(spark: SparkSession, data_dir: str, out_dir: str | None = None, run_ts=None) -> DataFrame:

@@ -1,14 +1,17 @@
-"""The distance store as versioned Parquet partitions, one partition per project.
+"""The distance store: a base table plus versioned per-project partitions.
 
 Plain Parquet has no transactions, so an upsert never edits files in place.
-It rewrites only the projects that receive new facts: for each such project
-the old facts whose key is not recomputed are merged with the new facts and
-written as a new version of that project's partition (``v=<version>/
-project_id=<id>``). Only after every file is written does one manifest file
-commit the new versions; readers take, per project, the newest committed
-version. A failed or interrupted run therefore leaves the previous state
-readable, untouched projects are never rewritten, and rerunning an upsert
-adds no duplicate keys. One writer at a time is assumed.
+A store starts from an optional **base** table (for example the existing
+fact table, referenced, not copied). Each upsert rewrites only the projects
+that receive new facts: for each such project the current facts whose key is
+not recomputed are merged with the new facts and written as a new version of
+that project's partition (``v=<version>/project_id=<id>``). Only after every
+file is written does one manifest file commit the new versions. Readers take
+the base rows of projects that were never rewritten plus, per rewritten
+project, its newest committed version. A failed or interrupted run therefore
+leaves the previous state readable, untouched projects are never rewritten,
+and rerunning an upsert adds no duplicate keys. One writer at a time is
+assumed.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FACT_KEY = ["project_id", "ensemble_id", "region_id", "gene_id", "enh_id"]
-_MANIFEST_SCHEMA = "version long, part string, path string, committed_at timestamp"
+_MANIFEST_SCHEMA = "version long, kind string, part string, path string, committed_at timestamp"
 
 
 def _manifest(root: str) -> str:
@@ -38,14 +41,24 @@ def _read_manifest(spark: SparkSession, root: str) -> DataFrame | None:
         raise
 
 
-def current_partitions(spark: SparkSession, root: str) -> dict[str, str]:
-    """Partition value to its newest committed path (one entry per project: a small map)."""
+def _state(spark: SparkSession, root: str) -> tuple[str | None, dict[str, str]]:
+    """(base path, partition value -> newest path) of the committed store; '' marks an emptied partition.
+
+    Both are small: one base and one entry per rewritten project.
+    """
     manifest = _read_manifest(spark, root)
     if manifest is None:
-        return {}
-    latest = manifest.groupBy("part").agg(F.max(F.struct("version", "path")).alias("v"))
-    # an empty path records a partition emptied by its latest commit
-    return {r["part"]: r["v"]["path"] for r in latest.collect() if r["v"]["path"]}
+        return None, {}
+    base = (manifest.filter(F.col("kind") == "base")
+            .agg(F.max(F.struct("version", "path")).alias("b")).first()["b"])
+    parts = (manifest.filter(F.col("kind") == "part").groupBy("part")
+             .agg(F.max(F.struct("version", "path")).alias("v")).collect())
+    return (base["path"] if base else None), {r["part"]: r["v"]["path"] for r in parts}
+
+
+def current_partitions(spark: SparkSession, root: str) -> dict[str, str]:
+    """Rewritten partition values and the folder of their newest version."""
+    return {k: v for k, v in _state(spark, root)[1].items() if v}
 
 
 def current_snapshot(spark: SparkSession, root: str) -> int | None:
@@ -56,13 +69,25 @@ def current_snapshot(spark: SparkSession, root: str) -> int | None:
 
 def read_store(spark: SparkSession, root: str, partition_col: str = "project_id") -> DataFrame | None:
     """The store's current rows, or None when nothing has been committed."""
-    paths = sorted(current_partitions(spark, root).values())
-    if not paths:
+    base, parts = _state(spark, root)
+    frames = []
+    paths = sorted(p for p in parts.values() if p)
+    if paths:
+        # Partition values are read as strings (no type inference: "007" stays "007").
+        data_schema = spark.read.parquet(paths[0]).schema
+        schema = data_schema.add("v", "string").add(partition_col, "string")
+        frames.append(spark.read.schema(schema).option("basePath", root).parquet(*paths).drop("v"))
+    if base:
+        rows = spark.read.parquet(base)
+        if parts:
+            rows = rows.filter(~F.col(partition_col).isin(list(parts)))
+        frames.append(rows)
+    if not frames:
         return None
-    # Partition values are read as strings (no type inference: "007" stays "007").
-    data_schema = spark.read.parquet(paths[0]).schema
-    schema = data_schema.add("v", "string").add(partition_col, "string")
-    return spark.read.schema(schema).option("basePath", root).parquet(*paths).drop("v")
+    out = frames[0]
+    for df in frames[1:]:
+        out = out.unionByName(df.select(*out.columns))
+    return out
 
 
 def merge_facts(old: DataFrame, new: DataFrame, key: list[str] = FACT_KEY) -> DataFrame:
@@ -71,58 +96,50 @@ def merge_facts(old: DataFrame, new: DataFrame, key: list[str] = FACT_KEY) -> Da
     return kept.unionByName(new.select(*old.columns))
 
 
-def upsert_snapshot(root: str, new: DataFrame, seed: DataFrame | None = None,
+def upsert_snapshot(root: str, new: DataFrame, base: str | None = None,
                     key: list[str] = FACT_KEY, partition_col: str = "project_id",
                     sort_by: list[str] | None = None, replace: list | None = None) -> DataFrame:
     """Merge ``new`` into the store at ``root`` and commit new versions of the touched partitions.
 
-    An empty store is first filled from ``seed`` (for example an existing fact
-    table), all of whose partitions are written once. ``replace`` lists
-    partitions whose old rows are dropped rather than merged (their content
-    becomes exactly their rows in ``new``, possibly none). Returns the store's
-    current rows as read back from storage.
+    ``base`` (a Parquet path) seeds an empty store by reference; later upserts
+    ignore it. ``replace`` lists partitions whose current rows are dropped
+    rather than merged (their content becomes exactly their rows in ``new``,
+    possibly none). Returns the store's current rows as read back from storage.
     """
     spark = new.sparkSession
     cols = new.columns
     committed = _read_manifest(spark, root) is not None
-    if committed:
+    entries = []
+    version = int(dt.datetime.now(dt.timezone.utc).timestamp() * 1000)
+    if not committed and base is not None:
+        entries.append((version, "base", "", base, dt.datetime.now()))
+        old = spark.read.parquet(base).select(*cols)
+    else:
         old = read_store(spark, root, partition_col)
         old = old.select(*cols) if old is not None else None
-    else:
-        old = seed.select(*cols) if seed is not None else None
     # The partition values touched by this upsert: a handful of project ids.
-    touched = [r[0] for r in new.select(partition_col).distinct().collect()]
-    if replace:
-        touched = sorted(set(touched) | set(replace))
-        if old is not None:
-            old = old.filter(~F.col(partition_col).isin(list(replace)))
+    touched = sorted({r[0] for r in new.select(partition_col).distinct().collect()} | set(replace or []))
     if old is None:
         merged = new
-        rewrite = touched
     else:
-        in_touched = F.col(partition_col).isin(touched)
-        affected = merge_facts(old.filter(in_touched), new, key)
-        if committed:
-            merged, rewrite = affected, touched
-        else:
-            # first commit: carry the seed's untouched partitions over once
-            merged = affected.unionByName(old.filter(~in_touched))
-            rewrite = [r[0] for r in merged.select(partition_col).distinct().collect()]
-    version = int(dt.datetime.now(dt.timezone.utc).timestamp() * 1000)
-    base = f"{root}/v={version}-{uuid.uuid4().hex[:8]}"
+        keep = old.filter(F.col(partition_col).isin(touched))
+        if replace:
+            keep = keep.filter(~F.col(partition_col).isin(list(replace)))
+        merged = merge_facts(keep, new, key)
+    folder = f"{root}/v={version}-{uuid.uuid4().hex[:8]}"
     order = sort_by if sort_by is not None else (["ensemble_id"] if "ensemble_id" in cols else [])
     out = merged.repartition(partition_col)
     if order:
         out = out.sortWithinPartitions(*order)
-    out.write.mode("errorifexists").partitionBy(partition_col).parquet(base)
+    out.write.mode("errorifexists").partitionBy(partition_col).parquet(folder)
     # Folder of each written partition as the writer named it (values may be escaped).
     schema = merged.drop(partition_col).schema.add(partition_col, "string")
-    folders = (spark.read.schema(schema).parquet(base)
-               .select(partition_col,
-                       F.url_decode(F.regexp_extract("_metadata.file_path", r"^(.*)/[^/]*$", 1)).alias("dir"))
-               .distinct().collect())
-    written = {r[partition_col]: r["dir"] for r in folders}
-    entries = [(version, str(p), written.get(p, ""), dt.datetime.now()) for p in rewrite]
+    written = {r[partition_col]: r["dir"] for r in (
+        spark.read.schema(schema).parquet(folder)
+        .select(partition_col,
+                F.url_decode(F.regexp_extract("_metadata.file_path", r"^(.*)/[^/]*$", 1)).alias("dir"))
+        .distinct().collect())}
+    entries += [(version, "part", str(p), written.get(p, ""), dt.datetime.now()) for p in touched]
     spark.createDataFrame(entries, _MANIFEST_SCHEMA).coalesce(1).write.mode("append").json(_manifest(root))
     current = read_store(spark, root, partition_col)
     return current.select(*cols) if current is not None else spark.createDataFrame([], new.schema)

@@ -15,7 +15,8 @@ def test_upsert_law_and_idempotence(spark, scratch):
     old = frame(spark, [("p", "e", "r", "g1", "x", 1.0), ("p", "e", "r", "g2", "x", 2.0)])
     new = frame(spark, [("p", "e", "r", "g2", "x", 5.0), ("p", "e", "r", "g3", "x", 3.0)])
     root = f"{scratch}/store"
-    first = upsert_snapshot(root, new, seed=old)
+    old.write.parquet(f"{scratch}/base")
+    first = upsert_snapshot(root, new, base=f"{scratch}/base")
     rows = {r.gene_id: r.avg_dist for r in first.collect()}
     assert rows == {"g1": 1.0, "g2": 5.0, "g3": 3.0}
     assert first.count() == old.count() + new.count() - 1
@@ -48,12 +49,13 @@ def test_only_touched_projects_are_rewritten(spark, scratch):
     from spatialep.sinks.store import current_partitions
 
     root = f"{scratch}/store"
-    seed = frame(spark, [("p1", "e", "r", "g1", "x", 1.0), ("p2", "e", "r", "g1", "x", 2.0)])
-    upsert_snapshot(root, frame(spark, [("p1", "e", "r", "g2", "x", 3.0)]), seed=seed)
+    frame(spark, [("p1", "e", "r", "g1", "x", 1.0), ("p2", "e", "r", "g1", "x", 2.0)]).write.parquet(
+        f"{scratch}/base")
+    upsert_snapshot(root, frame(spark, [("p1", "e", "r", "g2", "x", 3.0)]), base=f"{scratch}/base")
     first = current_partitions(spark, root)
     upsert_snapshot(root, frame(spark, [("p1", "e", "r", "g1", "x", 9.0)]))
     second = current_partitions(spark, root)
-    assert second["p2"] == first["p2"] and second["p1"] != first["p1"]
+    assert "p2" not in second and second["p1"] != first["p1"]  # p2 is still read from the base, never copied
     rows = {(r.project_id, r.gene_id): r.avg_dist for r in read_store(spark, root).collect()}
     assert rows == {("p1", "g1"): 9.0, ("p1", "g2"): 3.0, ("p2", "g1"): 2.0}
 
