@@ -172,19 +172,23 @@ def calculate_project_distances(spark: SparkSession, data_dir: str, out_dir: str
                                 run_ts=None) -> DataFrame:
     """Distance facts of every current request, upserted into a store snapshot.
 
-    Side outputs under ``out_dir``: the project registry (table and JSON), the
-    rejected datasets, the excluded genes and the upserted store.
+    Under ``out_dir``: the fact store (``store``) and project registry
+    (``registry``), which persist across runs given the same folder, and per
+    run the rejected datasets and excluded genes (``runs/<id>``).
     """
     from spatialep.plans import calculation
     from spatialep.sinks import store as store_sink
     from spatialep.sources.requests import project_registry
 
+    import uuid
+
     requests, heads, beads, atlas, annotation, gtf = _calc_inputs(spark, data_dir)
     root = out_dir or run_folder(spark, "calculate_project_distances")
     out = calculation.calculate_distances(requests, heads, beads, atlas, annotation, gtf, run_ts)
     facts = freeze(out["facts"])
-    write_parquet(out["rejected_datasets"], f"{root}/rejected_datasets")
-    write_parquet(out["excluded_genes"], f"{root}/excluded_genes")
+    reports = f"{root}/runs/{uuid.uuid4().hex}"
+    write_parquet(out["rejected_datasets"], f"{reports}/rejected_datasets")
+    write_parquet(out["excluded_genes"], f"{reports}/excluded_genes")
     store_sink.register_projects(project_registry(requests), f"{root}/registry")
     store_sink.upsert_snapshot(f"{root}/store", facts, base=table_path(data_dir, "distance_store"))
     return facts

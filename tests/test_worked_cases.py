@@ -204,3 +204,19 @@ def test_staged_chunks_respect_each_projects_size(spark, scratch):
     assert total == 19
     back = spark.read.parquet(f"{scratch}/chunks")
     assert sorted((r.project_id, r.v) for r in back.collect()) == sorted((p, v) for p, _, v, _ in rows)
+
+
+def test_rerun_into_same_store_adds_no_duplicates(spark, sf001, scratch):
+    from spatialep import jobs
+    from spatialep.sinks.store import read_store
+
+    key = ["project_id", "ensemble_id", "region_id", "gene_id", "enh_id"]
+    facts = jobs.calculate_project_distances(spark, sf001, out_dir=f"{scratch}/calc")
+    once = read_store(spark, f"{scratch}/calc/store").count()
+    jobs.calculate_project_distances(spark, sf001, out_dir=f"{scratch}/calc")
+    store = read_store(spark, f"{scratch}/calc/store")
+    assert store.count() == once
+    assert store.groupBy(*key).count().filter("count > 1").count() == 0
+    base = spark.read.parquet(f"{sf001}/distance_store.parquet")
+    both = base.join(facts.select(*key), key, "left_semi").count()
+    assert once == base.count() + facts.count() - both
