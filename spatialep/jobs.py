@@ -8,13 +8,25 @@ checkpoint folder unless ``out_dir`` is given.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from spatialep.plans import audit, calculation, chromatin, dual_genome, enrichment, expression, repack
 from spatialep.plans import facts as fact_plans
 from spatialep.plans import links as link_plans
+from spatialep.plans import requests as req_plans
 from spatialep.session import freeze, run_folder
+from spatialep.sinks import store as store_sink
+from spatialep.sinks.chunks import write_chunks
 from spatialep.sinks.exports import export_report, write_parquet
+from spatialep.sources import annotations, archive, packed
+from spatialep.sources import chromatin as chromatin_sources
+from spatialep.sources import counts as count_sources
 from spatialep.sources import links as link_sources
+from spatialep.sources import requests as request_sources
+from spatialep.streaming.requests import run_request_stream
 from spatialep.tables import read_table, table_path
 
 
@@ -176,11 +188,7 @@ def calculate_project_distances(spark: SparkSession, data_dir: str, out_dir: str
     (``registry``), which persist across runs given the same folder, and per
     run the rejected datasets and excluded genes (``runs/<id>``).
     """
-    from spatialep.plans import calculation
-    from spatialep.sinks import store as store_sink
-    from spatialep.sources.requests import project_registry
 
-    import uuid
 
     requests, heads, beads, atlas, annotation, gtf = _calc_inputs(spark, data_dir)
     root = out_dir or run_folder(spark, "calculate_project_distances")
@@ -189,7 +197,7 @@ def calculate_project_distances(spark: SparkSession, data_dir: str, out_dir: str
     reports = f"{root}/runs/{uuid.uuid4().hex}"
     write_parquet(out["rejected_datasets"], f"{reports}/rejected_datasets")
     write_parquet(out["excluded_genes"], f"{reports}/excluded_genes")
-    store_sink.register_projects(project_registry(requests), f"{root}/registry")
+    store_sink.register_projects(request_sources.project_registry(requests), f"{root}/registry")
     store_sink.upsert_snapshot(f"{root}/store", facts, base=table_path(data_dir, "distance_store"))
     return facts
 
@@ -197,9 +205,6 @@ def calculate_project_distances(spark: SparkSession, data_dir: str, out_dir: str
 def refresh_distance_store(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                            run_ts=None) -> DataFrame:
     """The store after upserting freshly calculated facts, read from its new snapshot."""
-    from spatialep.plans import calculation
-    from spatialep.sinks import store as store_sink
-
     requests, heads, beads, atlas, annotation, gtf = _calc_inputs(spark, data_dir)
     root = out_dir or run_folder(spark, "refresh_distance_store")
     facts = calculation.calculate_distances(requests, heads, beads, atlas, annotation, gtf, run_ts)["facts"]
@@ -208,10 +213,7 @@ def refresh_distance_store(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def stage_pair_chunks(spark: SparkSession, data_dir: str, out_dir: str | None = None, run_ts=None) -> DataFrame:
     """Candidate pairs written per project and ensemble in files of at most the project's chunk size."""
-    from pyspark.sql import functions as F
 
-    from spatialep.plans import calculation
-    from spatialep.sinks.chunks import write_chunks
 
     requests, heads, beads, atlas, annotation, gtf = _calc_inputs(spark, data_dir)
     datasets, _ = calculation.requested_datasets(requests, heads)
@@ -219,9 +221,8 @@ def stage_pair_chunks(spark: SparkSession, data_dir: str, out_dir: str | None =
                               F.col("enhancer_type").alias("dataset_type")).distinct()
     gene_req = datasets.select(F.col("gene_dataset").alias("dataset"),
                                F.col("gene_type").alias("dataset_type")).distinct()
-    from spatialep.sources.annotations import load_enhancer_sets, load_gene_sets
-    g, _ = calculation.genes_in_ensembles(datasets, load_gene_sets(annotation, gtf, gene_req))
-    e = calculation.enhancers_in_ensembles(datasets, load_enhancer_sets(atlas, enh_req))
+    g, _ = calculation.genes_in_ensembles(datasets, annotations.load_gene_sets(annotation, gtf, gene_req))
+    e = calculation.enhancers_in_ensembles(datasets, annotations.load_enhancer_sets(atlas, enh_req))
     stamp = run_ts if run_ts is not None else calculation.default_run_ts(requests)
     pairs = calculation.candidate_pairs(datasets, g, e).withColumn(
         "project_executed_at", F.lit(stamp).cast("timestamp_ntz"))
@@ -233,8 +234,6 @@ def stage_pair_chunks(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def audit_stored_distances(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stored facts re-measured from packed beads; per-ensemble disagreement counts written aside."""
-    from spatialep.plans import audit
-
     result = freeze(audit.audit_stored_distances(_facts(spark, data_dir),
                                                  read_table(spark, data_dir, "ensemble_beads")))
     write_parquet(audit.disagreement_counts(result), out_dir or run_folder(spark, "audit_disagreements"))
@@ -243,8 +242,6 @@ def audit_stored_distances(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def dual_genome_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ref against mod distance distributions of unaffected pairs; exported as TSV."""
-    from spatialep.plans import dual_genome
-
     result = freeze(dual_genome.dual_genome_pairs(
         read_table(spark, data_dir, "project_requests"), read_table(spark, data_dir, "ensemble_heads"),
         read_table(spark, data_dir, "ensemble_beads"), read_table(spark, data_dir, "enhancer_atlas"),
@@ -257,27 +254,20 @@ def dual_genome_pairs(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def register_projects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Current request per project, upserted into a registry with JSON documents per project."""
-    from spatialep.sinks import store as store_sink
-    from spatialep.sources.requests import project_registry
-
-    registry = freeze(project_registry(read_table(spark, data_dir, "project_requests")))
+    registry = freeze(request_sources.project_registry(read_table(spark, data_dir, "project_requests")))
     store_sink.register_projects(registry, out_dir or run_folder(spark, "registry"))
     return registry.drop("datasets")
 
 
 def flatten_project_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
-    from spatialep.sources.requests import flatten_datasets
-
-    return flatten_datasets(read_table(spark, data_dir, "project_requests")).select(
+    return request_sources.flatten_datasets(read_table(spark, data_dir, "project_requests")).select(
         "request_id", "pos", "project_id", "ensemble_id", "chromosome", "start", "end", "enhancer_dataset",
         "enhancer_type", "gene_dataset", "gene_type", "threshold", "chunk_size", "is_current")
 
 
 def validate_request_regions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reject reasons per requested dataset; rejected ones are quarantined to Parquet."""
-    from pyspark.sql import functions as F
 
-    from spatialep.plans import requests as req_plans
 
     result = freeze(req_plans.validate_request_regions(read_table(spark, data_dir, "project_requests"),
                                                        read_table(spark, data_dir, "ensemble_heads")))
@@ -286,22 +276,16 @@ def validate_request_regions(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def region_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    from spatialep.plans import requests as req_plans
-
     return req_plans.region_measures(read_table(spark, data_dir, "project_requests"),
                                      read_table(spark, data_dir, "ensemble_heads"))
 
 
 def region_algebra(spark: SparkSession, data_dir: str) -> DataFrame:
-    from spatialep.plans import requests as req_plans
-
     return req_plans.region_algebra(read_table(spark, data_dir, "project_requests"),
                                     read_table(spark, data_dir, "ensemble_heads"))
 
 
 def parse_ensemble_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    from spatialep.plans import requests as req_plans
-
     return req_plans.parse_ensemble_names(read_table(spark, data_dir, "ensemble_heads"))
 
 
@@ -309,36 +293,28 @@ def parse_ensemble_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_gtf_genes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Gene records of the raw GTF text; malformed-line counts per dataset are written aside."""
-    from spatialep.sources import annotations
-
     lines = read_table(spark, data_dir, "gtf_lines")
     write_parquet(annotations.gtf_malformed_counts(lines), out_dir or run_folder(spark, "gtf_malformed"))
     return annotations.read_gtf_genes(lines)
 
 
 def _requested(spark, data_dir):
-    from spatialep.sources.requests import requested_annotation_sets
 
-    return requested_annotation_sets(read_table(spark, data_dir, "project_requests"))
+    return request_sources.requested_annotation_sets(read_table(spark, data_dir, "project_requests"))
 
 
 def load_enhancer_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    from spatialep.sources import annotations
-
     enh_req, _ = _requested(spark, data_dir)
     return annotations.load_enhancer_sets(read_table(spark, data_dir, "enhancer_atlas"), enh_req)
 
 
 def load_gene_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    from spatialep.sources import annotations
-
     _, gene_req = _requested(spark, data_dir)
     return annotations.load_gene_sets(read_table(spark, data_dir, "gene_annotation"),
                                       read_table(spark, data_dir, "gtf_lines"), gene_req)
 
 
 def _symbols(spark, data_dir):
-    from spatialep.sources import annotations
 
     return annotations.map_gene_symbols(read_table(spark, data_dir, "gene_annotation"),
                                         read_table(spark, data_dir, "gtf_lines"))
@@ -353,8 +329,6 @@ def gene_bead_annotation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_sv_affected_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    from spatialep.sources import annotations
-
     return annotations.read_sv_affected_features(read_table(spark, data_dir, "gene_annotation"),
                                                  read_table(spark, data_dir, "enhancer_atlas"))
 
@@ -363,8 +337,6 @@ def read_sv_affected_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_ensemble_tracks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bead tracks of valid ensembles; ensembles left out are reported to Parquet."""
-    from spatialep.sources import packed
-
     tracks, bad = packed.assemble_ensemble_tracks(read_table(spark, data_dir, "ensemble_beads"),
                                                   read_table(spark, data_dir, "ensemble_heads"))
     write_parquet(bad, out_dir or run_folder(spark, "invalid_ensembles"))
@@ -373,8 +345,6 @@ def assemble_ensemble_tracks(spark: SparkSession, data_dir: str, out_dir: str |
 
 def select_model(spark: SparkSession, data_dir: str, i: int = 2, out_dir: str | None = None) -> DataFrame:
     """Beads of the i-th model (0-based, numeric order) per ensemble; bounds failures reported."""
-    from spatialep.sources import packed
-
     rows, failed = packed.select_model(read_table(spark, data_dir, "ensemble_beads"), i)
     write_parquet(failed, out_dir or run_folder(spark, "select_model_out_of_bounds"))
     return rows
@@ -386,27 +356,19 @@ ARCHIVE_ROOT = "/archive"  # root under which the model_files table names its pa
 
 
 def discover_ensembles(spark: SparkSession, data_dir: str) -> DataFrame:
-    from spatialep.sources import archive
-
     return archive.discover_ensembles(read_table(spark, data_dir, "model_files"), ARCHIVE_ROOT)
 
 
 def read_model_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
-    from spatialep.sources import archive
-
     return archive.read_model_metadata(read_table(spark, data_dir, "model_files"))
 
 
 def read_bin_grids(spark: SparkSession, data_dir: str) -> DataFrame:
-    from spatialep.sources import archive
-
     return archive.read_bin_grids(read_table(spark, data_dir, "model_files"))
 
 
 def repack_model_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pack raw model files into the bead store at ``out_dir``; returns the written beads."""
-    from spatialep.plans import repack
-
     target = out_dir or run_folder(spark, "packed_store")
     paths = repack.write_packed(repack.repack(read_table(spark, data_dir, "model_files"), ARCHIVE_ROOT), target)
     schema = "model_id int, bead_idx int, x float, y float, z float, ensemble_id string"
@@ -417,15 +379,13 @@ def repack_model_archive(spark: SparkSession, data_dir: str, out_dir: str | None
 # --- chromatin ------------------------------------------------------------------
 
 def _gtf_genes(spark, data_dir):
-    from spatialep.sources.annotations import read_gtf_genes as parse_gtf
 
-    return parse_gtf(read_table(spark, data_dir, "gtf_lines"))
+    return annotations.read_gtf_genes(read_table(spark, data_dir, "gtf_lines"))
 
 
 def _active_segments(spark, data_dir):
-    from spatialep.sources.chromatin import read_active_segments as active
 
-    return active(read_table(spark, data_dir, "chromatin_segments"))
+    return chromatin_sources.read_active_segments(read_table(spark, data_dir, "chromatin_segments"))
 
 
 def read_active_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -433,27 +393,19 @@ def read_active_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attach_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
-    from spatialep.plans import chromatin
-
     return chromatin.attach_coordinates(_prepared(spark, data_dir), _gtf_genes(spark, data_dir))
 
 
 def active_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    from spatialep.plans import chromatin
-
     coords = chromatin.attach_coordinates(_prepared(spark, data_dir), _gtf_genes(spark, data_dir))
     return chromatin.active_pairs(coords, _active_segments(spark, data_dir))
 
 
 def active_genes(spark: SparkSession, data_dir: str) -> DataFrame:
-    from spatialep.plans import chromatin
-
     return chromatin.active_genes(_gtf_genes(spark, data_dir), _active_segments(spark, data_dir))
 
 
 def active_in_both(spark: SparkSession, data_dir: str) -> DataFrame:
-    from spatialep.plans import chromatin
-
     return chromatin.active_in_both(chromatin.active_genes(_gtf_genes(spark, data_dir),
                                                            _active_segments(spark, data_dir)))
 
@@ -462,27 +414,21 @@ def active_in_both(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_count_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validated counts; dropped genes and their reasons are written aside."""
-    from spatialep.sources.counts import read_count_matrix as validated
-
-    kept, dropped = validated(read_table(spark, data_dir, "rna_counts"))
+    kept, dropped = count_sources.read_count_matrix(read_table(spark, data_dir, "rna_counts"))
     write_parquet(dropped, out_dir or run_folder(spark, "dropped_genes"))
     return kept
 
 
 def _counts(spark, data_dir):
-    from spatialep.sources.counts import read_count_matrix as validated
 
-    return validated(read_table(spark, data_dir, "rna_counts"))[0]
+    return count_sources.read_count_matrix(read_table(spark, data_dir, "rna_counts"))[0]
 
 
 def size_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    from spatialep.plans import expression
-
     return expression.size_factors(_counts(spark, data_dir))
 
 
 def _de(spark, data_dir):
-    from spatialep.plans import expression
 
     return freeze(expression.differential_expression(_counts(spark, data_dir)))
 
@@ -492,20 +438,14 @@ def differential_expression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def significant_genes(spark: SparkSession, data_dir: str) -> DataFrame:
-    from spatialep.plans import expression
-
     return expression.significant_genes(_de(spark, data_dir))
 
 
 def volcano_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    from spatialep.plans import expression
-
     return expression.volcano_table(_de(spark, data_dir))
 
 
 def expression_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    from spatialep.plans import expression
-
     return expression.expression_counts(_de(spark, data_dir))
 
 
@@ -515,23 +455,17 @@ def _contrast(spark, data_dir):
 
 
 def jumper_genes(spark: SparkSession, data_dir: str) -> DataFrame:
-    from spatialep.plans import expression
-
     return expression.jumper_genes(_contrast(spark, data_dir), _de(spark, data_dir))
 
 
 def distance_expression_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    from spatialep.plans import expression
-
     return expression.distance_expression_correlation(_contrast(spark, data_dir), _de(spark, data_dir))
 
 
 # --- gene sets ----------------------------------------------------------------------
 
 def _enrichment(spark, data_dir):
-    from pyspark.sql import functions as F
 
-    from spatialep.plans import enrichment
 
     summary = _summary(spark, data_dir)
     specific = link_plans.cell_specific_genes(link_plans.distance_class(summary), summary)
@@ -544,8 +478,6 @@ def gene_set_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    from spatialep.plans import enrichment
-
     enriched, n = _enrichment(spark, data_dir)
     return enrichment.top_terms(enriched, n)
 
@@ -555,8 +487,6 @@ def top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_project_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                             source: str | None = None) -> DataFrame:
     """Consume the request table (or the request files in folder ``source``) as a stream; final facts."""
-    from spatialep.streaming.requests import run_request_stream
-
     glob = None if source else "project_requests.parquet"
     src = source or data_dir
     schema = read_table(spark, data_dir, "project_requests").schema
@@ -570,8 +500,6 @@ def stream_project_requests(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def build_project_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One request per cell line over all packed ensembles; each written as a JSON document."""
-    from spatialep.plans import requests as req_plans
-
     built = freeze(req_plans.build_project_requests(read_table(spark, data_dir, "ensemble_heads"),
                                                     read_table(spark, data_dir, "enhancer_atlas"),
                                                     read_table(spark, data_dir, "gene_annotation")))
