@@ -188,8 +188,6 @@ def calculate_project_distances(spark: SparkSession, data_dir: str, out_dir: str
     (``registry``), which persist across runs given the same folder, and per
     run the rejected datasets and excluded genes (``runs/<id>``).
     """
-
-
     requests, heads, beads, atlas, annotation, gtf = _calc_inputs(spark, data_dir)
     root = out_dir or run_folder(spark, "calculate_project_distances")
     out = calculation.calculate_distances(requests, heads, beads, atlas, annotation, gtf, run_ts)
@@ -213,8 +211,6 @@ def refresh_distance_store(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def stage_pair_chunks(spark: SparkSession, data_dir: str, out_dir: str | None = None, run_ts=None) -> DataFrame:
     """Candidate pairs written per project and ensemble in files of at most the project's chunk size."""
-
-
     requests, heads, beads, atlas, annotation, gtf = _calc_inputs(spark, data_dir)
     datasets, _ = calculation.requested_datasets(requests, heads)
     enh_req = datasets.select(F.col("enhancer_dataset").alias("dataset"),
@@ -267,8 +263,6 @@ def flatten_project_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_request_regions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reject reasons per requested dataset; rejected ones are quarantined to Parquet."""
-
-
     result = freeze(req_plans.validate_request_regions(read_table(spark, data_dir, "project_requests"),
                                                        read_table(spark, data_dir, "ensemble_heads")))
     write_parquet(result.filter(F.col("reason").isNotNull()), out_dir or run_folder(spark, "quarantine"))
