@@ -32,7 +32,7 @@ def histogram(df: DataFrame, keys: list[str], value: str, bounds: DataFrame, bin
     bucket = F.when(F.col("max_value") == F.col("min_value"), F.lit(1)).otherwise(
         F.least(F.lit(bins), F.greatest(F.lit(1), raw))).cast("int")
     per_bin = (df.filter(F.col(value).isNotNull())
-               .join(F.broadcast(bounds.select(*keys, "min_value", "max_value")), keys)
+               .join(bounds.select(*keys, "min_value", "max_value"), keys)
                .groupBy(*keys, bucket.alias("_b")).agg(F.count(F.lit(1)).alias("_n")))
     as_map = F.map_from_entries(F.collect_list(F.struct("_b", "_n")))
     return per_bin.groupBy(*keys).agg(as_map.alias("_m")).select(

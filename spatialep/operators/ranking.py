@@ -42,9 +42,8 @@ def ranked_rows(df: DataFrame, group: list[str], order: list[Column], rank_col:
     spans = located.groupBy(*group, "_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = spans.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    # One row per (group, range): small, bounded by groups x partitions.
-    joined = located.join(F.broadcast(offsets.select(*group, "_part", "_offset", "_first")),
-                          [*group, "_part"])
+    # One row per (group, range); Spark broadcasts it when its measured size allows.
+    joined = located.join(offsets.select(*group, "_part", "_offset", "_first"), [*group, "_part"])
     rank = (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("int")
     return joined.withColumn(rank_col, rank).drop("_mid", "_part", "_pos", "_offset", "_first")
 

@@ -67,6 +67,7 @@ def load_enhancer_sets(atlas: DataFrame, requested: DataFrame) -> DataFrame:
     coordinates from the ``_mod`` columns but keeps the reference-coordinate
     id, so enhancers of the two genomes join on ``enh_id``.
     """
+    # One row per requested (dataset, type): bounded by the annotation sets in use.
     tagged = atlas.join(F.broadcast(requested), "dataset")
     is_mod = F.col("dataset_type") == "tsv_liftovered_mod"
     ref_id = interval_id("chr", "start", "end")
@@ -93,7 +94,7 @@ def load_gene_sets(annotation: DataFrame, gtf_lines: DataFrame, requested: DataF
     GTF datasets are parsed from text. Strands are kept as written; the pairing
     job reports and excludes strands other than ``+``/``-``.
     """
-    req = F.broadcast(requested)
+    req = F.broadcast(requested)  # one row per requested (dataset, type)
     lift = annotation.join(req, "dataset").filter(
         F.col("dataset_type").isin("tsv_liftovered_ref", "tsv_liftovered_mod"))
     is_mod = F.col("dataset_type") == "tsv_liftovered_mod"
