@@ -22,7 +22,7 @@ grid AS (
               ELSE split_part(ensemble_id, '_', 4) END AS grid_chr
   FROM ensemble_heads),
 j AS (SELECT f.request_id, f.pos, f.start AS a_s, f."end" AS a_e, g.first_bin AS b_s, g.last_bin AS b_e
-      FROM flat_ds f JOIN grid g USING (ensemble_id) WHERE f.start < f."end")
+      FROM flat_ds f JOIN grid g USING (ensemble_id) WHERE f.start < f."end" AND g.grid_chr = f.chromosome)
 SELECT request_id, pos, least(a_s, b_s) AS hull_start, greatest(a_e, b_e) AS hull_end,
        CASE WHEN b_s <= a_s AND a_e <= b_e THEN NULL
             WHEN b_e < a_s OR a_e < b_s OR (a_s < b_s AND b_e < a_e) THEN a_s

@@ -44,7 +44,8 @@ def region_measures(requests: DataFrame, heads: DataFrame) -> DataFrame:
 
 def region_algebra(requests: DataFrame, heads: DataFrame) -> DataFrame:
     flat = flatten_datasets(requests).filter(F.col("start") < F.col("end"))
-    j = flat.join(_grid(heads), "ensemble_id")
+    # region arithmetic is defined on one chromosome: pairs on different chromosomes are skipped
+    j = flat.join(_grid(heads), "ensemble_id").filter(F.col("grid_chr") == F.col("chromosome"))
     a_s, a_e, b_s, b_e = F.col("start"), F.col("end"), F.col("first_bin"), F.col("last_bin")
     h_s, h_e = hull(a_s, a_e, b_s, b_e)
     d_s, d_e = difference(a_s, a_e, b_s, b_e)
