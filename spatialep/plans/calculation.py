@@ -144,9 +144,16 @@ def with_track(features: DataFrame, tracks: DataFrame, position: str, name: str,
     return joined.drop("bead_idx").withColumnRenamed("track", name)
 
 
-def per_model_distances(a: Column, b: Column, n_models: Column) -> Column:
-    """Distances between two tracks, model by model; all null when a bead is absent."""
-    return F.when(a.isNull() | b.isNull(), F.array_repeat(F.lit(None).cast("double"), n_models)).otherwise(
+def per_model_distances(a: Column, b: Column, n_models: Column, strict: bool = False) -> Column:
+    """Distances between two tracks, model by model; all null when a bead is absent.
+
+    With ``strict`` a missing bead fails the job instead.
+    """
+    missing = a.isNull() | b.isNull()
+    if strict:
+        return F.when(F.assert_true(~missing, F.lit("a pair's bead is missing from its ensemble")).isNull(),
+                      F.zip_with(a, b, euclidean))
+    return F.when(missing, F.array_repeat(F.lit(None).cast("double"), n_models)).otherwise(
         F.zip_with(a, b, euclidean))
 
 
@@ -172,7 +179,7 @@ def candidate_pairs(datasets: DataFrame, genes: DataFrame, enhancers: DataFrame,
 
 def calculate_distances(requests: DataFrame, heads: DataFrame, beads: DataFrame, atlas: DataFrame,
                         annotation: DataFrame, gtf_lines: DataFrame,
-                        run_ts: dt.datetime | None = None) -> dict[str, DataFrame]:
+                        run_ts: dt.datetime | None = None, strict: bool = False) -> dict[str, DataFrame]:
     """Facts for every current request, plus the rejected datasets and excluded genes.
 
     The requested datasets (one row per project and ensemble) feed five
@@ -194,7 +201,7 @@ def calculate_distances(requests: DataFrame, heads: DataFrame, beads: DataFrame,
     pairs = candidate_pairs(datasets, g, e, tracks).join(n_models, "ensemble_id", "left")
     stamp = F.lit(run_ts if run_ts is not None else default_run_ts(requests)).cast("timestamp_ntz")
     n = F.coalesce(F.col("number_bins"), F.lit(0))
-    dist = per_model_distances(F.col("g_track"), F.col("e_track"), n)
+    dist = per_model_distances(F.col("g_track"), F.col("e_track"), n, strict)
     facts = pairs.withColumn("project_executed_at", stamp).withColumn("dist", dist).select(
         *PAIR_COLUMNS, array_mean(F.col("dist")).alias("avg_dist"),
         array_var_pop(F.col("dist")).alias("var_dist"), "dist", n.alias("number_bins"))

@@ -120,15 +120,20 @@ def expression_counts(de: DataFrame, thresholds=(1.0, 2.0), alpha: float = ALPHA
 
 
 def jumper_genes(contrast: DataFrame, de: DataFrame, lfc: float = 1.0, alpha: float = ALPHA,
-                 baseline: str = BASELINE, target: str = TARGET) -> DataFrame:
+                 baseline: str = BASELINE, target: str = TARGET,
+                 moves: list[str] | None = None) -> DataFrame:
     """Genes more expressed in the line where their distance class is smaller.
 
     ``Increased`` moves (target class larger) pair with higher expression in
     the baseline (fold change below -lfc); ``Decreased`` moves with higher
-    expression in the target (above lfc).
+    expression in the target (above lfc). ``moves`` restricts the class moves
+    considered (e.g. ``["Increased (small to large)"]``); all by default.
     """
     d = de.select(gene_base("gene_id").alias("gene_id"), "log2_fold_change", "padj")
-    j = contrast.select("gene_id", "class_move", "diff").join(d, "gene_id")
+    c = contrast.select("gene_id", "class_move", "diff")
+    if moves is not None:
+        c = c.filter(F.col("class_move").isin(*moves))
+    j = c.join(d, "gene_id")
     sig = F.col("padj") < alpha
     up_base = F.col("class_move").startswith("Increased") & (F.col("log2_fold_change") < -lfc)
     up_target = F.col("class_move").startswith("Decreased") & (F.col("log2_fold_change") > lfc)

@@ -34,13 +34,19 @@ def cutoff_table(spark, cutoffs=DEFAULT_CUTOFFS) -> DataFrame:
     return spark.createDataFrame(list(cutoffs), "cell_line string, species string, cutoff double")
 
 
-def flag_linked_pairs(facts: DataFrame, links: DataFrame) -> DataFrame:
-    """Every fact with ``has_link``: the exact pair is a link call of the same cell line."""
+def flag_linked_pairs(facts: DataFrame, links: DataFrame, how: str = "left") -> DataFrame:
+    """Every fact with ``has_link``: the exact pair is a link call of the same cell line.
+
+    ``how="full"`` also returns links matching no fact, with their keys and
+    null fact columns.
+    """
     keys = link_keys(parse_link_calls(links)).withColumn("has_link", F.lit(True))
     f = facts.select("project_id", "ensemble_id", "region_id", "enh_id", "avg_dist",
                      F.get("project_cell_lines", 0).alias("cell_line"),
                      gene_base("gene_id").alias("gene_base"))
-    return f.join(keys, ["cell_line", "gene_base", "enh_id"], "left").select(
+    if how not in ("left", "full"):
+        raise ValueError(f"unsupported join {how!r}")
+    return f.join(keys, ["cell_line", "gene_base", "enh_id"], how).select(
         "project_id", "ensemble_id", "cell_line", "region_id",
         F.col("gene_base").alias("gene_id"), "enh_id",
         F.col("avg_dist").alias("dist_avg_dist"),

@@ -38,8 +38,8 @@ def gtf_records(gtf_lines: DataFrame) -> DataFrame:
         & F.get("f", 4).try_cast("bigint").isNotNull())
 
 
-def read_gtf_genes(gtf_lines: DataFrame) -> DataFrame:
-    """Gene features of GTF text with 0-based starts."""
+def read_gtf_genes(gtf_lines: DataFrame, zero_based: bool = True) -> DataFrame:
+    """Gene features of GTF text; starts are made 0-based unless ``zero_based`` is False."""
     rec = gtf_records(gtf_lines).filter(F.col("valid") & (F.get("f", 2) == "gene"))
     attrs = F.get("f", 8)
     return rec.select(
@@ -48,7 +48,7 @@ def read_gtf_genes(gtf_lines: DataFrame) -> DataFrame:
         attribute(attrs, "gene_type").alias("gene_type"),
         attribute(attrs, "gene_name").alias("gene_name"),
         F.get("f", 0).alias("gene_chr"),
-        (F.get("f", 3).cast("bigint") - 1).alias("gene_start"),
+        (F.get("f", 3).cast("bigint") - (1 if zero_based else 0)).alias("gene_start"),
         F.get("f", 4).cast("bigint").alias("gene_end"),
         F.get("f", 6).alias("gene_strand"),
     )

@@ -220,3 +220,22 @@ def test_rerun_into_same_store_adds_no_duplicates(spark, sf001, scratch):
     base = spark.read.parquet(f"{sf001}/distance_store.parquet")
     both = base.join(facts.select(*key), key, "left_semi").count()
     assert once == base.count() + facts.count() - both
+
+
+def test_strict_mode_fails_on_missing_bead(spark):
+    inputs = tiny_inputs(spark, [("G2", "-", 3500, 4000)], [(3100, 3301, 1.0)])
+    facts = calculation.calculate_distances(*inputs, run_ts=RUN, strict=True)["facts"]
+    with pytest.raises(Exception, match="bead is missing"):
+        facts.collect()
+
+
+def test_full_link_join_keeps_unmatched_links(spark, sf001):
+    from spatialep.tables import read_table
+
+    facts = read_table(spark, sf001, "distance_store")
+    links_df = read_table(spark, sf001, "link_calls")
+    left = links.flag_linked_pairs(facts, links_df)
+    full = links.flag_linked_pairs(facts, links_df, how="full")
+    assert full.count() >= left.count() == facts.count()
+    extra = full.filter(F.col("project_id").isNull())
+    assert extra.filter(~F.col("has_link") | F.col("enh_id").isNull()).count() == 0
