@@ -346,11 +346,8 @@ def select_model(spark: SparkSession, data_dir: str, i: int = 2, out_dir: str |
 
 # --- raw model archive ----------------------------------------------------------
 
-ARCHIVE_ROOT = "/archive"  # root under which the model_files table names its paths
-
-
 def discover_ensembles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return archive.discover_ensembles(read_table(spark, data_dir, "model_files"), ARCHIVE_ROOT)
+    return archive.discover_ensembles(read_table(spark, data_dir, "model_files"))
 
 
 def read_model_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -364,7 +361,7 @@ def read_bin_grids(spark: SparkSession, data_dir: str) -> DataFrame:
 def repack_model_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pack raw model files into the bead store at ``out_dir``; returns the written beads."""
     target = out_dir or run_folder(spark, "packed_store")
-    paths = repack.write_packed(repack.repack(read_table(spark, data_dir, "model_files"), ARCHIVE_ROOT), target)
+    paths = repack.write_packed(repack.repack(read_table(spark, data_dir, "model_files")), target)
     schema = "model_id int, bead_idx int, x float, y float, z float, ensemble_id string"
     return spark.read.schema(schema).parquet(paths["beads"]).select(
         "ensemble_id", "model_id", "bead_idx", "x", "y", "z")

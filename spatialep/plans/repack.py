@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from spatialep.sources import archive
 
 
-def repack(files: DataFrame, root: str, packed_at: dt.datetime | None = None) -> dict[str, DataFrame]:
+def repack(files: DataFrame, root: str | None = None, packed_at: dt.datetime | None = None) -> dict[str, DataFrame]:
     """Beads, heads and rejected ensembles of the raw files (lazy)."""
     ens = archive.discover_ensembles(files, root)
     models = archive.parse_model_beads(files)
