@@ -50,7 +50,13 @@ def test_correlation_p_matches_student_t(r, n):
     t = r * math.sqrt((n - 2) / (1 - r * r))
     x = (n - 2) / (n - 2 + t * t)
     assert kernels.correlation_p(np.array([r]), np.array([n]))[0] == pytest.approx(
-        kernels.betainc((n - 2) / 2, 0.5, x), rel=1e-9)
+        kernels.betainc((n - 2) / 2, 0.5, x), rel=1e-9, abs=1e-7)  # x rounds differently for |r| near 0
+
+
+def test_correlation_p_closed_form_for_four_points():
+    # with n = 4, I(1 - r^2; 1, 1/2) = 1 - |r|
+    for r in (1e-8, 0.3, -0.75):
+        assert kernels.correlation_p(np.array([r]), np.array([4]))[0] == pytest.approx(1 - abs(r), rel=1e-9)
 
 
 def test_betainc_symmetry_and_known_value():
