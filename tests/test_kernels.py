@@ -44,7 +44,7 @@ def test_all_tied_samples_give_p_one():
 
 
 @given(st.floats(-0.999, 0.999), st.integers(4, 200))
-@settings(max_examples=50, deadline=None)
+@settings(max_examples=200, deadline=None, derandomize=True)
 def test_correlation_p_matches_student_t(r, n):
     # the same tail via the t statistic and the incomplete beta identity
     t = r * math.sqrt((n - 2) / (1 - r * r))
