@@ -19,8 +19,9 @@ def write_chunks(pairs: DataFrame, root: str, size_col: str = "chunk_size",
     """
     pairs = freeze(pairs)
     sizes = [r[0] for r in pairs.select(size_col).distinct().collect()]
-    for size in sorted(sizes):
+    for i, size in enumerate(sorted(sizes)):
         part = pairs.filter(F.col(size_col) == size).drop(size_col)
-        (part.repartition(*partition_by).write.mode("append")
+        # the first pass refuses an existing folder, so a reused target never doubles its rows
+        (part.repartition(*partition_by).write.mode("errorifexists" if i == 0 else "append")
          .option("maxRecordsPerFile", int(size)).partitionBy(*partition_by).parquet(root))
     return root
