@@ -21,6 +21,7 @@ from spatialep.operators.intervals import contained_in
 from spatialep.operators.pairing import salted_pairs
 from spatialep.operators.stats import mann_whitney_arrays, mann_whitney_p
 from spatialep.plans.calculation import with_track
+from spatialep.session import freeze
 from spatialep.sources.packed import bead_tracks
 from spatialep.sources.requests import current_requests, flatten_datasets
 
@@ -67,7 +68,8 @@ def _first_per(df: DataFrame, key: list[str]) -> DataFrame:
 
 def dual_genome_pairs(requests: DataFrame, heads: DataFrame, beads: DataFrame, atlas: DataFrame,
                       annotation: DataFrame) -> DataFrame:
-    couples = ensemble_couples(requests, heads)
+    # one row per (project, ref ensemble): checkpointed once, read by both feature branches
+    couples = freeze(ensemble_couples(requests, heads))
     genes = annotation.filter(F.col("gene_affected_by_svs").isNull() & F.col("gene_strand").isin("+", "-")).select(
         "dataset", attribute("gene_info", "gene_id").alias("gene_id"), "gene_strand",
         F.col("gene_chr_ref").alias("g_chr"), F.col("gene_start_ref").alias("g_s"), F.col("gene_end_ref").alias("g_e"),
