@@ -160,3 +160,64 @@ def hypergeom_sf(k: np.ndarray, big_n: np.ndarray, big_k: np.ndarray, n: np.ndar
 def _lchoose(n, k) -> np.ndarray:
     k = np.asarray(k, dtype=float)
     return lgamma(n + 1.0) - lgamma(k + 1.0) - lgamma(n - k + 1.0)
+
+
+# Lanczos approximation of log-gamma (g = 7, nine coefficients), vectorised over numpy arrays.
+_LANCZOS_G = 7.0
+_LANCZOS_COEF = np.array([
+    0.99999999999980993, 676.5203681218851, -1259.1392167224028, 771.32342877765313,
+    -176.61502916214059, 12.507343278686905, -0.13857109526572012, 9.9843695780195716e-6,
+    1.5056327351493116e-7])
+
+
+def lgamma_vec(x: np.ndarray) -> np.ndarray:
+    """log Gamma(x) for positive x, elementwise (reflection below 0.5)."""
+    x = np.asarray(x, dtype=float)
+    small = x < 0.5
+    z = np.where(small, 1.0 - x, x) - 1.0
+    acc = np.full(z.shape, _LANCZOS_COEF[0])
+    for i in range(1, len(_LANCZOS_COEF)):
+        acc = acc + _LANCZOS_COEF[i] / (z + i)
+    t = z + _LANCZOS_G + 0.5
+    big = 0.5 * math.log(2 * math.pi) + (z + 0.5) * np.log(t) - t + np.log(acc)
+    with np.errstate(divide="ignore"):
+        refl = math.log(math.pi) - np.log(np.abs(np.sin(math.pi * x))) - big
+    return np.where(small, refl, big)
+
+
+def trigamma(x: float) -> float:
+    """psi'(x) by recurrence up to x >= 6 and the asymptotic series."""
+    acc = 0.0
+    while x < 6.0:
+        acc += 1.0 / (x * x)
+        x += 1.0
+    inv = 1.0 / x
+    inv2 = inv * inv
+    return acc + inv + inv2 / 2 + inv * inv2 * (1.0 / 6 - inv2 * (1.0 / 30 - inv2 / 42))
+
+
+def nb_dispersion_profile(y: np.ndarray, mu: np.ndarray, group: np.ndarray,
+                          log_alpha: np.ndarray) -> np.ndarray:
+    """Cox-Reid adjusted negative-binomial log-likelihood of each gene over a grid of log dispersions.
+
+    ``y``, ``mu`` and ``group`` are (genes x samples) arrays (NaN-padded); the
+    design is one factor with two levels, so the Cox-Reid term is
+    -1/2 * sum over levels of log(sum of mu / (1 + alpha * mu)). Terms
+    constant in alpha are dropped. Returns a (genes x grid) array.
+    """
+    valid = ~np.isnan(y)
+    yv = np.where(valid, y, 0.0)[:, :, None]
+    mv = np.maximum(np.where(valid, mu, 1.0), 1e-8)[:, :, None]
+    alpha = np.exp(log_alpha)[None, None, :]
+    r = 1.0 / alpha
+    ll = lgamma_vec(yv + r) - lgamma_vec(r + 0.0 * yv)
+    ll = ll + r * np.log(r / (r + mv)) + yv * np.log(mv / (r + mv))
+    ll = np.where(valid[:, :, None], ll, 0.0).sum(axis=1)
+    w = np.where(valid[:, :, None], mv / (1.0 + alpha * mv), 0.0)
+    cr = np.zeros_like(ll)
+    for level in (0.0, 1.0):
+        in_level = (group == level)[:, :, None]
+        total = np.where(in_level, w, 0.0).sum(axis=1)
+        with np.errstate(divide="ignore"):
+            cr = cr + np.where(total > 0, np.log(np.where(total > 0, total, 1.0)), 0.0)
+    return ll - 0.5 * cr

@@ -4,14 +4,15 @@ The model follows the negative-binomial approach of DESeq (Anders & Huber
 2010) and DESeq2 (Love, Huber & Anders 2014) in a form that distributes:
 
 * size factors by the median-of-ratios method;
-* per-gene dispersion by moments of the normalised counts, a trend
-  ``a0 + a1 / mean`` fitted across genes (only its two coefficients reach
-  the driver), and the larger of the gene and trend values kept;
+* gene-wise dispersions by Cox-Reid adjusted maximum likelihood over a
+  grid, a trend ``a0 + a1 / mean`` fitted across genes (only its two
+  coefficients and the prior width reach the driver), and maximum a
+  posteriori dispersions under a log-normal prior around the trend;
 * per-condition means and a Wald test of the log2 fold change, with the
   Fisher information of the negative-binomial mean;
 * Benjamini-Hochberg adjustment.
 
-Every step is a groupBy or join over genes; no gene matrix is collected.
+Every step is a groupBy, join or Arrow batch over genes; no gene matrix is collected.
 Numbers will differ from the DESeq2 package (no outlier refit or
 independent filtering). Fold changes are always target over baseline.
 """
@@ -20,11 +21,14 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spatialep.functions.ids import gene_base
+from spatialep.operators import kernels
 from spatialep.operators.stats import benjamini_hochberg, erfc, pearson, spearman
+from spatialep.session import freeze
 
 BASELINE, TARGET = "HX11", "WT05"
 ALPHA = 0.05
@@ -43,51 +47,96 @@ def size_factors(counts: DataFrame, lines: tuple[str, ...] = (BASELINE, TARGET))
     return ratios.groupBy("sample", "cell_line").agg(F.percentile("_r", 0.5).alias("size_factor"))
 
 
+LOG_ALPHA_GRID = np.linspace(math.log(1e-8), math.log(10.0), 121)  # dispersion search grid (natural log)
+_PROFILE_SCHEMA = ("gene_id string, mean_base double, mean_target double, base_mean double, "
+                   "_s_base array<double>, _s_target array<double>, _disp_gene double, _ll array<double>")
+
+
+def _dispersion_profiles(batches):
+    """Per gene: the dispersion likelihood over the grid and its maximiser (Arrow batches of genes)."""
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        width = int(pdf["_y"].map(len).max())
+        y = np.full((len(pdf), width), np.nan)
+        mu = np.full((len(pdf), width), np.nan)
+        grp = np.full((len(pdf), width), np.nan)
+        for i, (ys, ss, gs, mb, mt) in enumerate(zip(pdf["_y"], pdf["_sf"], pdf["_g"], pdf["mean_base"],
+                                                     pdf["mean_target"])):
+            k = len(ys)
+            y[i, :k] = ys
+            grp[i, :k] = gs
+            mu[i, :k] = np.asarray(ss) * np.where(np.asarray(gs) == 1, mt, mb)
+        ll = kernels.nb_dispersion_profile(y, mu, grp, LOG_ALPHA_GRID)
+        best = np.exp(LOG_ALPHA_GRID[ll.argmax(axis=1)])
+        out = pdf[["gene_id", "mean_base", "mean_target", "base_mean", "_s_base", "_s_target"]].copy()
+        out["_disp_gene"] = best
+        out["_ll"] = list(ll)
+        yield out
+
+
 def differential_expression(counts: DataFrame, baseline: str = BASELINE, target: str = TARGET) -> DataFrame:
+    """Negative-binomial Wald test of target against baseline per gene, with BH-adjusted p-values.
+
+    Gene-wise dispersions maximise the Cox-Reid adjusted likelihood over a
+    grid (the only step run in Python, on Arrow batches of genes); a trend
+    ``a0 + a1 / mean`` is fitted across genes, and each gene's final
+    dispersion maximises its likelihood plus a log-normal prior centred on
+    the trend, whose width comes from the spread of gene-wise values.
+    """
     c = counts.filter(F.col("cell_line").isin(baseline, target))
     sf = size_factors(c, (baseline, target))
     q = c.join(sf.select("sample", "size_factor"), "sample").withColumn(
         "_q", F.col("n_reads") / F.col("size_factor"))
-    inv_s = sf.agg(F.avg(1.0 / F.col("size_factor"))).first()[0]
-    per_cond = q.groupBy("gene_id", "cell_line").agg(
-        F.avg("_q").alias("_m"), F.var_samp("_q").alias("_v"), F.count(F.lit(1)).alias("_n"),
-        F.collect_list("size_factor").alias("_s"))
-    per_gene = per_cond.groupBy("gene_id").agg(
-        F.avg(F.when(F.col("cell_line") == baseline, F.col("_m"))).alias("mean_base"),
-        F.avg(F.when(F.col("cell_line") == target, F.col("_m"))).alias("mean_target"),
-        F.avg("_v").alias("_pooled_var"),
-        F.first(F.when(F.col("cell_line") == baseline, F.col("_s")), ignorenulls=True).alias("_s_base"),
-        F.first(F.when(F.col("cell_line") == target, F.col("_s")), ignorenulls=True).alias("_s_target"))
-    base_mean = (F.col("mean_base") + F.col("mean_target")) / 2.0
-    per_gene = per_gene.withColumn("base_mean", base_mean).withColumn(
-        "_disp_gene", F.when(F.col("base_mean") > 0, F.greatest(
-            F.lit(1e-8), (F.col("_pooled_var") - F.col("base_mean") * F.lit(inv_s)) / (F.col("base_mean") ** 2))))
-    fit_rows = per_gene.filter((F.col("base_mean") > 1) & (F.col("_disp_gene") > 1e-8))
+    n_samples = sf.count()
+    is_target = (F.col("cell_line") == target).cast("int")
+    per_gene = q.groupBy("gene_id").agg(
+        F.avg(F.when(F.col("cell_line") == baseline, F.col("_q"))).alias("mean_base"),
+        F.avg(F.when(F.col("cell_line") == target, F.col("_q"))).alias("mean_target"),
+        F.collect_list(F.when(F.col("cell_line") == baseline, F.col("size_factor"))).alias("_s_base"),
+        F.collect_list(F.when(F.col("cell_line") == target, F.col("size_factor"))).alias("_s_target"),
+        F.collect_list(F.col("n_reads").cast("double")).alias("_y"),
+        F.collect_list(F.col("size_factor")).alias("_sf"),
+        F.collect_list(is_target).alias("_g"))
+    per_gene = per_gene.withColumn("base_mean", (F.col("mean_base") + F.col("mean_target")) / 2.0)
+    tested_genes = per_gene.filter(F.col("base_mean") > 0)
+    profiles = freeze(tested_genes.mapInPandas(_dispersion_profiles, _PROFILE_SCHEMA))
+
+    fit_rows = profiles.filter((F.col("base_mean") > 1) & (F.col("_disp_gene") > 1e-7))
     coef = fit_rows.agg(F.regr_intercept("_disp_gene", 1.0 / F.col("base_mean")).alias("a0"),
                         F.regr_slope("_disp_gene", 1.0 / F.col("base_mean")).alias("a1")).first()
     a0 = coef["a0"] if coef["a0"] is not None else 0.1
     a1 = coef["a1"] if coef["a1"] is not None else 0.0
     trend = F.greatest(F.lit(1e-8), F.lit(a0) + F.lit(a1) / F.col("base_mean"))
-    disp = F.greatest(F.coalesce(F.col("_disp_gene"), trend), trend)
-    per_gene = per_gene.withColumn("dispersion", F.when(F.col("base_mean") > 0, disp))
+    resid = F.log(F.col("_disp_gene")) - F.log(trend)
+    spread = fit_rows.agg(F.var_samp(resid)).first()[0]
+    expected = kernels.trigamma(max(n_samples - 2, 1) / 2.0)
+    prior_var = max((spread or 0.0) - expected, 0.25)
+    grid = F.array(*[F.lit(float(v)) for v in LOG_ALPHA_GRID])
+    penalised = F.zip_with("_ll", grid, lambda ll, la: F.struct(
+        (ll - (la - F.log(trend)) * (la - F.log(trend)) / F.lit(2.0 * prior_var)).alias("score"),
+        la.alias("log_alpha")))
+    with_disp = profiles.withColumn("dispersion", F.exp(F.array_max(penalised)["log_alpha"]))
 
     def info(s_col: str, mean_col: str):
         return F.aggregate(s_col, F.lit(0.0), lambda acc, s: acc + (s * F.col(mean_col)) / (
             1 + F.col("dispersion") * s * F.col(mean_col)))
 
-    mb = F.col("mean_base") + PSEUDO
-    mt = F.col("mean_target") + PSEUDO
-    per_gene = per_gene.withColumns({"_mb": mb, "_mt": mt})
+    with_disp = with_disp.withColumns({"_mb": F.col("mean_base") + PSEUDO, "_mt": F.col("mean_target") + PSEUDO})
     lfc = F.log2(F.col("_mt") / F.col("_mb"))
     se = F.sqrt(1.0 / info("_s_base", "_mb") + 1.0 / info("_s_target", "_mt")) / math.log(2.0)
-    tested = per_gene.withColumn("log2_fold_change", lfc).withColumn("lfc_se", se).withColumn(
+    tested = with_disp.withColumn("log2_fold_change", lfc).withColumn("lfc_se", se).withColumn(
         "stat", F.col("log2_fold_change") / F.col("lfc_se"))
-    tested = tested.withColumn(
-        "pvalue", F.when(F.col("dispersion").isNotNull(), erfc(F.abs(F.col("stat")) / math.sqrt(2.0))))
-    tested = tested.withColumn("_contrast", F.lit(f"{target}_vs_{baseline}"))
-    adjusted = benjamini_hochberg(tested, ["_contrast"], "pvalue", "padj")
-    return adjusted.select("gene_id", "base_mean", "mean_base", "mean_target", "dispersion",
-                           "log2_fold_change", "lfc_se", "stat", "pvalue", "padj")
+    tested = tested.withColumn("pvalue", erfc(F.abs(F.col("stat")) / math.sqrt(2.0)))
+    untested = per_gene.filter(~(F.col("base_mean") > 0)).select(
+        "gene_id", "base_mean", "mean_base", "mean_target", *[F.lit(None).cast("double").alias(n) for n in (
+            "dispersion", "log2_fold_change", "lfc_se", "stat", "pvalue")])
+    cols = ["gene_id", "base_mean", "mean_base", "mean_target", "dispersion", "log2_fold_change", "lfc_se", "stat",
+            "pvalue"]
+    both = tested.select(*cols).unionByName(untested.select(*cols)).withColumn(
+        "_contrast", F.lit(f"{target}_vs_{baseline}"))
+    adjusted = benjamini_hochberg(both, ["_contrast"], "pvalue", "padj")
+    return adjusted.select(*cols, "padj")
 
 
 def significant_genes(de: DataFrame, thresholds=(1.0, 2.0), alpha: float = ALPHA) -> DataFrame:

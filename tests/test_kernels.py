@@ -70,3 +70,19 @@ def test_hypergeometric_tail():
     assert p == pytest.approx(155 / 4845)
     total = sum(math.comb(5, i) * math.comb(15, 4 - i) for i in range(0, 5)) / math.comb(20, 4)
     assert kernels.hypergeom_sf(np.array([0]), np.array([20]), np.array([5]), np.array([4]))[0] == pytest.approx(total)
+
+
+def test_lgamma_and_trigamma():
+    xs = np.array([0.1, 0.5, 1.0, 2.5, 10.0, 123.4, 1e5])
+    assert np.allclose(kernels.lgamma_vec(xs), [math.lgamma(v) for v in xs], rtol=1e-12, atol=1e-9)
+    assert kernels.trigamma(2.0) == pytest.approx(math.pi ** 2 / 6 - 1, rel=1e-7)
+
+
+def test_dispersion_profile_recovers_simulated_dispersion():
+    # made-up negative-binomial samples with known dispersion
+    rng = np.random.default_rng(4)
+    alpha, mean, n = 0.3, 40.0, 400
+    y = rng.negative_binomial(1 / alpha, 1 / (1 + alpha * mean), size=(1, n)).astype(float)
+    grid = np.linspace(math.log(1e-4), math.log(10), 300)
+    ll = kernels.nb_dispersion_profile(y, np.full((1, n), y.mean()), np.zeros((1, n)), grid)
+    assert math.exp(grid[ll.argmax()]) == pytest.approx(alpha, rel=0.2)
