@@ -6,7 +6,7 @@ reference-versus-modified comparisons touch the per-model ``dist`` arrays.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spatialep.functions.arrays import welford, array_abs_diff
@@ -137,11 +137,15 @@ def ref_mod_distribution_test(facts: DataFrame) -> DataFrame:
 
 
 def gene_bonferroni_mean(tests: DataFrame) -> DataFrame:
-    """Mean of min(1, p * n) over each gene's n pair tests."""
+    """Mean of min(1, p * n) over each gene's n pair tests.
+
+    Counted first (partial aggregation), joined back, then averaged, so a gene
+    with very many pairs is spread over tasks instead of sitting in one window.
+    """
     key = ["project_id", "cell_line", "species", "gene_id"]
-    t = tests.filter(F.col("p").isNotNull())
-    n = F.count(F.lit(1)).over(Window.partitionBy(*key))
-    return (t.withColumn("_n", n).groupBy(*key).agg(
+    t = tests.filter(F.col("p").isNotNull()).select(*key, "p")
+    counts = t.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+    return (t.join(counts, key).groupBy(*key).agg(
         F.count(F.lit(1)).cast("int").alias("n_pairs"),
         F.avg(F.least(F.lit(1.0), F.col("p") * F.col("_n"))).alias("value")))
 
@@ -158,7 +162,8 @@ def region_mismatches(facts: DataFrame) -> DataFrame:
     pairs = (side("Nean", "region_nean").join(side("Deni", "region_deni"), ["cell_line", "gene_id", "enh_id"])
              .filter(F.col("region_nean") != F.col("region_deni")))
     counts = pairs.groupBy("cell_line").agg(F.count(F.lit(1)).alias("n_cell_line"))
-    return pairs.join(counts, "cell_line").select(
+    # one row per cell line: broadcast, so the few cell-line keys do not funnel rows into few tasks
+    return pairs.join(F.broadcast(counts), "cell_line").select(
         "cell_line", "gene_id", "enh_id", "region_nean", "region_deni", "n_cell_line")
 
 
