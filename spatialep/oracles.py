@@ -1,6 +1,7 @@
 """Reference SQL restating what some jobs return, for cross-checking in DuckDB.
 
-Each ``plans/<job>.sql`` is a standalone statement over the input tables
+Each ``<job>.sql`` beside the job's code (in ``sources`` for readers, in
+``plans`` for analyses) is a standalone statement over the input tables
 (registered as views under their table names) that yields the job's rows.
 """
 
@@ -10,5 +11,9 @@ from importlib import resources
 
 
 def oracle_statements() -> dict[str, str]:
-    folder = resources.files("spatialep.plans")
-    return {p.name[:-4]: p.read_text() for p in folder.iterdir() if p.name.endswith(".sql")}
+    statements = {}
+    for package in ("spatialep.sources", "spatialep.plans"):
+        for p in resources.files(package).iterdir():
+            if p.name.endswith(".sql"):
+                statements[p.name[:-4]] = p.read_text()
+    return statements
