@@ -161,24 +161,34 @@ def spearman(df: DataFrame, keys: list[str], x: str, y: str) -> DataFrame:
     return pearson(ranked, keys, "_rx", "_ry")
 
 
-def benjamini_hochberg(df: DataFrame, keys: list[str], p: str, out: str = "padj") -> DataFrame:
+def benjamini_hochberg(df: DataFrame, keys: list[str], p: str, out: str = "padj",
+                       block: int = 100_000) -> DataFrame:
     """Benjamini-Hochberg adjusted p-values within each key group.
 
     Running minimum of p * m / rank from the largest p down, capped at 1.
     Rows with a null p keep a null adjusted value and do not count in m.
+    Ranks come from the distributed row number; the running minimum is taken
+    inside blocks of ``block`` consecutive ranks and combined with the minimum
+    of all later blocks, so no window holds more than one block.
     """
+    from spatialep.operators.ranking import ranked_rows
+
     has_p = df.filter(F.col(p).isNotNull())
     no_p = df.filter(F.col(p).isNull()).withColumn(out, F.lit(None).cast("double"))
-    by_p = Window.partitionBy(*keys).orderBy(F.col(p).asc())
-    whole = Window.partitionBy(*keys)
-    scaled = (has_p.withColumn("_rank", F.row_number().over(by_p))
-              .withColumn("_m", F.count(F.lit(1)).over(whole))
-              .withColumn("_v", F.col(p) * F.col("_m") / F.col("_rank")))
-    down = Window.partitionBy(*keys).orderBy(F.col("_rank").desc()).rowsBetween(
+    ranked = ranked_rows(has_p, keys, [F.col(p).asc()], "_rank")
+    m = ranked.groupBy(*keys).agg(F.count(F.lit(1)).alias("_m"))
+    scaled = (ranked.join(m, keys)
+              .withColumn("_v", F.col(p) * F.col("_m") / F.col("_rank"))
+              .withColumn("_blk", F.floor((F.col("_rank") - 1) / F.lit(block)).cast("long")))
+    blocks = scaled.groupBy(*keys, "_blk").agg(F.min("_v").alias("_bmin"))
+    later = Window.partitionBy(*keys).orderBy(F.col("_blk").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    # one row per (group, block): small
+    tails = blocks.withColumn("_after", F.min("_bmin").over(later)).select(*keys, "_blk", "_after")
+    within = Window.partitionBy(*keys, "_blk").orderBy(F.col("_rank").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    adjusted = scaled.withColumn(out, F.least(F.lit(1.0), F.min("_v").over(down))).drop(
-        "_rank", "_m", "_v")
-    return adjusted.unionByName(no_p)
+    adjusted = (scaled.withColumn("_run", F.min("_v").over(within)).join(tails, [*keys, "_blk"])
+                .withColumn(out, F.least(F.lit(1.0), F.least(F.col("_run"), F.coalesce("_after", F.col("_run"))))))
+    return adjusted.drop("_rank", "_m", "_v", "_blk", "_run", "_after").unionByName(no_p)
 
 
 def linear_fit(df: DataFrame, keys: list[str], x: str, y: str, fitted: str = "fitted") -> DataFrame:

@@ -102,3 +102,18 @@ def test_linear_fit_and_union(spark):
     fit = {(r.cohort, r.x): r for r in linear_fit(both, ["cohort"], "x", "y").collect()}
     assert fit[("a", 2.0)].slope == pytest.approx(2.0) and fit[("a", 2.0)].fitted == pytest.approx(5.0)
     assert fit[("b", 0.0)].slope == pytest.approx(0.0) and fit[("b", 1.0)].intercept == pytest.approx(1.0)
+
+
+def test_blocked_benjamini_hochberg_equals_direct(spark):
+    rnd = random.Random(9)
+    rows = [(rnd.choice("ab"), i, rnd.choice([rnd.random(), rnd.random() ** 4, 0.5])) for i in range(700)]
+    df = spark.createDataFrame(rows, "k string, i int, p double")
+    got = {r["i"]: r["padj"] for r in benjamini_hochberg(df, ["k"], "p", block=37).collect()}
+    for key in "ab":
+        ps = sorted((p, i) for k, i, p in rows if k == key)
+        m = len(ps)
+        running = 1.0
+        for rank in range(m, 0, -1):
+            p, i = ps[rank - 1]
+            running = min(running, p * m / rank)
+            assert got[i] == pytest.approx(min(1.0, running), rel=1e-12)
