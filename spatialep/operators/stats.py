@@ -106,19 +106,44 @@ def mann_whitney_arrays(x: Column, y: Column) -> dict[str, Column]:
     return {"n1": n1, "n2": n2, "u": u, "tie_term": done["ties"]}
 
 
+def value_midranks(counts: DataFrame, keys: list[str], value: str, count: str = "_c",
+                   block: int = 100_000) -> DataFrame:
+    """Mid-rank of each distinct ``value`` per group from a table of (keys, value, count).
+
+    Values are numbered with the distributed row number; the count of smaller
+    values is a running sum inside blocks of ``block`` values plus the total
+    of all earlier blocks, so no window holds more than one block.
+    Adds ``_before`` (rows with smaller values) and ``_midrank``.
+    """
+    from spatialep.operators.ranking import ranked_rows
+
+    ordered = ranked_rows(counts, keys, [F.col(value).asc()], "_ord").withColumn(
+        "_blk", F.floor((F.col("_ord") - 1) / F.lit(block)).cast("long"))
+    sums = ordered.groupBy(*keys, "_blk").agg(F.sum(count).alias("_bs"))
+    earlier = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    # one row per (group, block): small
+    offsets = sums.withColumn("_boff", F.coalesce(F.sum("_bs").over(earlier), F.lit(0))).select(
+        *keys, "_blk", "_boff")
+    inside = Window.partitionBy(*keys, "_blk").orderBy("_ord").rowsBetween(Window.unboundedPreceding, -1)
+    return (ordered.withColumn("_in", F.coalesce(F.sum(count).over(inside), F.lit(0)))
+            .join(offsets, [*keys, "_blk"])
+            .withColumn("_before", F.col("_boff") + F.col("_in"))
+            .withColumn("_midrank", F.col("_before") + (F.col(count) + F.lit(1)) / F.lit(2.0))
+            .drop("_ord", "_blk", "_in", "_boff"))
+
+
 def mann_whitney_groups(df: DataFrame, keys: list[str], flag: str, value: str) -> DataFrame:
     """Mann-Whitney test per key group: ``value`` where ``flag`` against where not.
 
-    Values are first reduced to counts per distinct value, so the rank window
-    of a group holds distinct values only.
+    Values are first reduced to counts per distinct value, then given
+    mid-ranks by ``value_midranks``.
     """
     counts = (df.filter(F.col(value).isNotNull() & F.col(flag).isNotNull())
               .groupBy(*keys, value)
-              .agg(F.count_if(F.col(flag)).alias("c1"), F.count_if(~F.col(flag)).alias("c0")))
-    w = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = counts.withColumn("_c", F.col("c1") + F.col("c0")).withColumn(
-        "_before", F.coalesce(F.sum("_c").over(w), F.lit(0)))
-    midrank = F.col("_before") + (F.col("_c") + F.lit(1)) / F.lit(2.0)
+              .agg(F.count_if(F.col(flag)).alias("c1"), F.count_if(~F.col(flag)).alias("c0"))
+              .withColumn("_c", F.col("c1") + F.col("c0")))
+    ranked = value_midranks(counts, keys, value)
+    midrank = F.col("_midrank")
     per = ranked.groupBy(*keys).agg(
         F.sum("c1").alias("n1"), F.sum("c0").alias("n2"),
         F.sum(F.col("c1") * midrank).alias("r1"),
@@ -131,12 +156,6 @@ def mann_whitney_groups(df: DataFrame, keys: list[str], flag: str, value: str) -
         mann_whitney_p(F.when(both, u), F.col("n1"), F.col("n2"), F.col("tie_term")).alias("p"))
 
 
-def pearson_aggs(x: str, y: str, prefix: str = "") -> list[Column]:
-    """Aggregates for a Pearson correlation; null for a constant column."""
-    r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-    return [r.alias(f"{prefix}r")]
-
-
 def pearson(df: DataFrame, keys: list[str], x: str, y: str) -> DataFrame:
     """Pearson r, its p-value and n per group; null r and p when n < 3 or a column is constant."""
     pairs = df.filter(F.col(x).isNotNull() & F.col(y).isNotNull())
@@ -147,17 +166,15 @@ def pearson(df: DataFrame, keys: list[str], x: str, y: str) -> DataFrame:
     return agg.select(*keys, "n", r.alias("r"), correlation_p(r, F.col("n")).alias("p"))
 
 
-def mid_rank(keys: list[str], value: str) -> Column:
-    """Average rank of ``value`` within its group (ties share their mean rank)."""
-    w = Window.partitionBy(*keys).orderBy(value)
-    wt = Window.partitionBy(*keys, value)
-    return F.rank().over(w) + (F.count(F.lit(1)).over(wt) - 1) / F.lit(2.0)
-
-
 def spearman(df: DataFrame, keys: list[str], x: str, y: str) -> DataFrame:
     """Spearman rho (Pearson on mid-ranks) with its p-value per group."""
-    pairs = df.filter(F.col(x).isNotNull() & F.col(y).isNotNull())
-    ranked = pairs.select(*keys, mid_rank(keys, x).alias("_rx"), mid_rank(keys, y).alias("_ry"))
+    pairs = df.filter(F.col(x).isNotNull() & F.col(y).isNotNull()).select(*keys, x, y)
+
+    def ranks(col: str, name: str) -> DataFrame:
+        counts = pairs.groupBy(*keys, col).agg(F.count(F.lit(1)).alias("_c"))
+        return value_midranks(counts, keys, col).select(*keys, col, F.col("_midrank").alias(name))
+
+    ranked = pairs.join(ranks(x, "_rx"), [*keys, x]).join(ranks(y, "_ry"), [*keys, y])
     return pearson(ranked, keys, "_rx", "_ry")
 
 

@@ -117,3 +117,18 @@ def test_blocked_benjamini_hochberg_equals_direct(spark):
             p, i = ps[rank - 1]
             running = min(running, p * m / rank)
             assert got[i] == pytest.approx(min(1.0, running), rel=1e-12)
+
+
+def test_value_midranks_across_blocks(spark):
+    from spatialep.operators.stats import value_midranks
+    from tests.test_stat_jobs import midranks
+
+    rnd = random.Random(12)
+    rows = [(rnd.choice("xy"), float(rnd.randint(0, 40))) for _ in range(600)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    counts = df.groupBy("k", "v").agg(F.count(F.lit(1)).alias("_c"))
+    got = {(r.k, r.v): r._midrank for r in value_midranks(counts, ["k"], "v", block=7).collect()}
+    for key in "xy":
+        vals = [v for k, v in rows if k == key]
+        for v, rank in zip(vals, midranks(vals)):
+            assert got[(key, v)] == pytest.approx(rank)
