@@ -132,3 +132,25 @@ def test_value_midranks_across_blocks(spark):
         vals = [v for k, v in rows if k == key]
         for v, rank in zip(vals, midranks(vals)):
             assert got[(key, v)] == pytest.approx(rank)
+
+
+def test_salted_pairing_splits_a_hot_group_and_keeps_every_pair_once(spark):
+    from spatialep.operators.pairing import salted_pairs
+
+    genes = spark.createDataFrame([("hot", f"g{i}") for i in range(200)] + [("cold", "g0")], "ens string, gene_id string")
+    enhs = spark.createDataFrame([("hot", f"e{j}") for j in range(300)] + [("cold", "e0")], "ens string, enh_id string")
+    pairs = salted_pairs(genes, enhs, ["ens"], "gene_id", pairs_per_task=1000)
+    tagged = pairs.withColumn("_task", F.spark_partition_id())
+    # observe the shuffle join itself: no broadcast, no coalescing of the tiny test partitions
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = tagged.collect()
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    hot = [r for r in rows if r.ens == "hot"]
+    assert len(hot) == 200 * 300 and len({(r.gene_id, r.enh_id) for r in hot}) == 200 * 300
+    assert len({r._task for r in hot}) > 1
+    assert [(r.gene_id, r.enh_id) for r in rows if r.ens == "cold"] == [("g0", "e0")]
