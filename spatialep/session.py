@@ -37,6 +37,22 @@ def build_session(master: str | None = None, app_name: str = "spatialep",
     return builder.getOrCreate()
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session, or None (e.g. a Spark Connect client)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
+def _configured_root(spark: SparkSession) -> str | None:
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = _context(spark)
+    if not root and sc is not None:
+        root = sc.getCheckpointDir()
+    return root or None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -45,9 +61,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     set. Only with a ``local`` master, where every executor runs on this
     machine, is a fresh private folder taken when it is unset.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = _configured_root(spark)
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not spark.conf.get("spark.master", "").startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder")
         root = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="spatialep-"))
     return root.rstrip("/")
@@ -55,15 +71,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None) -> str:
     """Use the session's checkpoint folder, setting ``fallback`` only when unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = _configured_root(spark)
     if not root:
         if not fallback:
             raise RuntimeError("spark.checkpoint.dir is not set and no fallback was given")
         spark.conf.set("spark.checkpoint.dir", fallback)
-        spark.sparkContext.setCheckpointDir(fallback)
         root = fallback
-    elif not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    sc = _context(spark)
+    if sc is not None and not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -74,8 +90,5 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
 
 def freeze(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the shared folder."""
-    root = checkpoint_root(df.sparkSession)
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(root)
+    ensure_checkpoint_dir(df.sparkSession, checkpoint_root(df.sparkSession))
     return df.checkpoint(eager=True)
