@@ -131,3 +131,17 @@ def test_gene_set_enrichment_matches_direct_computation(spark, sf001):
             p, key = ps[rank - 1]
             running = min(running, p * m / rank)
             assert got[key].padj == pytest.approx(min(1.0, running), rel=1e-9)
+
+
+def test_gene_bonferroni_mean_matches_direct_computation(spark, sf001):
+    tests = jobs.ref_mod_distribution_test(spark, sf001).collect()
+    groups = {}
+    for r in tests:
+        if r.p is not None:
+            groups.setdefault((r.project_id, r.cell_line, r.species, r.gene_id), []).append(r.p)
+    got = {(r.project_id, r.cell_line, r.species, r.gene_id): r for r in jobs.gene_bonferroni_mean(spark, sf001).collect()}
+    assert set(got) == set(groups)
+    for key, ps in groups.items():
+        n = len(ps)
+        assert got[key].n_pairs == n
+        assert got[key].value == pytest.approx(sum(min(1.0, p * n) for p in ps) / n, rel=1e-9)
