@@ -5,7 +5,7 @@ features unaffected by variants are placed on both grids (reference
 coordinates on the reference grid, modified coordinates on the modified
 grid), paired once, and measured in both ensembles; the two per-model
 distance distributions are then compared with a Mann-Whitney test.
-Beads are read at ``bin - 1`` here, as in the original comparison script.
+Beads are read at ``bin - 1`` here (the first bead is bin 1).
 """
 
 from __future__ import annotations
