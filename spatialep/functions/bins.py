@@ -2,8 +2,8 @@
 
 A bead covers ``first_bin + i * resolution``; a genomic position p falls in
 the 1-based bin ``floor((p - first_bin) / resolution) + 1``. The stored model
-positions are these 1-based bin numbers, and the live pipeline reads bead
-``bead_idx = bin`` (offset 0); the older dual-genome comparison reads
+positions are these 1-based bin numbers; the distance calculation reads bead
+``bead_idx = bin`` (offset 0) and the dual-genome comparison reads
 ``bead_idx = bin - 1`` (offset -1).
 """
 
