@@ -48,15 +48,18 @@ def rank_gene_shift(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def gene_mean_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unweighted mean of stored mean distances per (cell line, species, genome variant, gene)."""
     return fact_plans.gene_mean_distance(_facts(spark, data_dir))
 
 
 def filter_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored facts of the pilot project's KM27 Neanderthal ensembles or of any HX11 Denisovan variant ensemble."""
     rules = [("prj_pilot_consortium", "results_KM27_Nean_"), (None, "results_HX11_Deni_mod_")]
     return fact_plans.filter_cohort(_facts(spark, data_dir), rules)
 
 
 def facts_for_link_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored facts whose (unversioned gene, enhancer) is a link call of any cell line."""
     return fact_plans.facts_for_link_keys(_facts(spark, data_dir), _links(spark, data_dir))
 
 
@@ -68,29 +71,35 @@ def compare_ref_mod(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def ref_mod_distribution_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored pair, a two-sided Mann-Whitney test of its reference against its variant-genome distances."""
     return fact_plans.ref_mod_distribution_test(_facts(spark, data_dir))
 
 
 def gene_bonferroni_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per gene, the mean Bonferroni-adjusted p-value of its pairs' reference-versus-variant tests."""
     return fact_plans.gene_bonferroni_mean(fact_plans.ref_mod_distribution_test(_facts(spark, data_dir)))
 
 
 def region_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs modelled under different regions in the two species, per cell line, with their count."""
     return fact_plans.region_mismatches(_facts(spark, data_dir))
 
 
 def top_variant_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 100 genes by the difference between HX11 and KM27 in their reference-versus-variant distance shift."""
     compared, _ = fact_plans.compare_ref_mod(_facts(spark, data_dir))
     return fact_plans.top_variant_shift(compared)
 
 
 def enhancer_score_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cohort, Pearson correlation of enhancer score with mean and variance of distance, and a fitted line."""
     return fact_plans.enhancer_score_correlation(_facts(spark, data_dir))
 
 
 # --- links --------------------------------------------------------------------
 
 def parse_link_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link calls as (cell line, enhancer id, gene id, symbol, p, q), repeated calls collapsed."""
     return link_sources.parse_link_calls(_links(spark, data_dir))
 
 
@@ -110,64 +119,80 @@ def _summary(spark, data_dir):
 
 
 def prepared_link_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reference-genome Neanderthal protein-coding pairs within 1 Mb and above the cohort cutoff, flagged
+    against links."""
     return _prepared(spark, data_dir)
 
 
 def gene_link_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cell line and gene: mean, closest and farthest enhancer distance, pair count and link status."""
     return _summary(spark, data_dir)
 
 
 def distance_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each gene's small / mid / large class by the 0.33 and 0.66 quantiles of closest distance in its cell line."""
     return link_plans.distance_class(_summary(spark, data_dir))
 
 
 def closest_enhancer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cell line and gene, the enhancer at the smallest mean distance (ties to the smallest id)."""
     return link_plans.closest_enhancer(_prepared(spark, data_dir))
 
 
 def flag_linked_marginal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per prepared pair, whether its gene and its enhancer each occur in some link of the cell line."""
     return link_plans.flag_linked_marginal(_prepared(spark, data_dir), _links(spark, data_dir))
 
 
 def discordant_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs modelled in both HX11 and WT05 but a known link in only one of them."""
     return link_plans.discordant_pairs(_prepared(spark, data_dir))
 
 
 def discordant_gene_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance summary per cell line and gene over the discordant pairs."""
     return link_plans.discordant_gene_summary(link_plans.discordant_pairs(_prepared(spark, data_dir)))
 
 
 def link_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linked pairs common to HX11 and WT05 or exclusive to one, with their mean distance in each."""
     return link_plans.link_overlap(_prepared(spark, data_dir))
 
 
 def exclusive_link_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance in WT05 of the links found only in HX11."""
     return link_plans.exclusive_link_distances(link_plans.link_overlap(_prepared(spark, data_dir)))
 
 
 def class_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of distance-class moves from the linked to the unlinked line for genes linked in one line only."""
     summary = _summary(spark, data_dir)
     return link_plans.class_transitions(link_plans.distance_class(summary), summary)
 
 
 def cell_specific_genes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genes close and linked in KM27 but far and unlinked in HX11 or WT05."""
     summary = _summary(spark, data_dir)
     return link_plans.cell_specific_genes(link_plans.distance_class(summary), summary)
 
 
 def linked_vs_unlinked_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cell line, a Mann-Whitney test of closest distance for linked against unlinked genes."""
     return link_plans.linked_vs_unlinked_test(_summary(spark, data_dir))
 
 
 def order_links_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linked pairs of each cell line ranked by ascending mean distance."""
     return link_plans.order_links_by_distance(_prepared(spark, data_dir))
 
 
 def distance_distribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles, extremes and a 10-bin histogram of closest distance per cell line and link status."""
     return link_plans.distance_distribution_summary(_summary(spark, data_dir))
 
 
 def gene_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per gene, closest distance in HX11 against WT05: differences, log ratio, normalised values and class move."""
     summary = _summary(spark, data_dir)
     return link_plans.gene_contrast(summary, link_plans.distance_class(summary))
 
@@ -256,6 +281,7 @@ def register_projects(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def flatten_project_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per request and dataset with region, dataset names and types, configuration and currency."""
     return request_sources.flatten_datasets(read_table(spark, data_dir, "project_requests")).select(
         "request_id", "pos", "project_id", "ensemble_id", "chromosome", "start", "end", "enhancer_dataset",
         "enhancer_type", "gene_dataset", "gene_type", "threshold", "chunk_size", "is_current")
@@ -270,16 +296,19 @@ def validate_request_regions(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def region_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text form, length and grid containment of every requested region."""
     return req_plans.region_measures(read_table(spark, data_dir, "project_requests"),
                                      read_table(spark, data_dir, "ensemble_heads"))
 
 
 def region_algebra(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hull and difference of every requested region with its ensemble's bead grid."""
     return req_plans.region_algebra(read_table(spark, data_dir, "project_requests"),
                                     read_table(spark, data_dir, "ensemble_heads"))
 
 
 def parse_ensemble_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cell line, species, genome variant and region decoded from packed ensemble names."""
     return req_plans.parse_ensemble_names(read_table(spark, data_dir, "ensemble_heads"))
 
 
@@ -298,11 +327,13 @@ def _requested(spark, data_dir):
 
 
 def load_enhancer_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canonical enhancer rows of every requested enhancer set, read by its dataset type."""
     enh_req, _ = _requested(spark, data_dir)
     return annotations.load_enhancer_sets(read_table(spark, data_dir, "enhancer_atlas"), enh_req)
 
 
 def load_gene_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canonical gene rows of every requested gene set (lift-over reference, lift-over variant or GTF)."""
     _, gene_req = _requested(spark, data_dir)
     return annotations.load_gene_sets(read_table(spark, data_dir, "gene_annotation"),
                                       read_table(spark, data_dir, "gtf_lines"), gene_req)
@@ -315,14 +346,17 @@ def _symbols(spark, data_dir):
 
 
 def map_gene_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gene id to symbol from the annotation attributes (smallest name when several)."""
     return _symbols(spark, data_dir)
 
 
 def gene_bead_annotation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct gene coordinates, bead colouring range and symbol per stored ensemble."""
     return fact_plans.gene_bead_annotation(_facts(spark, data_dir), _symbols(spark, data_dir))
 
 
 def read_sv_affected_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genes and enhancers overlapped by structural variants, with both coordinate sets."""
     return annotations.read_sv_affected_features(read_table(spark, data_dir, "gene_annotation"),
                                                  read_table(spark, data_dir, "enhancer_atlas"))
 
@@ -347,14 +381,17 @@ def select_model(spark: SparkSession, data_dir: str, i: int = 2, out_dir: str |
 # --- raw model archive ----------------------------------------------------------
 
 def discover_ensembles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw ensemble directories of the model archive with model counts and sidecar completeness."""
     return archive.discover_ensembles(read_table(spark, data_dir, "model_files"))
 
 
 def read_model_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key-value header metadata of every valid raw model file."""
     return archive.read_model_metadata(read_table(spark, data_dir, "model_files"))
 
 
 def read_bin_grids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bead grid (count, first bin, resolution, last bin) of every raw model from its sidecar."""
     return archive.read_bin_grids(read_table(spark, data_dir, "model_files"))
 
 
@@ -380,23 +417,28 @@ def _active_segments(spark, data_dir):
 
 
 def read_active_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active chromatin segments per cell line, repeats collapsed."""
     return _active_segments(spark, data_dir)
 
 
 def attach_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gene coordinates from protein-coding GTF records and enhancer coordinates from its id, per prepared pair."""
     return chromatin.attach_coordinates(_prepared(spark, data_dir), _gtf_genes(spark, data_dir))
 
 
 def active_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the gene and the enhancer of each prepared pair overlap active chromatin of its cell line."""
     coords = chromatin.attach_coordinates(_prepared(spark, data_dir), _gtf_genes(spark, data_dir))
     return chromatin.active_pairs(coords, _active_segments(spark, data_dir))
 
 
 def active_genes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Protein-coding genes whose start or end lies in an active segment, per cell line."""
     return chromatin.active_genes(_gtf_genes(spark, data_dir), _active_segments(spark, data_dir))
 
 
 def active_in_both(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genes active in both HX11 and WT05."""
     return chromatin.active_in_both(chromatin.active_genes(_gtf_genes(spark, data_dir),
                                                            _active_segments(spark, data_dir)))
 
@@ -416,6 +458,7 @@ def _counts(spark, data_dir):
 
 
 def size_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median-of-ratios size factor of each HX11 and WT05 sample."""
     return expression.size_factors(_counts(spark, data_dir))
 
 
@@ -425,18 +468,22 @@ def _de(spark, data_dir):
 
 
 def differential_expression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Negative-binomial differential expression of WT05 against HX11 per gene."""
     return _de(spark, data_dir)
 
 
 def significant_genes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genes with adjusted p below 0.05 and absolute log2 fold change above 1 or 2."""
     return expression.significant_genes(_de(spark, data_dir))
 
 
 def volcano_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per gene, -log10 adjusted p (floored at 1e-300) and an up / down / not-significant class."""
     return expression.volcano_table(_de(spark, data_dir))
 
 
 def expression_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of genes above, below and within each fold-change threshold, and significant up and down."""
     return expression.expression_counts(_de(spark, data_dir))
 
 
@@ -446,10 +493,13 @@ def _contrast(spark, data_dir):
 
 
 def jumper_genes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genes more expressed in the cell line where their distance class is smaller."""
     return expression.jumper_genes(_contrast(spark, data_dir), _de(spark, data_dir))
 
 
 def distance_expression_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spearman and Pearson correlation of closest-distance change with fold change over significant
+    class-changing genes."""
     return expression.distance_expression_correlation(_contrast(spark, data_dir), _de(spark, data_dir))
 
 
@@ -465,10 +515,12 @@ def _enrichment(spark, data_dir):
 
 
 def gene_set_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hypergeometric over-representation of gene-set terms among the cell-specific genes."""
     return _enrichment(spark, data_dir)[0]
 
 
 def top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best enrichment terms per library by adjusted p and by combined score."""
     enriched, n = _enrichment(spark, data_dir)
     return enrichment.top_terms(enriched, n)
 
