@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 
 def bin_of(pos: Column, first_bin: Column, resolution: Column) -> Column:
+    """1-based bin of a genomic position on a grid."""
     return (F.floor((pos - first_bin) / resolution) + F.lit(1)).cast("int")
 
 

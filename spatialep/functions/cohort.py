@@ -12,14 +12,17 @@ from pyspark.sql import functions as F
 
 
 def cell_line(project_cell_lines: str = "project_cell_lines") -> Column:
+    """First cell line of the fact's project."""
     return F.get(F.col(project_cell_lines), 0)
 
 
 def species(ensemble_id: str = "ensemble_id") -> Column:
+    """Token 3 of the ensemble id."""
     return F.get(F.split(F.col(ensemble_id), "_"), 2)
 
 
 def variant(ensemble_id: str = "ensemble_id") -> Column:
+    """``mod`` when token 4 of the ensemble id is ``mod``, else ``ref``."""
     token = F.get(F.split(F.col(ensemble_id), "_"), 3)
     return F.when(token == F.lit("mod"), F.lit("mod")).otherwise(F.lit("ref"))
 

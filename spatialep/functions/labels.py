@@ -14,6 +14,7 @@ def significance_label(p: Column) -> Column:
 
 
 def p_text(p: Column) -> Column:
+    """``p = 0.0123`` text of a p-value."""
     return F.format_string("p = %.4f", p)
 
 
@@ -21,6 +22,7 @@ CLASS_ORDER = ("small", "mid", "large")
 
 
 def class_rank(cls: Column) -> Column:
+    """Position of a distance class in small, mid, large."""
     return F.array_position(F.array(*[F.lit(c) for c in CLASS_ORDER]), cls)
 
 
@@ -33,6 +35,7 @@ def class_move(base: Column, target: Column) -> Column:
 
 
 def link_status(base_linked: Column, target_linked: Column, base: str, target: str) -> Column:
+    """``Both``, ``Only <line>`` or ``Neither`` from two link flags."""
     return (F.when(base_linked & target_linked, F.lit("Both"))
             .when(base_linked, F.lit(f"Only {base}"))
             .when(target_linked, F.lit(f"Only {target}"))

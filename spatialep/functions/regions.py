@@ -12,10 +12,12 @@ def with_chr_prefix(chrom: Column) -> Column:
 
 
 def region_text(chrom: Column, start: Column, end: Column) -> Column:
+    """``chr:start-end`` text of a region."""
     return F.concat(chrom, F.lit(":"), start.cast("string"), F.lit("-"), end.cast("string"))
 
 
 def region_length(start: Column, end: Column) -> Column:
+    """Length ``end - start``."""
     return end - start
 
 

@@ -17,6 +17,7 @@ _lgamma = np.frompyfunc(math.lgamma, 1, 1)
 
 
 def erfc(x: np.ndarray) -> np.ndarray:
+    """Complementary error function, elementwise (NaN stays NaN)."""
     out = np.full(np.shape(x), np.nan)
     ok = ~np.isnan(x)
     out[ok] = np.asarray(_erfc(x[ok]), dtype=float)
@@ -24,6 +25,7 @@ def erfc(x: np.ndarray) -> np.ndarray:
 
 
 def lgamma(x: np.ndarray) -> np.ndarray:
+    """log Gamma, elementwise, via the standard library."""
     return np.asarray(_lgamma(np.asarray(x, dtype=float)), dtype=float)
 
 

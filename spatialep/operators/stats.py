@@ -60,6 +60,7 @@ def correlation_p(r: Column, n: Column) -> Column:
 
 
 def erfc(x: Column) -> Column:
+    """Complementary error function of a column (Arrow-batched)."""
     return _erfc_udf(x.cast("double"))
 
 

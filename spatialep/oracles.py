@@ -11,6 +11,7 @@ from importlib import resources
 
 
 def oracle_statements() -> dict[str, str]:
+    """Job name to its reference SQL statement."""
     statements = {}
     for package in ("spatialep.sources", "spatialep.plans"):
         for p in resources.files(package).iterdir():

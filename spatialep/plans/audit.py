@@ -30,5 +30,6 @@ def audit_stored_distances(facts: DataFrame, beads: DataFrame, tolerance: float
 
 
 def disagreement_counts(audit: DataFrame) -> DataFrame:
+    """Facts and disagreeing facts per ensemble."""
     return audit.groupBy("ensemble_id").agg(F.count_if(~F.col("matches")).alias("n_disagreeing"),
                                             F.count(F.lit(1)).alias("n_facts"))

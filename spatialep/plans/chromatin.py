@@ -23,6 +23,7 @@ def protein_coding_genes(gtf_genes: DataFrame) -> DataFrame:
 
 
 def attach_coordinates(prepared: DataFrame, gtf_genes: DataFrame) -> DataFrame:
+    """Gene coordinates (protein-coding GTF records) and parsed enhancer coordinates per pair."""
     enh = split_interval_id("enh_id")
     return prepared.join(protein_coding_genes(gtf_genes), "gene_id", "left").select(
         "project_id", "ensemble_id", "region_id", "cell_line", "gene_id", "enh_id", "gene_chr", "gene_start",
@@ -37,6 +38,7 @@ def _active_intervals(intervals: DataFrame, segments: DataFrame) -> DataFrame:
 
 
 def active_pairs(coords: DataFrame, segments: DataFrame) -> DataFrame:
+    """Per pair: gene overlaps an active segment, enhancer overlaps one, and both."""
     genes = coords.select("cell_line", F.col("gene_chr").alias("chrom"), F.col("gene_start").alias("start"),
                           F.col("gene_end").alias("end")).dropna().distinct()
     enhs = coords.select("cell_line", F.col("enh_chr").alias("chrom"), F.col("enh_start").alias("start"),
@@ -65,5 +67,6 @@ def active_genes(gtf_genes: DataFrame, segments: DataFrame) -> DataFrame:
 
 
 def active_in_both(active: DataFrame, a: str = "HX11", b: str = "WT05") -> DataFrame:
+    """Gene ids active in both cell lines."""
     return (active.filter(F.col("cell_line") == a).select("gene_id")
             .intersect(active.filter(F.col("cell_line") == b).select("gene_id")))

@@ -68,6 +68,7 @@ def _first_per(df: DataFrame, key: list[str]) -> DataFrame:
 
 def dual_genome_pairs(requests: DataFrame, heads: DataFrame, beads: DataFrame, atlas: DataFrame,
                       annotation: DataFrame) -> DataFrame:
+    """Per unaffected pair of a ref/mod ensemble couple: mean distances in both genomes and a rank test."""
     # one row per (project, ref ensemble): checkpointed once, read by both feature branches
     couples = freeze(ensemble_couples(requests, heads))
     genes = annotation.filter(F.col("gene_affected_by_svs").isNull() & F.col("gene_strand").isin("+", "-")).select(
@@ -85,14 +86,16 @@ def dual_genome_pairs(requests: DataFrame, heads: DataFrame, beads: DataFrame, a
     enh = _first_per(enh, ["dataset", "enh_id"])
     g = _place(genes, couples, "gene_dataset", "g_chr", "g_s", "g_e", "g_chr_m", "g_s_m", "g_e_m")
     e = _place(enh, couples, "enhancer_dataset", "e_chr", "e_s", "e_e", "e_chr_m", "e_s_m", "e_e_m")
-    g = g.select("project_id", "ref_id", "mod_id", "gene_id",
-                 tss(F.col("g_s"), F.col("g_e"), F.col("gene_strand")).alias("tss_ref"),
-                 bin_of(tss(F.col("g_s"), F.col("g_e"), F.col("gene_strand")), F.col("ref_first"), F.col("ref_res")).alias("g_bin_ref"),
-                 bin_of(tss(F.col("g_s_m"), F.col("g_e_m"), F.col("gene_strand")), F.col("mod_first"), F.col("mod_res")).alias("g_bin_mod"))
-    e = e.select("project_id", "ref_id", "mod_id", "enh_id", "enh_loci",
-                 centre(F.col("e_s"), F.col("e_e")).alias("centre_ref"),
-                 bin_of(centre(F.col("e_s"), F.col("e_e")), F.col("ref_first"), F.col("ref_res")).alias("e_bin_ref"),
-                 bin_of(centre(F.col("e_s_m"), F.col("e_e_m")), F.col("mod_first"), F.col("mod_res")).alias("e_bin_mod"))
+    tss_ref = tss(F.col("g_s"), F.col("g_e"), F.col("gene_strand"))
+    tss_mod = tss(F.col("g_s_m"), F.col("g_e_m"), F.col("gene_strand"))
+    g = g.select("project_id", "ref_id", "mod_id", "gene_id", tss_ref.alias("tss_ref"),
+                 bin_of(tss_ref, F.col("ref_first"), F.col("ref_res")).alias("g_bin_ref"),
+                 bin_of(tss_mod, F.col("mod_first"), F.col("mod_res")).alias("g_bin_mod"))
+    centre_ref = centre(F.col("e_s"), F.col("e_e"))
+    centre_mod = centre(F.col("e_s_m"), F.col("e_e_m"))
+    e = e.select("project_id", "ref_id", "mod_id", "enh_id", "enh_loci", centre_ref.alias("centre_ref"),
+                 bin_of(centre_ref, F.col("ref_first"), F.col("ref_res")).alias("e_bin_ref"),
+                 bin_of(centre_mod, F.col("mod_first"), F.col("mod_res")).alias("e_bin_mod"))
     tracks = bead_tracks(beads)
 
     def attach(df, ens, pos, name):

@@ -147,6 +147,7 @@ def significant_genes(de: DataFrame, thresholds=(1.0, 2.0), alpha: float = ALPHA
 
 
 def volcano_table(de: DataFrame, lfc: float = 1.0, alpha: float = ALPHA) -> DataFrame:
+    """Per gene: -log10 adjusted p (floored at 1e-300) and up / down / not-significant class."""
     sig = F.col("padj") < alpha
     cls = (F.when(sig & (F.col("log2_fold_change") > lfc), "up")
            .when(sig & (F.col("log2_fold_change") < -lfc), "down").otherwise("not_significant"))
@@ -156,6 +157,7 @@ def volcano_table(de: DataFrame, lfc: float = 1.0, alpha: float = ALPHA) -> Data
 
 
 def expression_counts(de: DataFrame, thresholds=(1.0, 2.0), alpha: float = ALPHA) -> DataFrame:
+    """Per fold-change threshold: genes above, below and within it, and significant up and down."""
     t = F.explode(F.array(*[F.lit(float(x)) for x in thresholds])).alias("lfc_threshold")
     x = de.filter(F.col("log2_fold_change").isNotNull()).select("*", t)
     lfc, thr = F.col("log2_fold_change"), F.col("lfc_threshold")

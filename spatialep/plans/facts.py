@@ -169,6 +169,7 @@ def region_mismatches(facts: DataFrame) -> DataFrame:
 
 def top_variant_shift(compared: DataFrame, a: str = "HX11", b: str = "KM27", species: str = "Nean",
                       k: int = 100) -> DataFrame:
+    """Top k genes by the difference between two cell lines in mean ref-versus-mod shift."""
     c = compared.filter((F.col("species") == species) & F.col("cell_line").isin(a, b))
     shifts = c.groupBy("gene_id").agg(
         F.avg(F.when(F.col("cell_line") == a, F.col("avg_diff"))).alias("shift_a"),
@@ -206,6 +207,7 @@ def enhancer_score_correlation(facts: DataFrame) -> DataFrame:
 
 
 def gene_bead_annotation(facts: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Distinct gene coordinates and bead positions per ensemble, with the gene symbol."""
     cols = ["ensemble_id", "gene_id", "gene_start", "gene_end", "gene_TSS_pos", "gene_model_position",
             "gene_model_coloring_start", "gene_model_coloring_end"]
     genes = facts.select(*cols).distinct()

@@ -31,6 +31,7 @@ CLASSES = ("small", "mid", "large")
 
 
 def cutoff_table(spark, cutoffs=DEFAULT_CUTOFFS) -> DataFrame:
+    """The per-(cell line, species) distance cutoffs as a DataFrame."""
     return spark.createDataFrame(list(cutoffs), "cell_line string, species string, cutoff double")
 
 
@@ -73,6 +74,7 @@ def prepared_link_pairs(facts: DataFrame, links: DataFrame, species: str = "Nean
 
 
 def gene_link_summary(prepared: DataFrame) -> DataFrame:
+    """Per (cell line, gene): mean, min and max of avg_dist, pair count, and whether any pair is linked."""
     return prepared.groupBy("cell_line", "gene_id").agg(
         F.avg("avg_dist").alias("avg_dist"), F.min("avg_dist").alias("min_dist"),
         F.max("avg_dist").alias("max_dist"), F.count(F.lit(1)).alias("n_pairs"),
@@ -90,12 +92,14 @@ def distance_class(summary: DataFrame) -> DataFrame:
 
 
 def closest_enhancer(prepared: DataFrame) -> DataFrame:
+    """Per (cell line, gene): the smallest mean distance and its enhancer (ties to the smallest id)."""
     best = F.min(F.struct("avg_dist", "enh_id")).alias("_b")
     return prepared.groupBy("cell_line", "gene_id").agg(best).select(
         "cell_line", "gene_id", F.col("_b.enh_id").alias("enh_id"), F.col("_b.avg_dist").alias("min_dist"))
 
 
 def flag_linked_marginal(prepared: DataFrame, links: DataFrame) -> DataFrame:
+    """Per pair: its gene in some link, its enhancer in some link, and both (not necessarily one link)."""
     parsed = parse_link_calls(links)
     genes = parsed.select("cell_line", F.col("gene_base").alias("gene_id")).distinct().withColumn(
         "gene_in_link", F.lit(True))
@@ -125,6 +129,7 @@ def discordant_pairs(prepared: DataFrame, a: str = "HX11", b: str = "WT05") -> D
 
 
 def discordant_gene_summary(discordant: DataFrame, a: str = "HX11", b: str = "WT05") -> DataFrame:
+    """Mean, min, max and count of discordant-pair distances per upper-cased cell line and gene."""
     long = discordant.select("gene_id", F.inline(F.array(
         F.struct(F.lit(a.upper()).alias("cell_line"), F.col("avg_a").alias("v")),
         F.struct(F.lit(b.upper()).alias("cell_line"), F.col("avg_b").alias("v")))))
@@ -154,6 +159,7 @@ def link_overlap(prepared: DataFrame, a: str = "HX11", b: str = "WT05") -> DataF
 
 
 def exclusive_link_distances(overlap: DataFrame) -> DataFrame:
+    """Links only in line a whose distance in line b is known."""
     return overlap.filter((F.col("membership") == "only_a") & F.col("avg_b").isNotNull()).select(
         "region_id", "gene_id", "enh_id", "avg_a", "avg_b")
 
@@ -185,6 +191,7 @@ def class_transitions(classes: DataFrame, summary: DataFrame, a: str = "HX11",
 
 def cell_specific_genes(classes: DataFrame, summary: DataFrame, primary: str = "KM27",
                         others: tuple[str, ...] = ("HX11", "WT05")) -> DataFrame:
+    """Genes small and linked in the primary line, large and unlinked in at least one other (listed)."""
     per = classes.join(summary.select("cell_line", "gene_id", "has_link"), ["cell_line", "gene_id"])
     prim = per.filter((F.col("cell_line") == primary) & (F.col("distance_class") == "small")
                       & F.col("has_link")).select("gene_id")
@@ -195,6 +202,7 @@ def cell_specific_genes(classes: DataFrame, summary: DataFrame, primary: str = "
 
 
 def linked_vs_unlinked_test(summary: DataFrame) -> DataFrame:
+    """Per cell line, Mann-Whitney test of min_dist of linked against unlinked genes, with a label."""
     tested = mann_whitney_groups(summary, ["cell_line"], "has_link", "min_dist")
     return tested.select(
         "cell_line", F.col("n1").cast("bigint").alias("n_linked"),
@@ -203,6 +211,7 @@ def linked_vs_unlinked_test(summary: DataFrame) -> DataFrame:
 
 
 def order_links_by_distance(prepared: DataFrame) -> DataFrame:
+    """Linked pairs ranked per cell line by mean distance (ties by gene, enhancer, ensemble)."""
     linked = prepared.filter(F.col("has_link"))
     order = [F.col(c).asc() for c in ("avg_dist", "gene_id", "enh_id", "ensemble_id", "project_id",
                                       "region_id")]
@@ -211,6 +220,7 @@ def order_links_by_distance(prepared: DataFrame) -> DataFrame:
 
 
 def distance_distribution_summary(summary: DataFrame, min_group: int = 3, bins: int = 10) -> DataFrame:
+    """Per (cell line, link status) with enough genes: quartiles, extremes and histogram of min_dist."""
     keys = ["cell_line", "has_link"]
     stats = exact_quantiles(summary, keys, "min_dist", {"q25": 0.25, "median": 0.5, "q75": 0.75}).filter(
         F.col("n") >= min_group)

@@ -32,6 +32,7 @@ def validate_request_regions(requests: DataFrame, heads: DataFrame) -> DataFrame
 
 
 def region_measures(requests: DataFrame, heads: DataFrame) -> DataFrame:
+    """Text form, length and grid containment (chromosome included) of each requested region."""
     flat = flatten_datasets(requests)
     j = flat.join(_grid(heads), "ensemble_id", "left")
     in_grid = F.when(F.col("first_bin").isNotNull(),
@@ -43,6 +44,7 @@ def region_measures(requests: DataFrame, heads: DataFrame) -> DataFrame:
 
 
 def region_algebra(requests: DataFrame, heads: DataFrame) -> DataFrame:
+    """Hull and difference of each requested region with its ensemble's grid on the same chromosome."""
     flat = flatten_datasets(requests).filter(F.col("start") < F.col("end"))
     # region arithmetic is defined on one chromosome: pairs on different chromosomes are skipped
     j = flat.join(_grid(heads), "ensemble_id").filter(F.col("grid_chr") == F.col("chromosome"))

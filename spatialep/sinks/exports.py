@@ -25,6 +25,7 @@ def export_report(df: DataFrame, path: str, sep: str = "\t", single_file: bool =
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    """Write Parquet, optionally partitioned; never overwrites an existing folder."""
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

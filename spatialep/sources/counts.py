@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 
 def sample_cell_line(sample):
+    """Cell line of a sample name: the text before its last underscore."""
     return F.regexp_extract(sample, r"^(.*)_[^_]*$", 1)
 
 

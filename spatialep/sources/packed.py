@@ -73,6 +73,7 @@ def select_model(beads: DataFrame, i: int) -> tuple[DataFrame, DataFrame]:
 
 
 def models_per_ensemble(beads: DataFrame) -> DataFrame:
+    """Number of distinct models per packed ensemble."""
     return beads.groupBy("ensemble_id").agg(F.countDistinct("model_id").cast("int").alias("n_packed"))
 
 
