@@ -92,11 +92,12 @@ def read_link_bed(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_segment_bed(spark: SparkSession, path: str, cell_line: str) -> DataFrame:
-    """Chromatin-state BED (first four columns) of one cell line as ``chromatin_segments`` rows."""
-    df = _tsv(spark, path).select(
+    """Chromatin-state BED of one cell line as ``chromatin_segments`` rows (``itemRgb`` is column 9)."""
+    raw = _tsv(spark, path)
+    rgb = F.col("_c8") if "_c8" in raw.columns else F.lit(None).cast("string")
+    df = raw.select(
         F.col("_c0").alias("chrom"), F.col("_c1").cast("bigint").alias("start"),
-        F.col("_c2").cast("bigint").alias("end"), F.col("_c3").alias("name"),
-        F.lit(None).cast("string").alias("item_rgb"))
+        F.col("_c2").cast("bigint").alias("end"), F.col("_c3").alias("name"), rgb.alias("item_rgb"))
     return df.select(F.lit(cell_line).alias("cell_line"), "chrom", "start", "end", "name", "item_rgb")
 
 

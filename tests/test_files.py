@@ -81,3 +81,13 @@ def test_request_files_read_like_the_table(spark, sf001, scratch):
     back = files.read_request_files(spark, scratch).collect()
     assert sorted((b.project.id, len(b.datasets)) for b in back) == sorted((r.project.id, len(r.datasets)) for r in reqs)
     assert all(b.submitted_at is not None and b.request_id >= 0 for b in back)
+
+
+def test_segment_bed_reads_states_and_colours(spark, sf001, scratch):
+    segs = read_table(spark, sf001, "chromatin_segments").filter(F.col("cell_line") == "HX11")
+    path = f"{scratch}/HX11_states.bed"
+    with open(path, "w") as fh:
+        for r in segs.collect():
+            fh.write(f"{r['chrom']}\t{r['start']}\t{r['end']}\t{r['name']}\t0\t.\t{r['start']}\t{r['end']}\t{r['item_rgb']}\n")
+    back = files.read_segment_bed(spark, path, "HX11")
+    assert back.exceptAll(segs).count() == 0 and segs.exceptAll(back).count() == 0
