@@ -45,13 +45,17 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in catalogue or not args.data_dir or not args.output:
         parser.error("give a known job, a data folder and an output path (see --list)")
+    from pyspark.sql import SparkSession
+
     from spatialep.session import build_session
 
     extra = dict(item.split("=", 1) for item in args.conf)
+    existing = SparkSession.getActiveSession()
     spark = build_session(app_name=f"spatialep-{args.job}", extra=extra)
     result = catalogue[args.job](spark, args.data_dir)
     result.write.mode("errorifexists").parquet(args.output)
-    spark.stop()
+    if existing is None:
+        spark.stop()  # only a session this call started
     return 0
 
 
