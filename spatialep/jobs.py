@@ -528,7 +528,7 @@ def top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- streaming --------------------------------------------------------------------
 
 def stream_project_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                            source: str | None = None) -> DataFrame:
+                            source: str | None = None, files_per_batch: int = 1) -> DataFrame:
     """Consume the request table (or the request files in folder ``source``) as a stream; final facts."""
     glob = None if source else "project_requests.parquet"
     src = source or data_dir
@@ -538,7 +538,8 @@ def stream_project_requests(spark: SparkSession, data_dir: str, out_dir: str | N
                               read_table(spark, data_dir, "ensemble_beads"),
                               read_table(spark, data_dir, "enhancer_atlas"),
                               read_table(spark, data_dir, "gene_annotation"),
-                              read_table(spark, data_dir, "gtf_lines"), file_glob=glob)
+                              read_table(spark, data_dir, "gtf_lines"), files_per_batch=files_per_batch,
+                              file_glob=glob)
 
 
 def build_project_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
