@@ -36,7 +36,11 @@ def test_job_matches_reference_sql(spark, sf001, duck_sf001, name):
 @pytest.mark.parametrize("name", ["prepared_link_pairs", "load_gene_sets", "load_enhancer_sets", "read_gtf_genes",
                                   "parse_link_calls", "validate_request_regions", "read_count_matrix",
                                   "discover_ensembles", "read_bin_grids", "compare_ref_mod",
-                                  "calculate_project_distances"])
+                                  "calculate_project_distances", "gene_link_summary", "distance_class",
+                                  "order_links_by_distance", "active_pairs", "size_factors", "register_projects",
+                                  "flatten_project_datasets", "region_algebra", "parse_ensemble_names",
+                                  "assemble_ensemble_tracks", "select_model", "read_model_metadata",
+                                  "read_sv_affected_features", "map_gene_symbols"])
 def test_dirty_tables_match_reference_sql(spark, name):
     folder = f"{data_root()}/odd"
     con = _duck(folder)
