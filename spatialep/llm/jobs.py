@@ -11,6 +11,8 @@ from spatialep.llm.decontamination import find_benchmark_passages
 from spatialep.llm.exact_copies import find_exact_copies
 from spatialep.llm.language import identify_languages
 from spatialep.llm.pieces import encode_pieces, ids_digest
+from spatialep.llm.repeated_bytes import remove_repeated_bytes
+from spatialep.llm.simhash import find_near_copies
 from spatialep.llm.tables import read_table
 
 
@@ -44,3 +46,15 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     found = identify_languages(docs, docs.where(~held_out))
     return found.select("doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score", "spans")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its fingerprint of three-word shingles and the group linked by at most two differing bits."""
+    found = find_near_copies(read_table(spark, data_dir, "documents"), words_per_shingle=3, max_bits=2)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how much of it lies in 400-byte strings that occur elsewhere too, and a digest of the rest."""
+    found = remove_repeated_bytes(read_table(spark, data_dir, "documents"), length=400)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -12,13 +12,25 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+# Shuffle files of a finished query are dropped at once instead of when the driver next collects garbage.
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def written(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` stored as Parquet in the shared work folder and read back.
 
     This evaluates the plan once, keeps the rows where every executor can read
     them, and gives adaptive joins a plain exchange to split when a key is hot.
+    The shuffles behind the table are not needed again, so their files go.
     """
     spark = df.sparkSession
-    path = run_folder(spark, purpose)
-    df.write.parquet(path)
+    path, before = run_folder(spark, purpose), spark.conf.get(DROP_SHUFFLES, None)
+    spark.conf.set(DROP_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(DROP_SHUFFLES)
+        else:
+            spark.conf.set(DROP_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
