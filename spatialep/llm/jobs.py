@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spatialep.llm.archives import capture_history, write_archives
 from spatialep.llm.decontamination import find_benchmark_passages
 from spatialep.llm.exact_copies import find_exact_copies
 from spatialep.llm.language import identify_languages
@@ -14,6 +15,8 @@ from spatialep.llm.pieces import encode_pieces, ids_digest
 from spatialep.llm.repeated_bytes import remove_repeated_bytes
 from spatialep.llm.simhash import find_near_copies
 from spatialep.llm.tables import read_table
+from spatialep.llm.target_scores import score_against_target
+from spatialep.session import run_folder
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,3 +61,21 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how much of it lies in 400-byte strings that occur elsewhere too, and a digest of the rest."""
     found = remove_repeated_bytes(read_table(spark, data_dir, "documents"), length=400)
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def archived_captures(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Archive all pages as WARC files and return their merged capture index, in global order.
+
+    ``folder`` receives the archives; by default they go to a new one in the shared work folder.
+    """
+    folder = folder or run_folder(spark, "archives")
+    write_archives(read_table(spark, data_dir, "pages"), folder)
+    return capture_history(spark, folder).select(
+        F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to",
+        "url_key", "captured_at")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document reads like those labelled as good and not toxic, against the whole corpus."""
+    labels = read_table(spark, data_dir, "labels")
+    return score_against_target(read_table(spark, data_dir, "documents"), labels.where("quality = 1 AND toxic = 0"))
