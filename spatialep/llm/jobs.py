@@ -11,6 +11,7 @@ from spatialep.llm.archives import capture_history, write_archives
 from spatialep.llm.decontamination import find_benchmark_passages
 from spatialep.llm.exact_copies import find_exact_copies
 from spatialep.llm.language import identify_languages
+from spatialep.llm.main_text import extract_main_text
 from spatialep.llm.pieces import encode_pieces, ids_digest
 from spatialep.llm.repeated_bytes import remove_repeated_bytes
 from spatialep.llm.simhash import find_near_copies
@@ -79,3 +80,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each document reads like those labelled as good and not toxic, against the whole corpus."""
     labels = read_table(spark, data_dir, "labels")
     return score_against_target(read_table(spark, data_dir, "documents"), labels.where("quality = 1 AND toxic = 0"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every page."""
+    pages = extract_main_text(read_table(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
