@@ -141,11 +141,12 @@ def find_exact_copies(docs: DataFrame, keep: str = "largest", trie_bytes: int =
     the ``largest`` or ``smallest`` of the group), ``group_size`` (rows with
     this text), ``kept`` and ``text_sha256`` of the normalised text. Null and
     empty texts are one group. Should an id itself be repeated, each of its
-    rows counts and all rows of the id that stays are ``kept``. Columns other
-    than ``doc_id`` and ``text`` are not read; an empty table gives no rows.
+    rows counts and all rows of the id that stays are ``kept``. Rows without
+    ``doc_id`` are left out, other columns are not read, and an empty table gives
+    no rows.
     """
     largest = {"largest": True, "smallest": False}[keep]
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
     local = docs.mapInPandas(_fold(largest, trie_bytes, first=True), _ENTRY)
     met = local.repartition("n_bytes", "digest").mapInPandas(_fold(largest, trie_bytes, first=False), _ENTRY)
     owner = F.max("owner") if largest else F.min("owner")

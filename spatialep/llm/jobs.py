@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from spatialep.llm.archives import capture_history, write_archives
 from spatialep.llm.decontamination import find_benchmark_passages
 from spatialep.llm.exact_copies import find_exact_copies
+from spatialep.llm.fuzzy_passages import find_shared_passages
 from spatialep.llm.language import identify_languages
 from spatialep.llm.main_text import extract_main_text
 from spatialep.llm.pieces import encode_pieces, ids_digest
@@ -86,3 +87,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article text of every page."""
     pages = extract_main_text(read_table(spark, data_dir, "pages"))
     return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares, exactly or nearly, with an earlier one."""
+    return find_shared_passages(read_table(spark, data_dir, "documents"))

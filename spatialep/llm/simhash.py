@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from spatialep.llm.components import connected_components
-from spatialep.llm.tables import written
+from spatialep.llm.tables import whole_groups, written
 
 BITS = 64
 
@@ -126,22 +126,6 @@ def _linked(ring: Ring, frame: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"a": owner[hung], "b": owner[root[hung]]})
 
 
-def _link_buckets(ring: Ring):
-    """A map over partitions sorted by key; the last, maybe unfinished key of a batch waits for the next batch."""
-    def link(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rest = None
-        for frame in frames:
-            frame = frame if rest is None else pd.concat([rest, frame], ignore_index=True)
-            last = frame.iloc[-1]
-            open_ = (frame[["start", "mask", "key"]] == last[["start", "mask", "key"]]).all(axis=1).to_numpy()
-            rest = frame[open_].reset_index(drop=True)
-            if not open_.all():
-                yield _linked(ring, frame[~open_].reset_index(drop=True))
-        if rest is not None:
-            yield _linked(ring, rest)
-    return link
-
-
 def link_fingerprints(classes: DataFrame, max_bits: int = 2, crowd: int = 4096) -> DataFrame:
     """Links ``a``, ``b`` between owners of fingerprints that differ in at most ``max_bits`` bits.
 
@@ -150,16 +134,21 @@ def link_fingerprints(classes: DataFrame, max_bits: int = 2, crowd: int = 4096)
     what hangs together. Keys shared by more than ``crowd`` fingerprints are
     replaced by longer ones, so no task compares an unbounded group.
     """
-    ring = Ring(max_bits)
+    ring, bucket = Ring(max_bits), ["start", "mask", "key"]
+
+    def link(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in whole_groups(frames, bucket):
+            yield _linked(ring, frame)
+
     keys = F.array(*[F.struct(F.lit(k).alias("start"), F.lit(_signed(m)).alias("mask")) for k, m in enumerate(ring.keys)])
     rows = classes.select("bits", "owner", F.explode(keys).alias("k")).select("bits", "owner", "k.start", "k.mask")
     found, masks = None, set(ring.keys)
     while True:
         rows = rows.withColumn("key", F.col("bits").bitwiseAND(F.col("mask")))
-        shared = rows.groupBy("start", "mask", "key").agg(F.count("*").alias("n")).where("n > 1")
-        rows = written(rows.join(shared, ["start", "mask", "key"]), "simhash")
-        links = rows.where(F.col("n") <= crowd).select("mask", "key", "start", "bits", "owner").repartition(
-            "start", "mask", "key").sortWithinPartitions("start", "mask", "key", "owner").mapInPandas(_link_buckets(ring), "a long, b long")
+        shared = rows.groupBy(bucket).agg(F.count("*").alias("n")).where("n > 1")
+        rows = written(rows.join(shared, bucket), "simhash")
+        links = rows.where(F.col("n") <= crowd).select(*bucket, "bits", "owner").repartition(*bucket).sortWithinPartitions(
+            *bucket, "owner").mapInPandas(link, "a long, b long")
         found = links if found is None else found.unionByName(links)
         crowded = rows.where(F.col("n") > crowd)
         if crowded.isEmpty():
@@ -177,9 +166,10 @@ def find_near_copies(docs: DataFrame, words_per_shingle: int = 3, max_bits: int
     Returns one row per input row: ``doc_id``, ``bits`` (the fingerprint as a
     signed long), ``component_id`` (the smallest id in the group, the document's
     own if it is alone). Texts without words share the fingerprint zero and are
-    linked like any other. Only ``doc_id`` and ``text`` are read.
+    linked like any other. Rows without ``doc_id`` are left out, and other columns
+    are not read.
     """
-    prints = written(docs.select(F.col("doc_id").cast("long").alias("doc_id"),
+    prints = written(docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"),
                                  fingerprint(F.col("text"), words_per_shingle).alias("bits")), "simhash")
     classes = written(prints.groupBy("bits").agg(F.min("doc_id").alias("owner")), "simhash")
     groups = connected_components(link_fingerprints(classes, max_bits), "a", "b")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from spatialep.session import run_folder
@@ -34,3 +37,18 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
         else:
             spark.conf.set(DROP_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def whole_groups(frames: Iterable[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """Re-cut the batches of a partition sorted by ``keys`` so that no group is divided between two."""
+    rest = None
+    for frame in frames:
+        frame = frame if rest is None else pd.concat([rest, frame], ignore_index=True)
+        if not len(frame):
+            continue
+        last = (frame[keys] == frame[keys].iloc[-1]).all(axis=1).to_numpy()
+        rest = frame[last].reset_index(drop=True)
+        if not last.all():
+            yield frame[~last].reset_index(drop=True)
+    if rest is not None:
+        yield rest
