@@ -112,15 +112,15 @@ def repeated_spans(docs: DataFrame, length: int = 400, reach: int = 192) -> Data
     groups = written(shared.groupBy("core", "whole").agg(
         F.count("*").alias("n"), F.min(F.struct("doc_id", "first", "last", "anchor")).alias("at"),
         F.max("mixed").alias("mixed")), "repeated-bytes")
-    throughout = shared.join(groups.where("n > 1").select("core", "whole"), ["core", "whole"]).select(
-        "doc_id", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
+    throughout = written(shared.join(groups.where("n > 1").select("core", "whole"), ["core", "whole"]).select(
+        "doc_id", F.col("first").alias("start"), (F.col("last") + length).alias("end")), "repeated-bytes")
     chosen = groups.where("mixed").select("at.*", "core", (F.col("n") == 1).alias("alone")).groupBy("doc_id").agg(
         F.collect_list(F.struct("first", "last", "anchor", "core", "alone")).alias("blocks"))
     windows = written(docs.join(chosen, "doc_id").mapInPandas(
         _windows(length), "doc_id long, core long, place int, alone boolean, window long"), "repeated-bytes")
     twice = windows.groupBy("core", "window").agg(F.count("*").alias("n")).where("n > 1").select("core", "window")
-    partly = windows.where("alone").join(twice, ["core", "window"]).select(
-        "doc_id", F.col("place").alias("start"), (F.col("place") + length).alias("end"))
+    partly = written(windows.where("alone").join(twice, ["core", "window"]).select(
+        "doc_id", F.col("place").alias("start"), (F.col("place") + length).alias("end")), "repeated-bytes")
     return throughout.unionByName(partly)
 
 
