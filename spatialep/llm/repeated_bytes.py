@@ -104,11 +104,12 @@ def _windows(length: int):
 def repeated_spans(docs: DataFrame, length: int = 400, reach: int = 192) -> DataFrame:
     """Byte ranges ``start``, ``end`` of documents where every byte lies in a repeated window; ranges may overlap."""
     docs = docs.select("doc_id", "text").where(F.octet_length("text") >= length)
-    blocks = written(docs.mapInPandas(
-        _blocks(length, reach), "doc_id long, first int, last int, anchor int, core long, whole long"), "repeated-bytes")
+    # cut twice rather than stored, since most blocks share their core with no other
+    blocks = docs.mapInPandas(
+        _blocks(length, reach), "doc_id long, first int, last int, anchor int, core long, whole long")
     cores = blocks.groupBy("core").agg(F.count("*").alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high"))
-    shared = written(blocks.join(cores.where("n > 1").select("core", (F.col("low") != F.col("high")).alias("mixed")), "core"),
-                     "repeated-bytes")
+    cores = written(cores.where("n > 1").select("core", (F.col("low") != F.col("high")).alias("mixed")), "repeated-bytes")
+    shared = written(blocks.join(cores, "core"), "repeated-bytes")
     groups = written(shared.groupBy("core", "whole").agg(
         F.count("*").alias("n"), F.min(F.struct("doc_id", "first", "last", "anchor")).alias("at"),
         F.max("mixed").alias("mixed")), "repeated-bytes")
