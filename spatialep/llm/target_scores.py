@@ -115,7 +115,7 @@ def score_against_target(docs: DataFrame, target_ids: DataFrame, vocabulary_size
     context = docs.sparkSession.sparkContext
     vocabulary = context.broadcast(shared_vocabulary(docs, vocabulary_size))
     wanted = target_ids.select("doc_id").where("doc_id IS NOT NULL").distinct().withColumn("target", F.lit(True))
-    marked = docs.join(written(wanted, "target-scores"), "doc_id", "left").select(
+    marked = docs.join(written(wanted, "target-scores").hint("merge"), "doc_id", "left").select(
         "text", F.coalesce("target", F.lit(False)).alias("target"))
     target, everything = pair_counts(marked, vocabulary)
     models = context.broadcast((losses(target).ravel(), losses(everything).ravel()))
