@@ -13,10 +13,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spatialep.operators.ranking import union_cohorts
 from spatialep.plans import audit, calculation, chromatin, dual_genome, enrichment, expression, repack
 from spatialep.plans import facts as fact_plans
 from spatialep.plans import links as link_plans
 from spatialep.plans import requests as req_plans
+from spatialep.plans.variant_impact import variant_impact as measure_variant_impact
 from spatialep.session import freeze, run_folder
 from spatialep.sinks import store as store_sink
 from spatialep.sinks.chunks import write_chunks
@@ -70,6 +72,12 @@ def compare_ref_mod(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return result
 
 
+def variant_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cohort and structural variant, how far it shifts the pairs it touches, against untouched ones nearby."""
+    changes, _ = fact_plans.compare_ref_mod(_facts(spark, data_dir))
+    return measure_variant_impact(changes, read_sv_affected_features(spark, data_dir))
+
+
 def ref_mod_distribution_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stored pair, a two-sided Mann-Whitney test of its reference against its variant-genome distances."""
     return fact_plans.ref_mod_distribution_test(_facts(spark, data_dir))
@@ -124,6 +132,13 @@ def prepared_link_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _prepared(spark, data_dir)
 
 
+def species_link_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared pairs of both species' experiments, each row labelled with its species."""
+    facts, links = _facts(spark, data_dir), _links(spark, data_dir)
+    both = union_cohorts({s: link_plans.prepared_link_pairs(facts, links, species=s) for s in ("Nean", "Deni")}, "species")
+    return both.select("species", *[c for c in both.columns if c != "species"])
+
+
 def gene_link_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cell line and gene: mean, closest and farthest enhancer distance, pair count and link status."""
     return _summary(spark, data_dir)
@@ -287,6 +302,13 @@ def flatten_project_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
         "enhancer_type", "gene_dataset", "gene_type", "threshold", "chunk_size", "is_current")
 
 
+def outstanding_calculations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which requested ensembles were never calculated, are out of date, done, or cannot be calculated."""
+    return req_plans.outstanding_calculations(
+        flatten_project_datasets(spark, data_dir), read_table(spark, data_dir, "project_requests"),
+        read_table(spark, data_dir, "ensemble_heads"), _facts(spark, data_dir))
+
+
 def validate_request_regions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reject reasons per requested dataset; rejected ones are quarantined to Parquet."""
     result = freeze(req_plans.validate_request_regions(read_table(spark, data_dir, "project_requests"),
@@ -530,22 +552,24 @@ def top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_project_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                             source: str | None = None, files_per_batch: int = 1) -> DataFrame:
     """Consume the request table (or the request files in folder ``source``) as a stream; final facts."""
-    glob = None if source else "project_requests.parquet"
-    src = source or data_dir
+    # as a pattern, since a stream can follow a pattern that matches one file, but not a plain path to a file
+    src = source or f"{table_path(data_dir, 'project_requests')[:-1]}[t]"
     schema = read_table(spark, data_dir, "project_requests").schema
     root = out_dir or run_folder(spark, "request_stream")
     return run_request_stream(spark, src, schema, root, read_table(spark, data_dir, "ensemble_heads"),
                               read_table(spark, data_dir, "ensemble_beads"),
                               read_table(spark, data_dir, "enhancer_atlas"),
                               read_table(spark, data_dir, "gene_annotation"),
-                              read_table(spark, data_dir, "gtf_lines"), files_per_batch=files_per_batch,
-                              file_glob=glob)
+                              read_table(spark, data_dir, "gtf_lines"), files_per_batch=files_per_batch)
 
 
 def build_project_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """One request per cell line over all packed ensembles; each written as a JSON document."""
-    built = freeze(req_plans.build_project_requests(read_table(spark, data_dir, "ensemble_heads"),
-                                                    read_table(spark, data_dir, "enhancer_atlas"),
-                                                    read_table(spark, data_dir, "gene_annotation")))
+    """One request per cell line over all packed ensembles, each written as a JSON document; ensembles without
+    annotation sets are reported to Parquet."""
+    ensembles = freeze(req_plans.ensembles_with_sets(read_table(spark, data_dir, "ensemble_heads"),
+                                                     read_table(spark, data_dir, "enhancer_atlas"),
+                                                     read_table(spark, data_dir, "gene_annotation")))
+    write_parquet(ensembles.filter("enh_set IS NULL OR gene_set IS NULL"), run_folder(spark, "ensembles_without_sets"))
+    built = freeze(req_plans.build_project_requests(ensembles))
     built.write.mode("errorifexists").json(out_dir or run_folder(spark, "built_requests"))
     return built

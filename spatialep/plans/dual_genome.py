@@ -76,16 +76,20 @@ def dual_genome_pairs(requests: DataFrame, heads: DataFrame, beads: DataFrame, a
         F.col("gene_chr_ref").alias("g_chr"), F.col("gene_start_ref").alias("g_s"), F.col("gene_end_ref").alias("g_e"),
         F.col("gene_chr_mod").alias("g_chr_m"), F.col("gene_start_mod").alias("g_s_m"),
         F.col("gene_end_mod").alias("g_e_m")).dropna()
-    genes = _first_per(genes, ["dataset", "gene_id"])
     enh = atlas.filter(F.col("affected_by").isNull()).select(
         "dataset", interval_id("chr", "start", "end").alias("enh_id"),
         F.concat_ws("_", "chr", F.col("start").cast("string"), F.col("end").cast("string")).alias("enh_loci"),
         F.col("chr").alias("e_chr"), F.col("start").alias("e_s"), F.col("end").alias("e_e"),
         F.col("chr_mod").alias("e_chr_m"), F.col("start_mod").alias("e_s_m"),
         F.col("end_mod").alias("e_e_m")).dropna()
-    enh = _first_per(enh, ["dataset", "enh_id"])
     g = _place(genes, couples, "gene_dataset", "g_chr", "g_s", "g_e", "g_chr_m", "g_s_m", "g_e_m")
     e = _place(enh, couples, "enhancer_dataset", "e_chr", "e_s", "e_e", "e_chr_m", "e_s_m", "e_e_m")
+    # a feature listed twice counts once, by a row that lies in both grids
+    couple, grids = ["project_id", "ref_id", "mod_id"], ["ref_first", "ref_res", "mod_first", "mod_res"]
+    g = _first_per(g.select(*couple, "gene_id", "gene_strand", "g_chr", "g_s", "g_e", "g_chr_m", "g_s_m", "g_e_m", *grids),
+                   [*couple, "gene_id"])
+    e = _first_per(e.select(*couple, "enh_id", "enh_loci", "e_chr", "e_s", "e_e", "e_chr_m", "e_s_m", "e_e_m", *grids),
+                   [*couple, "enh_id"])
     tss_ref = tss(F.col("g_s"), F.col("g_e"), F.col("gene_strand"))
     tss_mod = tss(F.col("g_s_m"), F.col("g_e_m"), F.col("gene_strand"))
     g = g.select("project_id", "ref_id", "mod_id", "gene_id", tss_ref.alias("tss_ref"),

@@ -99,7 +99,8 @@ def differential_expression(counts: DataFrame, baseline: str = BASELINE, target:
         F.collect_list(F.col("size_factor")).alias("_sf"),
         F.collect_list(is_target).alias("_g"))
     per_gene = per_gene.withColumn("base_mean", (F.col("mean_base") + F.col("mean_target")) / 2.0)
-    tested_genes = per_gene.filter(F.col("base_mean") > 0)
+    expressed = F.coalesce(F.col("base_mean") > 0, F.lit(False))  # unknown if a cell line has no reads of the gene
+    tested_genes = per_gene.filter(expressed)
     profiles = freeze(tested_genes.mapInPandas(_dispersion_profiles, _PROFILE_SCHEMA))
 
     fit_rows = profiles.filter((F.col("base_mean") > 1) & (F.col("_disp_gene") > 1e-7))
@@ -128,7 +129,7 @@ def differential_expression(counts: DataFrame, baseline: str = BASELINE, target:
     tested = with_disp.withColumn("log2_fold_change", lfc).withColumn("lfc_se", se).withColumn(
         "stat", F.col("log2_fold_change") / F.col("lfc_se"))
     tested = tested.withColumn("pvalue", erfc(F.abs(F.col("stat")) / math.sqrt(2.0)))
-    untested = per_gene.filter(~(F.col("base_mean") > 0)).select(
+    untested = per_gene.filter(~expressed).select(
         "gene_id", "base_mean", "mean_base", "mean_target", *[F.lit(None).cast("double").alias(n) for n in (
             "dispersion", "log2_fold_change", "lfc_se", "stat", "pvalue")])
     cols = ["gene_id", "base_mean", "mean_base", "mean_target", "dispersion", "log2_fold_change", "lfc_se", "stat",
@@ -147,12 +148,12 @@ def significant_genes(de: DataFrame, thresholds=(1.0, 2.0), alpha: float = ALPHA
 
 
 def volcano_table(de: DataFrame, lfc: float = 1.0, alpha: float = ALPHA) -> DataFrame:
-    """Per gene: -log10 adjusted p (floored at 1e-300) and up / down / not-significant class."""
+    """Per gene: -log10 adjusted p (floored at 1e-300, null if untested) and up / down / not-significant class."""
     sig = F.col("padj") < alpha
     cls = (F.when(sig & (F.col("log2_fold_change") > lfc), "up")
            .when(sig & (F.col("log2_fold_change") < -lfc), "down").otherwise("not_significant"))
     return de.select("gene_id", "log2_fold_change", "padj",
-                     (-F.log10(F.greatest(F.col("padj"), F.lit(1e-300)))).alias("neg_log10_padj"),
+                     F.when(F.col("padj").isNotNull(), -F.log10(F.greatest(F.col("padj"), F.lit(1e-300)))).alias("neg_log10_padj"),
                      cls.alias("regulation"))
 
 

@@ -82,25 +82,32 @@ def _newest(datasets: DataFrame, key_tokens: dict[str, int]) -> DataFrame:
     return best.select(*key_tokens, F.col("_b.dataset").alias("dataset"))
 
 
-def build_project_requests(heads: DataFrame, atlas: DataFrame, annotation: DataFrame,
-                           project_prefix: str = "packed_models_project") -> DataFrame:
-    """One calculation request per cell line covering every validly named packed ensemble.
+def ensembles_with_sets(heads: DataFrame, atlas: DataFrame, annotation: DataFrame, enhancer_family: str = "enh",
+                        gene_family: str = "genes") -> DataFrame:
+    """Every validly named packed ensemble with its newest ``enh_set`` and ``gene_set``, null where there is none.
 
-    Each ensemble is paired with the newest lift-over enhancer set of its cell
-    line and species (``enh_<cell>_<species>_<release>``) and the newest gene
-    set of its species (``genes_<species>_<release>``); the dataset types
-    follow the ensemble's genome variant. Ensembles without both sets are left
-    out. Requests have the schema of ``project_requests``.
+    Enhancer sets are named ``<enhancer_family>_<cell>_<species>_<release>`` and
+    gene sets ``<gene_family>_<species>_<release>``.
     """
     names = parse_ensemble_names(heads).filter(F.col("valid")).join(
         heads.select("ensemble_id", "packed_at"), "ensemble_id")
-    enh = _newest(atlas.select("dataset").distinct().filter(F.col("dataset").startswith("enh_")),
+    enh = _newest(atlas.select("dataset").distinct().filter(F.col("dataset").startswith(enhancer_family + "_")),
                   {"cell_line": 1, "species": 2})
-    genes = _newest(annotation.select("dataset").distinct().filter(F.col("dataset").startswith("genes_")),
+    genes = _newest(annotation.select("dataset").distinct().filter(F.col("dataset").startswith(gene_family + "_")),
                     {"species": 1})
+    return (names.join(enh.withColumnRenamed("dataset", "enh_set"), ["cell_line", "species"], "left")
+            .join(genes.withColumnRenamed("dataset", "gene_set"), "species", "left"))
+
+
+def build_project_requests(ensembles: DataFrame, project_prefix: str = "packed_models_project") -> DataFrame:
+    """One calculation request per cell line covering every validly named packed ensemble.
+
+    ``ensembles`` comes from ``ensembles_with_sets``; those lacking a set are
+    left out. The dataset types follow the ensemble's genome variant. Requests
+    have the schema of ``project_requests``.
+    """
     kind = F.when(F.col("variant") == "mod", F.lit("tsv_liftovered_mod")).otherwise(F.lit("tsv_liftovered_ref"))
-    rows = (names.join(enh.withColumnRenamed("dataset", "enh_set"), ["cell_line", "species"])
-            .join(genes.withColumnRenamed("dataset", "gene_set"), "species"))
+    rows = ensembles.filter(F.col("enh_set").isNotNull() & F.col("gene_set").isNotNull())
     ds = F.struct(
         F.col("ensemble_id"),
         F.struct(F.col("chromosome"), F.col("start"), F.col("end")).alias("ensemble_region"),
@@ -118,3 +125,25 @@ def build_project_requests(heads: DataFrame, atlas: DataFrame, annotation: DataF
         "datasets",
         F.struct(F.lit(None).cast("bigint").alias("base_pair_linear_distance_threshold"),
                  F.lit(10000).alias("enhancer_promoter_pairs_chunk_size")).alias("configuration"))
+
+
+def outstanding_calculations(datasets: DataFrame, requests: DataFrame, heads: DataFrame, facts: DataFrame) -> DataFrame:
+    """State of each ensemble that a current request names: unusable, missing, stale or done.
+
+    ``datasets`` are flattened requests. A result is stale when it was computed
+    before the request was submitted or the ensemble was packed.
+    """
+    wanted = datasets.filter("is_current AND project_id IS NOT NULL AND ensemble_id IS NOT NULL").join(
+        requests.select("request_id", "submitted_at"), "request_id").groupBy("project_id", "ensemble_id").agg(
+        F.max("submitted_at").alias("submitted_at"),
+        F.max(F.coalesce(F.col("start") < F.col("end"), F.lit(False))).alias("has_region"))
+    runs = facts.groupBy("project_id", "ensemble_id").agg(
+        F.count("*").alias("n_facts"), F.max("project_executed_at").alias("last_run"))
+    packed = heads.select("ensemble_id", "packed_at", F.lit(True).alias("packed"))
+    state = (F.when(F.col("packed").isNull() | ~F.col("has_region"), "unusable")
+             .when(F.col("n_facts") == 0, "missing")
+             .when((F.col("last_run") < F.col("submitted_at")) | (F.col("last_run") < F.col("packed_at")), "stale")
+             .otherwise("done"))
+    return wanted.join(packed, "ensemble_id", "left").join(runs, ["project_id", "ensemble_id"], "left").withColumn(
+        "n_facts", F.coalesce("n_facts", F.lit(0).cast("long"))).select(
+        "project_id", "ensemble_id", "submitted_at", "packed_at", "n_facts", "last_run", state.alias("state"))

@@ -8,6 +8,8 @@ by the jobs that compare distributions.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 FACT_KEY = ("project_id", "ensemble_id", "region_id", "gene_id", "enh_id")
 
@@ -25,21 +27,33 @@ FACT_COLUMNS = (
 
 def scan_results(spark: SparkSession, path: str, fmt: str = "parquet",
                  options: dict[str, str] | None = None) -> DataFrame:
-    """Read saved facts or results; a compound ``_id`` struct is flattened."""
+    """Read saved facts or results; a compound ``_id`` struct is flattened and fact columns come in their usual order."""
     df = spark.read.format(fmt).options(**(options or {})).load(path)
     if "_id" in df.columns and dict(df.dtypes)["_id"].startswith("struct"):
         df = df.select("_id.*", *[c for c in df.columns if c != "_id"])
-    return df
+    facts = [c for c in FACT_COLUMNS if c in df.columns]
+    return df.select(*facts, *[c for c in df.columns if c not in facts])
 
 
-def conform_documents(docs: DataFrame, column: str, schema) -> DataFrame:
+def _as_text(kind: DataType) -> DataType:
+    """The same nesting with every primitive as text."""
+    if isinstance(kind, StructType):
+        return StructType([StructField(f.name, _as_text(f.dataType)) for f in kind.fields])
+    if isinstance(kind, ArrayType):
+        return ArrayType(_as_text(kind.elementType))
+    if isinstance(kind, MapType):
+        return MapType(StringType(), _as_text(kind.valueType))
+    return StringType()
+
+
+def conform_documents(docs: DataFrame, column: str, schema: StructType) -> DataFrame:
     """Cast JSON documents (one per row in ``column``) to a nested schema.
 
-    Structs, arrays and primitive fields are converted by name; a missing or
-    null field becomes null instead of failing the row, and unparsable
-    documents give an all-null struct. The result has the schema's columns.
+    Structs, arrays and primitive fields are converted by name. Primitives are
+    read as text first, so a number stored as text converts like any other; what
+    is missing, null or not convertible becomes null instead of failing the row.
+    The result has the schema's columns.
     """
-    from pyspark.sql import functions as F
-
-    parsed = docs.select(F.from_json(F.col(column), schema, {"mode": "PERMISSIVE"}).alias("_doc"))
-    return parsed.select("_doc.*")
+    parsed = F.from_json(F.col(column), _as_text(schema), {"mode": "PERMISSIVE"})
+    return docs.select(parsed.alias("_doc")).select(
+        *[F.col("_doc").getField(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])

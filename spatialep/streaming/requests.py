@@ -87,14 +87,9 @@ class RequestBatchSink:
 
 def run_request_stream(spark: SparkSession, source: str, schema, root: str, heads: DataFrame, beads: DataFrame,
                        atlas: DataFrame, annotation: DataFrame, gtf_lines: DataFrame,
-                       files_per_batch: int = 1, file_glob: str | None = None) -> DataFrame:
-    """Consume every request file in the folder ``source`` and return the final facts.
-
-    ``file_glob`` restricts the files read (for a folder holding other tables).
-    """
+                       files_per_batch: int = 1) -> DataFrame:
+    """Consume every request file in ``source``, a folder or pattern, and return the final facts; none if no request came."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     stream = reader.parquet(source)
     sink = RequestBatchSink(root, heads, beads, atlas, annotation, gtf_lines)
     query = (stream.writeStream.foreachBatch(sink)
@@ -102,5 +97,7 @@ def run_request_stream(spark: SparkSession, source: str, schema, root: str, head
     query.awaitTermination()
     facts, _ = read_stream_state(spark, root)
     if facts is None:
-        raise RuntimeError(f"the request stream at {source} produced no facts")
+        none = spark.createDataFrame([], schema)
+        facts = calculation.calculate_distances(none, heads, beads, atlas, annotation, gtf_lines,
+                                                run_ts=dt.datetime.now())["facts"]
     return facts.select(*calculation.PAIR_COLUMNS, *calculation.DISTANCE_COLUMNS)
