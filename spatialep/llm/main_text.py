@@ -236,6 +236,8 @@ def train_node_model(pages: DataFrame, sample_pages: int = 400, trees: int = 12,
                 for form, hide_words in ((nodes, False), (nodes, True), (declared, False)):
                     labels = landmark_labels(form)
                     known = np.flatnonzero(labels >= 0)
+                    if not len(known):
+                        continue
                     table = node_features(form, hide_words)[known]
                     yield pd.DataFrame({"label": labels[known].astype("f8"), "values": list(table)})
 
