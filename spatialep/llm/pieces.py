@@ -11,6 +11,7 @@ are the same. Encoded words are remembered, since texts repeat them.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
@@ -106,9 +107,9 @@ class PieceEncoder:
             best = np.minimum.reduceat(rank, start)
             finished = best == NO_PAIR
             if finished.any():
-                for a, n in zip(start[finished].tolist(), count[finished].tolist(), strict=True):
-                    done[word[a]] = self._ids(symbol[a:a + n])
                 stay = np.repeat(~finished, count)
+                for k, ids in zip(word[start[finished]].tolist(), self._ids(symbol[~stay], count[finished]), strict=True):
+                    done[k] = ids
                 symbol, word, rank, piece = symbol[stay], word[stay], rank[stay], piece[stay]
                 start, count, best = None, count[~finished], best[~finished]
                 if not len(symbol):
@@ -121,24 +122,25 @@ class PieceEncoder:
             symbol, word, rank, piece = symbol[stay], word[stay], rank[stay], piece[stay]
             merged -= np.arange(len(merged))
             rank[merged] = NO_PAIR
-            changed = np.unique(np.concatenate([merged, merged - 1]))
+            changed = np.concatenate([merged, merged - 1])
             changed = changed[(changed >= 0) & (changed < len(word) - 1)]
             changed = changed[word[changed] == word[changed + 1]]
             rank[changed], piece[changed] = self._find_pairs(symbol[changed], symbol[changed + 1])
         return done
 
-    def _ids(self, symbols: np.ndarray) -> list[int]:
-        """Symbols that are no pieces become the pieces of their UTF-8 bytes."""
-        if symbols.max() < self.other and self.is_piece[symbols].all():
-            return symbols.tolist()
-        ids: list[int] = []
-        for s in symbols.tolist():
-            if s < self.other and self.is_piece[s]:
-                ids.append(s)
-            else:
-                character = self.characters[s] if s < self.other else chr(s - self.other)
-                ids.extend(self.bytes[b] for b in character.encode("utf-8", "surrogatepass"))
-        return ids
+    def _ids(self, symbols: np.ndarray, count: np.ndarray) -> Iterator[list[int]]:
+        """Ids of words of ``count`` symbols each; symbols that are no pieces become the pieces of their UTF-8 bytes."""
+        plain = self.is_piece[np.minimum(symbols, self.other - 1)] & (symbols < self.other)
+        ends, ids = np.cumsum(count), symbols.tolist()
+        for a, b, whole in zip((ends - count).tolist(), ends.tolist(), np.logical_and.reduceat(plain, ends - count).tolist(),
+                               strict=True):
+            yield ids[a:b] if whole else [i for s in ids[a:b] for i in self._bytes_or_piece(s)]
+
+    def _bytes_or_piece(self, symbol: int) -> list[int]:
+        if symbol < self.other and self.is_piece[symbol]:
+            return [symbol]
+        character = self.characters[symbol] if symbol < self.other else chr(symbol - self.other)
+        return [self.bytes[b] for b in character.encode("utf-8", "surrogatepass")]
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text, closed by the end id; null counts as empty."""
