@@ -11,36 +11,32 @@ def array_abs_diff(a: Column, b: Column) -> Column:
     return F.zip_with(a, b, lambda x, y: F.abs(x - y))
 
 
-def welford(a: Column) -> Column:
-    """One pass over the non-null elements: struct(n, mean, m2) by Welford's update."""
-    zero = F.struct(F.lit(0.0).alias("n"), F.lit(0.0).alias("mean"), F.lit(0.0).alias("m2"))
+def array_moments(a: Column) -> Column:
+    """struct(n, mean, var) of the non-null elements: count, mean and population variance.
 
-    def step(acc, x):
-        n = acc["n"] + 1
-        delta = x - acc["mean"]
-        mean = acc["mean"] + delta / n
-        return F.when(x.isNull(), acc).otherwise(
-            F.struct(n.alias("n"), mean.alias("mean"), (acc["m2"] + delta * (x - mean)).alias("m2")))
+    Two passes with plain double sums, the second around the mean. Select the
+    struct as a column before reading several of its fields, so that it is
+    computed once. Mean and variance of an empty array are null.
+    """
+    def around_mean(v):
+        n = F.size(v)
+        mean = F.aggregate(v, F.lit(0.0), lambda s, x: s + x, lambda s: F.try_divide(s, n))
+        return F.get(F.transform(F.array(mean), lambda m: F.struct(
+            n.alias("n"), m.alias("mean"),
+            F.aggregate(v, F.lit(0.0), lambda s, x: s + (x - m) * (x - m), lambda s: F.try_divide(s, n)).alias("var"))), 0)
 
-    return F.aggregate(a, zero, step)
+    # an array of one element binds a value that the function uses several times
+    return F.get(F.transform(F.array(F.array_compact(a)), around_mean), 0)
 
 
 def array_mean(a: Column) -> Column:
     """Mean of the non-null elements; null for an empty array."""
-    w = welford(a)
-    return F.when(w["n"] > 0, w["mean"])
+    return array_moments(a)["mean"]
 
 
 def array_var_pop(a: Column) -> Column:
-    """Population variance of the non-null elements (numerically stable single pass)."""
-    w = welford(a)
-    return F.when(w["n"] > 0, w["m2"] / w["n"])
-
-
-def array_moments(a: Column) -> tuple[Column, Column]:
-    """(mean, population variance) from one shared pass."""
-    w = welford(a)
-    return F.when(w["n"] > 0, w["mean"]), F.when(w["n"] > 0, w["m2"] / w["n"])
+    """Population variance of the non-null elements; null for an empty array."""
+    return array_moments(a)["var"]
 
 
 def euclidean(p: Column, q: Column) -> Column:

@@ -19,7 +19,7 @@ from spatialep.plans import facts as fact_plans
 from spatialep.plans import links as link_plans
 from spatialep.plans import requests as req_plans
 from spatialep.plans.variant_impact import variant_impact as measure_variant_impact
-from spatialep.session import freeze, run_folder
+from spatialep.session import freeze, run_folder, written
 from spatialep.sinks import store as store_sink
 from spatialep.sinks.chunks import write_chunks
 from spatialep.sinks.exports import export_report, write_parquet
@@ -85,7 +85,7 @@ def ref_mod_distribution_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gene_bonferroni_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per gene, the mean Bonferroni-adjusted p-value of its pairs' reference-versus-variant tests."""
-    return fact_plans.gene_bonferroni_mean(fact_plans.ref_mod_distribution_test(_facts(spark, data_dir)))
+    return fact_plans.gene_bonferroni_mean(freeze(ref_mod_distribution_test(spark, data_dir)))
 
 
 def region_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,14 +181,12 @@ def exclusive_link_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of distance-class moves from the linked to the unlinked line for genes linked in one line only."""
-    summary = _summary(spark, data_dir)
-    return link_plans.class_transitions(link_plans.distance_class(summary), summary)
+    return link_plans.class_transitions(_summary(spark, data_dir))
 
 
 def cell_specific_genes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genes close and linked in KM27 but far and unlinked in HX11 or WT05."""
-    summary = _summary(spark, data_dir)
-    return link_plans.cell_specific_genes(link_plans.distance_class(summary), summary)
+    return link_plans.cell_specific_genes(_summary(spark, data_dir))
 
 
 def linked_vs_unlinked_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,8 +206,7 @@ def distance_distribution_summary(spark: SparkSession, data_dir: str) -> DataFra
 
 def gene_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per gene, closest distance in HX11 against WT05: differences, log ratio, normalised values and class move."""
-    summary = _summary(spark, data_dir)
-    return link_plans.gene_contrast(summary, link_plans.distance_class(summary))
+    return link_plans.gene_contrast(_summary(spark, data_dir))
 
 
 # --- calculation ---------------------------------------------------------------
@@ -231,7 +228,7 @@ def calculate_project_distances(spark: SparkSession, data_dir: str, out_dir: str
     requests, heads, beads, atlas, annotation, gtf = _calc_inputs(spark, data_dir)
     root = out_dir or run_folder(spark, "calculate_project_distances")
     out = calculation.calculate_distances(requests, heads, beads, atlas, annotation, gtf, run_ts)
-    facts = freeze(out["facts"])
+    facts = written(out["facts"], "calculated_facts")
     reports = f"{root}/runs/{uuid.uuid4().hex}"
     write_parquet(out["rejected_datasets"], f"{reports}/rejected_datasets")
     write_parquet(out["excluded_genes"], f"{reports}/excluded_genes")
@@ -246,7 +243,8 @@ def refresh_distance_store(spark: SparkSession, data_dir: str, out_dir: str | No
     requests, heads, beads, atlas, annotation, gtf = _calc_inputs(spark, data_dir)
     root = out_dir or run_folder(spark, "refresh_distance_store")
     facts = calculation.calculate_distances(requests, heads, beads, atlas, annotation, gtf, run_ts)["facts"]
-    return store_sink.upsert_snapshot(f"{root}/store", facts, base=table_path(data_dir, "distance_store"))
+    return store_sink.upsert_snapshot(f"{root}/store", written(facts, "calculated_facts"),
+                                      base=table_path(data_dir, "distance_store"))
 
 
 def stage_pair_chunks(spark: SparkSession, data_dir: str, out_dir: str | None = None, run_ts=None) -> DataFrame:
@@ -262,10 +260,9 @@ def stage_pair_chunks(spark: SparkSession, data_dir: str, out_dir: str | None =
     stamp = run_ts if run_ts is not None else calculation.default_run_ts(requests)
     pairs = calculation.candidate_pairs(datasets, g, e).withColumn(
         "project_executed_at", F.lit(stamp).cast("timestamp_ntz"))
-    chunk = datasets.select("project_id", "chunk_size").distinct()
     root = out_dir or run_folder(spark, "stage_pair_chunks")
-    write_chunks(pairs.join(chunk, "project_id").select(*calculation.PAIR_COLUMNS, "chunk_size"), root)
-    return spark.read.parquet(root).select(*calculation.PAIR_COLUMNS)
+    write_chunks(pairs.select(*calculation.PAIR_COLUMNS, "chunk_size"), root)
+    return spark.read.schema(pairs.schema).parquet(root).select(*calculation.PAIR_COLUMNS)
 
 
 def audit_stored_distances(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -282,7 +279,7 @@ def dual_genome_pairs(spark: SparkSession, data_dir: str, out_dir: str | None =
         read_table(spark, data_dir, "project_requests"), read_table(spark, data_dir, "ensemble_heads"),
         read_table(spark, data_dir, "ensemble_beads"), read_table(spark, data_dir, "enhancer_atlas"),
         read_table(spark, data_dir, "gene_annotation")))
-    export_report(result, out_dir or run_folder(spark, "dual_genome_pairs"))
+    export_report(result, out_dir or run_folder(spark, "dual_genome_pairs"), single_file=False)
     return result
 
 
@@ -509,29 +506,22 @@ def expression_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return expression.expression_counts(_de(spark, data_dir))
 
 
-def _contrast(spark, data_dir):
-    summary = _summary(spark, data_dir)
-    return link_plans.gene_contrast(summary, link_plans.distance_class(summary))
-
-
 def jumper_genes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genes more expressed in the cell line where their distance class is smaller."""
-    return expression.jumper_genes(_contrast(spark, data_dir), _de(spark, data_dir))
+    return expression.jumper_genes(gene_contrast(spark, data_dir), _de(spark, data_dir))
 
 
 def distance_expression_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spearman and Pearson correlation of closest-distance change with fold change over significant
     class-changing genes."""
-    return expression.distance_expression_correlation(_contrast(spark, data_dir), _de(spark, data_dir))
+    return expression.distance_expression_correlation(freeze(gene_contrast(spark, data_dir)), _de(spark, data_dir))
 
 
 # --- gene sets ----------------------------------------------------------------------
 
 def _enrichment(spark, data_dir):
 
-
-    summary = _summary(spark, data_dir)
-    specific = link_plans.cell_specific_genes(link_plans.distance_class(summary), summary)
+    specific = link_plans.cell_specific_genes(_summary(spark, data_dir))
     symbols = _symbols(spark, data_dir).join(specific.select(F.col("gene_id").alias("gene_base")), "gene_base")
     return enrichment.gene_set_enrichment(symbols, read_table(spark, data_dir, "term_members"))
 

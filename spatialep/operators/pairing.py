@@ -10,12 +10,28 @@ ensemble is paired by many tasks while every pair is still produced once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_PAIRS_PER_TASK = 250_000
 
 
+def near_cells(genes: DataFrame, enhancers: DataFrame, gene_pos: str, enh_pos: str,
+               limit: Column) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a cell ``near``, equal for every pair at most ``limit`` base pairs apart.
+
+    Cells are as wide as the limit. A gene lies in one, an enhancer is repeated
+    for the up to three that it can reach, so joining on the cell finds each
+    pair once and builds few that are too far apart. Without a limit (null)
+    all share one cell.
+    """
+    width = F.greatest(limit, F.lit(1))
+    anywhere = F.lit(0).cast("long")
+    reached = F.sequence(F.floor((F.col(enh_pos) - limit) / width), F.floor((F.col(enh_pos) + limit) / width))
+    return (genes.withColumn("near", F.when(limit.isNull(), anywhere).otherwise(F.floor(F.col(gene_pos) / width))),
+            enhancers.withColumn("near", F.explode(F.when(limit.isNull(), F.array(anywhere)).otherwise(reached))))
+
+
 def salted_pairs(genes: DataFrame, enhancers: DataFrame, keys: list[str], gene_key: str,
                  pairs_per_task: int = DEFAULT_PAIRS_PER_TASK) -> DataFrame:
     """Equi-join of genes and enhancers on ``keys``, split by per-group salts."""

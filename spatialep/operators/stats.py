@@ -64,13 +64,14 @@ def erfc(x: Column) -> Column:
     return _erfc_udf(x.cast("double"))
 
 
-def mann_whitney_arrays(x: Column, y: Column) -> dict[str, Column]:
-    """Per-row Mann-Whitney statistics between two arrays (null elements ignored).
+def mann_whitney_arrays(x: Column, y: Column) -> Column:
+    """struct(n1, n2, u, tie_term) of a Mann-Whitney test between two arrays (null elements ignored).
 
     The pooled values are sorted once, tagged by sample; one pass over the
     sorted array closes each run of equal values, adding the run's mid-rank
     for every x member to R_x and t^3 - t to the tie term. ``u`` is
-    R_x - n1(n1+1)/2.
+    R_x - n1(n1+1)/2. Select the struct as a column before reading its fields,
+    so that arrays are sorted once.
     """
     xs = F.filter(x, lambda v: v.isNotNull())
     ys = F.filter(y, lambda v: v.isNotNull())
@@ -99,12 +100,11 @@ def mann_whitney_arrays(x: Column, y: Column) -> dict[str, Column]:
 
     def finish(acc):
         rx, ties = close(acc)
-        return F.struct(rx.alias("rx"), ties.alias("ties"))
+        n1 = F.size(xs)
+        return F.struct(n1.alias("n1"), F.size(ys).alias("n2"), (rx - n1 * (n1 + 1) / F.lit(2.0)).alias("u"),
+                        ties.alias("tie_term"))
 
-    done = F.aggregate(tagged, zero, step, finish)
-    n1, n2 = F.size(xs), F.size(ys)
-    u = done["rx"] - n1 * (n1 + 1) / F.lit(2.0)
-    return {"n1": n1, "n2": n2, "u": u, "tie_term": done["ties"]}
+    return F.aggregate(tagged, zero, step, finish)
 
 
 def value_midranks(counts: DataFrame, keys: list[str], value: str, count: str = "_c",

@@ -32,7 +32,7 @@ ds_all AS (
          f.configuration.base_pair_linear_distance_threshold AS threshold, h.first_bin, h.last_bin, h.resolution
   FROM flat f JOIN ensemble_heads h ON h.ensemble_id = f.ds.ensemble_id
   WHERE f.ds.ensemble_region.start < f.ds.ensemble_region."end"),
-ds AS (SELECT * FROM ds_all QUALIFY row_number() OVER (PARTITION BY project_id, ensemble_id ORDER BY pos) = 1),
+ds AS (SELECT * FROM ds_all),
 enh_rows AS (
   SELECT a.dataset, r.enh_type AS dataset_type,
          a.chr || ':' || CAST(a.start AS VARCHAR) || '-' || CAST(a."end" AS VARCHAR) AS enh_id,
@@ -71,12 +71,12 @@ gene_sets AS (
   QUALIFY row_number() OVER (PARTITION BY dataset, dataset_type, gene_id, gene_start, gene_end
                              ORDER BY gene_type NULLS FIRST, gene_strand NULLS FIRST, gene_chr NULLS FIRST) = 1),
 genes_in AS (
-  SELECT d.project_id, d.ensemble_id, d.first_bin, d.resolution, g.gene_id, g.gene_type, g.gene_chr,
+  SELECT d.project_id, d.ensemble_id, d.pos, d.first_bin, d.resolution, g.gene_id, g.gene_type, g.gene_chr,
          g.gene_start, g.gene_end, g.gene_strand
   FROM ds d JOIN gene_sets g ON g.dataset = d.gene_ds AND g.dataset_type = d.gene_ds_type
     AND g.gene_chr = d.region_chr AND g.gene_start >= d.first_bin AND g.gene_end <= d.last_bin
   WHERE g.gene_strand IN ('+', '-')
-  QUALIFY row_number() OVER (PARTITION BY d.project_id, d.ensemble_id, g.gene_id
+  QUALIFY row_number() OVER (PARTITION BY d.project_id, d.ensemble_id, d.pos, g.gene_id
                              ORDER BY g.gene_start, g.gene_end, g.gene_chr, g.gene_strand,
                                       g.gene_type NULLS FIRST) = 1),
 genes AS (
@@ -87,11 +87,11 @@ genes AS (
          CAST(floor((gene_end - first_bin) / resolution) AS INTEGER) + 1 AS gce
   FROM genes_in),
 enh_in AS (
-  SELECT d.project_id, d.ensemble_id, d.first_bin, d.resolution, e.enh_id, e.enh_chr, e.enh_start, e.enh_end,
+  SELECT d.project_id, d.ensemble_id, d.pos, d.first_bin, d.resolution, e.enh_id, e.enh_chr, e.enh_start, e.enh_end,
          e.enh_score
   FROM ds d JOIN enh_sets e ON e.dataset = d.enh_ds AND e.dataset_type = d.enh_type
     AND e.enh_chr = d.region_chr AND e.enh_start >= d.first_bin AND e.enh_end <= d.last_bin
-  QUALIFY row_number() OVER (PARTITION BY d.project_id, d.ensemble_id, e.enh_id
+  QUALIFY row_number() OVER (PARTITION BY d.project_id, d.ensemble_id, d.pos, e.enh_id
                              ORDER BY e.enh_start, e.enh_end, e.enh_chr, e.enh_score) = 1),
 enhs AS (
   SELECT *, CAST(floor((enh_start + enh_end) / 2) AS BIGINT) AS centre,
@@ -112,8 +112,9 @@ pairs AS (
          e.enh_start, e.enh_end, e.centre AS enh_center_position, e.centre AS enh_center_pos,
          abs(g.tss - e.centre) AS enh_tSS_distance, e.enh_score, e.epos AS enh_model_position,
          e.ecs AS enh_model_coloring_start, e.ece AS enh_model_coloring_end
-  FROM ds d JOIN genes g USING (project_id, ensemble_id) JOIN enhs e USING (project_id, ensemble_id)
-  WHERE g.gpos <> e.epos AND (d.threshold IS NULL OR abs(g.tss - e.centre) <= d.threshold)),
+  FROM ds d JOIN genes g USING (project_id, ensemble_id, pos) JOIN enhs e USING (project_id, ensemble_id, pos)
+  WHERE g.gpos <> e.epos AND (d.threshold IS NULL OR abs(g.tss - e.centre) <= d.threshold)
+  QUALIFY row_number() OVER (PARTITION BY d.project_id, d.ensemble_id, g.gene_id, e.enh_id ORDER BY d.pos) = 1),
 models AS (SELECT DISTINCT ensemble_id, model_id FROM ensemble_beads),
 per_model AS (
   SELECT p.project_id, p.ensemble_id, p.region_id, p.gene_id, p.enh_id, m.model_id,

@@ -7,31 +7,32 @@ One lazy plan covers every current project request and every ensemble:
 2. the requested enhancer and gene sets are read per dataset type;
 3. features are kept when contained in the ensemble's bead grid on the
    region's chromosome (bucketed interval join) and binned on that grid;
-4. each feature picks up the bead track at its model position, so per-model
-   coordinates are shuffled once per feature rather than once per pair;
-5. genes and enhancers of the same (project, ensemble) are paired
-   (salted join), filtered to different beads and the linear-distance limit,
-   and every per-model distance is one array expression.
+4. each feature picks up the bead track at its model position, and each gene
+   the request's columns, so nothing is shuffled again once pairs exist;
+5. genes and enhancers of the same dataset are paired (salted join on cells as
+   wide as the linear-distance limit), filtered to different beads and the
+   limit, and every per-model distance is one array expression.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spatialep.functions.arrays import array_mean, array_var_pop, euclidean
+from spatialep.functions.arrays import array_moments, euclidean
 from spatialep.functions.bins import bin_of, centre, tss
 from spatialep.functions.ids import interval_id
 from spatialep.operators.intervals import contained_in
-from spatialep.operators.pairing import salted_pairs
+from spatialep.operators.pairing import near_cells, salted_pairs
 from spatialep.sources.annotations import load_enhancer_sets, load_gene_sets
 from spatialep.session import freeze
 from spatialep.sources.packed import bead_tracks, model_lists
 from spatialep.sources.requests import current_requests, flatten_datasets
 
-FACT_KEY = ["project_id", "ensemble_id", "region_id", "gene_id", "enh_id"]
+# One dataset of a project's request; ``pos`` is its place in the list.
+DATASET_KEY = ["project_id", "ensemble_id", "pos"]
 
 PAIR_COLUMNS = [
     "project_id", "project_authors", "project_species", "project_cell_lines", "project_executed_at",
@@ -54,8 +55,8 @@ def requested_datasets(requests: DataFrame, heads: DataFrame) -> tuple[DataFrame
     """Datasets of current requests joined to their ensemble grid, and the rejected ones.
 
     A dataset is rejected when its region is not a proper interval or its
-    ensemble has no head. One dataset per (project, ensemble) is used: the
-    first listed.
+    ensemble has no head. A project may list an ensemble several times with
+    other annotation sets or regions; only exact repeats are dropped.
     """
     cur = current_requests(requests)
     flat = flatten_datasets(cur).join(
@@ -71,10 +72,12 @@ def requested_datasets(requests: DataFrame, heads: DataFrame) -> tuple[DataFrame
     rejected = tagged.filter(F.col("reason").isNotNull()).select(
         "request_id", "pos", "project_id", "ensemble_id", "chromosome", "start", "end", "reason")
     ok = tagged.filter(F.col("reason").isNull())
-    first = ok.groupBy("project_id", "ensemble_id").agg(F.min("pos").alias("pos"))
-    ok = ok.join(first, ["project_id", "ensemble_id", "pos"])
+    first = ok.groupBy("project_id", "ensemble_id", "chromosome", "start", "end", "enhancer_dataset", "enhancer_type",
+                       "gene_dataset", "gene_type").agg(F.min("pos").alias("pos"))
+    ok = ok.join(first.select("project_id", "pos"), ["project_id", "pos"], "left_semi").dropDuplicates(
+        ["project_id", "pos"])
     return ok.select(
-        "project_id", "project_authors", "project_species", "project_cell_lines", "ensemble_id",
+        "project_id", "pos", "project_authors", "project_species", "project_cell_lines", "ensemble_id",
         F.concat(F.col("chromosome"), F.lit(":"), F.col("start").cast("string"), F.lit("-"),
                  F.col("end").cast("string")).alias("region_id"),
         F.col("chromosome").alias("region_chr"), F.col("start").alias("region_start"),
@@ -86,25 +89,36 @@ def _grid_bin(pos: Column) -> Column:
     return bin_of(pos, F.col("first_bin"), F.col("resolution"))
 
 
+def _with_earlier(features: DataFrame, feature_id: str, bin_col: str, bp_col: str, name: str) -> DataFrame:
+    """Add where the same feature lies by the project's earlier datasets of the ensemble.
+
+    A window holds one feature's rows, one for each dataset of its ensemble.
+    """
+    before = (Window.partitionBy("project_id", "ensemble_id", feature_id).orderBy("pos")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    place = F.struct("pos", F.col(bin_col).alias("bin"), F.col(bp_col).alias("bp"))
+    return features.withColumn(name, F.collect_list(place).over(before))
+
+
 def genes_in_ensembles(datasets: DataFrame, genes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Genes contained in each dataset's grid, binned; and genes excluded for their strand."""
     regions = datasets.select(
-        "project_id", "ensemble_id", F.col("gene_dataset").alias("dataset"),
+        *DATASET_KEY, F.col("gene_dataset").alias("dataset"),
         F.col("gene_type").alias("dataset_type"), F.col("region_chr").alias("gene_chr"),
         "first_bin", "last_bin", "resolution")
     inside = contained_in(genes, regions, ["dataset", "dataset_type", "gene_chr"],
                           "gene_start", "gene_end", "first_bin", "last_bin")
     stranded = F.col("gene_strand").isin("+", "-")
-    excluded = inside.filter(~stranded).select("project_id", "ensemble_id", "gene_id", "gene_strand")
+    excluded = inside.filter(~stranded).select("project_id", "ensemble_id", "gene_id", "gene_strand").distinct()
     kept = inside.filter(stranded)
-    # One row per gene id and ensemble: the first by coordinates.
-    best = kept.groupBy("project_id", "ensemble_id", "gene_id").agg(
+    # One row per gene id and dataset: the first by coordinates.
+    best = kept.groupBy(*DATASET_KEY, "gene_id").agg(
         F.min(F.struct("gene_start", "gene_end", "gene_chr", "gene_strand", "gene_type",
                        "first_bin", "resolution")).alias("_g"))
-    g = best.select("project_id", "ensemble_id", "gene_id", "_g.*")
+    g = best.select(*DATASET_KEY, "gene_id", "_g.*")
     tss_pos = tss(F.col("gene_start"), F.col("gene_end"), F.col("gene_strand"))
     return g.select(
-        "project_id", "ensemble_id", "gene_id", "gene_chr", "gene_strand", "gene_type", "gene_start",
+        *DATASET_KEY, "gene_id", "gene_chr", "gene_strand", "gene_type", "gene_start",
         "gene_end", tss_pos.cast("bigint").alias("gene_TSS_pos"),
         _grid_bin(tss_pos).alias("gene_model_position"),
         _grid_bin(F.col("gene_start")).alias("gene_model_coloring_start"),
@@ -114,17 +128,17 @@ def genes_in_ensembles(datasets: DataFrame, genes: DataFrame) -> tuple[DataFrame
 def enhancers_in_ensembles(datasets: DataFrame, enhancers: DataFrame) -> DataFrame:
     """Enhancers contained in each dataset's grid, binned at their centre."""
     regions = datasets.select(
-        "project_id", "ensemble_id", F.col("enhancer_dataset").alias("dataset"),
+        *DATASET_KEY, F.col("enhancer_dataset").alias("dataset"),
         F.col("enhancer_type").alias("dataset_type"), F.col("region_chr").alias("enh_chr"),
         "first_bin", "last_bin", "resolution")
     inside = contained_in(enhancers, regions, ["dataset", "dataset_type", "enh_chr"],
                           "enh_start", "enh_end", "first_bin", "last_bin")
-    best = inside.groupBy("project_id", "ensemble_id", "enh_id").agg(
+    best = inside.groupBy(*DATASET_KEY, "enh_id").agg(
         F.min(F.struct("enh_start", "enh_end", "enh_chr", "enh_score", "first_bin", "resolution")).alias("_e"))
-    e = best.select("project_id", "ensemble_id", "enh_id", "_e.*")
+    e = best.select(*DATASET_KEY, "enh_id", "_e.*")
     mid = centre(F.col("enh_start"), F.col("enh_end"))
     return e.select(
-        "project_id", "ensemble_id", "enh_id", "enh_chr",
+        *DATASET_KEY, "enh_id", "enh_chr",
         interval_id("enh_chr", "enh_start", "enh_end").alias("enh_loci"),
         "enh_start", "enh_end", mid.alias("enh_center_position"), mid.alias("enh_center_pos"),
         "enh_score", _grid_bin(mid).alias("enh_model_position"),
@@ -159,22 +173,35 @@ def per_model_distances(a: Column, b: Column, n_models: Column, strict: bool = F
 
 def candidate_pairs(datasets: DataFrame, genes: DataFrame, enhancers: DataFrame,
                     tracks: DataFrame | None = None) -> DataFrame:
-    """Gene-enhancer pairs of every (project, ensemble) in different beads within the limit.
+    """Gene-enhancer pairs of every dataset in different beads within the limit.
 
-    With ``tracks``, each side carries its bead track (``g_track``, ``e_track``).
+    A pair found by several datasets of one (project, ensemble) is kept for the
+    first of them. All columns of ``datasets`` that do not name its features'
+    source or grid are carried. With ``tracks``, each side carries its bead
+    track (``g_track``, ``e_track``).
     """
-    meta = datasets.select("project_id", "ensemble_id", "project_authors", "project_species",
-                           "project_cell_lines", "region_id", "region_chr", "region_start", "region_end",
-                           "threshold")
+    request = datasets.drop("enhancer_dataset", "enhancer_type", "gene_dataset", "gene_type", "first_bin", "last_bin",
+                            "resolution")
+    genes = _with_earlier(genes, "gene_id", "gene_model_position", "gene_TSS_pos", "_g_earlier")
+    enhancers = _with_earlier(enhancers, "enh_id", "enh_model_position", "enh_center_position", "_e_earlier")
     if tracks is not None:
         genes = with_track(genes, tracks, "gene_model_position", "g_track")
         enhancers = with_track(enhancers, tracks, "enh_model_position", "e_track")
-    keys = ["project_id", "ensemble_id"]
-    pairs = salted_pairs(genes, enhancers, keys, "gene_id").join(meta, keys)
+    genes, enhancers = near_cells(
+        genes.join(request, DATASET_KEY), enhancers.join(request.select(*DATASET_KEY, "threshold"), DATASET_KEY),
+        "gene_TSS_pos", "enh_center_position", F.col("threshold"))
+    pairs = salted_pairs(genes, enhancers.drop("threshold"), [*DATASET_KEY, "near"], "gene_id")
+
+    def counts(gene_bin, gene_bp, enh_bin, enh_bp):
+        return (gene_bin != enh_bin) & (F.col("threshold").isNull() | (F.abs(gene_bp - enh_bp) <= F.col("threshold")))
+
+    found_before = F.exists("_g_earlier", lambda g: F.exists("_e_earlier", lambda e: (
+        g["pos"] == e["pos"]) & counts(g["bin"], g["bp"], e["bin"], e["bp"])))
+    here = counts(F.col("gene_model_position"), F.col("gene_TSS_pos"), F.col("enh_model_position"),
+                  F.col("enh_center_position"))
     linear = F.abs(F.col("gene_TSS_pos") - F.col("enh_center_position"))
-    keep = (F.col("gene_model_position") != F.col("enh_model_position")) & (
-        F.col("threshold").isNull() | (linear <= F.col("threshold")))
-    return pairs.filter(keep).withColumn("enh_tSS_distance", linear.cast("bigint"))
+    return pairs.filter(here & ~found_before).withColumn("enh_tSS_distance", linear.cast("bigint")).drop(
+        "_g_earlier", "_e_earlier", "near")
 
 
 def calculate_distances(requests: DataFrame, heads: DataFrame, beads: DataFrame, atlas: DataFrame,
@@ -182,7 +209,7 @@ def calculate_distances(requests: DataFrame, heads: DataFrame, beads: DataFrame,
                         run_ts: dt.datetime | None = None, strict: bool = False) -> dict[str, DataFrame]:
     """Facts for every current request, plus the rejected datasets and excluded genes.
 
-    The requested datasets (one row per project and ensemble) feed five
+    The requested datasets (a row for each dataset of a project) feed five
     branches of the plan, so they are checkpointed once instead of being
     re-derived from the nested requests in each branch.
     """
@@ -198,11 +225,12 @@ def calculate_distances(requests: DataFrame, heads: DataFrame, beads: DataFrame,
     e = enhancers_in_ensembles(datasets, enh)
     tracks = bead_tracks(beads)
     n_models = model_lists(beads).select("ensemble_id", F.size("models").cast("int").alias("number_bins"))
-    pairs = candidate_pairs(datasets, g, e, tracks).join(n_models, "ensemble_id", "left")
+    pairs = candidate_pairs(datasets.join(n_models, "ensemble_id", "left"), g, e, tracks)
     stamp = F.lit(run_ts if run_ts is not None else default_run_ts(requests)).cast("timestamp_ntz")
     n = F.coalesce(F.col("number_bins"), F.lit(0))
-    dist = per_model_distances(F.col("g_track"), F.col("e_track"), n, strict)
-    facts = pairs.withColumn("project_executed_at", stamp).withColumn("dist", dist).select(
-        *PAIR_COLUMNS, array_mean(F.col("dist")).alias("avg_dist"),
-        array_var_pop(F.col("dist")).alias("var_dist"), "dist", n.alias("number_bins"))
+    measured = pairs.withColumn("project_executed_at", stamp).withColumn(
+        "dist", per_model_distances(F.col("g_track"), F.col("e_track"), n, strict)).withColumn(
+        "_moments", array_moments(F.col("dist")))
+    facts = measured.select(*PAIR_COLUMNS, F.col("_moments.mean").alias("avg_dist"),
+                            F.col("_moments.var").alias("var_dist"), "dist", n.alias("number_bins"))
     return {"facts": facts, "rejected_datasets": rejected, "excluded_genes": excluded}

@@ -18,7 +18,7 @@ from spatialep.functions.bins import bin_of, centre, tss
 from spatialep.functions.ids import interval_id
 from spatialep.functions.attributes import attribute
 from spatialep.operators.intervals import contained_in
-from spatialep.operators.pairing import salted_pairs
+from spatialep.operators.pairing import near_cells, salted_pairs
 from spatialep.operators.stats import mann_whitney_arrays, mann_whitney_p
 from spatialep.plans.calculation import with_track
 from spatialep.session import freeze
@@ -108,16 +108,16 @@ def dual_genome_pairs(requests: DataFrame, heads: DataFrame, beads: DataFrame, a
 
     g = attach(attach(g, "ref_id", "g_bin_ref", "g_ref"), "mod_id", "g_bin_mod", "g_mod")
     e = attach(attach(e, "ref_id", "e_bin_ref", "e_ref"), "mod_id", "e_bin_mod", "e_mod")
-    pairs = salted_pairs(g, e, ["project_id", "ref_id", "mod_id"], "gene_id").filter(
+    g, e = near_cells(g, e, "tss_ref", "centre_ref", F.lit(MAX_BP))
+    pairs = salted_pairs(g, e, ["project_id", "ref_id", "mod_id", "near"], "gene_id").filter(
         (F.col("g_bin_ref") != F.col("e_bin_ref")) & (F.col("g_bin_mod") != F.col("e_bin_mod"))
         & (F.abs(F.col("tss_ref") - F.col("centre_ref")) <= MAX_BP))
     pairs = pairs.withColumns({
         "dist_ref": F.zip_with("g_ref", "e_ref", euclidean),
         "dist_mod": F.zip_with("g_mod", "e_mod", euclidean)})
-    mw = mann_whitney_arrays(F.col("dist_ref"), F.col("dist_mod"))
     out = pairs.select("project_id", F.col("ref_id").alias("ensemble_id"), "gene_id", "enh_id", "enh_loci",
                        array_mean(F.col("dist_ref")).alias("avg_ref"), array_mean(F.col("dist_mod")).alias("avg_mod"),
-                       *[v.alias(k) for k, v in mw.items()])
+                       mann_whitney_arrays(F.col("dist_ref"), F.col("dist_mod")).alias("_t")).select("*", "_t.*")
     ok = (F.col("n1") > 0) & (F.col("n2") > 0)
     return out.select("project_id", "ensemble_id", "gene_id", "enh_id", "enh_loci", "avg_ref", "avg_mod",
                       F.abs(F.col("avg_ref") - F.col("avg_mod")).alias("abs_diff"),

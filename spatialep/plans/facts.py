@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spatialep.functions.arrays import welford, array_abs_diff
+from spatialep.functions.arrays import array_abs_diff, array_moments
 from spatialep.functions.cohort import with_cohort
 from spatialep.functions.ids import gene_base
 from spatialep.operators.ranking import top_k
@@ -97,39 +97,36 @@ def facts_for_link_keys(facts: DataFrame, links: DataFrame) -> DataFrame:
 _PAIR = ["project_id", "cell_line", "species", "region_id", "gene_id", "enh_id"]
 
 
-def _ref_mod_join(facts: DataFrame) -> DataFrame:
+def _ref_mod_join(facts: DataFrame, value: str = "dist", name: str = "dist") -> DataFrame:
+    """SQL expression ``value`` of each pair in the reference and in the variant genome, as ``<name>_ref`` and ``<name>_mod``."""
     f = with_cohort(facts.select("project_id", "project_cell_lines", "ensemble_id", "region_id",
-                                 "gene_id", "enh_id", "dist"))
-    ref = f.filter(F.col("variant") == "ref").select(*_PAIR, F.col("dist").alias("dist_ref"))
-    mod = f.filter(F.col("variant") == "mod").select(*_PAIR, F.col("dist").alias("dist_mod"))
+                                 "gene_id", "enh_id", F.expr(value).alias("_value")))
+    ref = f.filter(F.col("variant") == "ref").select(*_PAIR, F.col("_value").alias(f"{name}_ref"))
+    mod = f.filter(F.col("variant") == "mod").select(*_PAIR, F.col("_value").alias(f"{name}_mod"))
     return ref.join(mod, _PAIR)
 
 
 def compare_ref_mod(facts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Per pair, ref against mod distance arrays; and the pairs rejected for unequal lengths."""
+    """Per pair, ref against mod distance arrays; and the pairs rejected for unequal lengths.
+
+    The rejected pairs are found from the lengths alone, so their arrays are not shuffled again.
+    """
+    rejected = _ref_mod_join(facts, "size(dist)", "n").filter(F.col("n_ref") != F.col("n_mod"))
     joined = _ref_mod_join(facts)
-    same = F.size("dist_ref") == F.size("dist_mod")
-    rejected = joined.filter(~same).select(*_PAIR, F.size("dist_ref").alias("n_ref"),
-                                           F.size("dist_mod").alias("n_mod"))
     d = array_abs_diff(F.col("dist_ref"), F.col("dist_mod"))
-    moments = joined.filter(same).select(
-        *_PAIR, welford(F.col("dist_ref")).alias("_r"), welford(F.col("dist_mod")).alias("_m"),
-        welford(d).alias("_d"))
-
-    def mean_var(w: str, name: str):
-        ok = F.col(f"{w}.n") > 0
-        return [F.when(ok, F.col(f"{w}.mean")).alias(f"avg_{name}"),
-                F.when(ok, F.col(f"{w}.m2") / F.col(f"{w}.n")).alias(f"var_{name}")]
-
-    result = moments.select(*_PAIR, *mean_var("_r", "ref"), *mean_var("_m", "mod"), *mean_var("_d", "diff"))
+    moments = joined.filter(F.size("dist_ref") == F.size("dist_mod")).select(
+        *_PAIR, array_moments(F.col("dist_ref")).alias("_ref"), array_moments(F.col("dist_mod")).alias("_mod"),
+        array_moments(d).alias("_diff"))
+    result = moments.select(*_PAIR, *[F.col(f"_{side}.{of}").alias(f"{name}_{side}") for side in ("ref", "mod", "diff")
+                                      for of, name in (("mean", "avg"), ("var", "var"))])
     return result, rejected
 
 
 def ref_mod_distribution_test(facts: DataFrame) -> DataFrame:
     """Two-sided Mann-Whitney test per pair between its ref and mod distance arrays."""
     joined = _ref_mod_join(facts)
-    mw = mann_whitney_arrays(F.col("dist_ref"), F.col("dist_mod"))
-    stats = joined.select(*_PAIR, *[v.alias(k) for k, v in mw.items()])
+    stats = joined.select(*_PAIR, mann_whitney_arrays(F.col("dist_ref"), F.col("dist_mod")).alias("_t")).select(
+        *_PAIR, "_t.*")
     ok = (F.col("n1") > 0) & (F.col("n2") > 0)
     return stats.select(
         *_PAIR, F.when(ok, F.col("u")).alias("u"),

@@ -81,14 +81,31 @@ def gene_link_summary(prepared: DataFrame) -> DataFrame:
         F.bool_or("has_link").alias("has_link"))
 
 
-def distance_class(summary: DataFrame) -> DataFrame:
-    """small / mid / large by the 0.33 and 0.66 quantiles of min_dist within each cell line."""
+def _classed_genes(summary: DataFrame) -> DataFrame:
+    """The summary with each gene's class and its cell line's cuts and extremes of min_dist."""
     cuts = exact_quantiles(summary, ["cell_line"], "min_dist", {"q1": 0.33, "q2": 0.66})
-    # One row per cell line.
-    joined = summary.join(F.broadcast(cuts.select("cell_line", "q1", "q2")), "cell_line")
     cls = (F.when(F.col("min_dist") <= F.col("q1"), "small")
            .when(F.col("min_dist") <= F.col("q2"), "mid").otherwise("large"))
-    return joined.select("cell_line", "gene_id", "min_dist", "q1", "q2", cls.alias("distance_class"))
+    # One row per cell line.
+    return summary.join(F.broadcast(cuts.drop("n")), "cell_line").withColumn("distance_class", cls)
+
+
+def distance_class(summary: DataFrame) -> DataFrame:
+    """small / mid / large by the 0.33 and 0.66 quantiles of min_dist within each cell line."""
+    return _classed_genes(summary).select("cell_line", "gene_id", "min_dist", "q1", "q2", "distance_class")
+
+
+def _genes_in_both(genes: DataFrame, a: str, b: str, columns: list[str]) -> DataFrame:
+    """Genes of both cell lines with their columns as structs ``a`` and ``b``, from one aggregation.
+
+    ``genes`` has one row per cell line and gene.
+    """
+    def of(line):
+        return F.max(F.when(F.col("cell_line") == line, F.struct(*columns)))
+
+    return (genes.filter(F.col("cell_line").isin(a, b) & F.col("gene_id").isNotNull())
+            .groupBy("gene_id").agg(of(a).alias("a"), of(b).alias("b"))
+            .filter(F.col("a").isNotNull() & F.col("b").isNotNull()))
 
 
 def closest_enhancer(prepared: DataFrame) -> DataFrame:
@@ -141,21 +158,12 @@ def discordant_gene_summary(discordant: DataFrame, a: str = "HX11", b: str = "WT
 def link_overlap(prepared: DataFrame, a: str = "HX11", b: str = "WT05") -> DataFrame:
     """Linked keys common to both cell lines or exclusive to one, with mean distances."""
     key = ["region_id", "gene_id", "enh_id"]
-
-    def linked(line, tag):
-        return (prepared.filter((F.col("cell_line") == line) & F.col("has_link"))
-                .select(*key).distinct().withColumn(f"in_{tag}", F.lit(True)))
-
-    def means(line, tag):
-        return (prepared.filter(F.col("cell_line") == line).groupBy(*key)
-                .agg(F.avg("avg_dist").alias(f"avg_{tag}")))
-
-    members = linked(a, "a").join(linked(b, "b"), key, "full")
-    membership = (F.when(F.col("in_a") & F.col("in_b"), "both")
-                  .when(F.col("in_a"), "only_a").otherwise("only_b"))
-    return (members.withColumn("membership", membership)
-            .join(means(a, "a"), key, "left").join(means(b, "b"), key, "left")
-            .select(*key, "membership", "avg_a", "avg_b"))
+    in_a, in_b = F.col("cell_line") == a, F.col("cell_line") == b
+    pairs = prepared.filter(in_a | in_b).groupBy(*key).agg(
+        F.bool_or(in_a & F.col("has_link")).alias("_a"), F.bool_or(in_b & F.col("has_link")).alias("_b"),
+        F.avg(F.when(in_a, F.col("avg_dist"))).alias("avg_a"), F.avg(F.when(in_b, F.col("avg_dist"))).alias("avg_b"))
+    membership = F.when(F.col("_a") & F.col("_b"), "both").when(F.col("_a"), "only_a").otherwise("only_b")
+    return pairs.filter(F.col("_a") | F.col("_b")).select(*key, membership.alias("membership"), "avg_a", "avg_b")
 
 
 def exclusive_link_distances(overlap: DataFrame) -> DataFrame:
@@ -170,35 +178,26 @@ def _class_grid(spark) -> DataFrame:
             .select("from_class", F.explode(labels).alias("to_class")))
 
 
-def class_transitions(classes: DataFrame, summary: DataFrame, a: str = "HX11",
-                      b: str = "WT05") -> DataFrame:
+def class_transitions(summary: DataFrame, a: str = "HX11", b: str = "WT05") -> DataFrame:
     """3 x 3 counts of class moves (linked line to unlinked line), zero-filled."""
-    per = classes.join(summary.select("cell_line", "gene_id", "has_link"), ["cell_line", "gene_id"])
-
-    def side(line, tag):
-        return per.filter(F.col("cell_line") == line).select(
-            "gene_id", F.col("distance_class").alias(f"c_{tag}"), F.col("has_link").alias(f"l_{tag}"))
-
-    both = side(a, "a").join(side(b, "b"), "gene_id").filter(F.col("l_a") != F.col("l_b"))
-    moves = both.select(
-        F.when(F.col("l_a"), F.col("c_a")).otherwise(F.col("c_b")).alias("from_class"),
-        F.when(F.col("l_a"), F.col("c_b")).otherwise(F.col("c_a")).alias("to_class"))
+    both = _genes_in_both(_classed_genes(summary), a, b, ["distance_class", "has_link"]).filter(
+        F.col("a.has_link") != F.col("b.has_link"))
+    class_a, class_b = F.col("a.distance_class"), F.col("b.distance_class")
+    moves = both.select(F.when(F.col("a.has_link"), class_a).otherwise(class_b).alias("from_class"),
+                        F.when(F.col("a.has_link"), class_b).otherwise(class_a).alias("to_class"))
     counts = moves.groupBy("from_class", "to_class").agg(F.count(F.lit(1)).alias("n"))
-    grid = _class_grid(classes.sparkSession)
-    return (grid.join(counts, ["from_class", "to_class"], "left")
+    return (_class_grid(summary.sparkSession).join(counts, ["from_class", "to_class"], "left")
             .select("from_class", "to_class", F.coalesce("n", F.lit(0).cast("bigint")).alias("n")))
 
 
-def cell_specific_genes(classes: DataFrame, summary: DataFrame, primary: str = "KM27",
+def cell_specific_genes(summary: DataFrame, primary: str = "KM27",
                         others: tuple[str, ...] = ("HX11", "WT05")) -> DataFrame:
     """Genes small and linked in the primary line, large and unlinked in at least one other (listed)."""
-    per = classes.join(summary.select("cell_line", "gene_id", "has_link"), ["cell_line", "gene_id"])
-    prim = per.filter((F.col("cell_line") == primary) & (F.col("distance_class") == "small")
-                      & F.col("has_link")).select("gene_id")
-    far = (per.filter(F.col("cell_line").isin(*others) & (F.col("distance_class") == "large")
-                      & ~F.col("has_link"))
-           .groupBy("gene_id").agg(F.sort_array(F.collect_set("cell_line")).alias("other_lines")))
-    return prim.join(far, "gene_id").select("gene_id", "other_lines")
+    near = (F.col("cell_line") == primary) & (F.col("distance_class") == "small") & F.col("has_link")
+    far = F.col("cell_line").isin(*others) & (F.col("distance_class") == "large") & ~F.col("has_link")
+    genes = _classed_genes(summary).filter((near | far) & F.col("gene_id").isNotNull()).groupBy("gene_id").agg(
+        F.bool_or(near).alias("_near"), F.sort_array(F.collect_set(F.when(far, F.col("cell_line")))).alias("other_lines"))
+    return genes.filter(F.col("_near") & (F.size("other_lines") > 0)).select("gene_id", "other_lines")
 
 
 def linked_vs_unlinked_test(summary: DataFrame) -> DataFrame:
@@ -229,28 +228,16 @@ def distance_distribution_summary(summary: DataFrame, min_group: int = 3, bins:
                                          "max_value", "hist")
 
 
-def gene_contrast(summary: DataFrame, classes: DataFrame, base: str = "HX11",
-                  target: str = "WT05") -> DataFrame:
+def gene_contrast(summary: DataFrame, base: str = "HX11", target: str = "WT05") -> DataFrame:
     """Closest-enhancer distance of each gene in a baseline against a target cell line."""
-    per = classes.join(summary.select("cell_line", "gene_id", "has_link"), ["cell_line", "gene_id"])
-    span = per.groupBy("cell_line").agg(F.min("min_dist").alias("_lo"), F.max("min_dist").alias("_hi"))
-    # One row per cell line.
-    per = per.join(F.broadcast(span), "cell_line").withColumn(
-        "norm", F.when(F.col("_hi") != F.col("_lo"),
-                       (F.col("min_dist") - F.col("_lo")) / (F.col("_hi") - F.col("_lo"))))
-
-    def side(line, tag):
-        return per.filter(F.col("cell_line") == line).select(
-            "gene_id", F.col("min_dist").alias(f"min_{tag}"), F.col("norm").alias(f"norm_{tag}"),
-            F.col("distance_class").alias(f"class_{tag}"), F.col("has_link").alias(f"link_{tag}"))
-
-    j = side(base, "base").join(side(target, "target"), "gene_id")
-    both_pos = (F.col("min_base") > 0) & (F.col("min_target") > 0)
-    return j.select(
-        "gene_id", "min_base", "min_target",
-        (F.col("min_target") - F.col("min_base")).alias("diff"),
-        "norm_base", "norm_target",
-        (F.col("norm_target") - F.col("norm_base")).alias("norm_diff"),
-        F.when(both_pos, F.log2(F.col("min_target") / F.col("min_base"))).alias("log2_ratio"),
-        link_status(F.col("link_base"), F.col("link_target"), base, target).alias("link_status"),
-        class_move(F.col("class_base"), F.col("class_target")).alias("class_move"))
+    lo, hi = F.col("min_value"), F.col("max_value")
+    genes = _classed_genes(summary).withColumn("norm", F.when(hi != lo, (F.col("min_dist") - lo) / (hi - lo)))
+    both = _genes_in_both(genes, base, target, ["min_dist", "norm", "distance_class", "has_link"])
+    min_a, min_b = F.col("a.min_dist"), F.col("b.min_dist")
+    return both.select(
+        "gene_id", min_a.alias("min_base"), min_b.alias("min_target"), (min_b - min_a).alias("diff"),
+        F.col("a.norm").alias("norm_base"), F.col("b.norm").alias("norm_target"),
+        (F.col("b.norm") - F.col("a.norm")).alias("norm_diff"),
+        F.when((min_a > 0) & (min_b > 0), F.log2(min_b / min_a)).alias("log2_ratio"),
+        link_status(F.col("a.has_link"), F.col("b.has_link"), base, target).alias("link_status"),
+        class_move(F.col("a.distance_class"), F.col("b.distance_class")).alias("class_move"))

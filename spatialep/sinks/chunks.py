@@ -15,13 +15,13 @@ def write_chunks(pairs: DataFrame, root: str, size_col: str = "chunk_size",
     Projects may ask for different chunk sizes; the rows are checkpointed once,
     then written in one pass per distinct size (a handful of configuration
     values), each with its own ``maxRecordsPerFile``, into the same
-    partitioned folder.
+    partitioned folder. Adaptive execution spreads a large ensemble over several tasks.
     """
     pairs = freeze(pairs)
     sizes = [r[0] for r in pairs.select(size_col).distinct().collect()]
     for i, size in enumerate(sorted(sizes)):
         part = pairs.filter(F.col(size_col) == size).drop(size_col)
         # the first pass refuses an existing folder, so a reused target never doubles its rows
-        (part.repartition(*partition_by).write.mode("errorifexists" if i == 0 else "append")
+        (part.hint("rebalance", *partition_by).write.mode("errorifexists" if i == 0 else "append")
          .option("maxRecordsPerFile", int(size)).partitionBy(*partition_by).parquet(root))
     return root

@@ -104,7 +104,7 @@ def upsert_snapshot(root: str, new: DataFrame, base: str | None = None,
     ``base`` (a Parquet path) seeds an empty store by reference; later upserts
     ignore it. ``replace`` lists partitions whose current rows are dropped
     rather than merged (their content becomes exactly their rows in ``new``,
-    possibly none). Returns the store's current rows as read back from storage.
+    possibly none). ``new`` is read several times: pass a written table. Returns the store's current rows as read back from storage.
     """
     spark = new.sparkSession
     cols = new.columns
@@ -128,7 +128,8 @@ def upsert_snapshot(root: str, new: DataFrame, base: str | None = None,
         merged = merge_facts(keep, new, key)
     folder = f"{root}/v={version}-{uuid.uuid4().hex[:8]}"
     order = sort_by if sort_by is not None else (["ensemble_id"] if "ensemble_id" in cols else [])
-    out = merged.repartition(partition_col)
+    # adaptive execution splits a partition value with most of the rows over several tasks and files
+    out = merged.hint("rebalance", partition_col)
     if order:
         out = out.sortWithinPartitions(*order)
     out.write.mode("errorifexists").partitionBy(partition_col).parquet(folder)

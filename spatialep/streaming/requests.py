@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spatialep.plans import calculation
-from spatialep.session import freeze
+from spatialep.session import written
 from spatialep.sinks.store import read_store, upsert_snapshot
 
 _MANIFEST_SCHEMA = "batch_id long, registry string, committed_at timestamp"
@@ -66,8 +66,8 @@ class RequestBatchSink:
             reqs = old_reg.unionByName(reqs)
         best = reqs.groupBy(F.col("project.id").alias("_pid")).agg(
             F.max(F.struct("submitted_at", "request_id")).alias("_w"))
-        registry = freeze(reqs.join(best.select(F.col("_w.request_id").alias("request_id")), "request_id",
-                                    "left_semi").dropDuplicates(["request_id"]))
+        registry = written(reqs.join(best.select(F.col("_w.request_id").alias("request_id")), "request_id",
+                                     "left_semi").dropDuplicates(["request_id"]), "stream_registry")
         changed = registry if old_reg is None else registry.join(old_reg.select("request_id"), "request_id",
                                                                  "left_anti")
         # project ids whose current request changed in this batch (a handful)
@@ -78,7 +78,7 @@ class RequestBatchSink:
             new = calculation.calculate_distances(changed, heads, beads, atlas, annotation, gtf,
                                                   run_ts=now)["facts"]
             # a project's facts become exactly those of its newest request
-            upsert_snapshot(f"{self.root}/facts", new, replace=projects)
+            upsert_snapshot(f"{self.root}/facts", written(new, "stream_facts"), replace=projects)
         reg_path = f"{self.root}/registry/{batch_id:012d}-{uuid.uuid4().hex[:8]}"
         registry.coalesce(1).write.mode("errorifexists").parquet(reg_path)
         spark.createDataFrame([(batch_id, reg_path, dt.datetime.now())], _MANIFEST_SCHEMA) \

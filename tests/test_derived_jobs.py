@@ -46,7 +46,7 @@ def test_jumpers_and_correlation_follow_contrast_and_de(spark, sf001, de_rows):
     summary = jobs.gene_link_summary(spark, sf001)
     from spatialep.plans import links
 
-    contrast = links.gene_contrast(summary, links.distance_class(summary)).collect()
+    contrast = links.gene_contrast(summary).collect()
     by_gene = {r.gene_id.split(".")[0]: r for r in rows}
     want = set()
     for c in contrast:

@@ -25,6 +25,9 @@ def test_calculation_plan_has_no_cartesian_or_row_python(spark, sf001):
     text = plan_text(facts, "extended")
     for banned in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert banned not in text
+    physical = text[text.index("== Physical Plan =="):]
+    pairing = physical.index("_salt")
+    assert "Join" in physical[:pairing] and "Exchange" not in physical[:pairing], "pairs are shuffled again"
 
 
 def test_ranking_scan_is_pruned_and_filtered(spark, sf001):

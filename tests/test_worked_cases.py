@@ -239,3 +239,29 @@ def test_full_link_join_keeps_unmatched_links(spark, sf001):
     assert full.count() >= left.count() == facts.count()
     extra = full.filter(F.col("project_id").isNull())
     assert extra.filter(~F.col("has_link") | F.col("enh_id").isNull()).count() == 0
+
+
+def test_every_dataset_of_an_ensemble_is_calculated_and_shared_pairs_count_once(spark):
+    from tests.builders import request
+
+    _, heads, beads, atlas, annotation, gtf = tiny_inputs(spark, [("G1", "+", 1200, 1800)], [(3100, 3301, 1.0)])
+    more = atlas.withColumn("dataset", F.lit("enh_u"))
+    moved = more.withColumns({"start": F.lit(2100).cast("long"), "end": F.lit(2301).cast("long")})
+    ds = (TINY_ENSEMBLE, "chr1", 1000, 4000)
+    genes = ("genes_t", "tsv_liftovered_ref")
+    requests = request(spark, [(*ds, "enh_t", "tsv_liftovered_ref", *genes), (*ds, "enh_u", "tsv_liftovered_ref", *genes)])
+    facts = calculation.calculate_distances(requests, heads, beads, atlas.union(more).union(moved), annotation, gtf,
+                                            run_ts=RUN)["facts"].collect()
+    assert sorted((r["gene_id"], r["enh_id"]) for r in facts) == [("G1", "chr1:2100-2301"), ("G1", "chr1:3100-3301")]
+
+
+@pytest.mark.parametrize("limit", [None, 0, 1, 700, 5000])
+def test_cells_find_every_pair_within_the_limit_once(spark, limit):
+    from spatialep.operators.pairing import near_cells
+
+    genes = spark.range(0, 9000, 350).withColumnRenamed("id", "g")
+    enhancers = spark.range(0, 9000, 175).withColumnRenamed("id", "e")
+    a, b = near_cells(genes, enhancers, "g", "e", F.lit(limit).cast("long"))
+    close = F.lit(True) if limit is None else F.abs(F.col("g") - F.col("e")) <= limit
+    found = sorted(map(tuple, a.join(b, "near").filter(close).select("g", "e").collect()))
+    assert found == [(g, e) for g in range(0, 9000, 350) for e in range(0, 9000, 175) if limit is None or abs(g - e) <= limit]
