@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET = 1_000_000
+# Thousands of ensembles may cover one region; their rows are dealt over so many keys per bucket.
+SLICES = 8
 
 
 def _buckets(start: Column, end: Column, width: int) -> Column:
@@ -27,12 +29,16 @@ def contained_in(features: DataFrame, regions: DataFrame, keys: list[str],
 
     ``keys`` are equi-join columns present in both inputs (e.g. dataset and
     chromosome). A contained feature starts inside the region, so bucketing
-    the feature by its start finds each match exactly once.
+    the feature by its start finds each match exactly once. Regions of one
+    bucket are divided into slices by a hash of the row, and each feature is
+    repeated per slice, so that a much-studied region is not one task's work.
     """
-    r = regions.withColumn("_bucket", F.explode(_buckets(F.col(r_start), F.col(r_end), width)))
-    f = features.withColumn("_bucket", F.floor(F.col(f_start) / width).cast("bigint"))
+    r = regions.withColumn("_slice", F.pmod(F.xxhash64(*regions.columns), F.lit(SLICES)).cast("int")).withColumn(
+        "_bucket", F.explode(_buckets(F.col(r_start), F.col(r_end), width)))
+    f = features.withColumn("_bucket", F.floor(F.col(f_start) / width).cast("bigint")).withColumn(
+        "_slice", F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))))
     cond = (F.col(r_start) <= F.col(f_start)) & (F.col(f_end) <= F.col(r_end))
-    return f.join(r, [*keys, "_bucket"]).filter(cond).drop("_bucket")
+    return f.join(r, [*keys, "_bucket", "_slice"]).filter(cond).drop("_bucket", "_slice")
 
 
 def overlapping(features: DataFrame, segments: DataFrame, keys: list[str],

@@ -16,9 +16,12 @@ def audit_stored_distances(facts: DataFrame, beads: DataFrame, tolerance: float
     tracks = bead_tracks(beads)
     f = facts.select("project_id", "ensemble_id", "region_id", "gene_id", "enh_id", "avg_dist", "dist",
                      "number_bins", "gene_model_position", "enh_model_position").join(packed, "ensemble_id")
-    j = with_track(with_track(f, tracks, "gene_model_position", "_g"), tracks, "enh_model_position", "_e")
+    # beads are looked up per distinct pair of positions, so facts and their arrays move only once
+    spots = ["ensemble_id", "gene_model_position", "enh_model_position"]
+    placed = with_track(with_track(facts.select(*spots).distinct(), tracks, "gene_model_position", "_g"),
+                        tracks, "enh_model_position", "_e")
     rec = F.when(F.col("_g").isNotNull() & F.col("_e").isNotNull(), F.zip_with("_g", "_e", euclidean))
-    j = j.withColumn("_rec", rec)
+    j = f.join(placed.select(*spots, rec.alias("_rec")), spots, "left")
     complete = F.col("_rec").isNotNull() & ~F.exists("_rec", lambda v: v.isNull())
     close = F.forall(F.zip_with("dist", "_rec", lambda d, r: F.coalesce(
         F.abs(d - r) <= F.lit(tolerance) * F.greatest(F.lit(1.0), r), F.lit(False))), lambda ok: ok)

@@ -1,7 +1,7 @@
 """Session settings and the shared work folder.
 
-Every job in this library is a lazy DataFrame plan; the only session-level
-decisions are the ones Catalyst cannot make for us: adaptive execution (so
+Jobs are DataFrame plans; some write intermediate tables while they are being
+built. The only session-level decisions are those Catalyst cannot make for us: adaptive execution (so
 shuffle partition counts follow the data), skew-join splitting (gene-dense
 regions produce far more pairs than others), and where lineage is cut.
 """

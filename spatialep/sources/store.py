@@ -46,14 +46,15 @@ def _as_text(kind: DataType) -> DataType:
     return StringType()
 
 
-def conform_documents(docs: DataFrame, column: str, schema: StructType) -> DataFrame:
-    """Cast JSON documents (one per row in ``column``) to a nested schema.
+def conform_documents(docs: DataFrame, column: str, schema: StructType | str) -> DataFrame:
+    """Cast JSON documents (one per row in ``column``) to a nested schema, given as a type or as DDL text.
 
     Structs, arrays and primitive fields are converted by name. Primitives are
     read as text first, so a number stored as text converts like any other; what
     is missing, null or not convertible becomes null instead of failing the row.
     The result has the schema's columns.
     """
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     parsed = F.from_json(F.col(column), _as_text(schema), {"mode": "PERMISSIVE"})
     return docs.select(parsed.alias("_doc")).select(
         *[F.col("_doc").getField(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])

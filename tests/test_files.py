@@ -91,3 +91,31 @@ def test_segment_bed_reads_states_and_colours(spark, sf001, scratch):
             fh.write(f"{r['chrom']}\t{r['start']}\t{r['end']}\t{r['name']}\t0\t.\t{r['start']}\t{r['end']}\t{r['item_rgb']}\n")
     back = files.read_segment_bed(spark, path, "HX11")
     assert back.exceptAll(segs).count() == 0 and segs.exceptAll(back).count() == 0
+
+
+def test_packed_arrays_are_imported_and_bad_ones_reported(spark, scratch):
+    import json
+
+    import numpy as np
+
+    from spatialep.sources.packed_files import check_packed, read_packed_files, unpack_arrays
+
+    # made-up ensembles: a good one with a missing bead, and one for each fault
+    good = np.arange(12, dtype="f4").reshape(2, 2, 3)
+    good[1, 0] = np.nan
+    arrays = {"good": good, "flat": np.zeros(4, "f4"), "short": good[:1], "wide": np.zeros((2, 3, 3), "f4"), "alone": good}
+    for name in ("good", "flat", "short", "wide", "cut", "absent"):
+        head = {"name": name, "first_bin": 0, "last_bin": 1000, "resolution": 1000, "count": 2}
+        with open(f"{scratch}/{name}.metadata.json", "w") as fh:
+            json.dump(head, fh)
+    for name, array in arrays.items():
+        np.save(f"{scratch}/{name}.coordinates.npy", array)
+    with open(f"{scratch}/cut.coordinates.npy", "wb") as fh:
+        fh.write(b"not an array")
+    heads, files_found = read_packed_files(spark, scratch)
+    beads = unpack_arrays(files_found).where("ensemble_id = 'good'").collect()
+    assert sorted((b.model_id, b.bead_idx, b.x, b.y, b.z) for b in beads) == [
+        (1, 0, 0.0, 1.0, 2.0), (1, 1, 3.0, 4.0, 5.0), (2, 1, 9.0, 10.0, 11.0)]
+    assert {r.ensemble_id: r.reason for r in check_packed(heads, files_found).collect()} == {
+        "flat": "unreadable_array", "cut": "unreadable_array", "absent": "missing_array", "alone": "missing_head",
+        "short": "model_count_mismatch", "wide": "grid_mismatch"}
