@@ -161,6 +161,26 @@ def test_chains_ascend_in_both_texts():
     assert all((np.diff(x[c]) > 0).all() and (np.diff(y[c]) > 0).all() for c in chains)
 
 
+def test_chains_take_the_best_end_within_the_gap():
+    rng = np.random.default_rng(2)
+    for gap in (5, 16, 64):
+        x, y = (np.array(v) for v in zip(*sorted({(int(a), int(b)) for a, b in rng.integers(0, 150, (150, 2))}), strict=True))
+        best = np.zeros(len(x))
+        for k in range(len(x)):
+            near = (x < x[k]) & (y < y[k]) & (x >= x[k] - gap) & (y >= y[k] - gap)
+            best[k] = 5 + max([0, *(best[near] - 0.05 * (x[k] - x[near] + y[k] - y[near]))])
+        chain = max(chain_matches(x, y, 5, 0.05, gap), key=lambda c: 5 * len(c) - 0.05 * (x[c[-1]] - x[c[0]] + y[c[-1]] - y[c[0]]))
+        assert 5 * len(chain) - 0.05 * (x[chain[-1]] - x[chain[0]] + y[chain[-1]] - y[chain[0]]) == pytest.approx(best.max())
+
+
+def test_passages_after_an_insertion_and_second_passages_are_found(spark):
+    base, one, two = prose(20, 600).split(), prose(21, 80), prose(22, 80)
+    rows = [(1, " ".join(base)), (2, " ".join(base[:150] + prose(23, 70).split() + base[150:])),
+            (3, f"{one} {prose(24, 100)} {two}"), (4, f"{prose(25, 30)} {one} {prose(26, 300)} {two}")]
+    found = sorted((r.doc_id, r.from_id, r.start, r.end) for r in find_shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert found == [(2, 1, 0, 150), (2, 1, 220, 670), (4, 3, 30, 110), (4, 3, 410, 490)]
+
+
 def test_target_like_texts_score_lower(spark):
     docs = spark.createDataFrame([(k, prose(k % 7, 60) if k % 2 else f"{prose(k % 5, 60)} $$$ %%%".upper()) for k in range(40)] + [(99, None)],
                                  "doc_id long, text string")
