@@ -181,6 +181,14 @@ def test_passages_after_an_insertion_and_second_passages_are_found(spark):
     assert found == [(2, 1, 0, 150), (2, 1, 220, 670), (4, 3, 30, 110), (4, 3, 410, 490)]
 
 
+def test_passage_is_found_though_other_texts_hold_its_parts(spark):
+    shared = prose(30, 50).split()
+    rows = [(1, f"{prose(31, 40)} {' '.join(shared)} {prose(32, 40)}"), (99, f"{prose(33, 20)} {' '.join(shared)} {prose(34, 9)}")]
+    rows += [(2 + k, " ".join(shared[k:k + 5])) for k in range(46)] + [(60, " ".join(shared[:45])), (61, " ".join(shared[5:]))]
+    found = find_shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [(r.doc_id, r.start, r.end, r.from_id, r.from_start, r.from_end) for r in found] == [(99, 20, 70, 1, 40, 90)]
+
+
 def test_target_like_texts_score_lower(spark):
     docs = spark.createDataFrame([(k, prose(k % 7, 60) if k % 2 else f"{prose(k % 5, 60)} $$$ %%%".upper()) for k in range(40)] + [(99, None)],
                                  "doc_id long, text string")
