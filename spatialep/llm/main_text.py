@@ -36,6 +36,9 @@ INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 # Elements whose content is never page text.
 UNSEEN = set("script style noscript template svg math iframe object canvas audio video select textarea button head title".split())
+# Elements that hold raw text: without an end tag they last to the end of the page.
+RAW = set("script style title textarea iframe".split())
+IN_HEAD = set("base basefont bgsound head html link meta noscript script style template title".split())
 CLOSED_BY_ITSELF = {"li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
                     "dt": {"dt", "dd"}, "dd": {"dt", "dd"}}
 # Words in tags, classes, ids and roles, by what they say about an element.
@@ -76,6 +79,30 @@ def _groups(tag: str, attributes: str) -> frozenset:
     return frozenset(GROUP_OF[w] for w in words if w in GROUP_OF)
 
 
+def end_of_unseen(page: str, tag: str, at: int) -> int:
+    """Where the page goes on after an element that is never page text and whose content starts at ``at``.
+
+    A head needs no end tag: it ends before the first tag or text that cannot
+    stand in it. Of other elements left open, only raw text hides what follows.
+    """
+    if tag != "head":
+        start = "?" if tag in ("button", "select") else ""  # these cannot be nested, so the next one ends them too
+        end = re.compile(rf"</{start}{re.escape(tag)}\b[^>]*>", re.IGNORECASE).search(page, at)
+        if end and end[0][1] == "/":
+            return end.end()
+        return len(page) if tag in RAW else at
+    while mark := MARKUP.search(page, at):
+        inner = (mark[2] or "").lower()
+        if page[at:mark.start()].strip() or inner and inner not in IN_HEAD:
+            return at
+        at = mark.end()
+        if inner == "head" and mark[1]:
+            return at
+        if inner in UNSEEN and not mark[1] and not mark[3].endswith("/"):
+            at = end_of_unseen(page, inner, at)
+    return at
+
+
 def parse(page: str) -> list[Node]:
     """Block elements in page order, tolerant of unclosed and misplaced tags."""
     nodes = [Node("body", -1, 0, frozenset())]
@@ -103,8 +130,7 @@ def parse(page: str) -> list[Node]:
             continue
         if tag in UNSEEN:
             if not closing and not attributes.endswith("/"):
-                end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.IGNORECASE).search(page, at)
-                at = end.end() if end else len(page)
+                at = end_of_unseen(page, tag, at)
         elif tag in INLINE:
             nodes[here].inline_tags += not closing
             if tag == "a":

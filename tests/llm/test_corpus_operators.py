@@ -19,7 +19,7 @@ from spatialep.llm.decontamination import find_benchmark_passages
 from spatialep.llm.exact_copies import OwnerTrie, find_exact_copies
 from spatialep.llm.fuzzy_passages import chain_matches, find_shared_passages
 from spatialep.llm.language import identify_languages
-from spatialep.llm.main_text import extract_main_text
+from spatialep.llm.main_text import extract_main_text, parse
 from spatialep.llm.pieces import PieceEncoder
 from spatialep.llm.repeated_bytes import remove_repeated_bytes
 from spatialep.llm.target_scores import score_against_target
@@ -222,3 +222,15 @@ def test_main_text_leaves_out_the_rest(spark):
     pages = spark.createDataFrame([(k, page(k)) for k in range(40)] + [(98, None), (99, "no < markup")], "page_id long, html string")
     got = {r.page_id: r.text for r in extract_main_text(pages).collect()}
     assert all(got[k] == f"A & {k}\n{prose(k + 2, 50)}. more text" for k in range(40)) and got[98] == ""
+
+
+@pytest.mark.parametrize("before", [
+    "<head><title>T</title><meta charset=utf-8><body>", "<head><script>'<p>'</script></head><body>", "<head><title>T</title>",
+    "<body><button>", "<body><select>", "<body><object data=x>", "<head><style>p {}</style><body><svg>"])
+def test_text_after_unclosed_elements_is_read(before):
+    nodes = parse(f"<html>{before}<article><p>first</p><p>second</p></article><button>more</button></html>")
+    assert [t for v in nodes for _, t in v.texts] == ["first", "second"]
+
+
+def test_unclosed_scripts_hide_the_rest():
+    assert [t for v in parse("<p>first</p><script>var x = '<p>second</p>'") for _, t in v.texts] == ["first"]
