@@ -1,15 +1,13 @@
-"""Byte strings that repeat anywhere in a corpus, by a depth-limited radix sort.
-
-Two suffixes matter to each other only if they agree on their first ``length``
-bytes, so suffixes are ordered no further than that, most significant digit
-first, and those left alone by a pass drop out. To sort few rows instead of
-one for each byte, neighbouring suffixes travel as a block: each window of
-``length`` bytes picks an anchor by its content alone (the smallest hashed
-8-byte gram near its start), and equal windows pick the same anchor. The first
-digit of a block is the string that all its windows share, the second is the
-whole string that they cover. Blocks equal in both are repeated throughout;
-blocks that share the first digit only, which happens where a repeated passage
-ends, are ordered window by window in a last pass.
+"""Byte strings that repeat anywhere in a corpus, by hashes of windows around common anchors.
+
+Each window of ``length`` bytes picks an anchor by its content alone (the
+smallest hashed 8-byte gram near its start), and equal windows pick the same
+anchor. Neighbouring windows with one anchor travel as a block, so that there
+are few rows instead of one for each byte. Blocks are grouped by a hash of the
+string that all their windows share, then by one of the whole string that they
+cover. Blocks equal in both are repeated throughout; blocks that agree in the
+first only, which happens where a repeated passage ends, are compared window by
+window.
 """
 
 from __future__ import annotations
