@@ -13,11 +13,14 @@ from spatialep.llm.exact_copies import find_exact_copies
 from spatialep.llm.fuzzy_passages import find_shared_passages
 from spatialep.llm.language import identify_languages
 from spatialep.llm.main_text import extract_main_text
+from spatialep.llm.near_vectors import find_near_vectors
 from spatialep.llm.pieces import encode_pieces, ids_digest
 from spatialep.llm.repeated_bytes import remove_repeated_bytes
 from spatialep.llm.simhash import find_near_copies
 from spatialep.llm.tables import read_table
 from spatialep.llm.target_scores import score_against_target
+from spatialep.llm.whitening import whiten
+from spatialep.llm.word_runs import find_word_runs
 from spatialep.session import run_folder
 
 
@@ -92,3 +95,35 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words or more that a document shares, exactly or nearly, with an earlier one."""
     return find_shared_passages(read_table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the eight leading principal components, one row for each, scaled to variance one."""
+    found = whiten(read_table(spark, data_dir, "embeddings"), components=8)
+    each = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "axis")
+    return found.select("vec_id", "n", "deviation", "identity_error", each).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "axis.whitened", "axis.explained",
+        "identity_error")
+
+
+def near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per embedding, how many others of its label it nearly equals, and whether it is the one of its group that stays."""
+    found = find_near_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.93)
+    return found.select("vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept"),
+                        "audited_recall")
+
+
+def word_run_summary(docs: DataFrame) -> DataFrame:
+    """Per document, its longest run of repeated words, and digests of all runs and of the text without repetitions.
+
+    Of runs equally long the first counts, then the one with the smallest period; without runs it is null.
+    """
+    found = find_word_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"), "longest.length",
+        (-F.col("longest.period")).alias("period"),
+        F.floor(1000 * F.col("longest.length") / -F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
