@@ -148,7 +148,7 @@ def whiten(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding
         covariance = _table_sum(vectors, width, covariance, products) / n - np.outer(rest, rest)
     trace = np.trace(covariance)
     values, axes = leading_eigenvectors(covariance, components)
-    kept = values > 1e-12 * trace
+    kept = (values > 1e-12 * trace) & (trace > 0)
     values, axes = values[kept], axes[:, kept]
     projection = axes / np.sqrt(values)
 
