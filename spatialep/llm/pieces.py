@@ -17,22 +17,23 @@ from itertools import chain
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 from sentencepiece import sentencepiece_model_pb2
 
 SPACE = "▁"  # stands for a space inside pieces
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 NO_PAIR = np.iinfo("i8").max
+ROWS_AT_ONCE = 256
 
 
 class PieceEncoder:
     """Encoder for BPE models with byte fallback and no rewriting of characters."""
 
-    def __init__(self, model: bytes, known_words: int = 300_000):
+    def __init__(self, model: bytes, known_characters: int = 1_000_000):
         self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
         spec = sentencepiece_model_pb2.ModelProto.FromString(model)
         rules = spec.normalizer_spec
@@ -49,7 +50,7 @@ class PieceEncoder:
         self._number_symbols(ids)
         self._rank_pairs(ids, scores)
         self._split_words(ids)
-        self.known_words, self.cache = known_words, {}
+        self.known_characters, self.held, self.cache = known_characters, 0, {}
 
     def _number_symbols(self, ids: dict[str, int]) -> None:
         """Symbols are piece ids, then characters that occur only inside pieces, then all other characters."""
@@ -145,9 +146,11 @@ class PieceEncoder:
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text, closed by the end id; null counts as empty."""
         split = [self.words.findall((self.prefix + t).replace(" ", SPACE)) if t else [] for t in texts]
-        if len(self.cache) > self.known_words:
+        if self.held > self.known_characters:
             self.cache.clear()
+            self.held = 0
         new = list(set(chain.from_iterable(split)) - self.cache.keys())
+        self.held += sum(map(len, new))
         for k in range(0, len(new), 100_000):
             self.cache.update(zip(new[k:k + 100_000], self.merge_words(new[k:k + 100_000]), strict=True))
         ids = self.cache.__getitem__
@@ -164,31 +167,33 @@ def load_encoder(model: bytes) -> PieceEncoder:
     return PieceEncoder(model)
 
 
-ENCODED = "struct<ids: array<int>, decoded: string>"
-
-
 def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     """``docs`` with ``ids`` (closed by the end id) and ``decoded``, the text that they decode to.
 
     ``model_path`` names a sentencepiece model file that the driver can read;
     its content, about half a megabyte, is sent to the executors. Null and
-    empty texts have the end id alone. Other columns stay as they are, except
-    columns already named ``ids`` or ``decoded``, which are replaced.
+    empty texts have the end id alone; repeated rows and null ids are rows like
+    any other. Other columns stay as they are, except columns already named
+    ``ids`` or ``decoded``, which are replaced. Rows are passed on a few hundred at a
+    time, so a worker holds few ids and texts besides its input.
     """
     model = docs.sparkSession.sparkContext.broadcast(Path(model_path).read_bytes())
-
-    @pandas_udf(ENCODED)
-    def encode(texts: pd.Series) -> pd.DataFrame:
-        encoder, ids, decoded = load_encoder(model.value), [], []
-        for k in range(0, len(texts), 256):
-            part = encoder.encode(list(texts[k:k + 256]))
-            ids += part
-            decoded += encoder.decode(part)
-        return pd.DataFrame({"ids": ids, "decoded": decoded})
-
-    others = [docs[c] for c in docs.columns if c.lower() not in ("ids", "decoded")]
-    return docs.select(*others, encode("text").alias("__encoded")).select(
-        *[F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("ids", "decoded")], "__encoded.ids", "__encoded.decoded")
+    others = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("ids", "decoded")])
+    place = [c.lower() for c in others.columns].index("text")
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = load_encoder(model.value)
+        for batch in batches:
+            for k in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(k, ROWS_AT_ONCE)
+                ids = encoder.encode(part.column(place).to_pylist())
+                ends = np.append(0, np.cumsum([len(i) for i in ids])).astype("i4")
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, pa.ListArray.from_arrays(ends, np.concatenate(ids)), pa.array(encoder.decode(ids), "string")],
+                    [*part.schema.names, "ids", "decoded"])
+
+    return others.mapInArrow(encode, StructType([
+        *others.schema, StructField("ids", ArrayType(IntegerType())), StructField("decoded", StringType())]))
 
 
 def ids_digest(ids: Column) -> Column:
