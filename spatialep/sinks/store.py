@@ -1,17 +1,16 @@
-"""The distance store: a base table plus versioned per-project partitions.
+"""The distance store: a base table, settled partitions and small deltas on top.
 
 Plain Parquet has no transactions, so an upsert never edits files in place.
 A store starts from an optional **base** table (for example the existing
-fact table, referenced, not copied). Each upsert rewrites only the projects
-that receive new facts: for each such project the current facts whose key is
-not recomputed are merged with the new facts and written as a new version of
-that project's partition (``v=<version>/project_id=<id>``). Only after every
-file is written does one manifest file commit the new versions. Readers take
-the base rows of projects that were never rewritten plus, per rewritten
-project, its newest committed version. A failed or interrupted run therefore
-leaves the previous state readable, untouched projects are never rewritten,
-and rerunning an upsert adds no duplicate keys. One writer at a time is
-assumed.
+fact table, referenced, not copied). An upsert writes a **delta**: only those of
+the new facts that the store does not hold in the same form already, so adding
+one ensemble writes one ensemble and a rerun writes nothing. Readers merge: of
+each key the newest row counts. ``compact_store`` folds the deltas of a project
+into a new **settled** partition, after which its older files are no longer read.
+
+Every change becomes visible by one manifest file that is written last. A
+failed or interrupted upsert or compaction therefore leaves the previous state
+readable. One writer at a time is assumed.
 """
 
 from __future__ import annotations
@@ -41,24 +40,35 @@ def _read_manifest(spark: SparkSession, root: str) -> DataFrame | None:
         raise
 
 
-def _state(spark: SparkSession, root: str) -> tuple[str | None, dict[str, str]]:
-    """(base path, partition value -> newest path) of the committed store; '' marks an emptied partition.
+class StoreState:
+    """What the manifest says: the base path and, per project, its settled folder and later deltas, oldest first.
 
-    Both are small: one base and one entry per rewritten project.
+    ``settled`` maps a project to '' when it was emptied. All of it is small: one
+    entry for each project changed since the base and one for each delta not yet compacted.
     """
-    manifest = _read_manifest(spark, root)
-    if manifest is None:
-        return None, {}
-    base = (manifest.filter(F.col("kind") == "base")
-            .agg(F.max(F.struct("version", "path")).alias("b")).first()["b"])
-    parts = (manifest.filter(F.col("kind") == "part").groupBy("part")
-             .agg(F.max(F.struct("version", "path")).alias("v")).collect())
-    return (base["path"] if base else None), {r["part"]: r["v"]["path"] for r in parts}
+
+    def __init__(self, base: str | None = None):
+        self.base, self.settled, self.deltas = base, {}, {}
+
+
+def _state(spark: SparkSession, root: str) -> StoreState:
+    state, manifest = StoreState(), _read_manifest(spark, root)
+    for entry in manifest.orderBy("version").collect() if manifest is not None else []:
+        if entry["kind"] == "base":
+            state.base = entry["path"]
+        elif entry["kind"] == "part":
+            state.settled[entry["part"]] = entry["path"]
+            state.deltas.pop(entry["part"], None)
+        else:
+            state.deltas.setdefault(entry["part"], []).append(entry["path"])
+    return state
 
 
 def current_partitions(spark: SparkSession, root: str) -> dict[str, str]:
-    """Rewritten partition values and the folder of their newest version."""
-    return {k: v for k, v in _state(spark, root)[1].items() if v}
+    """Projects changed since the base and the newest folder that holds rows of them."""
+    state = _state(spark, root)
+    newest = state.settled | {k: paths[-1] for k, paths in state.deltas.items()}
+    return {k: v for k, v in newest.items() if v}
 
 
 def current_snapshot(spark: SparkSession, root: str) -> int | None:
@@ -67,21 +77,44 @@ def current_snapshot(spark: SparkSession, root: str) -> int | None:
     return None if manifest is None else manifest.agg(F.max("version")).first()[0]
 
 
-def read_store(spark: SparkSession, root: str, partition_col: str = "project_id") -> DataFrame | None:
-    """The store's current rows, or None when nothing has been committed."""
-    base, parts = _state(spark, root)
-    frames = []
-    paths = sorted(p for p in parts.values() if p)
+def _read_folders(spark: SparkSession, root: str, folders: list[str], partition_col: str) -> DataFrame:
+    """Rows of written folders, with the number of the version that wrote them as ``_version``."""
+    # Partition values are read as strings (no type inference: "007" stays "007").
+    schema = spark.read.parquet(folders[0]).schema.add("v", "string").add(partition_col, "string")
+    rows = spark.read.schema(schema).option("basePath", root).parquet(*folders)
+    others = [c for c in rows.columns if c not in ("v", partition_col)]
+    return rows.select(partition_col, *others, F.substring_index("v", "-", 1).cast("long").alias("_version"))
+
+
+def _settled_rows(spark: SparkSession, root: str, state: StoreState, partition_col: str) -> list[DataFrame]:
+    frames, paths = [], sorted(p for p in state.settled.values() if p)
     if paths:
-        # Partition values are read as strings (no type inference: "007" stays "007").
-        data_schema = spark.read.parquet(paths[0]).schema
-        schema = data_schema.add("v", "string").add(partition_col, "string")
-        frames.append(spark.read.schema(schema).option("basePath", root).parquet(*paths).drop("v"))
-    if base:
-        rows = spark.read.parquet(base)
-        if parts:
-            rows = rows.filter(~F.col(partition_col).isin(list(parts)))
-        frames.append(rows)
+        frames.append(_read_folders(spark, root, paths, partition_col).drop("_version"))
+    if state.base:
+        rows = spark.read.parquet(state.base)
+        frames.append(rows.filter(~F.col(partition_col).isin(list(state.settled))) if state.settled else rows)
+    return frames
+
+
+def read_store(spark: SparkSession, root: str, partition_col: str = "project_id",
+               key: list[str] = FACT_KEY) -> DataFrame | None:
+    """The store's current rows, or None when nothing has been committed.
+
+    Rows of projects without deltas are read as they are; only projects with
+    deltas are compared with them, by key.
+    """
+    state = _state(spark, root)
+    frames = _settled_rows(spark, root, state, partition_col)
+    if state.deltas:
+        folders = sorted({p for paths in state.deltas.values() for p in paths})
+        newer = _read_folders(spark, root, folders, partition_col)
+        key = [c for c in key if c in newer.columns]
+        if max(map(len, state.deltas.values())) > 1:
+            newer = newer.join(newer.groupBy(*key).agg(F.max("_version").alias("_version")), [*key, "_version"], "left_semi")
+        newer = newer.drop("_version")
+        changed = F.col(partition_col).isin(list(state.deltas))
+        frames = [part for rows in frames for part in (
+            rows.filter(~changed), rows.filter(changed).join(newer.select(*key), key, "left_anti"))] + [newer]
     if not frames:
         return None
     out = frames[0]
@@ -96,63 +129,102 @@ def merge_facts(old: DataFrame, new: DataFrame, key: list[str] = FACT_KEY) -> Da
     return kept.unionByName(new.select(*old.columns))
 
 
+def _write_partitions(rows: DataFrame, root: str, version: int, partition_col: str, order: list[str]) -> dict[str, str]:
+    """Write ``rows`` into a new folder and return the folder of each partition value.
+
+    Adaptive execution splits a partition value with most of the rows over several tasks and files.
+    """
+    folder = f"{root}/v={version}-{uuid.uuid4().hex[:8]}"
+    out = rows.hint("rebalance", partition_col)
+    if order:
+        out = out.sortWithinPartitions(*order)
+    out.write.mode("errorifexists").partitionBy(partition_col).parquet(folder)
+    # Folder of each written partition as the writer named it (values may be escaped).
+    schema = rows.drop(partition_col).schema.add(partition_col, "string")
+    return {r[partition_col]: r["dir"] for r in (
+        rows.sparkSession.read.schema(schema).parquet(folder)
+        .select(partition_col,
+                F.url_decode(F.regexp_extract("_metadata.file_path", r"^(.*)/[^/]*$", 1)).alias("dir"))
+        .distinct().collect())}
+
+
+def _next_version(spark: SparkSession, root: str) -> int:
+    return max(int(dt.datetime.now(dt.timezone.utc).timestamp() * 1000), (current_snapshot(spark, root) or 0) + 1)
+
+
+def _commit(spark: SparkSession, root: str, entries: list[tuple[int, str, str, str]]) -> None:
+    rows = [(*entry, dt.datetime.now()) for entry in entries]
+    spark.createDataFrame(rows, _MANIFEST_SCHEMA).coalesce(1).write.mode("append").json(_manifest(root))
+
+
+def _default_order(columns: list[str]) -> list[str]:
+    return ["ensemble_id"] if "ensemble_id" in columns else []
+
+
 def upsert_snapshot(root: str, new: DataFrame, base: str | None = None,
                     key: list[str] = FACT_KEY, partition_col: str = "project_id",
                     sort_by: list[str] | None = None, replace: list | None = None) -> DataFrame:
-    """Merge ``new`` into the store at ``root`` and commit new versions of the touched partitions.
+    """Insert ``new`` into the store at ``root``, replacing rows with equal keys, and commit.
 
+    Only rows that the store lacks or holds with other values are written.
     ``base`` (a Parquet path) seeds an empty store by reference; later upserts
     ignore it. ``replace`` lists partitions whose current rows are dropped
     rather than merged (their content becomes exactly their rows in ``new``,
-    possibly none). ``new`` is read several times: pass a written table. Returns the store's current rows as read back from storage.
+    possibly none). ``new`` is read several times: pass a written table. Returns
+    the store's current rows as read back from storage.
     """
     spark = new.sparkSession
-    cols = new.columns
-    committed = _read_manifest(spark, root) is not None
-    entries = []
-    version = int(dt.datetime.now(dt.timezone.utc).timestamp() * 1000)
-    if not committed and base is not None:
-        entries.append((version, "base", "", base, dt.datetime.now()))
+    cols, replace = new.columns, [str(p) for p in replace or []]
+    version, entries = _next_version(spark, root), []
+    if _read_manifest(spark, root) is None and base is not None:
+        entries.append((version, "base", "", base))
         old = spark.read.parquet(base).select(*cols)
     else:
-        old = read_store(spark, root, partition_col)
-        old = old.select(*cols) if old is not None else None
-    # The partition values touched by this upsert: a handful of project ids.
-    touched = sorted({r[0] for r in new.select(partition_col).distinct().collect()} | set(replace or []))
-    if old is None:
-        merged = new
-    else:
-        keep = old.filter(F.col(partition_col).isin(touched))
-        if replace:
-            keep = keep.filter(~F.col(partition_col).isin(list(replace)))
-        merged = merge_facts(keep, new, key)
-    folder = f"{root}/v={version}-{uuid.uuid4().hex[:8]}"
-    order = sort_by if sort_by is not None else (["ensemble_id"] if "ensemble_id" in cols else [])
-    # adaptive execution splits a partition value with most of the rows over several tasks and files
-    out = merged.hint("rebalance", partition_col)
-    if order:
-        out = out.sortWithinPartitions(*order)
-    out.write.mode("errorifexists").partitionBy(partition_col).parquet(folder)
-    # Folder of each written partition as the writer named it (values may be escaped).
-    schema = merged.drop(partition_col).schema.add(partition_col, "string")
-    written = {r[partition_col]: r["dir"] for r in (
-        spark.read.schema(schema).parquet(folder)
-        .select(partition_col,
-                F.url_decode(F.regexp_extract("_metadata.file_path", r"^(.*)/[^/]*$", 1)).alias("dir"))
-        .distinct().collect())}
-    entries += [(version, "part", str(p), written.get(p, ""), dt.datetime.now()) for p in touched]
-    spark.createDataFrame(entries, _MANIFEST_SCHEMA).coalesce(1).write.mode("append").json(_manifest(root))
-    current = read_store(spark, root, partition_col)
+        old = read_store(spark, root, partition_col, key)
+    fresh = new
+    if old is not None:
+        # Only the touched ensembles are compared; what is equal in every column is not written again.
+        touched = [c for c in (partition_col, "ensemble_id") if c in key]
+        same = F.xxhash64(*[F.col(c).cast("string") if c == partition_col else F.col(c) for c in cols])
+        held = old.select(*cols).join(new.select(*touched).distinct(), touched, "left_semi").filter(
+            ~F.col(partition_col).isin(replace)).select(*key, same.alias("_same"))
+        fresh = new.withColumn("_same", same).join(held, [*key, "_same"], "left_anti").select(*cols)
+    written = _write_partitions(fresh, root, version, partition_col, sort_by if sort_by is not None else _default_order(cols))
+    entries += [(version, "part" if p in replace else "delta", p, written.get(p, "")) for p in sorted({*written, *replace})]
+    if entries:
+        _commit(spark, root, entries)
+    current = read_store(spark, root, partition_col, key)
     return current.select(*cols) if current is not None else spark.createDataFrame([], new.schema)
 
 
+def compact_store(spark: SparkSession, root: str, key: list[str] = FACT_KEY, partition_col: str = "project_id",
+                  least_deltas: int = 1) -> list[str]:
+    """Fold the deltas of every project that has ``least_deltas`` or more into its settled rows.
+
+    Returns the projects that were rewritten. The rows of the store stay the same.
+    """
+    state = _state(spark, root)
+    due = sorted(p for p, paths in state.deltas.items() if len(paths) >= least_deltas)
+    if due:
+        version = _next_version(spark, root)
+        rows = read_store(spark, root, partition_col, key).filter(F.col(partition_col).isin(due))
+        written = _write_partitions(rows, root, version, partition_col, _default_order(rows.columns))
+        _commit(spark, root, [(version, "part", p, written.get(p, "")) for p in due])
+    return due
+
+
 def register_projects(registry: DataFrame, root: str) -> DataFrame:
     """Upsert the registry by project id and write one JSON document per project.
 
-    A newer submission replaces an older one; an older one never replaces a newer one.
+    A newer submission replaces an older one; an older one never replaces a newer
+    one. Requests without a project id are reported as Parquet under ``without_project``.
     """
     spark = registry.sparkSession
-    old = read_store(spark, f"{root}/table")
+    nameless = registry.filter(F.col("project_id").isNull())
+    if not nameless.isEmpty():
+        nameless.write.mode("append").parquet(f"{root}/without_project")
+    registry = registry.filter(F.col("project_id").isNotNull())
+    old = read_store(spark, f"{root}/table", key=["project_id"])
     if old is not None:
         both = old.select(*registry.columns).unionByName(registry)
         best = both.groupBy("project_id").agg(F.max(F.struct("submitted_at", "request_id")).alias("_w"))

@@ -1,8 +1,13 @@
 """Snapshot upserts: insert-or-replace on the fact key, idempotent, never deleting."""
 
+from pathlib import Path
+
+import pytest
 from pyspark.sql import functions as F
 
-from spatialep.sinks.store import current_snapshot, merge_facts, read_store, upsert_snapshot
+from spatialep.sinks import store
+from spatialep.sinks.store import (compact_store, current_snapshot, merge_facts, read_store, register_projects,
+                                   upsert_snapshot)
 
 KEY = "project_id string, ensemble_id string, region_id string, gene_id string, enh_id string, avg_dist double"
 
@@ -67,3 +72,64 @@ def test_awkward_project_ids_survive(spark, scratch):
     upsert_snapshot(root, frame(spark, [("007", "e", "r", "g2", "x", 9.0)]))
     rows = {(r.project_id, r.gene_id) for r in read_store(spark, root).collect()}
     assert rows == {(p, "g") for p in ids} | {("007", "g2")}
+
+
+def files_under(folder):
+    return {str(p) for p in Path(folder).rglob("*.parquet")}
+
+
+def test_an_upsert_writes_only_what_changed(spark, scratch):
+    root = f"{scratch}/store"
+    frame(spark, [("p", f"e{k % 3}", "r", f"g{k}", "x", float(k)) for k in range(30)]).write.parquet(f"{scratch}/base")
+    upsert_snapshot(root, frame(spark, [("p", "e9", "r", "g1", "x", 1.0), ("p", "e0", "r", "g0", "x", 0.0)]), base=f"{scratch}/base")
+    written = files_under(root)
+    assert [r.ensemble_id for r in spark.read.parquet(*written).collect()] == ["e9"]  # e0 holds the same fact already
+    upsert_snapshot(root, frame(spark, [("p", "e9", "r", "g1", "x", 1.0)]))
+    assert files_under(root) == written
+    upsert_snapshot(root, frame(spark, [("p", "e9", "r", "g1", "x", 2.0), ("p", "e1", "r", "g1", "x", 7.0)]))
+    rows = {(r.ensemble_id, r.gene_id): r.avg_dist for r in read_store(spark, root).collect()}
+    assert len(rows) == read_store(spark, root).count() == 31 and rows["e9", "g1"] == 2 and rows["e1", "g1"] == 7
+
+
+def test_compaction_keeps_the_rows(spark, scratch):
+    root = f"{scratch}/store"
+    frame(spark, [(p, "e", "r", f"g{k}", "x", float(k)) for p in "pq" for k in range(5)]).write.parquet(f"{scratch}/base")
+    for k in range(3):
+        upsert_snapshot(root, frame(spark, [("p", "e", "r", f"g{k}", "x", 10.0 + k), ("p", "f", "r", "g", "x", float(k))]),
+                        base=f"{scratch}/base")
+    before = sorted(read_store(spark, root).collect())
+    assert compact_store(spark, root, least_deltas=4) == [] and compact_store(spark, root) == ["p"]
+    assert sorted(read_store(spark, root).collect()) == before and compact_store(spark, root) == []
+    upsert_snapshot(root, frame(spark, [("p", "f", "r", "g", "x", 99.0)]))
+    assert {r.avg_dist for r in read_store(spark, root).filter("ensemble_id = 'f'").collect()} == {99.0}
+
+
+def test_an_interrupted_compaction_changes_nothing(spark, scratch, monkeypatch):
+    root = f"{scratch}/store"
+    for k in range(2):
+        upsert_snapshot(root, frame(spark, [("p", "e", "r", "g", "x", float(k))]))
+
+    def stop(*_):
+        raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "_commit", stop)
+        with pytest.raises(RuntimeError):
+            compact_store(spark, root)
+    assert [r.avg_dist for r in read_store(spark, root).collect()] == [1.0]
+    assert compact_store(spark, root) == ["p"] and [r.avg_dist for r in read_store(spark, root).collect()] == [1.0]
+
+
+def test_replaced_projects_hold_exactly_the_new_rows(spark, scratch):
+    root = f"{scratch}/store"
+    upsert_snapshot(root, frame(spark, [("p", "e", "r", "g1", "x", 1.0), ("q", "e", "r", "g1", "x", 1.0)]))
+    upsert_snapshot(root, frame(spark, [("p", "e", "r", "g2", "x", 2.0)]))
+    upsert_snapshot(root, frame(spark, [("p", "e", "r", "g2", "x", 2.0)]), replace=["p", "q"])
+    assert [(r.project_id, r.gene_id) for r in read_store(spark, root).collect()] == [("p", "g2")]
+
+
+def test_requests_without_a_project_are_reported(spark, scratch):
+    rows = [("a", 1, 5), (None, 2, 5), (None, 3, 5), ("b", 4, 5)]
+    register_projects(spark.createDataFrame(rows, "project_id string, request_id long, submitted_at long"), scratch)
+    assert sorted(r.project_id for r in read_store(spark, f"{scratch}/table", key=["project_id"]).collect()) == ["a", "b"]
+    assert sorted(r.request_id for r in spark.read.parquet(f"{scratch}/without_project").collect()) == [2, 3]
