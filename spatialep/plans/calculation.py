@@ -206,12 +206,15 @@ def candidate_pairs(datasets: DataFrame, genes: DataFrame, enhancers: DataFrame,
 
 def calculate_distances(requests: DataFrame, heads: DataFrame, beads: DataFrame, atlas: DataFrame,
                         annotation: DataFrame, gtf_lines: DataFrame,
-                        run_ts: dt.datetime | None = None, strict: bool = False) -> dict[str, DataFrame]:
+                        run_ts: dt.datetime | None = None, strict: bool = False,
+                        tracks: DataFrame | None = None) -> dict[str, DataFrame]:
     """Facts for every current request, plus the rejected datasets and excluded genes.
 
     The requested datasets (a row for each dataset of a project) feed five
     branches of the plan, so they are checkpointed once instead of being
-    re-derived from the nested requests in each branch.
+    re-derived from the nested requests in each branch. Only beads of requested
+    ensembles are read on. ``tracks``, if given, are stored bead tracks
+    (``spatialep.sinks.bucketed``), which then need not be built from ``beads``.
     """
     datasets, rejected = requested_datasets(requests, heads)
     datasets = freeze(datasets)
@@ -223,8 +226,14 @@ def calculate_distances(requests: DataFrame, heads: DataFrame, beads: DataFrame,
     genes = load_gene_sets(annotation, gtf_lines, gene_req)
     g, excluded = genes_in_ensembles(datasets, genes)
     e = enhancers_in_ensembles(datasets, enh)
-    tracks = bead_tracks(beads)
-    n_models = model_lists(beads).select("ensemble_id", F.size("models").cast("int").alias("number_bins"))
+    asked = datasets.select("ensemble_id").distinct()
+    if tracks is None:
+        beads = beads.join(asked, "ensemble_id", "left_semi")
+        tracks = bead_tracks(beads)
+        n_models = model_lists(beads).select("ensemble_id", F.size("models").cast("int").alias("number_bins"))
+    else:
+        n_models = tracks.join(asked, "ensemble_id", "left_semi").groupBy("ensemble_id").agg(
+            F.max(F.size("track")).cast("int").alias("number_bins"))
     pairs = candidate_pairs(datasets.join(n_models, "ensemble_id", "left"), g, e, tracks)
     stamp = F.lit(run_ts if run_ts is not None else default_run_ts(requests)).cast("timestamp_ntz")
     n = F.coalesce(F.col("number_bins"), F.lit(0))

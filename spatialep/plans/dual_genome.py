@@ -100,7 +100,8 @@ def dual_genome_pairs(requests: DataFrame, heads: DataFrame, beads: DataFrame, a
     e = e.select("project_id", "ref_id", "mod_id", "enh_id", "enh_loci", centre_ref.alias("centre_ref"),
                  bin_of(centre_ref, F.col("ref_first"), F.col("ref_res")).alias("e_bin_ref"),
                  bin_of(centre_mod, F.col("mod_first"), F.col("mod_res")).alias("e_bin_mod"))
-    tracks = bead_tracks(beads)
+    asked = couples.select(F.explode(F.array("ref_id", "mod_id")).alias("ensemble_id")).distinct()
+    tracks = bead_tracks(beads.join(asked, "ensemble_id", "left_semi"))
 
     def attach(df, ens, pos, name):
         keyed = df.withColumn("ensemble_id", F.col(ens))
