@@ -223,3 +223,41 @@ def nb_dispersion_profile(y: np.ndarray, mu: np.ndarray, group: np.ndarray,
         with np.errstate(divide="ignore"):
             cr = cr + np.where(total > 0, np.log(np.where(total > 0, total, 1.0)), 0.0)
     return ll - 0.5 * cr
+
+
+def nb_regression(y: np.ndarray, size: np.ndarray, design: np.ndarray, dispersion: np.ndarray,
+                  least_mean: float = 0.5) -> tuple[np.ndarray, np.ndarray]:
+    """Coefficients of a negative-binomial regression with log link, for many genes at once, and their covariances.
+
+    ``y`` and ``size`` (counts and size factors) are (genes x samples) arrays,
+    ``design`` is (genes x samples x terms), ``dispersion`` has one value per gene. The
+    likelihood is maximised by iteratively reweighted least squares; genes that
+    have converged are no longer updated. Missing counts (NaN) have no weight.
+    Expected counts are held at ``least_mean`` or more, so a condition without any
+    read has a finite coefficient.
+    """
+    known = ~np.isnan(y)
+    counts, offset = np.where(known, y, 0.0), np.log(np.where(known, size, 1.0))
+    alpha, terms = dispersion[:, None], design.shape[2]
+
+    def normal(rows: np.ndarray, mu: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        weight = np.where(known[rows], mu / (1 + alpha[rows] * mu), 0.0)
+        weighted = design[rows] * weight[:, :, None]
+        # a term that no sample of a gene tells apart keeps the coefficient 0
+        return weighted, np.einsum("gsi,gsj->gij", weighted, design[rows]) + 1e-9 * np.eye(terms)
+
+    mu = np.maximum(counts, least_mean)
+    beta, moving = np.zeros((len(y), terms)), np.arange(len(y))
+    for _ in range(200):
+        if not len(moving):
+            break
+        part = mu[moving]
+        weighted, matrix = normal(moving, part)
+        response = np.log(part) - offset[moving] + (counts[moving] - part) / part
+        new = np.linalg.solve(matrix, np.einsum("gsi,gs->gi", weighted, response)[:, :, None])[:, :, 0]
+        eta = np.einsum("gsi,gi->gs", design[moving], new) + offset[moving]
+        mu[moving] = np.maximum(np.exp(np.minimum(eta, 60.0)), least_mean)
+        still = np.abs(new - beta[moving]).max(axis=1) > 1e-10
+        beta[moving] = new
+        moving = moving[still]
+    return beta, np.linalg.inv(normal(np.arange(len(y)), mu)[1])

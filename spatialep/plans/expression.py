@@ -8,8 +8,9 @@ The model follows the negative-binomial approach of DESeq (Anders & Huber
   grid, a trend ``a0 + a1 / mean`` fitted across genes (only its two
   coefficients and the prior width reach the driver), and maximum a
   posteriori dispersions under a log-normal prior around the trend;
-* per-condition means and a Wald test of the log2 fold change, with the
-  Fisher information of the negative-binomial mean;
+* a negative-binomial regression on the condition with the size factors as
+  offsets, solved for a batch of genes at once, and a Wald test of its log2 fold
+  change;
 * Benjamini-Hochberg adjustment.
 
 Every step is a groupBy, join or Arrow batch over genes; no gene matrix is collected.
@@ -22,8 +23,11 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from spatialep.functions.ids import gene_base
 from spatialep.operators import kernels
@@ -32,7 +36,6 @@ from spatialep.session import freeze
 
 BASELINE, TARGET = "HX11", "WT05"
 ALPHA = 0.05
-PSEUDO = 0.5  # added to each condition mean so genes silent in one line get finite fold changes
 
 
 def size_factors(counts: DataFrame, lines: tuple[str, ...] = (BASELINE, TARGET)) -> DataFrame:
@@ -49,7 +52,7 @@ def size_factors(counts: DataFrame, lines: tuple[str, ...] = (BASELINE, TARGET))
 
 LOG_ALPHA_GRID = np.linspace(math.log(1e-8), math.log(10.0), 121)  # dispersion search grid (natural log)
 _PROFILE_SCHEMA = ("gene_id string, mean_base double, mean_target double, base_mean double, "
-                   "_s_base array<double>, _s_target array<double>, _disp_gene double, _ll array<double>")
+                   "_y array<double>, _sf array<double>, _g array<int>, _disp_gene double, _ll array<double>")
 
 
 def _dispersion_profiles(batches):
@@ -69,20 +72,31 @@ def _dispersion_profiles(batches):
             mu[i, :k] = np.asarray(ss) * np.where(np.asarray(gs) == 1, mt, mb)
         ll = kernels.nb_dispersion_profile(y, mu, grp, LOG_ALPHA_GRID)
         best = np.exp(LOG_ALPHA_GRID[ll.argmax(axis=1)])
-        out = pdf[["gene_id", "mean_base", "mean_target", "base_mean", "_s_base", "_s_target"]].copy()
+        out = pdf[["gene_id", "mean_base", "mean_target", "base_mean", "_y", "_sf", "_g"]].copy()
         out["_disp_gene"] = best
         out["_ll"] = list(ll)
         yield out
 
 
+@pandas_udf(StructType([StructField("lfc", DoubleType()), StructField("se", DoubleType())]))
+def _fold_change(y: pd.Series, size: pd.Series, group: pd.Series, dispersion: pd.Series) -> pd.DataFrame:
+    """Log2 fold change of the condition and its standard error, from one regression per gene."""
+    counts, sizes, groups = (pd.DataFrame(c.tolist()).to_numpy("f8") for c in (y, size, group))
+    design = np.stack([np.ones_like(groups), np.nan_to_num(groups)], axis=2)
+    beta, covariance = kernels.nb_regression(counts, sizes, design, dispersion.to_numpy("f8"))
+    return pd.DataFrame({"lfc": beta[:, 1], "se": np.sqrt(covariance[:, 1, 1])}) / math.log(2.0)
+
+
 def differential_expression(counts: DataFrame, baseline: str = BASELINE, target: str = TARGET) -> DataFrame:
     """Negative-binomial Wald test of target against baseline per gene, with BH-adjusted p-values.
 
     Gene-wise dispersions maximise the Cox-Reid adjusted likelihood over a
-    grid (the only step run in Python, on Arrow batches of genes); a trend
+    grid; a trend
     ``a0 + a1 / mean`` is fitted across genes, and each gene's final
     dispersion maximises its likelihood plus a log-normal prior centred on
-    the trend, whose width comes from the spread of gene-wise values.
+    the trend, whose width comes from the spread of gene-wise values. The fold
+    change is the condition's coefficient in a regression with that dispersion.
+    Likelihoods and regressions run in Python, on Arrow batches of genes.
     """
     c = counts.filter(F.col("cell_line").isin(baseline, target))
     sf = size_factors(c, (baseline, target))
@@ -93,8 +107,6 @@ def differential_expression(counts: DataFrame, baseline: str = BASELINE, target:
     per_gene = q.groupBy("gene_id").agg(
         F.avg(F.when(F.col("cell_line") == baseline, F.col("_q"))).alias("mean_base"),
         F.avg(F.when(F.col("cell_line") == target, F.col("_q"))).alias("mean_target"),
-        F.collect_list(F.when(F.col("cell_line") == baseline, F.col("size_factor"))).alias("_s_base"),
-        F.collect_list(F.when(F.col("cell_line") == target, F.col("size_factor"))).alias("_s_target"),
         F.collect_list(F.col("n_reads").cast("double")).alias("_y"),
         F.collect_list(F.col("size_factor")).alias("_sf"),
         F.collect_list(is_target).alias("_g"))
@@ -119,14 +131,8 @@ def differential_expression(counts: DataFrame, baseline: str = BASELINE, target:
         la.alias("log_alpha")))
     with_disp = profiles.withColumn("dispersion", F.exp(F.array_max(penalised)["log_alpha"]))
 
-    def info(s_col: str, mean_col: str):
-        return F.aggregate(s_col, F.lit(0.0), lambda acc, s: acc + (s * F.col(mean_col)) / (
-            1 + F.col("dispersion") * s * F.col(mean_col)))
-
-    with_disp = with_disp.withColumns({"_mb": F.col("mean_base") + PSEUDO, "_mt": F.col("mean_target") + PSEUDO})
-    lfc = F.log2(F.col("_mt") / F.col("_mb"))
-    se = F.sqrt(1.0 / info("_s_base", "_mb") + 1.0 / info("_s_target", "_mt")) / math.log(2.0)
-    tested = with_disp.withColumn("log2_fold_change", lfc).withColumn("lfc_se", se).withColumn(
+    tested = with_disp.withColumn("_fit", _fold_change("_y", "_sf", "_g", "dispersion")).withColumn(
+        "log2_fold_change", F.col("_fit.lfc")).withColumn("lfc_se", F.col("_fit.se")).withColumn(
         "stat", F.col("log2_fold_change") / F.col("lfc_se"))
     tested = tested.withColumn("pvalue", erfc(F.abs(F.col("stat")) / math.sqrt(2.0)))
     untested = per_gene.filter(~expressed).select(
