@@ -51,12 +51,11 @@ def parse_region(text: Column) -> dict[str, Column]:
     The reason is null for a valid region, else ``malformed``, ``not_integer``,
     ``negative`` or ``start_not_before_end``.
     """
-    m = F.regexp_extract(text, r"^([^:]+):([^-]+)-(.+)$", 0) != ""
+    m = F.regexp_extract(text, r"^([^:]+):([^-:]+)-([^:]+)$", 0) != ""
     chrom = F.regexp_extract(text, r"^([^:]+):", 1)
     raw_start = F.regexp_extract(text, r"^[^:]+:([^-]+)-", 1)
     raw_end = F.regexp_extract(text, r"^[^:]+:[^-]+-(.+)$", 1)
-    start = raw_start.try_cast("bigint")
-    end = raw_end.try_cast("bigint")
+    start, end = (F.when(raw.rlike("^-?[0-9]+$"), raw.try_cast("bigint")) for raw in (raw_start, raw_end))
     reason = (F.when(text.isNull() | ~m, F.lit("malformed"))
               .when(start.isNull() | end.isNull(), F.lit("not_integer"))
               .when((start < 0) | (end < 0), F.lit("negative"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spatialep.operators.ranking import union_cohorts
-from spatialep.plans import audit, calculation, chromatin, dual_genome, enrichment, expression, repack
+from spatialep.plans import audit, calculation, chromatin, dual_genome, enrichment, expression, repack, structures
 from spatialep.plans import facts as fact_plans
 from spatialep.plans import links as link_plans
 from spatialep.plans import requests as req_plans
@@ -104,6 +104,16 @@ def enhancer_score_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact_plans.enhancer_score_correlation(_facts(spark, data_dir))
 
 
+def score_shift_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per compared pair, the shift between both genomes that its enhancer's score predicts within its region."""
+    return fact_plans.score_shift_fit(_facts(spark, data_dir))
+
+
+def cell_line_distance_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which stored pairs lie at different distances in different cell lines, corrected for the number of pairs."""
+    return fact_plans.cell_line_distance_test(_facts(spark, data_dir))
+
+
 # --- links --------------------------------------------------------------------
 
 def parse_link_calls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,6 +214,16 @@ def distance_distribution_summary(spark: SparkSession, data_dir: str) -> DataFra
     return link_plans.distance_distribution_summary(_summary(spark, data_dir))
 
 
+def distance_density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Density curves of closest distance per cell line and link status, as drawn in violin plots."""
+    return link_plans.distance_density_curves(_summary(spark, data_dir))
+
+
+def link_closeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether linked pairs are closer in 3D than unlinked pairs as far apart along the chromosome."""
+    return link_plans.link_closeness(_facts(spark, data_dir), _links(spark, data_dir))
+
+
 def gene_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per gene, closest distance in HX11 against WT05: differences, log ratio, normalised values and class move."""
     return link_plans.gene_contrast(_summary(spark, data_dir))
@@ -250,7 +270,7 @@ def refresh_distance_store(spark: SparkSession, data_dir: str, out_dir: str | No
 def stage_pair_chunks(spark: SparkSession, data_dir: str, out_dir: str | None = None, run_ts=None) -> DataFrame:
     """Candidate pairs written per project and ensemble in files of at most the project's chunk size."""
     requests, heads, beads, atlas, annotation, gtf = _calc_inputs(spark, data_dir)
-    datasets, _ = calculation.requested_datasets(requests, heads)
+    datasets = freeze(calculation.requested_datasets(requests, heads)[0])
     enh_req = datasets.select(F.col("enhancer_dataset").alias("dataset"),
                               F.col("enhancer_type").alias("dataset_type")).distinct()
     gene_req = datasets.select(F.col("gene_dataset").alias("dataset"),
@@ -261,7 +281,7 @@ def stage_pair_chunks(spark: SparkSession, data_dir: str, out_dir: str | None =
     pairs = calculation.candidate_pairs(datasets, g, e).withColumn(
         "project_executed_at", F.lit(stamp).cast("timestamp_ntz"))
     root = out_dir or run_folder(spark, "stage_pair_chunks")
-    write_chunks(pairs.select(*calculation.PAIR_COLUMNS, "chunk_size"), root)
+    write_chunks(pairs.select(*calculation.PAIR_COLUMNS, "chunk_size"), root, datasets)
     return spark.read.schema(pairs.schema).parquet(root).select(*calculation.PAIR_COLUMNS)
 
 
@@ -390,6 +410,21 @@ def assemble_ensemble_tracks(spark: SparkSession, data_dir: str, out_dir: str |
     return tracks
 
 
+def _tracks(spark, data_dir):
+    return packed.assemble_ensemble_tracks(read_table(spark, data_dir, "ensemble_beads"),
+                                           read_table(spark, data_dir, "ensemble_heads"))[0]
+
+
+def ensemble_distance_maps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean 3D distance of any two beads of each valid ensemble, against others as far apart along the chromosome."""
+    return structures.ensemble_distance_maps(_tracks(spark, data_dir), read_table(spark, data_dir, "ensemble_heads"))
+
+
+def representative_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Models of each valid ensemble from the most typical to the most unlike the others."""
+    return structures.representative_models(read_table(spark, data_dir, "ensemble_beads"), _tracks(spark, data_dir))
+
+
 def select_model(spark: SparkSession, data_dir: str, i: int = 2, out_dir: str | None = None) -> DataFrame:
     """Beads of the i-th model (0-based, numeric order) per ensemble; bounds failures reported."""
     rows, failed = packed.select_model(read_table(spark, data_dir, "ensemble_beads"), i)

@@ -1,7 +1,9 @@
-"""Distribution summaries: exact quantiles and fixed-width histograms per group."""
+"""Distribution summaries: exact quantiles, fixed-width histograms and density curves per group."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,3 +40,26 @@ def histogram(df: DataFrame, keys: list[str], value: str, bounds: DataFrame, bin
     return per_bin.groupBy(*keys).agg(as_map.alias("_m")).select(
         *keys, F.transform(F.sequence(F.lit(1), F.lit(bins)),
                            lambda i: F.coalesce(F.element_at("_m", i), F.lit(0).cast("bigint"))).alias("hist"))
+
+
+def density_curve(df: DataFrame, keys: list[str], value: str, least: int = 3, points: int = 100) -> DataFrame:
+    """Gaussian kernel density of ``value`` per group at ``points`` equally spaced places.
+
+    The bandwidth is the sample standard deviation times n^(-1/5), and the curve
+    reaches two bandwidths beyond the extremes. Groups with fewer than ``least``
+    values or with equal values only have no curve. Each row meets every place,
+    but the sums are formed before anything is shuffled.
+    """
+    known = df.filter(F.col(value).isNotNull())
+    groups = known.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.stddev_samp(value).alias("_s"), F.min(value).alias("_low"), F.max(value).alias("_high"))
+    width = F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2))
+    groups = groups.filter((F.col("_n") >= least) & (F.col("_low") < F.col("_high"))).withColumn("_h", width)
+    low, high = F.col("_low") - 2 * F.col("_h"), F.col("_high") + 2 * F.col("_h")
+    placed = groups.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1)))).withColumn(
+        "x", low + (high - low) * F.col("point") / (points - 1)).select(*keys, "point", "x", "_n", "_h")
+    away = (F.col("x") - F.col(value)) / F.col("_h")
+    near = F.exp(-away * away / 2) / (F.col("_n") * F.col("_h") * math.sqrt(2 * math.pi))
+    # one row per group and place: broadcast when its measured size allows
+    return known.select(*keys, value).join(placed, keys).groupBy(*keys, "point").agg(
+        F.first("x").alias("x"), F.sum(near).alias("density"))

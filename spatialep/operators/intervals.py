@@ -2,10 +2,9 @@
 
 Catalyst plans a range predicate only as a residual filter on an equi-join,
 so joining features to regions (or segments) on chromosome alone compares
-every feature with every region of that chromosome. Both joins below add a
-fixed-width genomic bucket to the equi-join key: each region (or segment) is
-replicated once per bucket it touches, and each feature is matched only
-against the regions sharing its bucket.
+every feature with every region of that chromosome. The joins below add a genomic bin to the
+equi-join key: each region (or segment) is repeated once per bin it touches, and
+each feature is matched only against the regions sharing its bin.
 """
 
 from __future__ import annotations
@@ -14,31 +13,54 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET = 1_000_000
-# Thousands of ensembles may cover one region; their rows are dealt over so many keys per bucket.
-SLICES = 8
+DEFAULT_BIN = 131_072
+LEVELS = 4
+# Thousands of ensembles may cover one region; so many of them are joined in one task.
+CROWD = 1000
 
 
 def _buckets(start: Column, end: Column, width: int) -> Column:
     return F.sequence(F.floor(start / width).cast("bigint"), F.floor(end / width).cast("bigint"))
 
 
+def _nested_bin(start: Column, end: Column, width: int) -> Column:
+    """The smallest bin that holds both positions: its level and number in one value."""
+    found = F.lit(LEVELS).cast("bigint")
+    for level in reversed(range(LEVELS)):
+        number = F.floor(start / (width * 8 ** level)).cast("bigint")
+        found = F.when(number == F.floor(end / (width * 8 ** level)), number * (LEVELS + 1) + level).otherwise(found)
+    return found
+
+
+def _touched_bins(start: Column, end: Column, width: int) -> Column:
+    """The bins of every level that an interval touches."""
+    def numbered(level: int) -> Column:
+        return F.transform(_buckets(start, end, width * 8 ** level), lambda n: n * (LEVELS + 1) + level)
+
+    return F.concat(*map(numbered, range(LEVELS)), F.array(F.lit(LEVELS).cast("bigint")))
+
+
 def contained_in(features: DataFrame, regions: DataFrame, keys: list[str],
                  f_start: str, f_end: str, r_start: str, r_end: str,
-                 width: int = DEFAULT_BUCKET) -> DataFrame:
+                 width: int = DEFAULT_BIN) -> DataFrame:
     """Features lying wholly inside a region (``r_start <= f_start`` and ``f_end <= r_end``).
 
     ``keys`` are equi-join columns present in both inputs (e.g. dataset and
-    chromosome). A contained feature starts inside the region, so bucketing
-    the feature by its start finds each match exactly once. Regions of one
-    bucket are divided into slices by a hash of the row, and each feature is
-    repeated per slice, so that a much-studied region is not one task's work.
+    chromosome). Bins are nested, each level eight times as wide as the one
+    below. A feature is kept once, in the smallest bin that holds it; a region is
+    repeated for all bins that it touches, so each match is found exactly once.
+    Where more than ``CROWD`` regions share a bin, they are divided over several
+    tasks and only the features of that bin are repeated.
     """
-    r = regions.withColumn("_slice", F.pmod(F.xxhash64(*regions.columns), F.lit(SLICES)).cast("int")).withColumn(
-        "_bucket", F.explode(_buckets(F.col(r_start), F.col(r_end), width)))
-    f = features.withColumn("_bucket", F.floor(F.col(f_start) / width).cast("bigint")).withColumn(
-        "_slice", F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))))
+    r = regions.withColumn("_bin", F.explode(_touched_bins(F.col(r_start), F.col(r_end), width)))
+    crowded = r.groupBy(*keys, "_bin").agg(F.ceil(F.count(F.lit(1)) / CROWD).cast("int").alias("_slices")).filter("_slices > 1")
+    r = r.join(crowded, [*keys, "_bin"], "left").withColumn(
+        "_slice", F.coalesce(F.pmod(F.xxhash64(*regions.columns), "_slices").cast("int"), F.lit(0))).drop("_slices")
+    f = features.withColumn("_bin", _nested_bin(F.col(f_start), F.col(f_end), width)).join(
+        crowded, [*keys, "_bin"], "left").withColumn(
+        "_slice", F.explode(F.sequence(F.lit(0), F.coalesce("_slices", F.lit(1)) - 1))).drop("_slices")
     cond = (F.col(r_start) <= F.col(f_start)) & (F.col(f_end) <= F.col(r_end))
-    return f.join(r, [*keys, "_bucket", "_slice"]).filter(cond).drop("_bucket", "_slice")
+    return f.join(r, [*keys, "_bin", "_slice"]).filter(cond).drop("_bin", "_slice")
 
 
 def overlapping(features: DataFrame, segments: DataFrame, keys: list[str],

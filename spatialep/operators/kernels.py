@@ -261,3 +261,47 @@ def nb_regression(y: np.ndarray, size: np.ndarray, design: np.ndarray, dispersio
         beta[moving] = new
         moving = moving[still]
     return beta, np.linalg.inv(normal(np.arange(len(y)), mu)[1])
+
+
+def chi_square_sf(x: np.ndarray, freedom: np.ndarray) -> np.ndarray:
+    """Upper tail of the chi-square distribution for whole degrees of freedom, elementwise.
+
+    Starts from the closed forms for one and two degrees and adds two at a time.
+    """
+    half, freedom = np.asarray(x, dtype=float) / 2.0, np.asarray(freedom)
+    odd = freedom % 2 == 1
+    tail = np.where(odd, erfc(np.sqrt(half)), np.exp(-half))
+    shape = np.where(odd, 0.5, 1.0)
+    for _ in range(int(freedom.max(initial=1) - 1) // 2):
+        with np.errstate(divide="ignore"):
+            step = np.exp(shape * np.log(half) - half - lgamma(shape + 1.0))
+        tail = np.where(2 * shape < freedom, tail + step, tail)
+        shape = shape + 1.0
+    return tail
+
+
+def kruskal_wallis(values: np.ndarray, group: np.ndarray, test: np.ndarray, tests: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Kruskal-Wallis statistic of many tests at once, with its p-value and the group of the smallest mean.
+
+    ``test`` and ``group`` number the test and the group of each value. The statistic is
+    corrected for ties; it is 0 where all values are equal.
+    """
+    order = np.lexsort((values, test))
+    values, group, test = values[order], group[order], test[order]
+    fresh = np.flatnonzero(np.append(True, (np.diff(values) != 0) | (np.diff(test) != 0)))
+    run = np.diff(np.append(fresh, len(values)))
+    n = np.bincount(test, minlength=tests)
+    before = np.cumsum(n) - n
+    rank = np.repeat(fresh + (run + 1) / 2.0, run) - before[test]
+    groups = int(group.max(initial=0)) + 1
+    cell = test * groups + group
+    size = np.bincount(cell, minlength=tests * groups).reshape(tests, groups)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        mean_rank = np.bincount(cell, rank, tests * groups).reshape(tests, groups) / size
+        mean = np.bincount(cell, values, tests * groups).reshape(tests, groups) / size
+        spread = np.where(size > 0, size * (mean_rank - (n[:, None] + 1) / 2.0) ** 2, 0.0).sum(axis=1)
+        ties = np.bincount(test[fresh], run.astype(float) ** 3 - run, tests)
+        h = 12.0 * spread / (n * (n + 1.0)) / (1.0 - ties / (n.astype(float) ** 3 - n))
+    h = np.where(np.isfinite(h) & (ties < n.astype(float) ** 3 - n), h, 0.0)
+    p = chi_square_sf(h, np.maximum((size > 0).sum(axis=1) - 1, 1))
+    return h, np.where(h > 0, p, 1.0), np.where(size > 0, mean, np.inf).argmin(axis=1)

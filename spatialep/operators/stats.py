@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from spatialep.operators import kernels
 
@@ -49,6 +49,24 @@ _corr_p = _corr_p.asNondeterministic()
 _erfc_udf = _erfc_udf.asNondeterministic()
 
 
+@pandas_udf(StructType([StructField("h", DoubleType()), StructField("p", DoubleType()), StructField("closest", IntegerType())]))
+def _kruskal(values: pd.Series, groups: pd.Series) -> pd.DataFrame:
+    size = values.map(len).to_numpy()
+    if not len(size):
+        return pd.DataFrame({"h": [], "p": [], "closest": []})
+    h, p, closest = kernels.kruskal_wallis(np.concatenate(values.to_numpy()), np.concatenate(groups.to_numpy()),
+                                           np.repeat(np.arange(len(size)), size), len(size))
+    return pd.DataFrame({"h": h, "p": p, "closest": closest})
+
+
+def kruskal_wallis(values: Column, groups: Column) -> Column:
+    """struct(h, p, closest) of a Kruskal-Wallis test between the groups (numbered from 0) of an array's values.
+
+    ``closest`` is the group with the smallest mean. No value may be null.
+    """
+    return _kruskal(values, groups)
+
+
 def mann_whitney_p(u: Column, n1: Column, n2: Column, tie_term: Column) -> Column:
     """Two-sided Mann-Whitney p-value from U, sample sizes and sum(t^3 - t)."""
     return _mw_p(u.cast("double"), n1.cast("double"), n2.cast("double"), tie_term.cast("double"))

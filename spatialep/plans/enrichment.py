@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from pyspark.sql.types import DoubleType
 
 from spatialep.operators import kernels
 from spatialep.operators.stats import benjamini_hochberg
+from spatialep.session import written
 
 BACKGROUND = 20000
 
@@ -25,7 +25,8 @@ _hyper_sf = _hyper_sf.asNondeterministic()
 
 def gene_set_enrichment(symbols: DataFrame, members: DataFrame, background: int = BACKGROUND) -> DataFrame:
     """Per (library, term) with at least one hit: k, K, p, BH padj, odds ratio, combined score, hits."""
-    genes = symbols.select("symbol").dropna().distinct()
+    # The gene list and the tested terms are small and used several times.
+    genes = written(symbols.select("symbol").dropna().distinct(), "enriched_genes")
     n = genes.count()
     terms = members.select("library", "term", "symbol").distinct()
     sizes = terms.groupBy("library", "term").agg(F.count(F.lit(1)).alias("term_size"))
@@ -38,8 +39,8 @@ def gene_set_enrichment(symbols: DataFrame, members: DataFrame, background: int
                         ((big_k - kk) * (F.lit(n) - kk)).cast("double"))
     odds = F.when(((big_k - kk) * (F.lit(n) - kk)) != 0, odds)
     j = j.withColumn("odds", odds).withColumn("combined", -F.log(F.col("p")) * F.col("odds"))
-    adjusted = benjamini_hochberg(j, ["library"], "p", "padj")
-    return adjusted.select("library", "term", "k", "term_size", "p", "padj", "odds", "combined", "hits"), n
+    adjusted = benjamini_hochberg(written(j, "tested_terms"), ["library"], "p", "padj")
+    return written(adjusted.select("library", "term", "k", "term_size", "p", "padj", "odds", "combined", "hits"), "enriched_terms"), n
 
 
 def top_terms(enriched: DataFrame, list_size: int, k: int = 10) -> DataFrame:

@@ -12,8 +12,12 @@ from pyspark.sql import functions as F
 from spatialep.functions.arrays import array_abs_diff, array_moments
 from spatialep.functions.cohort import with_cohort
 from spatialep.functions.ids import gene_base
+from spatialep.functions.regions import parse_region
+from spatialep.operators.intervals import contained_in
 from spatialep.operators.ranking import top_k
-from spatialep.operators.stats import correlation_p, mann_whitney_arrays, mann_whitney_p
+from spatialep.operators.stats import (benjamini_hochberg, correlation_p, kruskal_wallis, linear_fit,
+                                       mann_whitney_arrays, mann_whitney_p)
+from spatialep.session import written
 from spatialep.sources.links import parse_link_calls
 
 
@@ -97,27 +101,32 @@ def facts_for_link_keys(facts: DataFrame, links: DataFrame) -> DataFrame:
 _PAIR = ["project_id", "cell_line", "species", "region_id", "gene_id", "enh_id"]
 
 
-def _ref_mod_join(facts: DataFrame, value: str = "dist", name: str = "dist") -> DataFrame:
-    """SQL expression ``value`` of each pair in the reference and in the variant genome, as ``<name>_ref`` and ``<name>_mod``."""
+def _ref_mod_join(facts: DataFrame, value: str = "dist", name: str = "dist", also: tuple[str, ...] = ()) -> DataFrame:
+    """SQL expression ``value`` of each pair in the reference and in the variant genome, as ``<name>_ref`` and ``<name>_mod``.
+
+    ``also`` names further columns that are taken from the reference fact.
+    """
     f = with_cohort(facts.select("project_id", "project_cell_lines", "ensemble_id", "region_id",
-                                 "gene_id", "enh_id", F.expr(value).alias("_value")))
-    ref = f.filter(F.col("variant") == "ref").select(*_PAIR, F.col("_value").alias(f"{name}_ref"))
+                                 "gene_id", "enh_id", F.expr(value).alias("_value"), *also))
+    ref = f.filter(F.col("variant") == "ref").select(*_PAIR, F.col("_value").alias(f"{name}_ref"), *also)
     mod = f.filter(F.col("variant") == "mod").select(*_PAIR, F.col("_value").alias(f"{name}_mod"))
     return ref.join(mod, _PAIR)
 
 
-def compare_ref_mod(facts: DataFrame) -> tuple[DataFrame, DataFrame]:
+def compare_ref_mod(facts: DataFrame, also: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Per pair, ref against mod distance arrays; and the pairs rejected for unequal lengths.
 
+    ``also`` names columns of the reference fact that the result carries.
+
     The rejected pairs are found from the lengths alone, so their arrays are not shuffled again.
     """
     rejected = _ref_mod_join(facts, "size(dist)", "n").filter(F.col("n_ref") != F.col("n_mod"))
-    joined = _ref_mod_join(facts)
+    joined = _ref_mod_join(facts, also=also)
     d = array_abs_diff(F.col("dist_ref"), F.col("dist_mod"))
     moments = joined.filter(F.size("dist_ref") == F.size("dist_mod")).select(
-        *_PAIR, array_moments(F.col("dist_ref")).alias("_ref"), array_moments(F.col("dist_mod")).alias("_mod"),
+        *_PAIR, *also, array_moments(F.col("dist_ref")).alias("_ref"), array_moments(F.col("dist_mod")).alias("_mod"),
         array_moments(d).alias("_diff"))
-    result = moments.select(*_PAIR, *[F.col(f"_{side}.{of}").alias(f"{name}_{side}") for side in ("ref", "mod", "diff")
+    result = moments.select(*_PAIR, *also, *[F.col(f"_{side}.{of}").alias(f"{name}_{side}") for side in ("ref", "mod", "diff")
                                       for of, name in (("mean", "avg"), ("var", "var"))])
     return result, rejected
 
@@ -147,6 +156,21 @@ def gene_bonferroni_mean(tests: DataFrame) -> DataFrame:
         F.avg(F.least(F.lit(1.0), F.col("p") * F.col("_n"))).alias("value")))
 
 
+def facts_in_regions(facts: DataFrame, regions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Facts whose gene and enhancer both lie inside a region given as text (column ``region_text``); and rejected texts.
+
+    A text such as ``7:1200000-3400000`` names a chromosome, with or without ``chr``,
+    and whole numbers, the first smaller. Repeated texts count once.
+    """
+    parsed = regions.select("region_text").distinct().select("region_text", *[c.alias(k) for k, c in parse_region(F.col("region_text")).items()])
+    f = facts.filter(F.col("gene_chr") == F.col("enh_chr")).select(
+        "project_id", "ensemble_id", "region_id", "gene_id", "enh_id", "avg_dist", F.col("gene_chr").alias("chromosome"),
+        F.least("gene_start", "enh_start").alias("_from"), F.greatest("gene_end", "enh_end").alias("_to"))
+    found = contained_in(f, parsed.filter("reason IS NULL").drop("reason"), ["chromosome"], "_from", "_to", "start", "end")
+    return (found.select("region_text", "project_id", "ensemble_id", "region_id", "gene_id", "enh_id", "avg_dist"),
+            parsed.filter("reason IS NOT NULL").select("region_text", "reason"))
+
+
 def region_mismatches(facts: DataFrame) -> DataFrame:
     """Pairs modelled under different regions in the two species, per cell line."""
     f = (with_cohort(facts.select("project_cell_lines", "ensemble_id", "region_id", "gene_id", "enh_id"))
@@ -177,6 +201,41 @@ def top_variant_shift(compared: DataFrame, a: str = "HX11", b: str = "KM27", spe
     return ranked.select("rank", "gene_id", "shift_a", "shift_b", "abs_diff")
 
 
+def score_shift_fit(facts: DataFrame) -> DataFrame:
+    """The shift between both genomes that an enhancer's score predicts, by one line for each project, cohort and region.
+
+    Without different scores in a region there is no line, and the fitted values are null.
+    """
+    group = ["project_id", "cell_line", "species", "region_id"]
+    compared = written(compare_ref_mod(facts, also=("enh_score",))[0].select(*_PAIR, "enh_score", "avg_diff", "var_diff"), "score_shift")
+    fitted = linear_fit(compared, group, "enh_score", "avg_diff", "fitted_avg_diff").drop("slope", "intercept")
+    fitted = linear_fit(fitted, group, "enh_score", "var_diff", "fitted_var_diff")
+    return fitted.select(*_PAIR, "enh_score", "avg_diff", "fitted_avg_diff", "var_diff", "fitted_var_diff")
+
+
+def cell_line_distance_test(facts: DataFrame) -> DataFrame:
+    """Kruskal-Wallis test of each pair's distances between cell lines, over all models of all its facts.
+
+    Pairs measured in one cell line only are left out. ``padj`` corrects for all
+    pairs of a species and genome. A pair's values meet in one row; they are as
+    many as it has models.
+    """
+    pair = ["species", "variant", "region_id", "gene_id", "enh_id"]
+    f = with_cohort(facts.select("project_cell_lines", "ensemble_id", "region_id", "gene_id", "enh_id",
+                                 F.array_compact("dist").alias("values")))
+    met = f.filter((F.size("values") > 0) & F.col("cell_line").isNotNull()).groupBy(*pair).agg(
+        F.array_sort(F.collect_set("cell_line")).alias("lines"), F.collect_list(F.struct("cell_line", "values")).alias("_facts"))
+    of_line = F.flatten(F.transform("_facts", lambda f: F.array_repeat(
+        F.array_position(F.col("lines"), f["cell_line"]).cast("int") - 1, F.size(f["values"]))))
+    tested = met.filter(F.size("lines") > 1).select(
+        *pair, "lines", F.flatten("_facts.values").alias("values"), of_line.alias("of_line")).select(
+        *pair, "lines", F.size("values").cast("bigint").alias("n_values"), kruskal_wallis(F.col("values"), F.col("of_line")).alias("_t"))
+    adjusted = benjamini_hochberg(tested.select(
+        *pair, F.size("lines").alias("n_lines"), "n_values", "_t.h", "_t.p",
+        F.get("lines", F.col("_t.closest")).alias("closest_line")), ["species", "variant"], "p")
+    return adjusted.select(*pair, "n_lines", "n_values", "h", "p", "padj", "closest_line")
+
+
 def enhancer_score_correlation(facts: DataFrame) -> DataFrame:
     """Per cohort: Pearson r of enhancer score with mean and variance of distance, and a fitted line."""
     key = ["cell_line", "species", "variant"]

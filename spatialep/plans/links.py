@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from spatialep.functions.cohort import with_cohort
 from spatialep.functions.ids import gene_base
 from spatialep.functions.labels import class_move, link_status, significance_label
-from spatialep.operators.distributions import exact_quantiles, histogram
+from spatialep.operators.distributions import density_curve, exact_quantiles, histogram
 from spatialep.operators.ranking import ranked_rows
 from spatialep.operators.stats import mann_whitney_groups
 from spatialep.sources.links import link_keys, parse_link_calls
@@ -228,6 +228,33 @@ def distance_distribution_summary(summary: DataFrame, min_group: int = 3, bins:
                                          "max_value", "hist")
 
 
+def distance_density_curves(summary: DataFrame) -> DataFrame:
+    """Density of closest-enhancer distance over the linked and the unlinked genes of each cell line."""
+    curves = density_curve(summary, ["cell_line", "has_link"], "min_dist")
+    return curves.select("cell_line", "has_link", "point", "x", "density")
+
+
+def link_closeness(facts: DataFrame, links: DataFrame, gene_type: str = "protein_coding",
+                   max_bp: int = 1_000_000) -> DataFrame:
+    """Each linked fact against the unlinked ones of its ensemble and region that are as many beads apart.
+
+    ``ratio`` below 1 means closer in 3D than that separation suggests; without
+    unlinked pairs to compare with, ``expected_dist`` and ``ratio`` are null.
+    """
+    group = ["project_id", "ensemble_id", "region_id", "separation"]
+    keys = link_keys(parse_link_calls(links)).withColumn("has_link", F.lit(True))
+    f = facts.filter((F.col("gene_type") == gene_type) & (F.col("enh_tSS_distance") < max_bp)).select(
+        *group[:3], "gene_id", "enh_id", F.get("project_cell_lines", 0).alias("cell_line"), "avg_dist",
+        F.abs(F.col("gene_model_position") - F.col("enh_model_position")).alias("separation"), gene_base("gene_id").alias("gene_base"))
+    flagged = f.join(keys, ["cell_line", "gene_base", "enh_id"], "left")
+    controls = flagged.filter(F.col("has_link").isNull()).groupBy(*group).agg(
+        F.count(F.lit(1)).alias("n_controls"), F.avg("avg_dist").alias("expected_dist"))
+    return flagged.filter("has_link").join(controls, group, "left").select(
+        *group[:3], "gene_id", "enh_id", "cell_line", "separation", "avg_dist",
+        F.coalesce("n_controls", F.lit(0)).cast("bigint").alias("n_controls"), "expected_dist",
+        F.try_divide("avg_dist", "expected_dist").alias("ratio"))
+
+
 def gene_contrast(summary: DataFrame, base: str = "HX11", target: str = "WT05") -> DataFrame:
     """Closest-enhancer distance of each gene in a baseline against a target cell line."""
     lo, hi = F.col("min_value"), F.col("max_value")

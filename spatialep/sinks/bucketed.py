@@ -4,6 +4,11 @@ A job that reads such a table joins or groups on those keys without moving its
 rows again. That pays where the rows are heavy (bead tracks, per-model
 distances) and are joined often. The layout is written beside the data, so a
 later session can declare the table in its own catalogue.
+
+Comparing genomes or cell lines joins on more keys than facts are bucketed by.
+Spark keeps the buckets for that only in a session with
+``spark.sql.requireAllClusterKeysForCoPartition`` set to false. Leave it alone in
+sessions that calculate distances: salted joins need all their keys.
 """
 
 from __future__ import annotations

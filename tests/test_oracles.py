@@ -40,7 +40,8 @@ def test_job_matches_reference_sql(spark, sf001, duck_sf001, name):
                                   "order_links_by_distance", "active_pairs", "size_factors", "register_projects",
                                   "flatten_project_datasets", "region_algebra", "parse_ensemble_names",
                                   "assemble_ensemble_tracks", "select_model", "read_model_metadata",
-                                  "read_sv_affected_features", "map_gene_symbols"])
+                                  "read_sv_affected_features", "map_gene_symbols", "ensemble_distance_maps",
+                                  "representative_models", "score_shift_fit", "link_closeness"])
 def test_dirty_tables_match_reference_sql(spark, name):
     folder = f"{data_root()}/odd"
     con = _duck(folder)

@@ -9,6 +9,7 @@ from spatialep import jobs
 from spatialep.plans.expression import volcano_table
 from spatialep.plans.requests import outstanding_calculations
 from spatialep.plans.variant_impact import variant_impact
+from spatialep.sinks.exports import export_report
 from spatialep.sources.store import conform_documents, scan_results
 from spatialep.tables import read_table
 
@@ -22,6 +23,19 @@ def test_compound_keys_are_flattened(spark, sf0001, scratch):
     assert read.exceptAll(facts).isEmpty() and facts.exceptAll(read).isEmpty()
 
 
+def test_results_saved_as_csv_keep_their_types(spark, sf0001, scratch):
+    facts = read_table(spark, sf0001, "distance_store")
+    lists = {c: F.to_json(c) for c, kind in facts.dtypes if kind.startswith("array")}
+    facts.withColumns(lists).write.option("header", True).option("escape", '"').option(
+        "timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(f"{scratch}/json")
+    read = scan_results(spark, f"{scratch}/json", "csv")
+    assert read.dtypes == facts.dtypes
+    assert read.exceptAll(facts).isEmpty() and facts.exceptAll(read).isEmpty()
+    export_report(facts.select("gene_id", "dist", "avg_dist"), f"{scratch}/report")
+    joined = scan_results(spark, f"{scratch}/report", "csv", {"sep": "\t"})
+    assert joined.exceptAll(facts.select(*joined.columns)).isEmpty() and joined.count() == facts.count()
+
+
 def test_numbers_stored_as_text_convert(spark):
     schema = StructType([StructField("a", IntegerType()), StructField("b", StructType([StructField("c", ArrayType(LongType()))]))])
     docs = spark.createDataFrame([('{"a": "7", "b": {"c": [1, "2", "x"]}}',), ('{"a": null}',), ("no document",)], "doc string")

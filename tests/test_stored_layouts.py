@@ -19,11 +19,14 @@ def plan(df):
 
 
 def without_broadcast(spark, run):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.requireAllClusterKeysForCoPartition": "false"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         return run()
     finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        for key in settings:
+            spark.conf.unset(key)
 
 
 def test_compared_facts_stay_in_their_buckets(spark, sf0001, scratch):
