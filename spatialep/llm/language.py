@@ -17,9 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-WORD = re.compile(r"[^\W\d_]+")
 BUCKETS = 1 << 16
-LETTERS_MAX = 40  # longer words are scored by this many letters from their start
+LETTERS_MAX = 40  # longer runs of letters are cut into several words
+# Thai, Lao, kana and Chinese characters are written without spaces; a few of them count as a word.
+UNSPACED = "\u0e00-\u0eff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff"
+WORD = re.compile(rf"[^\W\d_{UNSPACED}]{{1,{LETTERS_MAX}}}|(?:(?=[^\W\d_])[{UNSPACED}]){{1,3}}")
 STRETCH = 4096  # words that are decoded together
 IMPOSSIBLE = -50.0
 LABELLED = "struct<lang: string, score: double, spans: array<struct<start: int, end: int, lang: string>>>"
@@ -109,9 +111,9 @@ class LanguageModel:
         flat = np.zeros(int(active.sum()), "i8")
         for row, k in enumerate(order):
             flat[begin[:size[row]] + row] = stretches[k]
-        came = np.zeros((len(flat), len(self.languages)), "i1")
+        came = np.zeros((len(flat), len(self.languages)), "i2")
         best = np.zeros((len(order), len(self.languages)), "f4")
-        stay = np.arange(len(self.languages), dtype="i1")
+        stay = np.arange(len(self.languages), dtype="i2")
         ends = np.zeros(len(order), "i8")
         for t in range(steps):
             n, a = active[t], begin[t]
@@ -121,7 +123,7 @@ class LanguageModel:
             came[a:a + n] = np.where(moved, top[:, None], stay)
             best[:n] = np.where(moved, switched, best[:n]) + table[flat[a:a + n]]
         ends = best.argmax(1)
-        labels = np.zeros(len(flat), "i1")
+        labels = np.zeros(len(flat), "i2")
         for t in range(steps - 1, -1, -1):
             n, a = active[t], begin[t]
             labels[a:a + n] = ends[:n]
@@ -138,7 +140,7 @@ class LanguageModel:
         paths = iter(self.paths([n[a:a + STRETCH] for n, c in zip(numbers, cuts, strict=True) for a in c], table))
         rows = []
         for c in cuts:
-            path = np.concatenate([next(paths) for _ in c]) if len(c) else np.zeros(0, "i1")
+            path = np.concatenate([next(paths) for _ in c]) if len(c) else np.zeros(0, "i2")
             if not len(path):
                 rows.append((UNDETERMINED, 0.0, []))
                 continue
@@ -192,6 +194,7 @@ def language_of(text: Column, model) -> Column:
 
     ``score`` is the share of words in spans of that language. Spans are ranges
     of words. Null texts and texts without a letter are ``und`` with score 0.
+    Whole texts count: long runs of letters are several words.
     """
     @pandas_udf(LABELLED)
     def label(texts: pd.Series) -> pd.DataFrame:
