@@ -2,10 +2,12 @@
 
 A text splits into words that no piece can cross. All new words of a batch are
 encoded together: their characters lie in one flat array of symbols, every
-round finds the best-ranked adjacent pair of each word, merges the leftmost
-one in all words at once and compacts the array, until no word has a pair
-left. That is the order in which the sentencepiece library merges, so the ids
-are the same. Encoded words are remembered, since texts repeat them.
+round finds the best-ranked adjacent pair of each word, merges its places in
+all words at once and compacts the array, until no word has a pair left. A
+round stops short in a word where a merge makes a pair that comes before the
+places to its right. That is the order in which the sentencepiece library
+merges, so the ids are the same. Encoded words are remembered, since texts
+repeat them.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ SPACE = "▁"  # stands for a space inside pieces
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 NO_PAIR = np.iinfo("i8").max
 ROWS_AT_ONCE = 256
+LONG_WORD = 64  # characters from which a word is searched for places to split it
 
 
 class PieceEncoder:
@@ -81,12 +84,25 @@ class PieceEncoder:
     def _split_words(self, ids: dict[str, int]) -> None:
         """A pattern for stretches that no piece crosses."""
         longer = [p for p in ids if len(p) > 1]
+        self.neighbours = np.array(sorted({ord(a) * 0x110000 + ord(b) for p in longer for a, b in zip(p, p[1:])}), "i8")
         if any(SPACE in p.lstrip(SPACE) for p in longer):
             self.words = re.compile(".+", re.DOTALL)
             return
         joining = "".join(map(re.escape, sorted(set(chain.from_iterable(longer)) - {SPACE})))
         self.words = re.compile(f"{SPACE}*[{joining}]+|{SPACE}+|.", re.DOTALL)
 
+    def _split_long(self, words: list[str]) -> Iterator[str]:
+        """``words``, long ones cut between characters that stand side by side in no piece."""
+        for word in words:
+            if len(word) < LONG_WORD:
+                yield word
+                continue
+            points = np.frombuffer(word.encode("utf-32-le", "surrogatepass"), "<u4").astype("i8")
+            beside = points[:-1] * 0x110000 + points[1:]
+            at = np.minimum(np.searchsorted(self.neighbours, beside), len(self.neighbours) - 1)
+            cuts = [0, *(np.flatnonzero(self.neighbours[at] != beside) + 1).tolist(), len(word)]
+            yield from (word[a:b] for a, b in zip(cuts, cuts[1:]))
+
     def _find_pairs(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rank and piece of each pair; ``NO_PAIR`` where the two make no piece."""
         key = left * self.width + right
@@ -115,8 +131,7 @@ class PieceEncoder:
                 start, count, best = None, count[~finished], best[~finished]
                 if not len(symbol):
                     break
-            hits = np.flatnonzero(rank == np.repeat(best, count))
-            merged = hits[np.concatenate([[True], word[hits[1:]] != word[hits[:-1]]])]
+            merged = self._places_in_order(np.flatnonzero(rank == np.repeat(best, count)), symbol, word, rank, piece)
             symbol[merged] = piece[merged]
             stay = np.ones(len(symbol), bool)
             stay[merged + 1] = False
@@ -129,6 +144,27 @@ class PieceEncoder:
             rank[changed], piece[changed] = self._find_pairs(symbol[changed], symbol[changed + 1])
         return done
 
+    def _places_in_order(self, hits: np.ndarray, symbol: np.ndarray, word: np.ndarray, rank: np.ndarray,
+                         piece: np.ndarray) -> np.ndarray:
+        """Which of the best pairs, at ``hits``, can merge at once with the result of merging them from left to right."""
+        if len(hits) == 1:
+            return hits
+        every = np.arange(len(hits))
+        opens = np.concatenate([[True], np.diff(hits) > 1])
+        hits = hits[(every - np.maximum.accumulate(np.where(opens, every, 0))) % 2 == 0]  # of overlapping pairs, every other
+        first = np.concatenate([[True], word[hits[1:]] != word[hits[:-1]]])
+        if first.all():
+            return hits
+        last = len(symbol) - 1
+        new, before, after = piece[hits], np.maximum(hits - 1, 0), np.minimum(hits + 2, last)
+        left = symbol[before]
+        touching = np.flatnonzero(np.diff(hits) == 2) + 1
+        left[touching] = new[touching - 1]
+        sooner = (self._find_pairs(left, new)[0] <= rank[hits]) & (hits > 0) & (word[before] == word[hits])
+        sooner |= (self._find_pairs(new, symbol[after])[0] <= rank[hits]) & (hits + 2 <= last) & (word[after] == word[hits])
+        passed = np.cumsum(sooner) - sooner
+        return hits[passed == np.maximum.accumulate(np.where(first, passed, 0))]
+
     def _ids(self, symbols: np.ndarray, count: np.ndarray) -> Iterator[list[int]]:
         """Ids of words of ``count`` symbols each; symbols that are no pieces become the pieces of their UTF-8 bytes."""
         plain = self.is_piece[np.minimum(symbols, self.other - 1)] & (symbols < self.other)
@@ -146,6 +182,7 @@ class PieceEncoder:
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text, closed by the end id; null counts as empty."""
         split = [self.words.findall((self.prefix + t).replace(" ", SPACE)) if t else [] for t in texts]
+        split = [list(self._split_long(words)) if len(max(words, key=len, default="")) >= LONG_WORD else words for words in split]
         if self.held > self.known_characters:
             self.cache.clear()
             self.held = 0
