@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import html as references
 import re
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
 
@@ -25,17 +27,20 @@ from pyspark.sql.functions import pandas_udf
 from spatialep.llm.tables import written
 from spatialep.session import run_folder
 
-MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+|[^>]*)>", re.DOTALL)
+MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(?:[!?]|(/?)([a-zA-Z][^\s/>]*))", re.DOTALL)
+ATTRIBUTES = re.compile(r"(?:[^>\"']++|\"[^\"]*\"|'[^']*')*+>")
 ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 WORDS = re.compile(r"[a-z]+")
 
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp "
              "small span strike strong sub sup time tt u var wbr br img".split())
+# Formulas are read as part of the sentence around them.
+INLINE |= set("math semantics maction merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot "
+              "mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 # Elements whose content is never page text.
-UNSEEN = set("script style noscript template svg math iframe object canvas audio video select textarea button head title".split())
+UNSEEN = set("script style noscript template svg iframe object canvas audio video select textarea button head title "
+             "annotation annotation-xml".split())
 # Elements that hold raw text: without an end tag they last to the end of the page.
 RAW = set("script style title textarea iframe".split())
 IN_HEAD = set("base basefont bgsound head html link meta noscript script style template title".split())
@@ -79,33 +84,93 @@ def _groups(tag: str, attributes: str) -> frozenset:
     return frozenset(GROUP_OF[w] for w in words if w in GROUP_OF)
 
 
-def end_of_unseen(page: str, tag: str, at: int) -> int:
-    """Where the page goes on after an element that is never page text and whose content starts at ``at``.
-
-    A head needs no end tag: it ends before the first tag or text that cannot
-    stand in it. Of other elements left open, only raw text hides what follows.
-    """
-    if tag != "head":
-        start = "?" if tag in ("button", "select") else ""  # these cannot be nested, so the next one ends them too
-        end = re.compile(rf"</{start}{re.escape(tag)}\b[^>]*>", re.IGNORECASE).search(page, at)
-        if end and end[0][1] == "/":
-            return end.end()
-        return len(page) if tag in RAW else at
-    while mark := MARKUP.search(page, at):
-        inner = (mark[2] or "").lower()
-        if page[at:mark.start()].strip() or inner and inner not in IN_HEAD:
-            return at
-        at = mark.end()
-        if inner == "head" and mark[1]:
-            return at
-        if inner in UNSEEN and not mark[1] and not mark[3].endswith("/"):
-            at = end_of_unseen(page, inner, at)
-    return at
+@dataclass
+class Tag:
+    """A piece of markup; comments and declarations have no name."""
+
+    start: int
+    end: int
+    closing: bool
+    name: str
+    attributes: str
+
+
+class Markup:
+    """The tags of a page, each found in time that does not depend on what is left open before it."""
+
+    def __init__(self, page: str):
+        self.page, self.last_end = page, page.rfind(">")
+        self.quotes: tuple[list[int], list[int]] | None = None
+        self.never_ended: set[str] = set()
+
+    def next_tag(self, at: int) -> Tag | None:
+        """The first tag or comment from ``at`` on; a ``<`` that no ``>`` follows is text."""
+        mark = MARKUP.search(self.page, at)
+        if mark and mark.end() > self.last_end and not mark[0].startswith("<!--"):
+            hidden = self.page.find("<!--", mark.start())
+            return Tag(hidden, len(self.page), False, "", "") if hidden >= 0 else None
+        if not mark:
+            return None
+        name = (mark[2] or "").lower()
+        if mark[0].startswith("<!--"):
+            end = mark.end()
+        elif not name:
+            end = self.page.index(">", mark.end()) + 1
+        else:
+            end = self._end_of_attributes(mark.end())
+        return Tag(mark.start(), end, bool(mark[1]), name, self.page[mark.end():end - 1] if name else "")
+
+    def _end_of_attributes(self, at: int) -> int:
+        """Past the first ``>`` outside quotes, or past the first of all if quotes hide every one."""
+        if self.quotes is None:
+            if found := ATTRIBUTES.match(self.page, at):
+                return found.end()
+            self.quotes = self._ends_behind_quotes()
+        places, ends = self.quotes
+        k = bisect_left(places, at)
+        return (ends[k] if k < len(ends) and ends[k] >= 0 else self.page.index(">", at)) + 1
+
+    def _ends_behind_quotes(self) -> tuple[list[int], list[int]]:
+        """For each quote and ``>``, where a tag ends that reaches it outside quotes; -1 if it never does."""
+        places = [m.start() for m in re.finditer("[>\"']", self.page)]
+        ends, following = [-1] * (len(places) + 1), {}
+        for k in range(len(places) - 1, -1, -1):
+            character = self.page[places[k]]
+            ends[k] = places[k] if character == ">" else ends[following.get(character, len(places) - 1) + 1]
+            following[character] = k
+        return places, ends
+
+    def end_of_unseen(self, tag: str, at: int) -> int:
+        """Where the page goes on after an element that is never page text and whose content starts at ``at``.
+
+        A head needs no end tag: it ends before the first tag or text that cannot
+        stand in it. Of other elements left open, only raw text hides what follows.
+        """
+        page = self.page
+        if tag != "head":
+            start = "?" if tag in ("button", "select") else ""  # these cannot be nested, so the next one ends them too
+            end = None
+            if tag not in self.never_ended:
+                end = re.compile(rf"</{start}{re.escape(tag)}\b[^>]*+(?:>|\Z)", re.IGNORECASE).search(page, at)
+            if end and end[0][1] == "/":
+                return end.end()
+            if not end:
+                self.never_ended.add(tag)
+            return len(page) if tag in RAW else at
+        while mark := self.next_tag(at):
+            if page[at:mark.start].strip() or mark.name and mark.name not in IN_HEAD:
+                return at
+            at = mark.end
+            if mark.name == "head" and mark.closing:
+                return at
+            if mark.name in UNSEEN and not mark.closing and not mark.attributes.endswith("/"):
+                at = self.end_of_unseen(mark.name, at)
+        return at
 
 
 def parse(page: str) -> list[Node]:
     """Block elements in page order, tolerant of unclosed and misplaced tags."""
-    nodes = [Node("body", -1, 0, frozenset())]
+    nodes, markup, open_tags = [Node("body", -1, 0, frozenset())], Markup(page), Counter()
     here, at, links, pieces, order = 0, 0, 0, [], 0
 
     def close_text() -> None:
@@ -117,42 +182,46 @@ def parse(page: str) -> list[Node]:
                 order += 1
             pieces.clear()
 
+    def leave() -> None:
+        nonlocal here
+        open_tags[nodes[here].tag] -= 1
+        here = nodes[here].parent
+
     while at < len(page):
-        mark = MARKUP.search(page, at)
-        text = page[at:mark.start() if mark else len(page)]
+        mark = markup.next_tag(at)
+        text = page[at:mark.start if mark else len(page)]
         pieces.append(text)
         nodes[here].linked += len(text) if links else 0
         if not mark:
             break
-        at = mark.end()
-        closing, tag, attributes = mark[1], (mark[2] or "").lower(), mark[3]
+        at, tag = mark.end, mark.name
         if not tag:
             continue
         if tag in UNSEEN:
-            if not closing and not attributes.endswith("/"):
-                at = end_of_unseen(page, tag, at)
+            if not mark.closing and not mark.attributes.endswith("/"):
+                at = markup.end_of_unseen(tag, at)
         elif tag in INLINE:
-            nodes[here].inline_tags += not closing
+            nodes[here].inline_tags += not mark.closing
             if tag == "a":
-                links = int(not closing)
+                links = int(not mark.closing)
             elif tag in ("br", "img"):
                 pieces.append(" ")
-        elif closing:
-            up = here
-            while up > 0 and nodes[up].tag != tag:
-                up = nodes[up].parent
-            if up > 0:
+        elif mark.closing:
+            if open_tags[tag]:
                 close_text()
-                here = nodes[up].parent
+                while nodes[here].tag != tag:
+                    leave()
+                leave()
         else:
             close_text()
             if tag in ("html", "body") or tag in VOID:
                 continue
             closes = CLOSED_BY_ITSELF.get(tag, ())
             while nodes[here].tag == "p" or nodes[here].tag in closes:
-                here = nodes[here].parent
-            nodes.append(Node(tag, here, nodes[here].depth + 1, _groups(tag, attributes)))
+                leave()
+            nodes.append(Node(tag, here, nodes[here].depth + 1, _groups(tag, mark.attributes)))
             here = len(nodes) - 1
+            open_tags[tag] += 1
     close_text()
     return nodes
 
