@@ -10,6 +10,7 @@ only a small part of a shard is ever sorted.
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -17,6 +18,8 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from spatialep.llm.tables import written
+
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 HITS = "struct<n_words: long, spans: array<struct<start: long, end: long>>, items: array<long>>"
 
@@ -35,18 +38,24 @@ class TestSuffixes:
 
     def __init__(self, items: list[Row], window: int):
         self.window, self.numbers = window, {}
-        low, high, length, owner = [], [], [], []
+        parts, lengths, owners = [np.zeros((0, window), "i4")], [], []
         for item in items:
-            numbers = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in words_of(item["text"])]
-            for at in range(max(1, len(numbers) - window + 1) if numbers else 0):
-                part = numbers[at:at + window]
-                low.append(part + [0] * (window - len(part)))
-                high.append(part + [-1] * (window - len(part)))
-                length.append(len(part))
-                owner.append(item["item_id"])
-        self.low, self.high = self.keys(np.array(low, "i4")), self.keys(np.array(high, "i4"))
-        self.length, self.owner = np.array(length, "i8"), owner
-        self.shortest = min(length, default=window)
+            words = words_of(item["text"])
+            if not words:
+                continue
+            numbers = np.fromiter((self.numbers.setdefault(w, len(self.numbers) + 1) for w in words), "i4", len(words))
+            lengths.append(min(len(words), window))
+            numbers = np.append(numbers, np.zeros(window - lengths[-1], "i4"))
+            parts.append(np.lib.stride_tricks.sliding_window_view(numbers, window))
+            owners.append(item["item_id"])
+        counts = [len(p) for p in parts[1:]]
+        windows = np.concatenate(parts)
+        self.length, self.item, self.owners = np.repeat(np.array(lengths, "i8"), counts), np.repeat(np.arange(len(owners)), counts), owners
+        self.low, self.short = self.keys(windows), np.flatnonzero(self.length < window)
+        ends = windows[self.short]
+        ends[np.arange(window) >= self.length[self.short, None]] = -1
+        self.short_high = self.keys(ends)
+        self.shortest = min(lengths, default=window)
 
     def keys(self, numbers: np.ndarray) -> np.ndarray:
         """Rows of word numbers as byte strings that sort in the same order."""
@@ -65,7 +74,8 @@ class TestSuffixes:
         keys = self.keys(suffixes)
         order = np.argsort(keys, kind="stable")
         keys = keys[order]
-        first, last = np.searchsorted(keys, self.low, "left"), np.searchsorted(keys, self.high, "right")
+        first, last = np.searchsorted(keys, self.low, "left"), np.searchsorted(keys, self.low, "right")
+        last[self.short] = np.searchsorted(keys, self.short_high, "right")
         found = np.repeat(np.arange(len(first)), last - first)
         within = np.arange(len(found)) - np.repeat(np.cumsum(last - first) - (last - first), last - first)
         return starts[order[first[found] + within]], found
@@ -99,7 +109,7 @@ def occurrences(text: Column, suffixes) -> Column:
         for group in np.split(order, np.flatnonzero(np.diff(document[order])) + 1) if len(order) else []:
             k = document[group[0]]
             spans[k] = [{"start": a, "end": b} for a, b in _spans(places[group] - begins[k], tests.length[found[group]])]
-            items[k] = sorted({tests.owner[t] for t in found[group]} - {None})
+            items[k] = sorted({tests.owners[t] for t in tests.item[found[group]]} - {None})
         return pd.DataFrame({"n_words": sizes, "spans": spans, "items": items})
     return search(text)
 
@@ -115,7 +125,7 @@ def _covered(spans: Column) -> Column:
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10,
-                            block_bytes: int = 32 << 20) -> DataFrame:
+                            block_bytes: int = 8 << 20) -> DataFrame:
     """Where benchmark items occur verbatim in documents.
 
     A document word is hit when it lies inside an occurrence of ``window``
@@ -125,27 +135,37 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     Null and empty texts have no words; items without words never match, and an
     item without an id marks words but is not listed.
 
-    The benchmark is sent to the executors in blocks of at most ``block_bytes``
-    of text (one larger item is a block of its own); with more than one block
-    the documents are searched once for each and the findings are merged by
-    ``doc_id``.
+    The benchmark is sent to the executors in blocks of about ``block_bytes`` of
+    text, one at a time (one larger item is a block of its own); a block takes
+    some twenty times that in memory. The documents are searched once for each
+    block, and what all but the last find is written down by text, so every row
+    has its result however often its id or text is repeated.
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = int(-(-total // block_bytes)) or 1
-    found = []
-    for k in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).collect()
-        suffixes = spark.sparkContext.broadcast(TestSuffixes(rows, window))
-        found.append(docs.select("doc_id", occurrences(F.col("text"), suffixes).alias("hits")).select("doc_id", "hits.*"))
-    result = found[0]
-    if blocks > 1:
-        for more in found[1:]:
-            result = result.unionByName(more)
-        result = result.groupBy("doc_id").agg(
-            F.max("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+
+    def send(block: int):
+        of_block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block
+        return spark.sparkContext.broadcast(TestSuffixes(items.where(of_block).collect(), window))
+
+    earlier = []
+    for block in range(blocks - 1):
+        suffixes = send(block)
+        hits = docs.select(F.sha2("text", 256).alias("digest"), occurrences(F.col("text"), suffixes).alias("hits"))
+        earlier.append(written(hits.select("digest", "hits.spans", "hits.items").where(F.size("spans") > 0).groupBy("digest").agg(
+            F.first("spans").alias("spans"), F.first("items").alias("items")), "benchmark-passages"))
+        suffixes.destroy()
+    result = docs.select("doc_id", *([F.sha2("text", 256).alias("digest")] if earlier else []),
+                         occurrences(F.col("text"), send(blocks - 1)).alias("hits")).select("*", "hits.*").drop("hits")
+    if earlier:
+        found = reduce(DataFrame.unionByName, earlier).groupBy("digest").agg(
+            F.flatten(F.collect_list("spans")).alias("more_spans"), F.flatten(F.collect_list("items")).alias("more_items"))
+        none = F.array()
+        result = result.join(written(found, "benchmark-passages"), "digest", "left").select(
+            "doc_id", "n_words", F.concat("spans", F.coalesce("more_spans", none)).alias("spans"),
+            F.array_sort(F.array_distinct(F.concat("items", F.coalesce("more_items", none)))).alias("items"))
     return result.select("doc_id", "n_words", _covered(F.col("spans")).alias("n_hit"), "spans", "items",
                          (F.size("spans") > 0).alias("contaminated"))

@@ -123,6 +123,29 @@ def test_benchmark_windows_match_a_scan(spark, docs, texts):
     assert hit == {2: (2, [1, 2]), 3: (2, [1, 2]), 4: (2, [1, 2]), 5: (17, [1])}
 
 
+def test_benchmark_windows_equal_brute_force_for_any_block_size(spark):
+    rng, word = random.Random(8), re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+    say = lambda n: " ".join(rng.choices(["a", "B", "cé", "d1"], k=n))  # few words, so that windows occur by chance
+    items = [(k % 25, say(rng.choice([0, 1, 4, 6, 9]))) for k in range(30)] + [(None, "b a b a b"), (7, None)]
+    rows = [(k % 40, say(rng.randint(0, 60))) for k in range(60)] + [(None, "b a b a b a"), (None, None), (5, "same a b"), (5, "same a b")]
+    expected = []
+    for doc_id, text in rows:
+        words = word.findall((text or "").lower())
+        hit, found = set(), set()
+        for item_id, item in items:
+            test = word.findall((item or "").lower())
+            for window in [test[k:k + 5] for k in range(max(1, len(test) - 4))] if test else []:
+                for at in range(len(words) - len(window) + 1):
+                    if words[at:at + len(window)] == window:
+                        hit |= set(range(at, at + len(window)))
+                        found |= {item_id} - {None}
+        expected.append((doc_id, len(words), len(hit), sorted(found), bool(hit)))
+    docs, benchmark = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    for size in (1 << 20, 150):
+        got = find_benchmark_passages(docs, benchmark, window=5, block_bytes=size).drop("spans").collect()
+        assert sorted(map(tuple, got), key=str) == sorted(expected, key=str)
+
+
 def test_pieces_equal_the_library():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     with open(path, "rb") as file:
