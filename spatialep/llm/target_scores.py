@@ -1,21 +1,27 @@
 """Cross-entropy difference of documents between a target and the whole corpus.
 
-Two bigram models with one vocabulary and one way of smoothing are counted over
-all documents: one from the target documents, one from everything. A text that
-the target model predicts better than the background model resembles the
-target. The vocabulary has a fixed size, so both models are tables of bounded
-size however large the corpus is; rarer words count by their shape.
+Two models with one vocabulary and one way of smoothing are counted over all
+documents: one from the target documents, one from everything. A text that the
+target model predicts better than the background model resembles the target.
+
+Both are class-based bigram models. Each frequent word is a class of its own,
+and the others are classed by their shape, so the table of class pairs has a
+fixed size and is sent to the executors. Which word of its class a rarer word is
+depends on the counts of every word in the corpus; these stay a distributed
+table, which is joined with the rarer words of each document. No document is
+scored by its own words: its counts are taken out of the models first.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -24,6 +30,10 @@ from spatialep.llm.tables import written
 TOKEN = re.compile(r"\w+|[^\w\s]")
 SHAPES = 16  # classes for words outside the vocabulary
 BOUNDARY = SHAPES  # stands before the first word
+# Smoothing of the background model, in places of the corpus; that of the target model is smaller by its share of the corpus,
+# so what neither has seen favours none.
+PAIR_WEIGHT, WORD_WEIGHT = 1000.0, 2.0
+SCORED = ["n_tokens", "near", "far", "word", "n", "class", "n_class"]
 
 
 def shape(token: str) -> int:
@@ -41,7 +51,7 @@ class _Numbers(dict):
 
 @dataclass
 class TokenNumbers:
-    """The shared vocabulary: shapes, the text boundary, then the most frequent words."""
+    """Class numbers: shapes, the text boundary, then the most frequent words."""
 
     words: list[str]
 
@@ -49,27 +59,44 @@ class TokenNumbers:
         self.size = SHAPES + 1 + len(self.words)
         self.numbers = _Numbers((w, k) for k, w in enumerate(self.words, SHAPES + 1))
 
-    def pairs(self, text: str | None) -> np.ndarray:
-        """Each token of a text together with the one before it, as one number."""
-        tokens = TOKEN.findall(text) if text else []
-        numbers = np.fromiter(map(self.numbers.__getitem__, tokens), "i8", len(tokens))
-        return np.concatenate([[BOUNDARY], numbers[:-1]]) * self.size + numbers if tokens else numbers
+    def classes(self, tokens: list[str]) -> np.ndarray:
+        """The class of each token."""
+        return np.fromiter(map(self.numbers.__getitem__, tokens), "i8", len(tokens))
 
+    def pairs(self, classes: np.ndarray) -> np.ndarray:
+        """Each class together with the one before it, as one number."""
+        return np.concatenate([[BOUNDARY], classes[:-1]]) * self.size + classes if len(classes) else classes
+
+
+def tokens_of(text: str | None) -> list[str]:
+    """Words and single signs."""
+    return TOKEN.findall(text) if text else []
+
+
+def word_counts(docs: DataFrame) -> DataFrame:
+    """How often each token occurs in the target documents and in all documents."""
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: tuple[Counter, Counter] = Counter(), Counter()
+
+        def table() -> pd.DataFrame:
+            words = list(counts[1])
+            return pd.DataFrame({"word": words, "in_target": [counts[0][w] for w in words], "in_all": [counts[1][w] for w in words]})
 
-def shared_vocabulary(docs: DataFrame, size: int) -> TokenNumbers:
-    """The ``size`` most frequent tokens of all documents; ties go to the smaller token."""
-    def count(frames):
-        counts: Counter = Counter()
         for frame in frames:
-            for text in frame["text"]:
-                counts.update(TOKEN.findall(text) if text else ())
-            if len(counts) > 200_000:
-                yield pd.DataFrame(counts.items(), columns=["token", "n"])
-                counts.clear()
-        yield pd.DataFrame(counts.items(), columns=["token", "n"])
+            for text, target in zip(frame["text"], frame["target"], strict=True):
+                tokens = tokens_of(text)
+                counts[1].update(tokens)
+                if target:
+                    counts[0].update(tokens)
+                if len(counts[1]) > 200_000:
+                    yield table()
+                    counts[0].clear()
+                    counts[1].clear()
+        if counts[1]:
+            yield table()
 
-    counts = docs.select("text").mapInPandas(count, "token string, n long").groupBy("token").agg(F.sum("n").alias("n"))
-    return TokenNumbers([r["token"] for r in counts.orderBy(F.desc("n"), "token").limit(size).collect()])
+    return docs.select("text", "target").mapInPandas(count, "word string, in_target long, in_all long").groupBy("word").agg(
+        F.sum("in_target").alias("in_target"), F.sum("in_all").alias("in_all"))
 
 
 def pair_counts(docs: DataFrame, vocabulary) -> tuple[np.ndarray, np.ndarray]:
@@ -80,7 +107,7 @@ def pair_counts(docs: DataFrame, vocabulary) -> tuple[np.ndarray, np.ndarray]:
         totals = np.zeros((2, size * size), "i8")
         for frame in frames:
             for text, target in zip(frame["text"], frame["target"], strict=True):
-                pairs = vocabulary.value.pairs(text)
+                pairs = vocabulary.value.pairs(vocabulary.value.classes(tokens_of(text)))
                 np.add.at(totals[1], pairs, 1)
                 if target:
                     np.add.at(totals[0], pairs, 1)
@@ -89,45 +116,87 @@ def pair_counts(docs: DataFrame, vocabulary) -> tuple[np.ndarray, np.ndarray]:
             part = seen[k:k + 100_000]
             yield pd.DataFrame({"pair": part, "target": totals[0, part], "everything": totals[1, part]})
 
-    frame = docs.mapInPandas(count, "pair int, target long, everything long").groupBy("pair").agg(
+    frame = docs.select("text", "target").mapInPandas(count, "pair int, target long, everything long").groupBy("pair").agg(
         F.sum("target").alias("target"), F.sum("everything").alias("everything")).toPandas()
     tables = np.zeros((2, size * size))
     tables[:, frame["pair"].to_numpy("i8")] = frame[["target", "everything"]].to_numpy().T
     return tables[0].reshape(size, size), tables[1].reshape(size, size)
 
 
-def losses(counts: np.ndarray, weight: float = 50.0) -> np.ndarray:
-    """Negative log-probability of each token after each other one, smoothed towards the token's own frequency."""
-    single = (counts.sum(0) + 1) / (counts.sum() + len(counts))
-    return -np.log((counts + weight * single) / (counts.sum(1, keepdims=True) + weight)).astype("f4")
+class PairModel:
+    """Class pairs of one corpus, smoothed by ``weight`` places towards the frequency of the single class."""
+
+    def __init__(self, counts: np.ndarray, weight: float):
+        self.counts, self.before, self.single = counts.astype("f4").ravel(), counts.sum(1), counts.sum(0)
+        self.total, self.weight = counts.sum(), weight
+
+    def loss(self, pairs: np.ndarray, n: np.ndarray, counted: bool) -> float:
+        """Negative log-probability of a text with these distinct ``pairs``; ``counted`` if the model has seen it."""
+        size = len(self.single)
+        before, this = np.divmod(pairs, size)
+        together, first, alone, total = self.counts[pairs], self.before[before], self.single[this], self.total
+        if counted:
+            together, total = together - n, total - n.sum()
+            first = first - np.bincount(before, n, size)[before]
+            alone = alone - np.bincount(this, n, size)[this]
+        return -float(n @ np.log((together + self.weight * (alone + 1) / (total + size)) / (first + self.weight)))
+
+
+def _word_loss(model: str, counted: Column) -> Column:
+    """Negative log-probability of a rarer word among those of its class, for all its places in a text."""
+    own, own_class = F.when(counted, F.col("n")).otherwise(0), F.when(counted, F.col("n_class")).otherwise(0)
+    added = WORD_WEIGHT * (F.col(f"class_{model}") + 1) / (F.col("class_in_all") + 1)
+    return -F.col("n") * F.log((F.col(model) - own + added) / (F.col(f"class_{model}") - own_class + added * F.col("class_words")))
 
 
 def score_against_target(docs: DataFrame, target_ids: DataFrame, vocabulary_size: int = 1000) -> DataFrame:
     """Per-token losses of every document under the target and the background model.
 
-    ``target_ids`` lists the ``doc_id`` of the target documents. Returns
-    ``doc_id``, ``n_tokens``, ``target_loss``, ``background_loss`` and
-    ``score``, their difference: the lower, the closer to the target. Texts that
-    are null or without tokens have null losses. Without any target document
-    the target model knows only the vocabulary.
+    ``target_ids`` lists the ``doc_id`` of the target documents. Returns one row
+    per document, also where ids are null or repeated: ``doc_id``, ``n_tokens``,
+    ``target_loss``, ``background_loss`` and ``score``, their difference: the
+    lower, the closer to the target. Texts that are null or without tokens have
+    null losses. Without any target document the target model knows only the
+    vocabulary. The ``vocabulary_size`` most frequent words are classes of their
+    own; all others count by name within the class of their shape.
     """
-    docs = docs.select("doc_id", "text")
     context = docs.sparkSession.sparkContext
-    vocabulary = context.broadcast(shared_vocabulary(docs, vocabulary_size))
     wanted = target_ids.select("doc_id").where("doc_id IS NOT NULL").distinct().withColumn("target", F.lit(True))
-    marked = docs.join(written(wanted, "target-scores").hint("merge"), "doc_id", "left").select(
-        "text", F.coalesce("target", F.lit(False)).alias("target"))
-    target, everything = pair_counts(marked, vocabulary)
-    models = context.broadcast((losses(target).ravel(), losses(everything).ravel()))
-
-    @pandas_udf("struct<n_tokens: long, target_loss: double, background_loss: double>")
-    def score(texts: pd.Series) -> pd.DataFrame:
-        near, far = models.value
-        rows = []
-        for text in texts:
-            pairs = vocabulary.value.pairs(text)
-            rows.append((len(pairs), near[pairs].mean(dtype="f8"), far[pairs].mean(dtype="f8")) if len(pairs) else (0, None, None))
-        return pd.DataFrame(rows, columns=["n_tokens", "target_loss", "background_loss"]).astype({"target_loss": "f8", "background_loss": "f8"})
-
-    scored = docs.select("doc_id", score("text").alias("s")).select("doc_id", "s.*")
-    return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))
+    marked = written(docs.select("doc_id", "text").join(written(wanted, "target-scores").hint("merge"), "doc_id", "left").select(
+        "doc_id", "text", F.coalesce("target", F.lit(False)).alias("target"), F.monotonically_increasing_id().alias("row")), "target-scores")
+    words = written(word_counts(marked), "target-scores")
+    frequent = [r["word"] for r in words.orderBy(F.desc("in_all"), "word").limit(vocabulary_size).collect()]
+    vocabulary = context.broadcast(TokenNumbers(frequent))
+    near, far = pair_counts(marked, vocabulary)
+    share = (near.sum() + 1) / (far.sum() + 1)
+    models = context.broadcast((PairModel(near, PAIR_WEIGHT * share), PairModel(far, PAIR_WEIGHT)))
+
+    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known, (near, far) = vocabulary.value, models.value
+        for frame in frames:
+            for k in range(0, len(frame), 500):
+                part, rows = frame[k:k + 500], []
+                for text, target in zip(part["text"], part["target"], strict=True):
+                    tokens = tokens_of(text)
+                    classes = known.classes(tokens)
+                    pairs, n = np.unique(known.pairs(classes), return_counts=True)
+                    rare = Counter(tokens[i] for i in np.flatnonzero(classes < SHAPES))
+                    kinds = known.classes(list(rare))
+                    rows.append((len(tokens), near.loss(pairs, n, target), far.loss(pairs, n, True), list(rare), list(rare.values()),
+                                 kinds, np.bincount(classes, minlength=SHAPES)[kinds]))
+                yield pd.concat([part[["row", "doc_id", "target"]].reset_index(drop=True), pd.DataFrame(rows, columns=SCORED)], axis=1)
+
+    scored = written(marked.mapInPandas(score, f"row long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, target boolean, "
+        "n_tokens long, near double, far double, word array<string>, n array<long>, class array<long>, n_class array<long>"), "target-scores")
+    frequent_words = docs.sparkSession.createDataFrame([(w,) for w in frequent], "word string")
+    shape_of = pandas_udf(lambda words: words.map(shape), "long")
+    rarer = written(words.join(F.broadcast(frequent_words), "word", "left_anti").withColumn("class", shape_of("word")), "target-scores")
+    classes = rarer.groupBy("class").agg(F.sum("in_target").alias("class_in_target"), F.sum("in_all").alias("class_in_all"),
+                                         F.count("*").alias("class_words"))
+    each = scored.select("row", "target", F.inline(F.arrays_zip("word", "n", "n_class")))
+    by_word = each.join(rarer.join(F.broadcast(classes), "class"), "word").groupBy("row").agg(
+        F.sum(_word_loss("in_target", F.col("target"))).alias("near_words"), F.sum(_word_loss("in_all", F.lit(True))).alias("far_words"))
+    per_token = lambda pairs, words: F.when(F.col("n_tokens") > 0, (F.col(pairs) + F.coalesce(words, F.lit(0.0))) / F.col("n_tokens"))
+    return scored.select("row", "doc_id", "n_tokens", "near", "far").join(by_word, "row", "left").select(
+        "doc_id", "n_tokens", per_token("near", "near_words").alias("target_loss"), per_token("far", "far_words").alias("background_loss")
+    ).withColumn("score", F.col("target_loss") - F.col("background_loss"))
