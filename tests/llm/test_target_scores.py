@@ -52,9 +52,9 @@ def test_losses_equal_a_count_of_all_other_documents(spark):
     rows = [(k, " ".join(rng.choices(words, weights=range(len(words), 0, -1), k=rng.randint(1, 40)))) for k in range(25)]
     rows += [(None, None), (30, None), (31, ""), (None, "the cat"), (3, "a second text under this id"), (32, "x" * 5000), (33, rows[1][1])]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    for targets in ({1, 3, 4, 9, 12, 30, 77}, set()):
+    for targets, named in (({1, 3, 4, 9, 12, 30, 77}, 4), (set(), 1000)):
         ids = spark.createDataFrame([(k,) for k in [*targets, *targets, None]], "doc_id long")
-        found = score_against_target(docs, ids, SIZE).drop("score").collect()
+        found = score_against_target(docs, ids, SIZE, named).drop("score").collect()
         for got, want in zip(sorted(map(tuple, found), key=str), sorted(expected_losses(rows, targets), key=str), strict=True):
             assert got[:2] == want[:2]
             assert got[2:] == (want[2:] if None in want else pytest.approx(want[2:], rel=1e-5))
