@@ -30,7 +30,7 @@ SPACE = "▁"  # stands for a space inside pieces
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 NO_PAIR = np.iinfo("i8").max
 ROWS_AT_ONCE = 256
-LONG_WORD = 64  # characters from which a word is searched for places to split it
+LONG_WORD = 64  # characters from which a word is split where possible, and merged at many places in a round
 
 
 class PieceEncoder:
@@ -91,17 +91,13 @@ class PieceEncoder:
         joining = "".join(map(re.escape, sorted(set(chain.from_iterable(longer)) - {SPACE})))
         self.words = re.compile(f"{SPACE}*[{joining}]+|{SPACE}+|.", re.DOTALL)
 
-    def _split_long(self, words: list[str]) -> Iterator[str]:
-        """``words``, long ones cut between characters that stand side by side in no piece."""
-        for word in words:
-            if len(word) < LONG_WORD:
-                yield word
-                continue
-            points = np.frombuffer(word.encode("utf-32-le", "surrogatepass"), "<u4").astype("i8")
-            beside = points[:-1] * 0x110000 + points[1:]
-            at = np.minimum(np.searchsorted(self.neighbours, beside), len(self.neighbours) - 1)
-            cuts = [0, *(np.flatnonzero(self.neighbours[at] != beside) + 1).tolist(), len(word)]
-            yield from (word[a:b] for a, b in zip(cuts, cuts[1:]))
+    def _split_long(self, word: str) -> list[str]:
+        """A long word, cut between characters that stand side by side in no piece."""
+        points = np.frombuffer(word.encode("utf-32-le", "surrogatepass"), "<u4").astype("i8")
+        beside = points[:-1] * 0x110000 + points[1:]
+        at = np.minimum(np.searchsorted(self.neighbours, beside), len(self.neighbours) - 1)
+        cuts = [0, *(np.flatnonzero(self.neighbours[at] != beside) + 1).tolist(), len(word)]
+        return [word[a:b] for a, b in zip(cuts, cuts[1:])]
 
     def _find_pairs(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rank and piece of each pair; ``NO_PAIR`` where the two make no piece."""
@@ -131,7 +127,11 @@ class PieceEncoder:
                 start, count, best = None, count[~finished], best[~finished]
                 if not len(symbol):
                     break
-            merged = self._places_in_order(np.flatnonzero(rank == np.repeat(best, count)), symbol, word, rank, piece)
+            hits = np.flatnonzero(rank == np.repeat(best, count))
+            if size.max() < LONG_WORD:  # one place a round is enough for short words
+                merged = hits[np.concatenate([[True], word[hits[1:]] != word[hits[:-1]]])]
+            else:
+                merged = self._places_in_order(hits, symbol, word, rank, piece)
             symbol[merged] = piece[merged]
             stay = np.ones(len(symbol), bool)
             stay[merged + 1] = False
@@ -182,15 +182,17 @@ class PieceEncoder:
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text, closed by the end id; null counts as empty."""
         split = [self.words.findall((self.prefix + t).replace(" ", SPACE)) if t else [] for t in texts]
-        split = [list(self._split_long(words)) if len(max(words, key=len, default="")) >= LONG_WORD else words for words in split]
         if self.held > self.known_characters:
             self.cache.clear()
             self.held = 0
         new = list(set(chain.from_iterable(split)) - self.cache.keys())
         self.held += sum(map(len, new))
+        long = {w: self._split_long(w) for w in new if len(w) >= LONG_WORD}
+        new = [w for w in new if w not in long] + list(set(chain.from_iterable(long.values()))) if long else new
         for k in range(0, len(new), 100_000):
             self.cache.update(zip(new[k:k + 100_000], self.merge_words(new[k:k + 100_000]), strict=True))
         ids = self.cache.__getitem__
+        self.cache.update({w: [*chain.from_iterable(map(ids, parts))] for w, parts in long.items()})
         return [np.array([*chain.from_iterable(map(ids, words)), self.end_id], "i4") for words in split]
 
     def decode(self, ids: list[np.ndarray]) -> list[str]:
