@@ -162,7 +162,8 @@ def facts_in_regions(facts: DataFrame, regions: DataFrame) -> tuple[DataFrame, D
     A text such as ``7:1200000-3400000`` names a chromosome, with or without ``chr``,
     and whole numbers, the first smaller. Repeated texts count once.
     """
-    parsed = regions.select("region_text").distinct().select("region_text", *[c.alias(k) for k, c in parse_region(F.col("region_text")).items()])
+    # written, since Spark would otherwise parse every repeat of a text before it drops the repeats
+    parsed = written(regions.select("region_text").distinct(), "region_texts").select("region_text", *[c.alias(k) for k, c in parse_region(F.col("region_text")).items()])
     f = facts.filter(F.col("gene_chr") == F.col("enh_chr")).select(
         "project_id", "ensemble_id", "region_id", "gene_id", "enh_id", "avg_dist", F.col("gene_chr").alias("chromosome"),
         F.least("gene_start", "enh_start").alias("_from"), F.greatest("gene_end", "enh_end").alias("_to"))

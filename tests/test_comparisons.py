@@ -105,3 +105,19 @@ def test_what_does_not_fit_a_type_is_listed(spark):
     assert (one.a, one.b, one.c.d, one.f, one.g, one.h, one.j) == (None, Decimal("1.01"), [True, None, None], {"x": 1, "y": None}, "t", [[1, None], None], 1000)
     assert (two.a, two.b, two.c, two.f, two.misfits) == (-128, None, None, None, ["b", "c"])
     assert [r.misfits for r in others] == [[""], [""], []] and all(r.a is None for r in others)
+
+
+def test_repeated_region_texts_are_parsed_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(frames):
+        for frame in frames:
+            read.add(len(frame))
+            yield frame
+
+    texts = spark.createDataFrame([("7:10-20",), ("7:x",)] * 50, "region_text string").mapInPandas(count, "region_text string")
+    facts = spark.createDataFrame([("p", "e", "r", "g", "x", 1.0, "chr7", "chr7", 10, 12, 14, 16)], (
+        "project_id string, ensemble_id string, region_id string, gene_id string, enh_id string, avg_dist double, gene_chr string, "
+        "enh_chr string, gene_start long, gene_end long, enh_start long, enh_end long"))
+    found, rejected = facts_in_regions(facts, texts)
+    assert (found.count(), rejected.count(), read.value) == (1, 1, 100)
