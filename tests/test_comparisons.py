@@ -12,6 +12,7 @@ from spatialep.operators.distributions import density_curve
 from spatialep.operators.intervals import contained_in
 from spatialep.operators import intervals
 from spatialep.operators.kernels import chi_square_sf
+from spatialep.plans import structures
 from spatialep.plans.facts import cell_line_distance_test, facts_in_regions
 from spatialep.sources.store import conform_documents
 
@@ -121,3 +122,22 @@ def test_repeated_region_texts_are_parsed_once(spark):
         "enh_chr string, gene_start long, gene_end long, enh_start long, enh_end long"))
     found, rejected = facts_in_regions(facts, texts)
     assert (found.count(), rejected.count(), read.value) == (1, 1, 100)
+
+
+def test_distance_maps_of_blocks_equal_a_direct_computation(spark, monkeypatch):
+    monkeypatch.setattr(structures, "BLOCK", 4)
+    monkeypatch.setattr(structures, "BLOCK_PAIRS", 1, raising=False)
+    points = np.random.default_rng(4).normal(size=(11, 3, 3)).astype("f4").tolist()
+    points[2][1] = None
+    points[5][0][2] = None
+    points[7] = [None] * 3
+    tracks = spark.createDataFrame([("e", k, p) for k, p in enumerate(points)],
+                                   "ensemble_id string, bead_idx int, track array<struct<x:float,y:float,z:float>>")
+    heads = spark.createDataFrame([("e", 1000, 10)], "ensemble_id string, first_bin long, resolution long")
+    maps = structures.ensemble_distance_maps(tracks, heads)
+    got = {(r.bead_a, r.bead_b): r for r in maps.collect()}
+    assert len(got) == 55 and len([f for f in maps.inputFiles() if "distance_maps" in f]) > 1  # several tasks share the work
+    for (a, b), r in got.items():
+        d = [math.dist(p, q) for p, q in zip(points[a], points[b]) if p and q and None not in p + q]
+        assert (r.start_a, r.start_b) == (1000 + 10 * a, 1000 + 10 * b) and a < b
+        assert (r.mean_dist, r.var_dist) == (pytest.approx((np.mean(d), np.var(d))) if d else (None, None))
