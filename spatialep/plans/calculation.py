@@ -11,17 +11,21 @@ One lazy plan covers every current project request and every ensemble:
    the request's columns, so nothing is shuffled again once pairs exist;
 5. genes and enhancers of the same dataset are paired (salted join on cells as
    wide as the linear-distance limit), filtered to different beads and the
-   limit, and every per-model distance is one array expression.
+   limit, and all per-model distances of many pairs are measured at once.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-from spatialep.functions.arrays import array_moments, euclidean
 from spatialep.functions.bins import bin_of, centre, tss
 from spatialep.functions.ids import interval_id
 from spatialep.operators.intervals import contained_in
@@ -44,6 +48,7 @@ PAIR_COLUMNS = [
     "enh_model_coloring_end",
 ]
 DISTANCE_COLUMNS = ["avg_dist", "var_dist", "dist", "number_bins"]
+POINTS = 1 << 19  # of bead tracks, measured at once
 
 
 def default_run_ts(requests: DataFrame) -> dt.datetime:
@@ -158,17 +163,55 @@ def with_track(features: DataFrame, tracks: DataFrame, position: str, name: str,
     return joined.drop("bead_idx").withColumnRenamed("track", name)
 
 
+def _coordinates(tracks: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Coordinates as a (rows x models x 3) array, and which points are known."""
+    sizes = pc.fill_null(pc.list_value_length(tracks), 0).to_numpy(zero_copy_only=False)
+    at = np.arange(width) < sizes[:, None]
+    points = np.zeros((len(tracks), width, 3))
+    known = np.zeros((len(tracks), width), bool)
+    known[at] = True
+    for k, values in enumerate(tracks.flatten().flatten()):
+        points[at, k] = values.to_numpy(zero_copy_only=False)
+        known[at] &= values.is_valid().to_numpy(zero_copy_only=False)
+    return points, known
+
+
+def _measure(a: pa.Array, b: pa.Array, n_models: pa.Array) -> pa.Array:
+    missing = pc.or_(a.is_null(), b.is_null()).to_numpy(zero_copy_only=False)
+    sizes = np.where(missing, n_models.to_numpy(), np.maximum(*(
+        pc.fill_null(pc.list_value_length(t), 0).to_numpy(zero_copy_only=False) for t in (a, b))))
+    width = int(sizes.max(initial=0))
+    (p, known_p), (q, known_q) = _coordinates(a, width), _coordinates(b, width)
+    known, d = known_p & known_q, p - q
+    with np.errstate(invalid="ignore", divide="ignore", over="ignore"):
+        dist = np.sqrt(d[..., 0] * d[..., 0] + d[..., 1] * d[..., 1] + d[..., 2] * d[..., 2])
+        n = known.sum(axis=1)
+        mean = np.where(known, dist, 0.0).cumsum(axis=1)[:, -1] / n if width else np.zeros(len(n))
+        around = dist - mean[:, None]
+        var = np.where(known, around * around, 0.0).cumsum(axis=1)[:, -1] / n if width else mean
+    listed = np.arange(width) < sizes[:, None]
+    lists = pa.ListArray.from_arrays(pa.array(np.append(0, sizes.cumsum()), pa.int32()), pa.array(dist[listed], mask=~known[listed]))
+    return pa.StructArray.from_arrays([lists, pa.array(mean, mask=n == 0), pa.array(var, mask=n == 0)], names=["dist", "mean", "var"])
+
+
+@arrow_udf(StructType().add("dist", ArrayType(DoubleType())).add("mean", DoubleType()).add("var", DoubleType()))
+def _measured(a: pa.Array, b: pa.Array, n_models: pa.Array) -> pa.Array:
+    """Distances of each row's two tracks with their mean and population variance, some rows at a time."""
+    rows = max(1, POINTS // max(1, pc.max(n_models).as_py() or 0))
+    parts = [_measure(*(x.slice(k, rows) for x in (a, b, n_models))) for k in range(0, len(a), rows)]
+    return pa.concat_arrays(parts) if parts else _measure(a, b, n_models)
+
+
 def per_model_distances(a: Column, b: Column, n_models: Column, strict: bool = False) -> Column:
-    """Distances between two tracks, model by model; all null when a bead is absent.
+    """struct(dist, mean, var): distances between two tracks, model by model; all null when a bead is absent.
 
-    With ``strict`` a missing bead fails the job instead.
+    ``n_models`` is the length of the tracks. With ``strict`` a missing bead fails the job instead.
     """
-    missing = a.isNull() | b.isNull()
+    measured = _measured(a, b, n_models)
     if strict:
-        return F.when(F.assert_true(~missing, F.lit("a pair's bead is missing from its ensemble")).isNull(),
-                      F.zip_with(a, b, euclidean))
-    return F.when(missing, F.array_repeat(F.lit(None).cast("double"), n_models)).otherwise(
-        F.zip_with(a, b, euclidean))
+        present = F.assert_true(a.isNotNull() & b.isNotNull(), F.lit("a pair's bead is missing from its ensemble"))
+        return F.when(present.isNull(), measured)
+    return measured
 
 
 def candidate_pairs(datasets: DataFrame, genes: DataFrame, enhancers: DataFrame,
@@ -238,8 +281,7 @@ def calculate_distances(requests: DataFrame, heads: DataFrame, beads: DataFrame,
     stamp = F.lit(run_ts if run_ts is not None else default_run_ts(requests)).cast("timestamp_ntz")
     n = F.coalesce(F.col("number_bins"), F.lit(0))
     measured = pairs.withColumn("project_executed_at", stamp).withColumn(
-        "dist", per_model_distances(F.col("g_track"), F.col("e_track"), n, strict)).withColumn(
-        "_moments", array_moments(F.col("dist")))
-    facts = measured.select(*PAIR_COLUMNS, F.col("_moments.mean").alias("avg_dist"),
-                            F.col("_moments.var").alias("var_dist"), "dist", n.alias("number_bins"))
+        "_measured", per_model_distances(F.col("g_track"), F.col("e_track"), n, strict))
+    facts = measured.select(*PAIR_COLUMNS, F.col("_measured.mean").alias("avg_dist"),
+                            F.col("_measured.var").alias("var_dist"), "_measured.dist", n.alias("number_bins"))
     return {"facts": facts, "rejected_datasets": rejected, "excluded_genes": excluded}

@@ -78,7 +78,8 @@ class RequestBatchSink:
             new = calculation.calculate_distances(changed, heads, beads, atlas, annotation, gtf,
                                                   run_ts=now)["facts"]
             # a project's facts become exactly those of its newest request
-            upsert_snapshot(f"{self.root}/facts", written(new, "stream_facts"), replace=projects)
+            # the first facts are compared with none, so they are read once only
+            upsert_snapshot(f"{self.root}/facts", new if last is None else written(new, "stream_facts"), replace=projects)
         reg_path = f"{self.root}/registry/{batch_id:012d}-{uuid.uuid4().hex[:8]}"
         registry.coalesce(1).write.mode("errorifexists").parquet(reg_path)
         spark.createDataFrame([(batch_id, reg_path, dt.datetime.now())], _MANIFEST_SCHEMA) \
