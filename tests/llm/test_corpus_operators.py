@@ -173,7 +173,7 @@ def test_shared_passage_is_found_despite_a_change(docs):
     found = {(r.doc_id, r.from_id): r for r in find_shared_passages(docs).collect()}
     assert found[6, 5].end - found[6, 5].start == 90 and found[6, 5].similarity == 1
     assert found[8, 7].end - found[8, 7].start == 300 and 0.9 < found[8, 7].similarity < 1
-    assert set(found) == {(6, 5), (8, 7), (11, 8)}
+    assert set(found) == {(6, 5), (8, 7), (11, 7), (11, 8)}
 
 
 def test_chains_ascend_in_both_texts():
@@ -212,6 +212,14 @@ def test_passage_is_found_though_other_texts_hold_its_parts(spark):
     assert [(r.doc_id, r.start, r.end, r.from_id, r.from_start, r.from_end) for r in found] == [(99, 20, 70, 1, 40, 90)]
 
 
+def test_unchanged_passage_is_found_inside_a_changed_one(spark):
+    whole = prose(40, 200).split()
+    changed = [f"other{k}" if k in (99, 100) else word for k, word in enumerate(whole)]
+    rows = [(1, f"{prose(41, 30)} {' '.join(whole[75:125])}"), (2, " ".join(changed)), (3, " ".join(whole))]
+    found = find_shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.from_id, r.start, r.end) for r in found) == [(3, 1, 75, 125), (3, 2, 0, 200)]
+
+
 def test_target_like_texts_score_lower(spark):
     docs = spark.createDataFrame([(k, prose(k % 7, 60) if k % 2 else f"{prose(k % 5, 60)} $$$ %%%".upper()) for k in range(40)] + [(99, None)],
                                  "doc_id long, text string")
